@@ -11,6 +11,7 @@ class Folder:
     """A path on a Hadoop-compatible file system. Nothing here deletes or overwrites a file."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -18,7 +19,7 @@ class Folder:
     def modified_at(self) -> int:
         """Return when the path last changed, in milliseconds since 1970."""
         if not self._system.exists(self._path):
-            raise FileNotFoundError(self._path.toString())
+            raise FileNotFoundError(self.path)
         return self._system.getFileStatus(self._path).getModificationTime()
 
     def names(self) -> list[str]:

@@ -1,6 +1,7 @@
 """A bag-of-words classifier on Spark ML, and how its models and test results are kept.
 
-Words are hashed into a fixed number of features, so a model's size does not depend on the data.
+Words are hashed into a fixed number of features, so a model's size does not depend on the data, and
+naive Bayes trains in a single aggregation where a regression would read the data dozens of times.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,8 @@ from grantloom.sinks.store import TableStore
 TRAIN, TEST, NEW = "train", "test", "new"
 
 _FEATURES = 2**14
-_ITERATIONS = 20
+# Most hashed features are never used, so the usual smoothing of 1 would drown a small training set.
+_SMOOTHING = 0.1
 
 
 def data_split(known: str, held_out: Column) -> Column:
@@ -36,23 +38,15 @@ class TextClassifier:
     model: PipelineModel | None
 
     @classmethod
-    def train(cls, examples: DataFrame, regularisation: float = 0.001) -> TextClassifier:
-        """Fit a logistic regression to ``text``, a text ``label`` and a ``weight`` per example."""
+    def train(cls, examples: DataFrame) -> TextClassifier:
+        """Fit a model to ``text``, a text ``label`` and a ``weight`` per example."""
         if examples.isEmpty():
             return cls(None)
         indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(examples)
         words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}_]+", gaps=False)
         hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True)
-        # Unstandardised features keep the penalty strong on rare words, such as a partner's own name.
-        regression = LogisticRegression(
-            labelCol="label_no",
-            weightCol="weight",
-            family="multinomial",
-            regParam=regularisation,
-            standardization=False,
-            maxIter=_ITERATIONS,
-        )
-        fitted = regression.fit(hashing.transform(words.transform(indexer.transform(examples))))
+        bayes = NaiveBayes(labelCol="label_no", weightCol="weight", smoothing=_SMOOTHING)
+        fitted = bayes.fit(hashing.transform(words.transform(indexer.transform(examples))))
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
         return cls(PipelineModel([words, hashing, fitted, naming]))
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.functions.aggregates import MONEY_TOTAL
+from grantloom.functions.aggregates import MONEY_TOTAL, is_multi_valued
 from grantloom.operators.filters import drop_missing
 from grantloom.plans.budget.matrix import AREA_COLUMNS, report_lines
 from grantloom.sinks.store import TableStore
@@ -35,11 +36,12 @@ def area_profiles(budget: DataFrame) -> DataFrame:
 def segment_mechanisms(inputs: Inputs, store: TableStore, *, segments: int = 5) -> None:
     """Cluster the profiles by k-means; publish the mean profiles and each mechanism's distance."""
     profiles = materialize(area_profiles(inputs.table("budget_lines")))
-    if profiles.isEmpty():
+    if not profiles.agg(is_multi_valued("profile")).first()[0]:
+        # K-means needs two different points at least.
         members = profiles.withColumn("segment", F.lit(0))
     else:
-        k_means = KMeans(featuresCol="profile", predictionCol="segment", k=segments, maxIter=50, seed=1)
-        members = k_means.fit(profiles).transform(profiles)
+        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        members = KMeans(predictionCol="segment", k=segments, maxIter=50, seed=1).fit(points).transform(points)
 
     means = (F.expr(f"avg(profile[{index}]) AS {area}") for index, area in enumerate(AREA_COLUMNS))
     store.replace(MEAN_PROFILES, members.groupBy("segment").agg(F.count("*").alias("mechanisms"), *means))

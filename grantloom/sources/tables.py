@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from grantloom.filesystem import Folder
 from grantloom.operators.columns import require_columns
+from grantloom.sources.deliveries import read_folder
 
 TEXT = "string"
 MONEY = "decimal(18,2)"
@@ -184,13 +185,19 @@ def declared_schema(name: str) -> str:
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    With ``raw_folder``, the deliveries are the files below that folder instead of ``export_files``.
+    """
 
     spark: SparkSession
     root: str
+    raw_folder: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema; fail if it lacks a declared column."""
+        if self._is_raw(name):
+            return read_folder(self.spark, self.raw_folder)
         self.require(name)
         return self.spark.read.schema(declared_schema(name)).parquet(self.path(name))
 
@@ -208,13 +215,17 @@ class Inputs:
         Spark would read such a column as null, so jobs call this before they write anything.
         """
         for name in names:
-            path = self.path(name)
-            _check_columns(self.spark, name, path, Folder(self.spark, path).modified_at())
+            if not self._is_raw(name):
+                path = self.path(name)
+                _check_columns(self.spark, name, path, Folder(self.spark, path).modified_at())
 
     def path(self, name: str) -> str:
         """Return where a table lies."""
         return f"{self.root}/{name}.parquet"
 
+    def _is_raw(self, name: str) -> bool:
+        return name == "export_files" and self.raw_folder is not None
+
 
 @lru_cache(maxsize=256)
 def _check_columns(spark: SparkSession, name: str, path: str, modified_at: int) -> None:

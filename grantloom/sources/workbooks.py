@@ -158,9 +158,9 @@ def column_kinds(
 
     The kind is that of :data:`KIND_TYPES` which all the cells can be read as, or ``empty``.
     """
-    kinds = f"array({', '.join(map(repr, KIND_TYPES))})"
+    kinds = f"array({', '.join(map(repr, ['empty', *KIND_TYPES]))})"
     is_filled = f"{_typed('cell', 'string')} IS NOT NULL"
-    widest = f"CAST(max(IF({is_filled}, array_position({kinds}, cell.kind), NULL)) AS int)"
+    widest = f"CAST(max(IF({is_filled}, array_position({kinds}, cell.kind), 1)) AS int)"
     column = ("file_id", "folder", "col_no", "heading")
     return (
         _with_header(_scan(files, cells), cells, header)
@@ -171,7 +171,7 @@ def column_kinds(
         .selectExpr(*column, "IF(row_no > header_row, cells[col_no], NULL) AS cell")
         .groupBy(*column)
         .agg(
-            F.expr(f"coalesce(element_at({kinds}, {widest}), 'empty') AS kind"),
+            F.expr(f"element_at({kinds}, {widest}) AS kind"),
             F.expr(f"count_if({is_filled}) AS cells"),
         )
     )

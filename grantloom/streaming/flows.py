@@ -30,10 +30,10 @@ _STATE_STORE_SETTINGS = {
 }
 
 
-def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(declared_schema(table))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def arrivals(inputs: Inputs, table: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the Parquet files that land in an input table's folder."""
+    inputs.require(table)
+    return _stream(inputs.spark, inputs.path(table), table, files_per_batch)
 
 
 def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
@@ -46,7 +46,12 @@ def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
         folder = scratch_folder(inputs.spark, table)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         rows = inputs.spark.read.schema(rows.schema).parquet(folder)
-    return arrivals(inputs.spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return _stream(inputs.spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+
+
+def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.schema(declared_schema(table))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def first_copies(rows: DataFrame) -> DataFrame:

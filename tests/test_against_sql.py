@@ -24,9 +24,13 @@ from grantloom.sinks import queries as sinks
 from grantloom.sinks import sql as sinks_sql
 from grantloom.sources import queries as sources
 from grantloom.sources import sql as sources_sql
+from grantloom.sources.tables import SCHEMAS
 from grantloom.streaming import queries as streaming
 from grantloom.streaming import sql as streaming_sql
+from tests.support.build import write_inputs
 from tests.support.compare import assert_matches_sql
+from tests.support.hostile import hostile_rows
+from tests.support.settings import spark_settings
 
 STATEMENTS = {
     awards.obligations_merged: awards_sql.MERGED_OBLIGATIONS,
@@ -157,3 +161,20 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, sample, query):
     assert_matches_sql(query(spark, sample), STATEMENTS[query], sample)
+
+
+@pytest.fixture(scope="module")
+def hostile(tmp_path_factory):
+    tables = {name: hostile_rows(name, seed=1) for name in SCHEMAS}
+    return write_inputs(tmp_path_factory.mktemp("hostile"), **tables)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_on_hostile_rows_in_an_unusual_session(spark, hostile, query):
+    unusual = {
+        "spark.sql.session.timeZone": "Europe/Berlin",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with spark_settings(spark, unusual):
+        assert_matches_sql(query(spark, hostile), STATEMENTS[query], hostile)
