@@ -17,7 +17,7 @@ from grantloom.functions.text import file_stem, last_characters
 _NUMBER = r"\A\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*+\z"
 _INTEGER_LIMIT = 2**31
 
-_ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+_ISO_DATE = r"\A((?!0000)\d{4}-\d{2}-\d{2})\z"
 
 _CLOCK_24 = r"(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d"
 _CLOCK_12 = r"(?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M"
@@ -32,14 +32,13 @@ def to_integer(text: ColumnOrName) -> Column:
 
     Results outside the 32-bit range are null. The type is ``bigint``, like that of lookup keys.
     """
-    digits = F.regexp_extract(column(text), _NUMBER, 1)
-    number = F.nullif(digits, F.lit("")).try_cast("double")
+    number = _extract(text, _NUMBER).try_cast("double")
     return F.when(F.abs(number) < _INTEGER_LIMIT, number.try_cast("bigint"))
 
 
 def iso_date(text: ColumnOrName) -> Column:
     """Read a real ``yyyy-MM-dd`` date."""
-    return F.regexp_extract(column(text), _ISO_DATE, 0).try_cast("date")
+    return _extract(text, _ISO_DATE).try_cast("date")
 
 
 def file_date(file_name: ColumnOrName) -> Column:
@@ -62,3 +61,8 @@ def report_date(text: ColumnOrName) -> Column:
 def date_stamp(day: date) -> Column:
     """Return a run date as ``yyyy-MM-dd`` text; it is an argument so that reruns reproduce it."""
     return F.lit(day.isoformat())
+
+
+def _extract(text: ColumnOrName, pattern: str) -> Column:
+    """Return the pattern's group, or null without a match, since a cast that fails is very slow."""
+    return F.nullif(F.regexp_extract(column(text), pattern, 1), F.lit(""))

@@ -56,7 +56,9 @@ def last_characters(text: ColumnOrName, count: int) -> Column:
 
 def file_stem(file_name: ColumnOrName) -> Column:
     """Return a file name without its last dot and what follows."""
-    return F.regexp_replace(column(file_name), r"\.[^.]*+\z", "")
+    name = column(file_name)
+    last_dot = F.length(name) - F.length(F.substring_index(name, ".", -1))
+    return F.when(last_dot > 0, F.left(name, last_dot - 1)).otherwise(name)
 
 
 def ascii_upper(text: ColumnOrName) -> Column:

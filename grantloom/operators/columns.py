@@ -1,7 +1,7 @@
 """Choosing, naming and arranging columns.
 
 Names are matched exactly and a name that does not exist is an error, whereas Spark's ``drop`` and
-``withColumnsRenamed`` ignore it. Every function is a single projection.
+``withColumnsRenamed`` ignore it. None of the functions shuffles.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from grantloom.errors import SchemaError
 from grantloom.functions.names import quote_all
@@ -101,3 +102,11 @@ def derive(rows: DataFrame, values: Mapping[str, Column], *, after: str | None =
     if after is None:
         return derived
     return relocate(derived, [name for name in values if name not in rows.columns], after=after)
+
+
+def derive_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters reuse.
+
+    The optimizer copies an ordinary column's expression into every filter on it, but not a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -30,14 +30,14 @@ def within_one_edit(new: DataFrame, known: DataFrame) -> DataFrame:
     known_forms = known.groupBy("form").agg(F.count("*").alias("names"), F.min("name").alias("least"))
     index = (
         _variants(known_forms, own_slot=[_WHOLE], shortened_slot=_SHORTENED)
-        .groupBy("slot", "variant")
+        .groupBy("variant", "slot")
         .agg(F.sum("names").alias("names"), F.min("least").alias("least"))
     )
 
     probes = _variants(new.select("form").distinct(), own_slot=[_WHOLE, _SHORTENED], shortened_slot=_WHOLE)
     is_same = f"slot = {_WHOLE} AND deleted = 0"
     matches = (
-        probes.join(index, ["slot", "variant"])
+        probes.join(index, ["variant", "slot"])
         .groupBy("form_key")
         .agg(
             F.expr("sum(names) AS hits"),
@@ -62,8 +62,11 @@ def _variants(forms: DataFrame, own_slot: list[int], shortened_slot: int) -> Dat
     starts_run = "deleted = 1 OR substring(form, deleted, 1) <> substring(form, deleted - 1, 1)"
     slots = f"""CASE WHEN deleted = 0 THEN array({', '.join(map(str, own_slot))})
         WHEN {starts_run} THEN array(deleted, {shortened_slot}) ELSE array(deleted) END"""
+    # Each form becomes dozens of rows, so partitions sized by the forms' bytes would be too few.
+    partitions = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        forms.selectExpr("*", f"{_compact('form')} AS form_key")
+        forms.repartition(partitions)
+        .selectExpr("*", f"{_compact('form')} AS form_key")
         .selectExpr("*", "explode(sequence(0, length(form))) AS deleted")
         .selectExpr("*", f"{_compact(shortened)} AS variant")
         .selectExpr("*", f"explode({slots}) AS slot")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantloom.functions.aggregates import MONEY_TOTAL, total
+from grantloom.functions.identity import fingerprint
+from grantloom.functions.names import ColumnOrName
 from grantloom.functions.text import concat_text
 from grantloom.operators.filters import drop_missing
 from grantloom.operators.grouping import first_per_key
@@ -35,9 +37,13 @@ def area_key() -> Column:
     return concat_text("program_area", "program_area_name").alias("spsd_area")
 
 
-def distinct_lines(obligations: DataFrame) -> DataFrame:
-    """Return each award line once, however often and in whichever extracts it occurs."""
-    return award_lines(obligations).select(*LINE_CONTENT).distinct()
+def distinct_lines(obligations: DataFrame, *wanted: ColumnOrName) -> DataFrame:
+    """Return the ``wanted`` values of each award line once, however often and wherever it occurs.
+
+    A fingerprint stands in for the line's other columns, which keeps its long texts out of the shuffle.
+    """
+    lines = award_lines(obligations).select(fingerprint(LINE_CONTENT), *wanted)
+    return lines.distinct().drop("fingerprint")
 
 
 def merge_extracts(obligations: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def totals_by_fiscal_year(obligations: DataFrame) -> DataFrame:
     """Total each award's obligations and de-obligations per fiscal year, with a running net."""
     amount = F.col("obligated_amount")
     years = (
-        distinct_lines(obligations)
+        distinct_lines(obligations, "document_number", "original_fy", amount)
         .groupBy("document_number", "original_fy")
         .agg(
             total(amount, where=amount > 0).alias("obligated"),
@@ -81,9 +87,10 @@ def top_vendors(obligations: DataFrame, areas: DataFrame, count: int = 10) -> Da
     owners = first_per_key(areas, ["spsd_area"], ["line_id"]).selectExpr(
         "spsd_area", "spsd_area_entity AS entity"
     )
-    lines = drop_missing(distinct_lines(obligations), "vendor_name", "original_fy", "obligated_amount")
+    needed = ("vendor_name", "original_fy", "obligated_amount")
+    lines = distinct_lines(drop_missing(obligations, *needed), "document_number", area_key(), *needed)
     vendors = (
-        lookup(lines.select("*", area_key()), owners, ["spsd_area"])
+        lookup(lines, owners, ["spsd_area"])
         .groupBy("entity", "original_fy", "vendor_name")
         .agg(
             total("obligated_amount").alias("net_amount"),

@@ -66,11 +66,8 @@ def validate_lines(inputs: Inputs, store: TableStore) -> None:
     judged = validation.judge_lines(inputs.table("budget_lines"), read_tab(inputs, store, "units"))
     is_accepted = F.col("verdict") == validation.ACCEPTED
     with cached(judged):
-        concurrently(
-            store.spark,
-            lambda: store.replace(ACCEPTED_LINES, judged.where(is_accepted)),
-            lambda: store.replace(QUARANTINED_LINES, judged.where(~is_accepted)),
-        )
+        store.replace(QUARANTINED_LINES, judged.where(~is_accepted))
+        store.replace(ACCEPTED_LINES, judged.where(is_accepted))
 
 
 def _sources(

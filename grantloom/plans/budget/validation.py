@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.functions.identity import fingerprint
 from grantloom.functions.logic import first_match
 from grantloom.operators.columns import columns_except
 from grantloom.operators.filters import REPORT_FOOTER
@@ -16,15 +17,15 @@ ACCEPTED = "ok"
 
 def judge_lines(budget: DataFrame, units: DataFrame) -> DataFrame:
     """Add to every line its ``verdict``, and for a repeated line the line it is a ``repeat_of``."""
-    content = columns_except(budget, ["line_id"])
+    lines = budget.select("*", fingerprint(columns_except(budget, ["line_id"])))
     originals = (
-        report_lines(budget)
-        .groupBy(*content)
+        report_lines(lines)
+        .groupBy("fingerprint")
         .agg(F.min("line_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     known_units = units.selectExpr("operating_unit", "true AS known_unit").distinct()
-    checked = lookup(lookup(budget, originals, content), known_units, ["operating_unit"])
+    checked = lookup(lookup(lines, originals, ["fingerprint"]), known_units, ["operating_unit"])
 
     repeat_of = F.expr("IF(line_id > original, original, NULL)")
     verdict = first_match(

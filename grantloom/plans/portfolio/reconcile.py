@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.aggregates import total
 from grantloom.functions.text import ascii_upper
+from grantloom.operators.columns import derive_once
 from grantloom.operators.filters import drop_footer
 from grantloom.operators.reshape import stack
 from grantloom.plans.operating_plan.status import TBD, TBD_SPELLED_OUT
@@ -31,14 +32,12 @@ def trace_awards(
         "register_rows": register.select("award_number"),
     }
     mentions = stack(*(rows.toDF("number").withColumn(name, F.lit(1)) for name, rows in numbers.items()))
-    # Counting the spellings first normalises each of them once instead of once per row.
-    spellings = mentions.groupBy("number").agg(*(F.count(name).alias(name) for name in numbers))
     key = F.col("award_key")
     return (
-        spellings.select(F.explode(F.array(ascii_upper(F.trim("number")))).alias("award_key"), *numbers)
+        derive_once(mentions, "award_key", ascii_upper(F.trim("number")))
         .where(~key.isin(_NOT_AWARD_KEYS) & ~key.contains(TBD))
         .groupBy("award_key")
-        .agg(*(F.sum(name).alias(name) for name in numbers))
+        .agg(*(F.count(name).alias(name) for name in numbers))
         .selectExpr(
             "*",
             """CASE WHEN obligation_rows = 0 THEN 'not_obligated'

@@ -19,7 +19,7 @@ from grantloom.workspace import materialize
 
 def pass_through(obligations: DataFrame, feed: DataFrame) -> DataFrame:
     """Compare what each award passed on in subawards with what was obligated to it."""
-    booked = distinct_lines(obligations).select("document_number", "obligated_amount")
+    booked = distinct_lines(obligations, "document_number", "obligated_amount")
     return (
         stack(booked, current_amounts(feed))
         .groupBy("document_number")

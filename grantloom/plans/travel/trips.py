@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.convert import file_date
 from grantloom.operators.filters import drop_missing
 from grantloom.operators.grouping import count_by
+from grantloom.operators.joins import lookup
 
 # The purpose category for which travelling to another country is expected.
 CONFERENCE = "B. Conference/Meeting/Workshop Attendance and Presenting"
@@ -42,18 +43,17 @@ def extract_changes(dated: DataFrame) -> DataFrame:
     Every row counts once in its own extract's comparison and once in the next one's. A trip differs
     if any of its contents is on one side only, so no trip's rows are ever gathered in a list.
     """
-    rows = drop_missing(dated, "update_date", "trip_number")
+    rows = drop_missing(dated, "trip_number").withColumnRenamed("update_date", "extract")
     comparison = ("update_date", "trip_number", "previous_date")
     contents = (
-        rows.withColumnRenamed("update_date", "extract")
-        .join(_comparisons(rows), "extract")
+        drop_missing(lookup(rows, _comparisons(rows), ["extract"]), "update_date")
         .groupBy(*comparison, *_CONTENT)
-        .agg(F.expr("bool_or(extract = previous_date) AS was"), F.expr("bool_or(extract = update_date) AS is"))
+        .agg(F.expr("any(extract = previous_date) AS before"), F.expr("any(extract = update_date) AS now"))
     )
-    change_type = "CASE WHEN NOT any(was) THEN 'added' WHEN NOT any(is) THEN 'removed' ELSE 'changed' END"
+    change = "CASE WHEN NOT any(before) THEN 'added' WHEN NOT any(now) THEN 'removed' ELSE 'changed' END"
     return (
         contents.groupBy(*comparison)
-        .agg(F.expr(f"{change_type} AS change_type"), F.expr("any(was <> is) AS differs"))
+        .agg(F.expr(f"{change} AS change_type"), F.expr("any(before <> now) AS differs"))
         .where("differs")
         .drop("differs")
     )
@@ -62,7 +62,7 @@ def extract_changes(dated: DataFrame) -> DataFrame:
 def _comparisons(rows: DataFrame) -> DataFrame:
     """Pair consecutive dates, with one row per ``extract`` of each pair; the calendar bounds the list."""
     return (
-        rows.agg(F.sort_array(F.collect_set("update_date")).alias("dates"))
+        rows.agg(F.sort_array(F.collect_set("extract")).alias("dates"))
         .selectExpr("inline(transform(dates, (day, index) -> struct(day, get(dates, index - 1))))")
         .toDF("update_date", "previous_date")
         .where("previous_date IS NOT NULL")

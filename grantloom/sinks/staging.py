@@ -16,8 +16,8 @@ def stage(store: TableStore, name: str, load: Load) -> DataFrame:
 
     The files are decoded once. Later steps read the stored rows, which prune and push down.
     """
-    findings = {f"{name}_{finding}": rows for finding, rows in load.findings.items()}
-    tables = {name: load.rows, **findings}
+    findings = (partial(store.replace, f"{name}_{kind}", rows) for kind, rows in load.findings.items())
     with cached(*load.decoded):
-        concurrently(store.spark, *(partial(store.replace, *table) for table in tables.items()))
+        store.replace(name, load.rows)
+        concurrently(store.spark, *findings)
     return store.read(name)

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.errors import SchemaError
+from grantloom.functions.logic import first_match
 from grantloom.functions.names import quote
 from grantloom.functions.text import MISSING_TEXT
+from grantloom.operators.columns import derive_once
 from grantloom.sources.loads import REJECTION_COLUMNS, Field, Load
 
 # Spark's CSV source reads paths, not bytes in a column, so deliveries are cut up by these patterns.
@@ -40,38 +42,19 @@ def load_csv(files: DataFrame, fields: Sequence[Field]) -> Load:
     number of fields are set aside as ``malformed``, and ``unparsable`` counts per column the values
     that were lost to their type.
     """
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    header = F.regexp_extract(text, _RECORD, 1)
-    expected = F.lit([field.heading or field.name for field in fields])
-    reason = F.when(F.expr("coalesce(octet_length(content), 0) = 0"), "empty").when(
-        _split(header) != expected, "wrong_header"
-    )
-    body = F.when(F.isnull("reason"), F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""))
-    records = (
-        files.withColumn("reason", reason)
-        .withColumn("detail", F.when(F.col("reason") == "wrong_header", header))
-        .select(*REJECTION_COLUMNS, F.posexplode_outer(body).alias("record_no", "record"))
-        .where("reason IS NOT NULL OR record_no > 0")
-        .withColumn("fields", _split(F.col("record")))
-    )
-
+    # Finding the records is cheap and reading them is not, so those of a large file are spread first.
+    records = derive_once(_records(files, fields).hint("rebalance"), "fields", _split(F.col("record")))
     complete = records.where(f"size(fields) = {len(fields)}")
-    raw = {field: f"fields[{index}]" for index, field in enumerate(fields)}
-    rows = complete.selectExpr("file_id", *(_typed_column(raw[field], field) for field in fields))
-    losses = (
-        F.expr(
-            f"count({_typed(raw[field], 'string')}) - count({_typed(raw[field], field.data_type)})"
-        ).alias(field.name)
-        for field in fields
-    )
+    raws = [f"fields[{index}]" for index in range(len(fields))]
+    losses = complete.selectExpr(*map(_count_losses, raws, fields))
     findings = {
         "rejected": records.where("reason IS NOT NULL").select(*REJECTION_COLUMNS),
         "malformed": records.where(f"reason IS NULL AND size(fields) <> {len(fields)}").selectExpr(
             "file_id", "file_name", "record_no", "size(fields) AS field_count", "record"
         ),
-        "unparsable": complete.agg(*losses).unpivot([], None, "column_name", "unparsable_values"),
+        "unparsable": losses.unpivot([], None, "column_name", "unparsable_values"),
     }
-    return Load(rows, findings, (records,))
+    return Load(complete.selectExpr("file_id", *map(_typed_column, raws, fields)), findings, (records,))
 
 
 def read_csv(
@@ -96,17 +79,39 @@ def read_csv(
     return raw.selectExpr(*map(_typed_column, names, fields))
 
 
+def _records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Give each file one row per ``record`` after its header, or one row with the ``reason`` for none."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    header = F.regexp_extract(text, _RECORD, 1)
+    reason = first_match(
+        (F.expr("coalesce(octet_length(content), 0) = 0"), "empty"),
+        (_split(header) != F.lit([field.heading or field.name for field in fields]), "wrong_header"),
+    )
+    body = F.when(F.isnull("reason"), F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""))
+    return (
+        files.withColumn("reason", reason)
+        .withColumn("detail", F.when(F.col("reason") == "wrong_header", header))
+        .select(*REJECTION_COLUMNS, F.posexplode_outer(body).alias("record_no", "record"))
+        .where("reason IS NOT NULL OR record_no > 0")
+    )
+
+
 def _split(record: Column) -> Column:
     """Cut a record into its unquoted, trimmed fields."""
+    mark, padding = F.lit('"'), F.lit(" \t")
 
     def clean(field: Column) -> Column:
-        inside = F.regexp_replace(field, rf"\A{_QUOTED}", "$1")
-        unquoted = F.when(field.rlike(r'\A[ \t]*+"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        return F.btrim(unquoted.otherwise(field), F.lit(" \t"))
+        bare = F.btrim(field, padding)
+        inside = F.replace(F.regexp_replace(bare, rf"\A{_QUOTED}", "$1"), F.lit('""'), mark)
+        return F.when(F.startswith(bare, mark), F.btrim(inside, padding)).otherwise(bare)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), clean)
 
 
+def _count_losses(raw: str, field: Field) -> str:
+    return f"count({_typed(raw, 'string')}) - count({_typed(raw, field.data_type)}) AS {quote(field.name)}"
+
+
 def _typed_column(raw: str, field: Field) -> str:
     return f"{_typed(raw, field.data_type)} AS {quote(field.name)}"
 

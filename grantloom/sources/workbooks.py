@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from grantloom.errors import SchemaError
 from grantloom.functions.names import quote
-from grantloom.operators.columns import require_distinct_names
+from grantloom.operators.columns import derive_once, require_distinct_names
 from grantloom.sources import xlsx
 from grantloom.sources.loads import REJECTION_COLUMNS, Field, Load
 
@@ -99,17 +99,17 @@ def load_workbooks(files: DataFrame, layout: SheetLayout) -> Load:
     accepted, findings = locate(blocks, layout)
 
     source = ("file_id", "file_name", "row_no")
-    picked = [f"cells[positions[{index}]] AS cell_{index}" for index in range(len(layout.fields))]
-    typed = [
-        f"{_typed(f'cell_{index}', field.data_type)} AS {quote(field.name)}"
-        for index, field in enumerate(layout.fields)
-    ]
-    rows = (
+    numbered = list(enumerate(layout.fields))
+    raw_rows = (
         accepted.selectExpr("file_id", "file_name", "positions", "header_row", "inline(rows)")
         .where("row_no > header_row")
-        .selectExpr(*source, *picked)
-        .selectExpr(*source, *typed)
-        .where(" OR ".join(f"{quote(field.name)} IS NOT NULL" for field in layout.fields))
+        .selectExpr(*source, *(f"cells[positions[{index}]] AS cell_{index}" for index, _ in numbered))
+    )
+    values = (f"{_typed(f'cell_{index}', f.data_type)} AS {quote(f.name)}" for index, f in numbered)
+    rows = (
+        derive_once(raw_rows, "typed", F.expr(f"struct({', '.join(values)})"))
+        .where(" OR ".join(f"typed.{quote(field.name)} IS NOT NULL" for field in layout.fields))
+        .selectExpr(*source, "typed.*")
     )
     return Load(rows, findings, (blocks,))
 

@@ -176,6 +176,8 @@ class Workbook:
 
 def _text(item: ElementTree.Element) -> str:
     """Join the runs of a string, leaving out phonetic guides."""
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return _unescape(item[0].text or "")
     runs = (child for child in item if not child.tag.endswith("}rPh"))
     return _unescape("".join(t.text or "" for run in runs for t in run.iter() if t.tag.endswith("}t")))
 

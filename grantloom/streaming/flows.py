@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from grantloom.functions.identity import fingerprint
 from grantloom.functions.names import quote_all
 from grantloom.sinks.store import TableStore
 from grantloom.sources.tables import Inputs, declared_schema
@@ -27,6 +28,7 @@ _STATE_STORE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -54,16 +56,19 @@ def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def first_copies(rows: DataFrame) -> DataFrame:
-    """Pass on each distinct row of a stream once, however late its copies come.
+def first_copies(rows: DataFrame, content: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """Pass on the ``wanted`` part of each distinct ``content`` once, however late its copies come.
 
     ``dropDuplicates`` would shuffle every copy to one task. An aggregation combines them first, and
     a row is new exactly when all its copies so far carry the current batch's timestamp.
     """
-    content = quote_all(rows.columns)
-    stamped = rows.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*content).agg(F.expr("min(_batch) = max(_batch) AS _is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    return (
+        rows.withColumn("_batch", F.current_timestamp())
+        .groupBy(fingerprint(content))
+        .agg(F.first(F.struct(*quote_all(wanted))).alias("row"), F.expr("min(_batch) = max(_batch) AS new"))
+        .where("new")
+        .select("row.*")
+    )
 
 
 def flow(

@@ -23,7 +23,7 @@ _MONTH_KEY = ("month_start", "managing_organization")
 
 def merged_lines(obligations: DataFrame, store: TableStore) -> list[DataStreamWriter]:
     """Append each distinct award line once, whichever extract and batch its copies come in."""
-    return [append_flow(first_copies(award_lines(obligations).select(*LINE_CONTENT)), store, LINES)]
+    return [append_flow(first_copies(award_lines(obligations), LINE_CONTENT, LINE_CONTENT), store, LINES)]
 
 
 def current_awards(obligations: DataFrame, areas: DataFrame, store: TableStore) -> list[DataStreamWriter]:
@@ -68,7 +68,8 @@ def monthly_totals(obligations: DataFrame, store: TableStore) -> list[DataStream
             )
         store.upsert(MONTHS, months, _MONTH_KEY, label=label)
 
-    new_lines = first_copies(obligations.where(is_placed).select(*LINE_CONTENT))
+    summed = ["obligation_date", "managing_organization", "obligated_amount"]
+    new_lines = first_copies(obligations.where(is_placed), LINE_CONTENT, summed)
     return [
         flow(new_lines, store, MONTHS, add_to_months),
         append_flow(obligations.where(~is_placed), store, UNPLACED),

@@ -60,7 +60,7 @@ def cached(*frames: DataFrame) -> Iterator[None]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, wait for all and raise the first failure."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
