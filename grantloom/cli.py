@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.errors import ConcurrentWriteError, DataQualityError, SchemaError
@@ -46,6 +47,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "merge-obligations": awards.publish_merged_obligations,
     "merge-fiscal-years": awards.merge_fiscal_years,
     "prepare-feed": subawards.publish_feed,
+    "review-prepared-feed": subawards.review_prepared_feed,
     "merge-baseline": subawards.merge_into_baseline,
     "suggest-offices": offices.suggest_offices,
     "suggest-partner-types": partners.suggest_partner_types,
@@ -90,7 +92,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (SchemaError, DataQualityError, ConcurrentWriteError, FileNotFoundError) as error:
+    except (SchemaError, DataQualityError, ConcurrentWriteError, OSError, AnalysisException) as error:
         print(f"grantloom: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -22,6 +22,10 @@ class Folder:
             raise FileNotFoundError(self.path)
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def is_folder(self) -> bool:
+        """Tell whether the path exists and is a folder rather than a file."""
+        return self._system.exists(self._path) and self._system.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """Return the sorted names of the visible entries; a missing folder has none."""
         if not self._system.exists(self._path):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.functions import aggregates, convert, logic, text
+from grantloom.operators.joins import lookup
 from grantloom.sources.exports import report_dates
 from grantloom.sources.tables import Inputs
 from grantloom.trial import TRIAL_DATE
@@ -103,9 +104,11 @@ def regex_detect_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regex_detect_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search each manual coding for itself, which shows the codings that are no usable pattern."""
-    found = text.detect_column("original_coding", "original_coding")
-    return Inputs(spark, data_dir).table("award_register").withColumn("finds_itself", found)
+    """Search each office that an award's subawards were assigned to for the award's manual coding."""
+    inputs = Inputs(spark, data_dir)
+    offices = inputs.table("subaward_baseline").select("contract_piid", "aor_office").distinct()
+    codings = lookup(inputs.table("award_register"), offices, {"award_number": "contract_piid"})
+    return codings.withColumn("office_agrees", text.detect_column("aor_office", "original_coding"))
 
 
 def regex_replace_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,8 +76,11 @@ CENTRAL_NAMES = """
 SELECT line_id, im_name ILIKE '%program%' OR im_name ILIKE '%oversight%' AS sounds_central FROM plan_lines
 """
 
-USABLE_CODINGS = """
-SELECT *, try(regexp_matches(original_coding, original_coding)) AS finds_itself FROM award_register
+CODED_OFFICES = """
+SELECT r.*, aor_office, try(regexp_matches(aor_office, original_coding)) AS office_agrees
+FROM award_register r
+LEFT JOIN (SELECT DISTINCT contract_piid, aor_office FROM subaward_baseline)
+    ON contract_piid IS NOT DISTINCT FROM award_number
 """
 
 SHORT_NAMES = """

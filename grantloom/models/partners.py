@@ -60,10 +60,11 @@ def suggest_partner_types(inputs: Inputs, store: TableStore) -> None:
     with cached(examples):
         classifier = TextClassifier.train(examples.where(F.col("data_split") == TRAIN))
         p_local = mean_probability(LOCAL)
+        predicted = if_else(p_local >= 0.5, LOCAL, INTERNATIONAL)
         suggestions = (
             classifier.score(examples)
             .groupBy("partner_name", "data_split", F.col("label").alias("known_type"))
-            .agg(if_else(p_local >= 0.5, LOCAL, INTERNATIONAL).alias("predicted_type"), p_local.alias("p_local"))
+            .agg(predicted.alias("predicted_type"), p_local.alias("p_local"))
         )
         store.replace(SUGGESTIONS, suggestions)
     report = accuracy_report(store.read(SUGGESTIONS), "known_type", "predicted_type")

@@ -41,7 +41,8 @@ def segment_mechanisms(inputs: Inputs, store: TableStore, *, segments: int = 5)
         members = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        members = KMeans(predictionCol="segment", k=segments, maxIter=50, seed=1).fit(points).transform(points)
+        k_means = KMeans(predictionCol="segment", k=segments, maxIter=50, seed=1)
+        members = k_means.fit(points).transform(points)
 
     means = (F.expr(f"avg(profile[{index}]) AS {area}") for index, area in enumerate(AREA_COLUMNS))
     store.replace(MEAN_PROFILES, members.groupBy("segment").agg(F.count("*").alias("mechanisms"), *means))

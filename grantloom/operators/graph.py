@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.names import column
-from grantloom.operators.joins import lookup
+from grantloom.operators.joins import lookup, matched
 from grantloom.operators.reshape import stack
 from grantloom.workspace import materialize, scratch_folder
 
@@ -80,7 +80,7 @@ def _next_tiers(edges: DataFrame, frontier: DataFrame, deepest: int) -> DataFram
     """Walk several tiers in one plan; a node that is met in more than one belongs to the first."""
     tiers = []
     for tier in range(deepest + 1, deepest + _TIERS_PER_STEP + 1):
-        leaving = edges.join(frontier.selectExpr("node AS parent"), "parent", "left_semi")
+        leaving = matched(edges, frontier.select("node"), {"parent": "node"})
         frontier = leaving.groupBy("node").agg(F.min("parent").alias("parent"))
         tiers.append(frontier.selectExpr("node", f"struct({tier} AS tier, parent) AS place"))
     return stack(*tiers).groupBy("node").agg(F.min("place").alias("place")).select("node", "place.*")

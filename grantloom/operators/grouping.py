@@ -72,6 +72,5 @@ def collapse_with_total(
     The total is taken over ``total_by``, a subset of ``parent``, and repeats on the parents that
     share those values. It is null if any of its amounts is.
     """
-    parents = rows.groupBy(*quote_all(parent)).agg(strict_sum(amount).alias(amount))
     totals = rows.groupBy(*quote_all(total_by)).agg(strict_sum(amount).cast(MONEY_TOTAL).alias(amount))
-    return lookup(parents.drop(amount), totals, total_by)
+    return lookup(columns.keep(rows, parent).distinct(), totals, total_by)

@@ -54,6 +54,11 @@ def unmatched(rows: DataFrame, baseline: DataFrame, on: JoinKeys = None) -> Data
     return _join(rows, known, keys, "left_anti")
 
 
+def matched(rows: DataFrame, wanted: DataFrame, on: JoinKeys = None) -> DataFrame:
+    """Keep the rows whose keys are in ``wanted``, which should hold each key about once."""
+    return _join(rows, wanted, _key_pairs(rows, wanted, on), "left_semi")
+
+
 def lookup_with_fallback(
     rows: DataFrame, overrides: DataFrame, defaults: DataFrame, *, value: str, flag: str
 ) -> DataFrame:
@@ -97,8 +102,10 @@ def _join(
     """Join null-safely. The right keys get private names, so a table can join its own offspring."""
     private = {name: f"_key_{index}" for index, name in enumerate(keys.values())}
     same_keys = F.expr(" AND ".join(f"{quote(own)} <=> {private[key]}" for own, key in keys.items()))
-    condition = same_keys if gate is None else same_keys & gate
-    return rows.join(columns.rename(table, private), condition, how).drop(*private.values())
+    if gate is not None:
+        # As one more key, the gate turns a row away at once instead of once for each of its matches.
+        same_keys &= F.when(gate, F.isnull(quote(next(iter(keys))))) == F.isnull("_key_0")
+    return rows.join(columns.rename(table, private), same_keys, how).drop(*private.values())
 
 
 def _with_unique_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:

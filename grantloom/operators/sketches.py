@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from grantloom.functions.names import column, quote, quote_all
 from grantloom.operators import columns
 from grantloom.operators.filters import drop_missing
+from grantloom.workspace import task_count
 
 # 2**14 registers take 8 KB at most and give a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
-# Quantiles are exact up to this many rows per group, and within 0.1% in rank beyond.
-_QUANTILE_CAPACITY = 4096
+# Quantiles are exact up to this many rows per group, and within about 0.15% in rank beyond.
+_QUANTILE_CAPACITY = 2048
 
 
 def distinct_summaries(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Summarise each group's non-null values as a ``row_count`` and a HyperLogLog ``sketch``."""
     # Hashing first admits every type, and the empty text that the sketch would ignore.
     sketch = F.hll_sketch_agg(F.xxhash64(column(value)), _DISTINCT_PRECISION)
-    known = drop_missing(rows, value)
+    known = _in_few_tasks(drop_missing(rows, value))
     return known.groupBy(*quote_all(by)).agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
 
 
@@ -53,7 +54,7 @@ def amount_quantiles(
         for name, rank in quantiles.items()
     )
     return (
-        drop_missing(rows, amount)
+        _in_few_tasks(drop_missing(rows, amount))
         .groupBy(*quote_all(by))
         .agg(F.count("*").alias("n"), sketch.alias("_sketch"))
         .selectExpr(*quote_all(by), "n", *estimates)
@@ -67,7 +68,8 @@ def frequent_values(rows: DataFrame, names: Sequence[str], one_in: int) -> DataF
     counts only those candidates, so ``n`` is exact although no full frequency table is built.
     """
     candidates = (
-        rows.freqItems(quote_all(names), support=1 / (2 * one_in))
+        _in_few_tasks(rows)
+        .freqItems(quote_all(names), support=1 / (2 * one_in))
         .toDF(*names)
         .unpivot([], None, "column_name", "values")
         .select("column_name", F.explode("values").alias("value"), F.lit(True).alias("candidate"))
@@ -85,3 +87,8 @@ def frequent_values(rows: DataFrame, names: Sequence[str], one_in: int) -> DataF
         .where(f"value IS NOT NULL AND n * {one_in} >= _all")
         .drop("_all")
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Every task hands on a summary per group, so their number must not grow with the table's files."""
+    return rows.coalesce(task_count(rows.sparkSession))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.operators.joins import lookup
+from grantloom.workspace import task_count
 
 # A variant's slot is the position of its replaced character, counted from 1, or one of these.
 _WHOLE, _SHORTENED = 0, -1
@@ -63,9 +64,8 @@ def _variants(forms: DataFrame, own_slot: list[int], shortened_slot: int) -> Dat
     slots = f"""CASE WHEN deleted = 0 THEN array({', '.join(map(str, own_slot))})
         WHEN {starts_run} THEN array(deleted, {shortened_slot}) ELSE array(deleted) END"""
     # Each form becomes dozens of rows, so partitions sized by the forms' bytes would be too few.
-    partitions = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        forms.repartition(partitions)
+        forms.repartition(task_count(forms.sparkSession))
         .selectExpr("*", f"{_compact('form')} AS form_key")
         .selectExpr("*", "explode(sequence(0, length(form))) AS deleted")
         .selectExpr("*", f"{_compact(shortened)} AS variant")

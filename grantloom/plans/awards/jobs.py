@@ -38,7 +38,7 @@ def run_award_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
     files = newest(inputs.deliveries("obligations"))
     concurrently(
         store.spark,
-        lambda: archive_by_day(store, ARCHIVE, files, F.lit(run_date)),
+        lambda: archive_by_day(store, ARCHIVE, files, run_date),
         lambda: stage(store, LOADED, exports.load_obligations(files)),
     )
     leading_files = files.where(exports.extract_name() == obligations.LEADING_EXTRACT)

@@ -33,7 +33,7 @@ def run_budget_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
     files = newest(inputs.deliveries("budget"))
     concurrently(
         store.spark,
-        lambda: archive_by_day(store, ARCHIVE, files, F.lit(run_date)),
+        lambda: archive_by_day(store, ARCHIVE, files, run_date),
         lambda: stage(store, LOADED, exports.load_budget(files)),
     )
     budget = with_line_ids(store.read(LOADED))

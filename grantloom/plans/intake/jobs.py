@@ -11,7 +11,7 @@ from grantloom.sinks.archive import DATED_NAME, archive_by_day
 from grantloom.sinks.history import not_yet_logged
 from grantloom.sinks.staging import stage
 from grantloom.sinks.store import TableStore
-from grantloom.sources.deliveries import FILE_NAME, with_checksum
+from grantloom.sources.deliveries import FILE_NAME, day_received, with_checksum
 from grantloom.sources.tables import Inputs
 from grantloom.sources.workbooks import load_cells
 from grantloom.workspace import concurrently, materialize
@@ -36,11 +36,10 @@ def publish_cells(inputs: Inputs, store: TableStore) -> None:
 def archive_deliveries(inputs: Inputs, store: TableStore) -> None:
     """Archive each name's last delivery of every day, and log all the deliveries that had content."""
     files = inputs.table("export_files").where("content IS NOT NULL")
-    day = F.col("received_at").cast("date")
-    entries = files.select("file_id", day.alias("run_date"), *FILE_NAME)
+    entries = files.select("file_id", day_received().alias("run_date"), *FILE_NAME)
     concurrently(
         store.spark,
-        lambda: archive_by_day(store, ARCHIVE, files, day),
+        lambda: archive_by_day(store, ARCHIVE, files),
         lambda: store.append(ARCHIVE_LOG, not_yet_logged(store, ARCHIVE_LOG, entries, ["file_id"])),
     )
 

@@ -6,7 +6,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from grantloom.plans.lookups import read_tab
 from grantloom.plans.operating_plan.audits import ambiguous_vendors
@@ -32,7 +31,7 @@ def run_plan_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
     files = newest(inputs.deliveries(*exports.PLAN_FOLDERS))
     concurrently(
         store.spark,
-        lambda: archive_by_day(store, ARCHIVE, files, F.lit(run_date)),
+        lambda: archive_by_day(store, ARCHIVE, files, run_date),
         lambda: stage(store, LOADED, exports.load_plans(files)),
     )
     tracker = build_tracker(with_line_ids(store.read(LOADED)), lookups)

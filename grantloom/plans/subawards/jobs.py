@@ -45,6 +45,15 @@ def run_review_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
     """Load the newest CSV feeds, then publish the day's subaward queue and log the new awards."""
     baseline = inputs.table("subaward_baseline")
     feed = stage(store, LOADED, exports.load_subawards(newest(inputs.deliveries("subawards"))))
+    _publish_both_queues(store, feed, baseline, run_date)
+
+
+def review_prepared_feed(inputs: Inputs, store: TableStore, run_date: date) -> None:
+    """Publish the day's subaward queue and log the new awards, from the prepared feed."""
+    _publish_both_queues(store, store.read(FEED), inputs.table("subaward_baseline"), run_date)
+
+
+def _publish_both_queues(store: TableStore, feed: DataFrame, baseline: DataFrame, run_date: date) -> None:
     concurrently(
         store.spark,
         lambda: publish_queue(store, feed, baseline, run_date),

@@ -13,6 +13,8 @@ SETTINGS = {
     # One award can hold a third of a table: split its partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Sketches per area and year make a few hundred groups, which need no fallback to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # One refresh compiles several hundred classes; the default cache of 100 would keep evicting them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

@@ -8,14 +8,15 @@ so fetching one name skips the other pages of each Parquet file.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.text import file_stem
 from grantloom.operators.joins import lookup
 from grantloom.sinks.store import TableStore
-from grantloom.sources.deliveries import FILE_NAME, arrival, newest
+from grantloom.sources.deliveries import FILE_NAME, arrival, day_received, newest
 
 DATED_NAME = ("run_date", *FILE_NAME)
 
@@ -27,14 +28,18 @@ def archive_by_name(store: TableStore, name: str, files: DataFrame, label: str |
     store.upsert(name, newer.sortWithinPartitions(*FILE_NAME), FILE_NAME, label=label)
 
 
-def archive_by_day(store: TableStore, name: str, files: DataFrame, day: Column) -> None:
-    """Keep the newest copy of each file per ``day``, named by its stem and that date.
+def archive_by_day(store: TableStore, name: str, files: DataFrame, run_date: date | None = None) -> None:
+    """Keep each file's newest copy under its stem and ``run_date``, by default the day it was received.
 
-    A filter on ``run_date`` opens only that day's folders.
+    A filter on the column ``run_date`` opens only that day's folders.
     """
+    day = F.lit(run_date) if run_date else day_received()
     dated_name = F.concat_ws(" ", file_stem("file_name"), day.cast("string"))
     copies = files.withColumns({"run_date": day, "archive_name": dated_name})
-    newer = _newer_copies(store, name, copies, DATED_NAME).hint("rebalance", "run_date")
+    newer = _newer_copies(store, name, copies, DATED_NAME)
+    if not run_date:
+        # Otherwise every task would write a small file for every day.
+        newer = newer.hint("rebalance", "run_date")
     store.upsert(name, newer.sortWithinPartitions(*DATED_NAME), DATED_NAME, partition_by=["run_date"])
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grantloom.sinks.archive import archive_by_day
 from grantloom.sinks.history import read_snapshot, write_snapshot
@@ -39,6 +38,6 @@ def sink_dated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the newest copy of every delivery under the run date, and describe the stored bytes."""
     inputs, store = trial_run(spark, data_dir)
-    archive_by_day(store, "archive", inputs.table("export_files"), F.lit(TRIAL_DATE))
+    archive_by_day(store, "archive", inputs.table("export_files"), TRIAL_DATE)
     stored = with_checksum(store.read("archive"))
     return stored.select("folder", "archive_name", "file_id", "size_bytes", "sha256")

@@ -80,18 +80,7 @@ class TableStore:
         parts = [part for part, own in version.parts.items() if label is None or own == label]
         if not parts:
             raise FileNotFoundError(self.path(name) + (f" [{label}]" if label else ""))
-        declared = [f"{quote(column)} {data_type}" for column, data_type in version.columns.items()]
-        rows = (
-            self.spark.read.schema(", ".join([*declared, f"{_PART} string"]))
-            .option("basePath", self.path(name))
-            .parquet(*(f"{self.path(name)}/{part}" for part in parts))
-        )
-        if version.key and len(parts) > 1:
-            # A key occurs once per part at most. One aggregate per column keeps them prunable.
-            values = quote_all(columns.columns_except(rows, version.key))
-            newest = (F.expr(f"max_by({value}, {_PART}) AS {value}") for value in values)
-            rows = rows.groupBy(*quote_all(version.key)).agg(*newest)
-        return columns.keep(rows, list(version.columns))
+        return self._read_parts(name, version, parts)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Create the table, or replace all of its rows and columns."""
@@ -128,12 +117,14 @@ class TableStore:
         version.parts = {part: own for part, own in version.parts.items() if own != label}
         self._publish(name, version, rows, label)
 
-    def compact(self, name: str, *, max_parts: int = 1) -> None:
-        """Rewrite a table of more than ``max_parts`` parts as one, with the same rows and labels."""
+    def compact(self, name: str, newest: int | None = None) -> None:
+        """Rewrite the ``newest`` parts, by default all, as one. Rows and labels stay the same."""
         version = self._latest(name)
-        if len(version.parts) > max_parts:
-            version.parts = {}
-            self._publish(name, version, self.read(name))
+        parts = list(version.parts)[-newest if newest else 0 :]
+        if len(parts) > 1:
+            rows = self._read_parts(name, version, parts)
+            version.parts = {part: label for part, label in version.parts.items() if part not in parts}
+            self._publish(name, version, rows)
 
     def unused_parts(self, name: str) -> list[str]:
         """Return the folders of replaced and unfinished writes, which new reads never open."""
@@ -141,6 +132,20 @@ class TableStore:
         in_use = self._latest(name).parts
         return [f"{self.path(name)}/{folder}" for folder in folders if folder not in in_use]
 
+    def _read_parts(self, name: str, version: _Version, parts: Sequence[str]) -> DataFrame:
+        declared = [f"{quote(column)} {data_type}" for column, data_type in version.columns.items()]
+        rows = (
+            self.spark.read.schema(", ".join([*declared, f"{_PART} string"]))
+            .option("basePath", self.path(name))
+            .parquet(*(f"{self.path(name)}/{part}" for part in parts))
+        )
+        if version.key and len(parts) > 1:
+            # A key occurs once per part at most. One aggregate per column keeps them prunable.
+            values = quote_all(columns.columns_except(rows, version.key))
+            newest = (F.expr(f"max_by({value}, {_PART}) AS {value}") for value in values)
+            rows = rows.groupBy(*quote_all(version.key)).agg(*newest)
+        return columns.keep(rows, list(version.columns))
+
     def _add(
         self,
         name: str,

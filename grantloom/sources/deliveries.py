@@ -15,7 +15,8 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 
     ``folder`` is the name of the directory that holds a file and ``received_at`` the time it was
     last changed, in UTC. ``file_id`` is a hash of its path and that time, so it is the same in
-    every run until the file is delivered again.
+    every run until the file is delivered again. Spark skips empty files, and those whose name starts
+    with a dot or an underscore.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     steps = F.split("path", "/")
@@ -34,14 +35,18 @@ def arrival() -> Column:
     return F.struct("received_at", "file_id")
 
 
-def newest_ids(files: DataFrame, by: Sequence[str] = FILE_NAME) -> DataFrame:
-    """Return the ``file_id`` of each name's newest delivery, without reading any bytes."""
-    return files.groupBy(*by).agg(F.max(arrival()).alias("newest")).select("newest.file_id")
+def day_received() -> Column:
+    """Return the day on which a file was delivered."""
+    return F.col("received_at").cast("date")
 
 
 def newest(files: DataFrame, by: Sequence[str] = FILE_NAME) -> DataFrame:
-    """Keep each name's newest delivery, whatever state its content is in."""
-    return files.join(newest_ids(files, by), "file_id", "left_semi")
+    """Keep each name's newest delivery, whatever state its content is in.
+
+    The winners are chosen without reading any bytes, and are then fetched by their unique id.
+    """
+    winners = files.groupBy(*by).agg(F.max(arrival()).alias("newest")).select("newest.file_id")
+    return files.join(winners, "file_id", "left_semi")
 
 
 def with_checksum(files: DataFrame) -> DataFrame:

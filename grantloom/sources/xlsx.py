@@ -106,8 +106,7 @@ class Workbook:
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
             link = next(value for name, value in sheet.items() if name.endswith("}id"))
             self.sheets.append((sheet.attrib["name"], links[link][1]))
-            with self._zip.open(links[link][1]) as stream:
-                expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+            self._verify(links[link][1])
         if not self.sheets:
             raise ValueError("the workbook has no sheets")
 
@@ -125,7 +124,7 @@ class Workbook:
                 if not element.tag.endswith("}row"):
                     continue
                 stated = element.get("r", "")
-                row_no = int(stated) if stated.isdecimal() else row_no + 1
+                row_no = int(stated) if stated.isdecimal() and len(stated) < 10 else row_no + 1
                 namespace, cells, col_no = element.tag.removesuffix("row"), {}, 0
                 for cell in element:
                     letters = cell.get("r", "").rstrip("0123456789")
@@ -159,6 +158,17 @@ class Workbook:
             return "number", value
         return "date", f"{float(value) + _DAYS_TO_1904:.15g}" if self._from_1904 else value
 
+    def _verify(self, part: str) -> None:
+        """Raise unless a part is well-formed XML without a document type, which workbooks never have."""
+
+        def refuse(*_: object) -> None:
+            raise ValueError(f"{part} declares a document type")
+
+        parser = expat.ParserCreate(namespace_separator="}")
+        parser.StartDoctypeDeclHandler = refuse
+        with self._zip.open(part) as stream:
+            parser.ParseFile(stream)
+
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._zip.read(part))
 

@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from grantloom.filesystem import Folder
 from grantloom.functions.identity import fingerprint
 from grantloom.functions.names import quote_all
 from grantloom.sinks.store import TableStore
 from grantloom.sources.tables import Inputs, declared_schema
 from grantloom.workspace import scratch_folder
 
-# A table is rewritten as one part once this many batches have been added to it.
-MAX_PARTS = 32
+FILES_PER_BATCH = 10_000
+
+# This many parts of a table, of about the same size, are merged into one.
+MERGE_FACTOR = 16
 
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,23 +35,26 @@ _STATE_STORE_SETTINGS = {
 }
 
 
-def arrivals(inputs: Inputs, table: str, files_per_batch: int = 1000) -> DataFrame:
+def arrivals(inputs: Inputs, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that land in an input table's folder."""
     inputs.require(table)
+    if not Folder(inputs.spark, inputs.path(table)).is_folder():
+        raise NotADirectoryError(f"{inputs.path(table)} must be a folder in which new files can land")
     return _stream(inputs.spark, inputs.path(table), table, files_per_batch)
 
 
 def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
-    """Stream an existing input table in several batches, to backfill a flow.
+    """Stream an existing input table in ``batches`` batches or more, to backfill a flow.
 
-    A table with fewer files than batches is first copied, unchanged, into enough files.
+    A table with too few files for that is first copied, unchanged, into enough files.
     """
     rows, folder = inputs.table(table), inputs.path(table)
-    if len(rows.inputFiles()) < max(batches, 2):
+    files = len(rows.inputFiles())
+    if files < max(batches, 2):
         folder = scratch_folder(inputs.spark, table)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = inputs.spark.read.schema(rows.schema).parquet(folder)
-    return _stream(inputs.spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+        files = len(Folder(inputs.spark, folder).names())
+    return _stream(inputs.spark, folder, table, min(files // batches or 1, FILES_PER_BATCH))
 
 
 def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -83,12 +89,20 @@ def flow(
             batch.write.format("noop").mode("append").save()
             return
         write(batch, label)
-        store.compact(name, max_parts=MAX_PARTS)
+        store.compact(name, _parts_to_merge(batch_id + 1))
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     return writer.option("checkpointLocation", f"{store.path(name)}/_progress")
 
 
+def _parts_to_merge(batches: int) -> int:
+    """Merge parts the way a counter carries digits, so that a row is rewritten only a few times."""
+    parts = 1
+    while batches % MERGE_FACTOR == 0:
+        batches, parts = batches // MERGE_FACTOR, parts + MERGE_FACTOR - 1
+    return parts
+
+
 def append_flow(rows: DataFrame, store: TableStore, name: str) -> DataStreamWriter:
     """Append each batch to a table."""
     return flow(rows, store, name, lambda batch, label: store.append(name, batch, label=label))

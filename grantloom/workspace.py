@@ -46,6 +46,11 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Return the number of tasks per stage that the session is sized for."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep frames in the executors' cache while several outputs are derived from them."""

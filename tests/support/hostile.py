@@ -14,7 +14,7 @@ from grantloom.sources.tables import MONEY, SCHEMAS
 _NEVER_NULL = {"source_extract", "plan_version", "source_file", "tab", "folder", "file_name", "received_at"}
 
 _BY_TYPE = {
-    "string": ["a", "A", "a ", "", "😀", "�"],
+    "string": ["a", "A", "a ", "", "😀", "\ufffd"],
     "bigint": [1, 5, -5],
     "int": [2021, 2022, -1],
     "boolean": [True, True, False],
@@ -25,7 +25,7 @@ _BY_TYPE = {
 }
 
 _AWARDS = ["A1", "A1", "A1", " a1", "B2", "é", "TBD", "N/A", "To be Determined", ""]
-_NAMES = ["TBD", "Ana Ltd", "ana", "Anna, Ltd.", "An", "", "😀", "�"]
+_NAMES = ["TBD", "Ana Ltd", "ana", "Anna, Ltd.", "An", "", "😀", "\ufffd"]
 _STATUSES = ["Local", "Local", "Other", "TBD - Unknown", "TBD - Unknown", "TBD - Expected Local NGO"]
 _UNITS = ["North", "North", "South", "", REPORT_FOOTER]
 _BY_NAME = {
@@ -60,16 +60,17 @@ _BY_NAME = {
 _TYPED_NUMBERS = ["1", " 1.9 ", "5", "-50e-1", "pending", "3000000000"]
 
 
-def hostile_rows(name, seed, count=160):
+def hostile_rows(name, seed):
     """Return rows of which many copy an earlier one, exactly or but for one value."""
     chance, types = random.Random(f"{name} {seed}"), SCHEMAS[name]
-    count = 18 if name == "reference_tabs" else count // 6 if name in ("tbd_survey", "award_register") else count
+    count = {"reference_tabs": 18, "tbd_survey": 26, "award_register": 26}.get(name, 160)
 
     def value(column):
         if column not in _NEVER_NULL and chance.random() < 0.25:
             return None
-        is_typed_number = column == "im_number" and types[column] == "string"
-        return chance.choice(_TYPED_NUMBERS if is_typed_number else _BY_NAME.get(column, _BY_TYPE[types[column]]))
+        if column == "im_number" and types[column] == "string":
+            return chance.choice(_TYPED_NUMBERS)
+        return chance.choice(_BY_NAME.get(column, _BY_TYPE[types[column]]))
 
     rows = []
     for serial in chance.sample(range(-count, count), count):

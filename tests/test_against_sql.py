@@ -148,7 +148,7 @@ STATEMENTS = {
     functions.nullify_sentinels: functions_sql.REAL_AWARD_NUMBERS,
     functions.regex_detect: functions_sql.PAY_MENTIONS,
     functions.regex_detect_ignore_case: functions_sql.CENTRAL_NAMES,
-    functions.regex_detect_column: functions_sql.USABLE_CODINGS,
+    functions.regex_detect_column: functions_sql.CODED_OFFICES,
     functions.regex_replace_all: functions_sql.SHORT_NAMES,
     functions.concat_text: functions_sql.AREA_KEYS,
     functions.substring_from_end: functions_sql.STEM_ENDINGS,

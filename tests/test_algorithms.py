@@ -55,6 +55,7 @@ def test_joins_agree_with_nested_loops(spark, left, right):
     matches = [(*key, v) for key in left for v in [i for i, k in enumerate(right) if k == key] or [None]]
     assert_same_rows(joins.lookup(rows, table), matches)
     assert_same_rows(joins.unmatched(rows, table), [key for key in left if key not in right])
+    assert_same_rows(joins.matched(rows, table), [key for key in left if key in right])
 
 
 def test_rows_are_numbered_across_partitions(spark, many_partitions):
@@ -67,7 +68,9 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
 
 def test_medians_are_exact_when_a_group_spans_partitions(spark, many_partitions):
     chance = random.Random(1)
-    values = [(chance.choice([None, "hot", "hot", f"k{i % 90}"]), chance.randrange(20), i) for i in range(2000)]
+    values = [
+        (chance.choice([None, "hot", "hot", f"k{i % 90}"]), chance.randrange(20), i) for i in range(2000)
+    ]
     groups = defaultdict(list)
     for key, value, _ in values:
         groups[key].append(value)

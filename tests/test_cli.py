@@ -18,7 +18,9 @@ def test_raw_files_on_disk_become_a_published_and_exported_table(store, tmp_path
 
     folders = ["--input", str(tmp_path), "--deliveries", str(tmp_path / "raw"), "--output", store.root]
     assert cli.main(["run", "travel", *folders]) == 0
-    assert cli.main(["export", "travel", "--store", store.root, "--to", str(tmp_path / "csv")]) == 0
+    export = ["export", "travel", "--store", store.root, "--to", str(tmp_path / "csv")]
+    assert cli.main(export) == 0
+    assert cli.main(export) == 1, "an existing folder is never overwritten"
 
     files = (tmp_path / "csv").glob("*.csv")
     (row,) = (row for file in files for row in csv.DictReader(file.read_text().splitlines()))
@@ -32,7 +34,8 @@ def test_the_run_date_reaches_the_job(store, data_root):
 
 
 def test_a_query_can_be_published(store, data_root):
-    assert cli.main(["query", "award_offices", "--input", str(data_root / "sf0.001"), "--output", store.root]) == 0
+    folders = ["--input", str(data_root / "sf0.001"), "--output", store.root]
+    assert cli.main(["query", "award_offices", *folders]) == 0
     assert not store.read("award_offices").isEmpty()
 
 
@@ -41,6 +44,11 @@ def test_a_missing_input_is_reported_without_a_traceback(store, tmp_path, capsys
     assert "reference_tabs.parquet" in capsys.readouterr().err
 
 
+def test_a_stream_needs_a_folder_to_watch(store, data_root, capsys):
+    assert cli.main(["run", "follow-trips", "--input", str(data_root / "sf0.001"), "--output", store.root])
+    assert "must be a folder" in capsys.readouterr().err
+
+
 def test_every_job_and_query_is_described(capsys):
     assert cli.main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2 + len(cli.JOBS) + len(cli.all_queries())

@@ -95,7 +95,8 @@ def test_partner_types_are_learned(inputs, store):
     labels = """
         WITH votes AS (
             SELECT partner_name,
-                count(*) FILTER (partner_type = 'Local') - count(*) FILTER (partner_type = 'International') AS lead
+                count(*) FILTER (partner_type = 'Local')
+                - count(*) FILTER (partner_type = 'International') AS lead
             FROM (SELECT DISTINCT * FROM partner_types) GROUP BY ALL
         )
         SELECT partner_name,
@@ -130,7 +131,8 @@ def test_staffing_is_ranked(inputs, store):
     yes, no = ([row.p_staffing for row in tested if row.known_staffing is known] for known in (True, False))
     area = (np.sign(np.subtract.outer(yes, no)).mean() + 1) / 2
     assert area >= 0.8 and all(0 <= p <= 1 for p in yes + no)
-    assert store.read(f"{staffing.SUGGESTIONS}_report").first().area_under_roc == pytest.approx(area, abs=0.01)
+    report = store.read(f"{staffing.SUGGESTIONS}_report").first()
+    assert report.area_under_roc == pytest.approx(area, abs=0.01)
 
 
 def test_segments_are_compact_and_measured_from_their_own_means(inputs, store):

@@ -65,8 +65,8 @@ def test_case_changes_leave_accents_alone(check):
 def test_integers_are_cut_toward_zero(check):
     readable = {"12.7": 12, "-12.7": -12, "1e3": 1000, " 7\t": 7, "+.5": 0, "5.": 5, "10025e-1": 1002}
     at_the_limit = {"2147483647.9": 2147483647, "2147483648": None, "-2147483648": None, "1e999": None}
-    unreadable = dict.fromkeys(["x", "", "12d", "12f", "0x1F", "NaN", "Infinity", "1 2", "1,000", "١٢", None])
-    check(convert.to_integer, readable | at_the_limit | unreadable)
+    unreadable = ["x", "", "12d", "12f", "0x1F", "NaN", "Infinity", "1 2", "1,000", "١٢", None]
+    check(convert.to_integer, readable | at_the_limit | dict.fromkeys(unreadable))
 
 
 def test_report_times_need_a_real_date_and_a_real_time(check):

@@ -34,7 +34,7 @@ def inputs(spark, data_root):
 def contents(store):
     """Return the rows of every published table, as text."""
     folders = {file.parents[1] for file in Path(store.root).rglob("_versions/*.json")}
-    tables = {folder.name: TableStore(store.spark, str(folder.parent)).read(folder.name) for folder in folders}
+    tables = {path.name: TableStore(store.spark, str(path.parent)).read(path.name) for path in folders}
     return {name: sorted(map(repr, rows.collect())) for name, rows in tables.items()}
 
 
@@ -86,7 +86,8 @@ def test_an_older_delivery_never_stands_in_for_a_rejected_one(spark, store, tmp_
     # The cut-off download is made up for the test.
     files = [delivery(good), delivery(good[:99], day=2), delivery(good, file_name="b_2023-06-30.xlsx")]
     travel.run_travel_job(Inputs(spark, write_inputs(tmp_path / "inputs", export_files=files)), store)
-    assert_same_rows(store.read(travel.TRAVEL).select("trip_number", "update_date"), [("T1", date(2023, 6, 30))])
+    trips = store.read(travel.TRAVEL).select("trip_number", "update_date")
+    assert_same_rows(trips, [("T1", date(2023, 6, 30))])
     assert_same_rows(store.read("travel_rejected").select("file_id", "reason"), [(2, "unreadable")])
     assert_same_rows(store.read(travel.ARCHIVE).select("content"), [(good[:99],), (good,)])
 
@@ -134,6 +135,21 @@ def test_the_tracker_reports_awards_whose_vendor_lookup_matched_twice(spark, sto
     assert_same_rows(store.read(plan.AMBIGUOUS_VENDORS).select("award_number", "vendors"), [("a", 2)])
 
 
+def test_the_prepared_feed_queues_a_subaward_that_its_stale_flag_would_hide(spark, store, tmp_path):
+    award = {"document_number": "A1", "managing_organization": "GH/ID"}
+    folder = write_inputs(
+        tmp_path / "inputs",
+        obligations=[{**award, "source_extract": "HL", "cor_aor_name": "Successor"}],
+        subaward_baseline=[{"contract_piid": "A1", "aor_office": office} for office in ("X", "Y")],
+        subawards=[{**award, "cor_aor_name": "Former", "multiple_gh_offices": False, "subaward_number": "1"}],
+    )
+    inputs = Inputs(spark, folder)
+    awards.publish_awards(inputs, store)
+    subawards.publish_feed(inputs, store)
+    subawards.review_prepared_feed(inputs, store, DAY)
+    assert_same_rows(store.read(subawards.QUEUE).select("cor_aor_name"), [("Successor",)])
+
+
 def test_the_award_log_takes_each_date_once(inputs, store):
     sources = inputs.table("subawards"), inputs.table("subaward_baseline")
     for run_date in (DAY, DAY, DAY + timedelta(days=1)):

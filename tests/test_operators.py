@@ -163,6 +163,6 @@ def test_quantiles_of_huge_amounts_are_amounts_that_occur(spark):
 
 
 def test_frequent_values_survive_a_flood_of_nulls_and_unique_values(spark):
-    value = "CASE WHEN id < 100 THEN 'early' WHEN id < 199 THEN 'too rare' WHEN id < 10000 THEN string(id) END"
+    value = "CASE WHEN id < 100 THEN 'early' WHEN id < 199 THEN 'rare' WHEN id < 10000 THEN string(id) END"
     rows = spark.range(0, 200_000, 1, 7).selectExpr(f"{value} AS x", "string(NULL) AS y")
     assert_same_rows(sketches.frequent_values(rows, ["x", "y"], 100), [("x", "early", 100)])

@@ -51,8 +51,9 @@ def test_statuses_are_reconciled(spark, tmp_path):
         tbd_survey=[{"im_number": i, "status_april_2023": c[4]} for i, c in cases],
     )
     inputs = Inputs(spark, folder)
+    plan, lookups = inputs.table("plan_lines"), Lookups.read(inputs)
     for keep_unflagged, answer in ((False, 6), (True, 7)):
-        tracker = build_tracker(inputs.table("plan_lines"), Lookups.read(inputs), keep_unflagged=keep_unflagged)
+        tracker = build_tracker(plan, lookups, keep_unflagged=keep_unflagged)
         expected = [(i, case[5], case[answer]) for i, case in cases]
         assert_same_rows(tracker.select("im_number", "tbd_flag", "status_final"), expected)
 
@@ -84,7 +85,8 @@ def test_the_audits_count_billions_of_tracker_rows_without_building_them(spark,
 
 
 def test_entity_lists_as_published_and_as_repaired(spark):
-    areas = table(spark, "reference_tabs", [{"spsd_area": f"{e} NA", "spsd_area_entity": e} for e in ("TB", "NAT")])
+    owners = [{"spsd_area": f"{entity} NA", "spsd_area_entity": entity} for entity in ("TB", "NAT")]
+    areas = table(spark, "reference_tabs", owners)
     awards = {"a": ["TB", "?"], "b": ["?", "TB", "?"], "c": ["?"], "d": ["TB", "NAT"]}
     lines = table(
         spark,
@@ -98,7 +100,12 @@ def test_entity_lists_as_published_and_as_repaired(spark):
     published = master.build_master(lines, areas, master.parameter_date(areas.limit(0)))
     assert_same_rows(
         published.select("document_number", "multiple_entities", "entities", "as_of_date"),
-        [("a", True, "TB", None), ("b", True, "; TB", None), ("c", False, "", None), ("d", True, "TBT", None)],
+        [
+            ("a", True, "TB", None),
+            ("b", True, "; TB", None),
+            ("c", False, "", None),
+            ("d", True, "TBT", None),
+        ],
     )
     assert_same_rows(
         master.repaired_entities(lines, areas).drop("header_description"),
@@ -148,7 +155,9 @@ def test_mechanism_totals_count_lookup_repeats_and_are_unknown_with_a_gap(spark)
     ]
     types = [(None, "2022 COP", 1, None, "TBD", kind) for kind in ("TBD", "TBD", "TBD Local")]
     mechanisms = matrix.build_mechanisms(
-        table(spark, "budget_lines", budget), table(spark, "reference_tabs", []), table(spark, "partner_types", types)
+        table(spark, "budget_lines", budget),
+        table(spark, "reference_tabs", []),
+        table(spark, "partner_types", types),
     )
     assert_same_rows(
         mechanisms.select("mechanism_areas", "tbd_flag", matrix.FUNDING, "partner_type_final"),
@@ -158,8 +167,9 @@ def test_mechanism_totals_count_lookup_repeats_and_are_unknown_with_a_gap(spark)
 
 def test_an_award_without_a_number_is_new_only_if_the_baseline_has_none(spark):
     feed = table(spark, "subawards", [{"managing_organization": "X/GH/ID", "original_fy": 2021}])
-    assert queues.unseen_awards(feed, table(spark, "subaward_baseline", [{"contract_piid": "a"}])).count() == 1
-    assert queues.unseen_awards(feed, table(spark, "subaward_baseline", [{}])).count() == 0
+    for known_award, expected in (("a", 1), (None, 0)):
+        baseline = table(spark, "subaward_baseline", [{"contract_piid": known_award}])
+        assert queues.unseen_awards(feed, baseline).count() == expected
 
 
 def test_respellings_ignore_case_punctuation_and_one_suffix(spark):

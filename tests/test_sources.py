@@ -81,6 +81,7 @@ def test_cells_that_do_not_fit_their_column_are_null(spark):
 def test_bad_files_are_rejected_whole_and_never_stop_the_load(spark):
     good = workbook({"Data": [["Amount", "Other", " Name ", "Name"], [5, 0, "left", "right"]]})
     cut_sheet = sheet_xml('<row><c t="inlineStr"><is><t>Name</t></is></c></row>')[:-20]
+    outside_entity = '<!DOCTYPE worksheet SYSTEM "other.dtd">' + sheet_xml("&other;")
     contents = {
         None: "empty",
         b"": "empty",
@@ -88,6 +89,7 @@ def test_bad_files_are_rejected_whole_and_never_stop_the_load(spark):
         good[:-30]: "unreadable",
         workbook({"Data": []}, parts={"xl/worksheets/sheet1.xml": cut_sheet}): "unreadable",
         workbook({"Data": []}, parts={"xl/worksheets/sheet1.xml": None}): "unreadable",
+        workbook({"Data": []}, parts={"xl/worksheets/sheet1.xml": outside_entity}): "unreadable",
         workbook({"data": []}): "missing_sheet",
         workbook({"Data": []}): "missing_heading",
         workbook({"Data": [["Name", "amount"], ["x", 1]]}): "missing_heading",
@@ -148,7 +150,7 @@ def test_a_layout_is_inferred_from_all_files(spark):
 def test_csv_quoting_line_ends_and_malformed_records(spark):
     long_text = 'say ""hi"",\n' * 50_000
     text = (
-        '﻿\r\nName,"Amount"\r\n"a, ""b""\r\nc",1.005\n\n\t007 ," -2 "\r\nNA,\n"",NA\n5" pipe,"1,000"\n'
+        '\ufeff\r\nName,"Amount"\r\n"a, ""b""\r\nc",1.005\n\n\t007 ," -2 "\r\nNA,\n"",NA\n5" pipe,"1,000"\n'
         f'short\nlong,1,2\n"{long_text}.",1e3'
     )
     load = load_csv(files(spark, text.encode(), b"Amount,Name\n1,x", b"", None), NAME_AND_AMOUNT)
@@ -170,8 +172,8 @@ def test_csv_quoting_line_ends_and_malformed_records(spark):
 def test_csv_types_accept_only_their_plain_spellings(spark):
     fields = [Field("b", "boolean"), Field("i", "int"), Field("d", "date"), Field("t")]
     text = b"b,i,d,t\ntRuE,+07,2024-02-29,x\nyes,1.0,2023-02-29,\xff\n0,99999999999,2023-7-3,x"
-    expected = [(1, True, 7, date(2024, 2, 29), "x"), (1, None, None, None, "�"), (1, None, None, None, "x")]
-    assert_same_rows(load_csv(files(spark, text), fields).rows, expected)
+    expected = [(True, 7, date(2024, 2, 29), "x"), (None, None, None, "\ufffd"), (None, None, None, "x")]
+    assert_same_rows(load_csv(files(spark, text), fields).rows, [(1, *row) for row in expected])
 
 
 def test_csv_files_on_disk_follow_the_same_rules(spark, tmp_path):
@@ -194,7 +196,7 @@ def test_a_folder_is_read_with_exact_names_in_any_time_zone(spark, tmp_path):
 
 
 def test_the_newest_delivery_wins_even_if_it_is_empty(spark):
-    rows = [delivery(b"late", day=2), delivery(None, day=2), delivery(b"early"), delivery(b"x", folder="other")]
+    rows = [delivery(b"late", day=2), delivery(None, day=2), delivery(b"early"), delivery(b"x", "other")]
     assert_same_rows(deliveries.newest(table(spark, "export_files", rows)).select("file_id"), [(2,), (4,)])
 
 
