@@ -32,6 +32,12 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """Divide two totals; the share is null unless the whole is above zero."""
+    whole = column(whole).cast("double")
+    return F.when(whole > 0, column(part).cast("double") / whole)
+
+
 def n_distinct(value: ColumnOrName) -> Column:
     """Count a group's distinct values exactly, with null as one of them."""
     value = column(value)

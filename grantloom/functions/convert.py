@@ -16,14 +16,15 @@ from grantloom.functions.text import file_stem, last_characters
 
 _NUMBER = r"\A\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*+\z"
 _INTEGER_LIMIT = 2**31
+_AMOUNT = r"\A([+-]?\d+(?:\.\d+)?)\z"
 
+_SERIAL = r"\A(\d{1,6})(?:\.\d+)?\z"
 _ISO_DATE = r"\A((?!0000)\d{4}-\d{2}-\d{2})\z"
 
 _CLOCK_24 = r"(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d"
 _CLOCK_12 = r"(?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M"
-_REPORT_TIME = (
-    r"\A(\d{1,2})[/-](\d{1,2})[/-]((?!0000)\d{4}|\d{2}) " rf"(?:{_CLOCK_24}|{_CLOCK_12})\z"
-)
+_MONTH_DAY_YEAR = r"(\d{1,2})[/-](\d{1,2})[/-]((?!0000)\d{4}|\d{2})"
+_REPORT_TIME = rf"\A{_MONTH_DAY_YEAR} (?:{_CLOCK_24}|{_CLOCK_12})\z"
 _LAST_SHORT_YEAR_OF_2000S = "68"
 
 
@@ -58,6 +59,21 @@ def report_date(text: ColumnOrName) -> Column:
     return F.concat_ws("-", F.concat(century, year), month, day).try_cast("date")
 
 
+def to_money(text: ColumnOrName) -> Column:
+    """Read a plain decimal amount, without separators or exponent, to the nearest cent."""
+    return _extract(text, _AMOUNT).try_cast("decimal(18,2)")
+
+
+def serial_date(text: ColumnOrName) -> Column:
+    """Read a spreadsheet date that was loaded as text: its number of days since 1899-12-30."""
+    return F.date_add(F.lit(date(1899, 12, 30)), _extract(text, _SERIAL).cast("int"))
+
+
+def fiscal_year(day: ColumnOrName) -> Column:
+    """Return a date's fiscal year, which starts in October of the calendar year before."""
+    return F.year(F.add_months(column(day), 3))
+
+
 def date_stamp(day: date) -> Column:
     """Return a run date as ``yyyy-MM-dd`` text; it is an argument so that reruns reproduce it."""
     return F.lit(day.isoformat())

@@ -7,12 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.functions.aggregates import MONEY_TOTAL, is_multi_valued
+from grantloom.functions.aggregates import MONEY_TOTAL
 from grantloom.operators.filters import drop_missing
 from grantloom.plans.budget.matrix import AREA_COLUMNS, report_lines
 from grantloom.sinks.store import TableStore
 from grantloom.sources.tables import Inputs
-from grantloom.workspace import materialize
+from grantloom.workspace import cached, materialize
 
 MEMBERS = "mechanism_segments"
 MEAN_PROFILES = "segment_profiles"
@@ -35,15 +35,7 @@ def area_profiles(budget: DataFrame) -> DataFrame:
 
 def segment_mechanisms(inputs: Inputs, store: TableStore, *, segments: int = 5) -> None:
     """Cluster the profiles by k-means; publish the mean profiles and each mechanism's distance."""
-    profiles = materialize(area_profiles(inputs.table("budget_lines")))
-    if not profiles.agg(is_multi_valued("profile")).first()[0]:
-        # K-means needs two different points at least.
-        members = profiles.withColumn("segment", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        k_means = KMeans(predictionCol="segment", k=segments, maxIter=50, seed=1)
-        members = k_means.fit(points).transform(points)
-
+    members = _cluster(materialize(area_profiles(inputs.table("budget_lines"))), segments)
     means = (F.expr(f"avg(profile[{index}]) AS {area}") for index, area in enumerate(AREA_COLUMNS))
     store.replace(MEAN_PROFILES, members.groupBy("segment").agg(F.count("*").alias("mechanisms"), *means))
 
@@ -52,3 +44,16 @@ def segment_mechanisms(inputs: Inputs, store: TableStore, *, segments: int = 5)
     store.replace(
         MEMBERS, compared.selectExpr("mechanism_id", "area_total", "segment", f"sqrt({squares}) AS distance")
     )
+
+
+def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
+    """Add a ``segment`` to each profile. Equal profiles are fitted as one point, weighted by number."""
+    features = array_to_vector(F.col("profile"))
+    points = profiles.groupBy("profile").count().withColumn("features", features)
+    with cached(points):
+        # Spark's k-means fails unless it starts from k different points, and each seeding step adds one.
+        k = min(segments, points.count())
+        if k < 2:
+            return profiles.withColumn("segment", F.lit(0))
+        k_means = KMeans(k=k, initSteps=k - 1, maxIter=50, seed=1, weightCol="count", predictionCol="segment")
+        return k_means.fit(points).transform(profiles.withColumn("features", features))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantloom.functions.aggregates import MONEY_TOTAL, n_distinct, sole_value, strict_sum, total
+from grantloom.functions.aggregates import MONEY_TOTAL, n_distinct, share, sole_value, strict_sum, total
 from grantloom.functions.logic import first_match
 from grantloom.operators.columns import relocate
 from grantloom.operators.filters import drop_missing
@@ -109,7 +109,7 @@ def local_share(budget: DataFrame, partner_types: DataFrame) -> DataFrame:
             total("amount", where=partner_type == "TBD Local").alias("expected_local_funding"),
             total("amount", where=F.isnull(partner_type)).alias("unclassified_funding"),
         )
-        .selectExpr("*", "IF(funding > 0, double(local_funding) / double(funding), NULL) AS local_share")
+        .withColumn("local_share", share("local_funding", "funding"))
     )
 
 

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.functions.aggregates import MONEY_TOTAL, total
+from grantloom.functions.aggregates import MONEY_TOTAL, sole_value, total
 from grantloom.functions.convert import to_integer
+from grantloom.operators.filters import drop_missing
 from grantloom.operators.grouping import count_by, flag_duplicates
 from grantloom.operators.joins import lookup
 from grantloom.plans.operating_plan import status
@@ -122,6 +123,27 @@ def status_totals(plan: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def stale_marks(plan: DataFrame, lookups: Lookups) -> DataFrame:
+    """List per unit the mechanisms that a status calls TBD although their award has a vendor.
+
+    Every marked line counts once. ``vendor_name`` is null if the register names several ``vendors``.
+    """
+    vendors = (
+        drop_missing(lookups.vendors, "award_number", "vendor_name")
+        .groupBy("award_number")
+        .agg(sole_value("vendor_name").alias("vendor_name"), F.count("*").alias("vendors"))
+    )
+    awarded = clean_numbers(version_lines(plan, "current")).where(~status.award_is_tbd())
+    lines = lookup(awarded, vendors, ["award_number"]).where("vendors > 0")
+    lines = lookup(lines, _count_statuses(lookups.statuses, STATUS_KEY, "status"), STATUS_KEY)
+    lines = lookup(lines, _count_statuses(lookups.answers, ANSWER_KEY, "answer"), ANSWER_KEY)
+    return (
+        lines.where("status_matches > status_settled OR answer_matches > answer_settled")
+        .groupBy("operating_unit", "im_number", "award_number", "vendor_name", "vendors")
+        .agg(F.count("*").alias("marked_lines"), total("amount").alias("op_current"))
+    )
+
+
 def ambiguous_vendors(tracker: DataFrame, vendors: DataFrame) -> DataFrame:
     """List the award numbers for which the tracker's vendor lookup found more than one vendor."""
     looked_up = count_by(

@@ -78,6 +78,11 @@ def plan_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.multiplied_lines(*_plan_and_lookups(spark, data_dir))
 
 
+def plan_stale_tbd_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the mechanisms that are still marked TBD although their award has a registered vendor."""
+    return audits.stale_marks(*_plan_and_lookups(spark, data_dir))
+
+
 def _plan_and_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tracker.Lookups]:
     inputs = Inputs(spark, data_dir)
     return inputs.table("plan_lines"), tracker.Lookups.read(inputs)

@@ -135,3 +135,14 @@ SELECT line_id, tracker_rows, approved_matches,
     (op_current::DECIMAL(28,2) * (tracker_rows - 1))::DECIMAL(28,2) AS overstated
 FROM repeated p JOIN approvals USING (line_id)
 """
+
+STALE_MARKS = f"""
+WITH marked AS (
+    SELECT line_id, operating_unit, im_number, award_number, op_current,
+        max(vendor_name) AS name, count(DISTINCT vendor_name) AS vendors
+    FROM ({ENRICHED}) WHERE award_number IS NOT NULL AND vendor_name IS NOT NULL GROUP BY ALL
+)
+SELECT operating_unit, im_number, award_number, CASE WHEN vendors = 1 THEN name END AS vendor_name, vendors,
+    count(*) AS marked_lines, coalesce(sum(op_current), 0)::DECIMAL(28,2) AS op_current
+FROM marked GROUP BY ALL
+"""

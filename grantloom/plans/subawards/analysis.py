@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.functions.aggregates import total
+from grantloom.functions.aggregates import share, total
+from grantloom.functions.convert import fiscal_year
 from grantloom.functions.text import ascii_lower, remove_all
 from grantloom.operators.filters import drop_missing
 from grantloom.operators.graph import breadth_first
+from grantloom.operators.joins import lookup
 from grantloom.operators.ordering import with_group_median
 from grantloom.operators.reshape import stack
 from grantloom.operators.spelling import within_one_edit
+from grantloom.plans.awards.master import assigned_offices
 from grantloom.plans.awards.obligations import distinct_lines
-from grantloom.plans.subawards.versions import current_amounts
+from grantloom.plans.subawards.versions import (
+    KEY,
+    VERSION,
+    current_amounts,
+    keyed_baseline,
+    keyed_like_baseline,
+)
 from grantloom.workspace import materialize
 
 
@@ -28,11 +37,34 @@ def pass_through(obligations: DataFrame, feed: DataFrame) -> DataFrame:
             total("subaward_amount").alias("subawarded"),
             F.count("subaward_number").alias("subaward_count"),
         )
-        .selectExpr(
-            "*",
-            "IF(obligated > 0, double(subawarded) / double(obligated), NULL) AS pass_through",
-            "subawarded > greatest(obligated, 0) AS exceeds",
+        .withColumn("pass_through", share("subawarded", "obligated"))
+        .withColumn("exceeds", F.expr("subawarded > greatest(obligated, 0)"))
+    )
+
+
+def local_share(feed: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Measure per office and fiscal year how much subaward money goes to local organisations.
+
+    A subawardee is local if it is based where the work is performed. Each subaward counts once, in its
+    current version, for the office it was assigned to or else its award's sole office.
+    """
+    home, place = F.col("subawardee_country_name"), F.col("subaward_pop_country_name")
+    newest = F.max(F.struct(*VERSION, home, place)).alias("newest")
+    current = drop_missing(keyed_like_baseline(feed), *KEY).groupBy(*KEY).agg(newest).select(*KEY, "newest.*")
+    assigned = current.join(keyed_baseline(baseline).select(*KEY, "aor_office"), list(KEY), "left")
+    return (
+        lookup(assigned, assigned_offices(baseline), ["contract_piid"])
+        .groupBy(
+            F.coalesce("aor_office", "gh_office").alias("office"),
+            fiscal_year("subaward_action_date").alias("fiscal_year"),
+        )
+        .agg(
+            F.count("*").alias("subaward_count"),
+            total("subaward_amount").alias("amount"),
+            total("subaward_amount", where=home == place).alias("local_amount"),
+            total("subaward_amount", where=F.isnull(home == place)).alias("unplaced_amount"),
         )
+        .withColumn("local_share", share("local_amount", "amount"))
     )
 
 

@@ -113,6 +113,11 @@ def subaward_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.pass_through(inputs.table("obligations"), inputs.table("subawards"))
 
 
+def subaward_local_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per assigned office and fiscal year the share of subaward money that goes to locals."""
+    return analysis.local_share(*_feed_and_baseline(spark, data_dir))
+
+
 def subaward_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the subawards that are over a hundred times their award's median, as likely typos."""
     return analysis.amount_outliers(Inputs(spark, data_dir).table("subawards"))

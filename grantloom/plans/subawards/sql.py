@@ -1,6 +1,6 @@
 """The subaward queries stated plainly in DuckDB SQL; the tests hold the Spark jobs to these."""
 
-from grantloom.plans.awards.sql import DISTINCT_LINES, PRIME_AWARDS
+from grantloom.plans.awards.sql import AWARD_OFFICES, DISTINCT_LINES, PRIME_AWARDS
 
 AWARD = "cor_aor_name, managing_organization, document_number, header_description, vendor_name"
 
@@ -129,6 +129,26 @@ SELECT document_number, coalesce(booked.amount, 0)::DECIMAL(28,2) AS obligated,
 FROM booked FULL JOIN passed USING (document_number)
 """
 
+LOCAL_SHARE = f"""
+WITH current AS (
+    SELECT *, subawardee_country_name = subaward_pop_country_name AS is_local
+    FROM subawards WHERE document_number IS NOT NULL AND subaward_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY document_number, subaward_number {_NEWEST_FIRST},
+        subawardee_country_name DESC NULLS LAST, subaward_pop_country_name DESC NULLS LAST) = 1
+)
+SELECT coalesce(b.office, o.gh_office) AS office,
+    (year(c.subaward_action_date) + (month(c.subaward_action_date) >= 10)::INT)::INT AS fiscal_year,
+    count(*) AS subaward_count, coalesce(sum(c.subaward_amount), 0)::DECIMAL(28,2) AS amount,
+    coalesce(sum(c.subaward_amount) FILTER (is_local), 0)::DECIMAL(28,2) AS local_amount,
+    coalesce(sum(c.subaward_amount) FILTER (is_local IS NULL), 0)::DECIMAL(28,2) AS unplaced_amount,
+    CASE WHEN amount > 0 THEN local_amount::DOUBLE / amount::DOUBLE END AS local_share
+FROM current c
+LEFT JOIN ({_BASELINE_VERSIONS}) b
+    ON b.contract_piid = c.document_number AND b.subaward_number = c.subaward_number
+LEFT JOIN ({AWARD_OFFICES}) o ON o.contract_piid = c.document_number
+GROUP BY 1, 2
+"""
+
 AMOUNT_OUTLIERS = f"""
 WITH kept AS (SELECT * FROM ({_FEED_VERSIONS}) WHERE subaward_amount > 0),
 awards AS (

@@ -34,3 +34,8 @@ def travel_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def travel_extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips that appeared, vanished or changed from each extract to the next."""
     return trips.extract_changes(travel_load(spark, data_dir))
+
+
+def travel_spend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total what trips cost per fiscal year and country, counting each trip once across the extracts."""
+    return trips.yearly_spend(travel_load(spark, data_dir))

@@ -39,3 +39,21 @@ SELECT update_date, trip_number, previous_date,
 FROM later FULL JOIN earlier USING (update_date, previous_date, trip_number)
 WHERE later.content IS DISTINCT FROM earlier.content
 """
+
+YEARLY_SPEND = rf"""
+WITH newest AS (
+    SELECT *,
+        DATE '1899-12-30' + try_cast(regexp_extract(departure_date, '^(\d{{1,6}})(\.\d+)?$', 1) AS INT)
+            AS day,
+        try_cast(regexp_extract(trip_cost, '^[+-]?\d+(\.\d+)?$') AS DECIMAL(18,2)) AS price
+    FROM ({DATED_TRIPS}) WHERE trip_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trip_number ORDER BY update_date DESC NULLS LAST,
+        benefitting_country DESC NULLS LAST, destination DESC NULLS LAST, purpose_category DESC NULLS LAST,
+        departure_date DESC NULLS LAST, trip_cost DESC NULLS LAST) = 1
+)
+SELECT (year(day) + (month(day) >= 10)::INT)::INT AS fiscal_year, benefitting_country,
+    count(*) AS trip_count, count(*) - count(price) AS unpriced_trips,
+    coalesce(sum(price), 0)::DECIMAL(28,2) AS cost,
+    coalesce(sum(price) FILTER ({IS_MISMATCH}), 0)::DECIMAL(28,2) AS mismatch_cost
+FROM newest GROUP BY ALL
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.functions.convert import file_date
+from grantloom.functions.aggregates import total
+from grantloom.functions.convert import file_date, fiscal_year, serial_date, to_money
 from grantloom.operators.filters import drop_missing
 from grantloom.operators.grouping import count_by
 from grantloom.operators.joins import lookup
@@ -37,6 +38,25 @@ def count_mismatches(dated: DataFrame) -> DataFrame:
     return count_by(dated.where(is_mismatch()), ["update_date", "benefitting_country", "destination"])
 
 
+def yearly_spend(dated: DataFrame) -> DataFrame:
+    """Total trip costs per fiscal year of departure and benefiting country.
+
+    The extracts are cumulative, so each numbered trip counts once, as its newest extract has it.
+    """
+    newest = F.max(F.struct("update_date", *_CONTENT)).alias("newest")
+    trips = drop_missing(dated, "trip_number").groupBy("trip_number").agg(newest).select("newest.*")
+    return (
+        trips.withColumn("price", to_money("trip_cost"))
+        .groupBy(fiscal_year(serial_date("departure_date")).alias("fiscal_year"), "benefitting_country")
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.count_if(F.isnull("price")).alias("unpriced_trips"),
+            total("price").alias("cost"),
+            total("price", where=is_mismatch()).alias("mismatch_cost"),
+        )
+    )
+
+
 def extract_changes(dated: DataFrame) -> DataFrame:
     """List the trips that were added, removed or changed from each extract to the next.
 

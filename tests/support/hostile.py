@@ -52,6 +52,8 @@ _BY_NAME = {
     "staffing_or_operations": ["Yes", "No", "yes"],
     "support_needed": ["NA", "N/A ", "Nonetheless", "none"],
     "source_file": ["t_2023-01-31.xlsx", "u_2023-01-31", "t.1_2023-02-28.x", "t_2023-02-30.x", "2023-04-01."],
+    "departure_date": ["44834", "44835.5", "-1", "99999999999", "soon"],
+    "trip_cost": ["1.005", "-2", "pending", "1e3", "1,000"],
     "purpose_category": [CONFERENCE, "a"],
     "tab": ["units", "areas", "areas", "cross_bureau", "parameters", "other"],
     "as_of_text": ["7/3/2023 1:05:09 PM", "07/04/2023 13:05:09", "2/30/2023 1:00:00"],

@@ -69,6 +69,7 @@ STATEMENTS = {
     plan.plan_tracker_publish: plan_sql.TRACKER,
     plan.plan_status_repaired: plan_sql.STATUS_TOTALS,
     plan.plan_fanout_audit: plan_sql.MULTIPLIED_LINES,
+    plan.plan_stale_tbd_marks: plan_sql.STALE_MARKS,
     subawards.subaward_feed_prepare: subawards_sql.REFRESHED_FEED,
     subawards.new_subawards: subawards_sql.NEW_SUBAWARDS,
     subawards.new_subawards_snapshot: subawards_sql.QUEUE_SNAPSHOT,
@@ -79,12 +80,14 @@ STATEMENTS = {
     subawards.subaward_changes: subawards_sql.DIFFERENCES,
     subawards.baseline_upsert: subawards_sql.MERGED_BASELINE,
     subawards.subaward_pass_through: subawards_sql.PASS_THROUGH,
+    subawards.subaward_local_share: subawards_sql.LOCAL_SHARE,
     subawards.subaward_amount_outliers: subawards_sql.AMOUNT_OUTLIERS,
     subawards.subawardee_respellings: subawards_sql.RESPELLINGS,
     travel.travel_load: travel_sql.DATED_TRIPS,
     travel.travel_by_country: travel_sql.TRIPS_BY_COUNTRY,
     travel.travel_mismatch: travel_sql.MISMATCHES,
     travel.travel_extract_changes: travel_sql.EXTRACT_CHANGES,
+    travel.travel_spend_by_year: travel_sql.YEARLY_SPEND,
     intake.raw_file_archive: intake_sql.ARCHIVE_INDEX,
     portfolio.reference_store_update: portfolio_sql.UPDATED_LOOKUPS,
     portfolio.lookup_coverage: portfolio_sql.COVERAGE_GAPS,

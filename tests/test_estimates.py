@@ -178,3 +178,13 @@ def test_models_cope_with_one_label_missing_text_and_one_profile(spark, tmp_path
     assert_same_rows(queries.predict_partner_type(spark, folder).select("p_local"), [(0.0,)])
     assert_same_rows(queries.predict_staffing_mechanisms(spark, folder).select("p_staffing"), [(1.0,)] * 2)
     assert_same_rows(queries.mechanism_area_segments(spark, folder), [(1, 3, 0, 0.0), (3, 9, 0, 0.0)])
+
+
+@pytest.mark.parametrize("profiles", [2, 4, 5])
+def test_few_profiles_with_many_copies_get_a_segment_each(spark, tmp_path, profiles):
+    lines = [
+        {"planning_cycle": "2022 COP", "mechanism_id": n, "se": 1, "gbv": 100**n if n < profiles else 1}
+        for n in range(300)
+    ]
+    members = queries.mechanism_area_segments(spark, write_inputs(tmp_path, budget_lines=lines)).collect()
+    assert len(members) == 300 and {row.segment for row in members} == set(range(profiles))

@@ -95,6 +95,15 @@ def test_file_dates_end_the_stem(check):
     check(convert.file_date, dict.fromkeys(dated, date(2023, 6, 30)) | dict.fromkeys(undated))
 
 
+def test_fiscal_years_of_serial_dates_start_in_october(check):
+    cases = {"44834": 2022, "44835.5": 2023, "-1": None, "99999999999": None, "soon": None, None: None}
+    check(lambda x: convert.fiscal_year(convert.serial_date(x)), cases)
+
+
+def test_money_must_be_a_plain_decimal(check):
+    check(convert.to_money, {"-1.005": Decimal("-1.01"), "1,000": None, "pending": None, "9" * 17: None})
+
+
 @pytest.mark.parametrize(
     ("aggregate", "expected"),
     [

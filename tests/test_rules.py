@@ -172,6 +172,18 @@ def test_an_award_without_a_number_is_new_only_if_the_baseline_has_none(spark):
         assert queues.unseen_awards(feed, baseline).count() == expected
 
 
+def test_outliers_are_measured_from_the_lower_median_of_current_positive_amounts(spark):
+    amounts = {"six": [1, 1, 2, 3, 200, "200.01", 0, -5], "four": [1, 1, 1, 999, None]}
+    feed = [
+        {"document_number": award, "subaward_number": str(number), "subaward_amount": amount}
+        for award, values in amounts.items()
+        for number, amount in enumerate(values)
+    ]
+    corrected = [{**feed[0], "subaward_amount": 9999}, {**feed[0], "subaward_action_date": date(2023, 1, 1)}]
+    outliers = analysis.amount_outliers(table(spark, "subawards", feed + feed + corrected))
+    assert_same_rows(outliers.drop("subaward_amount"), [("six", "5", 2, 6)])
+
+
 def test_respellings_ignore_case_punctuation_and_one_suffix(spark):
     def names(name, *values):
         return table(spark, name, [{"subawardee_name": value} for value in values])
