@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.functions.aggregates import n_distinct, strict_sum
+from grantloom.functions.aggregates import MONEY_TOTAL, strict_sum
 from grantloom.functions.logic import first_match
 from grantloom.operators.columns import keep
 from grantloom.operators.filters import drop_footer
-from grantloom.operators.grouping import collapse_with_total
-from grantloom.operators.joins import lookup
+from grantloom.operators.grouping import count_by
+from grantloom.operators.joins import lookup, matched
 from grantloom.operators.reshape import positive_tags
 
 # Values of the export's record type and partner name columns.
@@ -37,7 +37,8 @@ FUNDING = "total_planned_funding"
 PARTNER_TYPE_KEY = ("operating_unit", "planning_cycle", "mechanism_id", "funding_agency", "partner_name")
 
 _TOTAL_KEY = ("planning_cycle", "mechanism_id", "partner_name")
-_UNIT = ("planning_cycle", "operating_unit", "ou_type", "ou_designation", "funding_agency")
+_UNIT_LOOKUP = ("operating_unit", "ou_type", "ou_designation")
+_UNIT = ("planning_cycle", *_UNIT_LOOKUP, "funding_agency")
 _PARTNER = ("prime_partner_duns", "partner_name", "partner_org_type", "is_indigenous_partner")
 _MECHANISM = ("mechanism_id", "mechanism_areas", "mechanism_name", "award_number")
 _LINE = ("initiative", "funding_category", "applied_carryover_amount", FUNDING)
@@ -55,7 +56,7 @@ def is_tbd() -> Column:
 
 def partner_view(budget: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
     """Enrich the narrow partner export with unit attributes, the TBD flag and the partner type."""
-    enriched = _enrich(report_lines(budget), units, partner_types)
+    enriched = _with_lookups(report_lines(budget), units, partner_types).withColumn("tbd_flag", is_tbd())
     mechanism = ("mechanism_id", "mechanism_name", "record_type", "award_number")
     return keep(enriched, ["line_id", *_UNIT, *mechanism, *_LINE, *_PARTNER, "tbd_flag", "partner_type"])
 
@@ -63,9 +64,9 @@ def partner_view(budget: DataFrame, units: DataFrame, partner_types: DataFrame)
 def value_profile(budget: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
     """Count the rows of the partner view per partner number and per funding category."""
     profiled = ["prime_partner_duns", "funding_category"]
-    counted = report_lines(budget).groupBy(*PARTNER_TYPE_KEY, "record_type", *profiled).count()
+    counted = report_lines(budget).groupBy(*PARTNER_TYPE_KEY, *profiled).count()
     return (
-        _enrich(counted, units, partner_types)
+        _with_lookups(counted, units, partner_types)
         .unpivot("count", profiled, "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.sum("count").alias("n"))
@@ -75,7 +76,7 @@ def value_profile(budget: DataFrame, units: DataFrame, partner_types: DataFrame)
 def build_matrix(budget: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
     """Enrich budget lines like the partner view, and replace their area amounts by area tags."""
     lines = report_lines(budget)
-    tagged = _with_area_tags(_enrich(lines, units, partner_types), lines)
+    tagged = _with_tags(_with_lookups(lines, units, partner_types), lines)
     order = [*_UNIT, *_MECHANISM, *_PARTNER, "record_type", *_LINE, "tbd_flag", "partner_type"]
     return keep(tagged, ["line_id", *order])
 
@@ -94,7 +95,10 @@ def build_mechanisms(budget: DataFrame, units: DataFrame, partner_types: DataFra
         (partner_type == "TBD Local", "TBD - Expected Local NGO"),
         (partner_type == "TBD", "TBD - Unknown"),
     )
-    tagged = _with_area_tags(_funded_mechanisms(lines, units, partner_types), lines)
+    # Distinct rows looked up in distinct rows stay distinct.
+    variants = lines.drop("line_id", *_LINE, *AREA_COLUMNS).distinct()
+    mechanisms = _with_lookups(variants, units.select(*_UNIT_LOOKUP).distinct(), partner_types)
+    tagged = _with_tags(lookup(mechanisms, _funding_totals(lines, units, partner_types), _TOTAL_KEY), lines)
     order = [*_UNIT, *_MECHANISM, *_PARTNER, "record_type", "tbd_flag", FUNDING, "partner_type"]
     return keep(tagged, order).withColumn("partner_type_final", final_type)
 
@@ -112,31 +116,24 @@ def count_tbd_mechanisms(
     candidates = report_lines(budget).where(
         (F.col("partner_name") == TBD_PARTNER) & (F.col("planning_cycle") != excluded_cycle)
     )
-    return (
-        _funded_mechanisms(candidates, units, partner_types)
-        .where(F.expr(f"tbd_flag AND {FUNDING} > 0") & F.col("funding_agency").contains(agency))
-        .groupBy("planning_cycle")
-        .agg(n_distinct("mechanism_id").alias("n"))
-    )
+    funded = _funding_totals(candidates, units, partner_types).where(F.col(FUNDING) > 0)
+    of_agency = candidates.where(is_tbd() & F.col("funding_agency").contains(agency))
+    return count_by(matched(funded, of_agency.select(*_TOTAL_KEY).distinct()), ["planning_cycle"])
 
 
-def _enrich(lines: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
-    attributes = units.select("operating_unit", "ou_type", "ou_designation")
+def _with_lookups(rows: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
     types = partner_types.select(*PARTNER_TYPE_KEY, "partner_type").distinct()
-    enriched = lookup(lookup(lines, attributes, ["operating_unit"]), types, PARTNER_TYPE_KEY)
-    return enriched.withColumn("tbd_flag", is_tbd())
+    return lookup(lookup(rows, units.select(*_UNIT_LOOKUP), ["operating_unit"]), types, PARTNER_TYPE_KEY)
 
 
-def _with_area_tags(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Tag rows with the areas that their mechanism funds in any cycle."""
+def _with_tags(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Tag rows with the TBD flag, and with the areas that their mechanism funds in any cycle."""
     tags = positive_tags(lines, ["mechanism_id"], AREA_LABELS, position="line_id", name="mechanism_areas")
-    return lookup(rows, tags, ["mechanism_id"])
+    return lookup(rows, tags, ["mechanism_id"]).withColumn("tbd_flag", is_tbd())
 
 
-def _funded_mechanisms(lines: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
+def _funding_totals(lines: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
     """Sum the lines before the lookups, which repeat a subtotal just as they would its lines."""
-    line_level = {"line_id", *_LINE, *AREA_COLUMNS}
-    own_columns = [name for name in lines.columns if name not in line_level]
-    subtotals = lines.groupBy(*own_columns).agg(strict_sum(FUNDING).alias(FUNDING))
-    enriched = _enrich(subtotals, units, partner_types)
-    return collapse_with_total(enriched, enriched.drop(FUNDING).columns, FUNDING, _TOTAL_KEY)
+    funding = strict_sum(FUNDING).cast(MONEY_TOTAL).alias(FUNDING)
+    subtotals = lines.groupBy(*PARTNER_TYPE_KEY).agg(funding)
+    return _with_lookups(subtotals, units, partner_types).groupBy(*_TOTAL_KEY).agg(funding)

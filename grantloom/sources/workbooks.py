@@ -34,7 +34,7 @@ KIND_TYPES = {"boolean": "boolean", "date": "date", "number": "double", "text":
 _ROW = "struct<row_no: int, cells: map<int, struct<kind: string, value: string>>>"
 _BLOCK = (
     "reason string, detail string, sheet_names array<string>, sheet_no int, sheet_name string, "
-    f"head {_ROW}, rows array<{_ROW}>"
+    f"head {_ROW}, width int, rows array<{_ROW}>"
 )
 _A1_RANGE = re.compile(r"(?:'(.+)'!|(.+)!)?([A-Z]+)(\d+)(?::([A-Z]+)(\d+))?")
 
@@ -94,14 +94,18 @@ def load_workbooks(files: DataFrame, layout: SheetLayout) -> Load:
     Text is trimmed. Empty text, error cells and cells that do not fit their column's type are null,
     and rows with nothing else are skipped. A bad file is reported and never stops the load.
     """
-    blocks = _scan(files, layout.cells)
-    locate = _locate_by_position if layout.header is Header.NONE else _locate_by_heading
-    accepted, findings = locate(blocks, layout)
+    headerless = layout.header is Header.NONE
+    blocks = _scan(files, layout.cells, measure=headerless)
+    located = _locate_by_position(blocks, layout) if headerless else _locate_by_heading(blocks, layout)
+    findings = {"rejected": _rejected(located)}
+    if not headerless:
+        findings["headings"] = _deviating_headings(located)
 
     source = ("file_id", "file_name", "row_no")
     numbered = list(enumerate(layout.fields))
     raw_rows = (
-        accepted.selectExpr("file_id", "file_name", "positions", "header_row", "inline(rows)")
+        located.where("reason IS NULL")
+        .selectExpr("file_id", "file_name", "positions", "header_row", "inline(rows)")
         .where("row_no > header_row")
         .selectExpr(*source, *(f"cells[positions[{index}]] AS cell_{index}" for index, _ in numbered))
     )
@@ -202,11 +206,12 @@ def infer_layout(
     return SheetLayout(fields, cells, header, allow_missing=True)
 
 
-def _scan(files: DataFrame, cells: CellRange) -> DataFrame:
+def _scan(files: DataFrame, cells: CellRange, *, measure: bool = False) -> DataFrame:
     """Replace ``content`` by blocks of the range's rows, or by the ``reason`` why there are none."""
     block = StructType.fromDDL(_BLOCK)
-    bounds = range(cells.first_row, cells.last_row + 1), range(cells.first_column, cells.last_column + 1)
-    decode = partial(xlsx.decode, block_type=to_arrow_type(block), sheet=cells.sheet, bounds=bounds)
+    rows = range(cells.first_row, cells.last_row + 1)
+    wanted = xlsx.Selection(cells.sheet, rows, range(cells.first_column, cells.last_column + 1), measure)
+    decode = partial(xlsx.decode, block_type=to_arrow_type(block), wanted=wanted)
     schema = StructType([*files.drop("content").schema, *block])
     # Unzipping costs far more than moving the zipped bytes, so spread the files evenly first.
     return files.repartition("file_id").mapInArrow(decode, schema)
@@ -225,7 +230,8 @@ def _leftmost(heading: str) -> str:
     return f"array_min(map_keys(map_filter(header, (_, text) -> text = {heading})))"
 
 
-def _locate_by_heading(blocks: DataFrame, layout: SheetLayout) -> tuple[DataFrame, dict]:
+def _locate_by_heading(blocks: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Add the ``positions`` of the layout's columns, as their headings give them."""
     located = (
         _with_header(blocks, layout.cells, layout.header)
         .withColumn("wanted", F.lit([field.heading or field.name for field in layout.fields]))
@@ -236,35 +242,36 @@ def _locate_by_heading(blocks: DataFrame, layout: SheetLayout) -> tuple[DataFram
             "array_except(array_compact(map_values(header)), wanted) AS unknown_headings",
         )
     )
-    headings = (
-        located.where("reason IS NULL AND size(missing_headings) + size(unknown_headings) > 0")
-        .select("file_id", "file_name", "missing_headings", "unknown_headings")
-        .distinct()
-    )
-    if not layout.allow_missing:
-        incomplete = "reason IS NULL AND size(missing_headings) > 0"
-        located = located.withColumns(
-            {
-                "reason": F.expr(f"IF({incomplete}, 'missing_heading', reason)"),
-                "detail": F.expr(f"IF({incomplete}, array_join(missing_headings, '; '), detail)"),
-            }
-        )
-    return located.where("reason IS NULL"), {"rejected": _rejected(located), "headings": headings}
+    if layout.allow_missing:
+        return located
+    detail = "array_join(missing_headings, '; ')"
+    return _reject(located, "size(missing_headings) > 0", "missing_heading", detail)
 
 
-def _locate_by_position(blocks: DataFrame, layout: SheetLayout) -> tuple[DataFrame, dict]:
+def _locate_by_position(blocks: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Add the ``positions`` of the layout's columns, which follow each other from the range's left."""
     first = layout.cells.first_column
     last = first + len(layout.fields) - 1
-    is_surplus = f"entry.key > {last} AND {_typed('entry.value', 'string')} IS NOT NULL"
-    too_wide = f"exists(rows, row -> exists(map_entries(row.cells), entry -> {is_surplus}))"
-    judged = blocks.withColumn("reason", F.expr(f"IF({too_wide}, 'too_wide', reason)")).withColumn(
-        "detail", F.expr(f"IF(reason = 'too_wide', 'a value lies right of column {last}', detail)")
+    located = blocks.selectExpr("*", f"sequence({first}, {last}) AS positions", "0 AS header_row")
+    return _reject(located, f"width > {last}", "too_wide", "'a value lies in column ' || width")
+
+
+def _reject(blocks: DataFrame, condition: str, reason: str, detail: str) -> DataFrame:
+    """Give the blocks that meet a condition a ``reason``, unless they have one already."""
+    applies = f"reason IS NULL AND {condition}"
+    return blocks.selectExpr(
+        "* EXCEPT (reason, detail)",
+        f"IF({applies}, '{reason}', reason) AS reason",
+        f"IF({applies}, {detail}, detail) AS detail",
+    )
+
+
+def _deviating_headings(located: DataFrame) -> DataFrame:
+    return (
+        located.where("sheet_no IS NOT NULL AND size(missing_headings) + size(unknown_headings) > 0")
+        .select("file_id", "file_name", "missing_headings", "unknown_headings")
+        .distinct()
     )
-    # A surplus value in one block rejects the other blocks of its file too.
-    rejected = _rejected(judged)
-    accepted = blocks.join(rejected.select("file_id"), "file_id", "left_anti")
-    located = accepted.selectExpr("*", f"sequence({first}, {last}) AS positions", "0 AS header_row")
-    return located, {"rejected": rejected}
 
 
 def _rejected(blocks: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -20,7 +22,6 @@ import pyarrow as pa
 
 Cell = tuple[str, str]
 Row = tuple[int, dict[int, Cell]]
-Bounds = tuple[range, range]
 
 _BLOCK_ROWS = 500
 _BATCH_ROWS = 5_000
@@ -34,15 +35,28 @@ _DAY_ZERO = date(1899, 12, 30)
 _DAYS_TO_1904 = 1462
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Which cells to read: of a sheet by name or position, or of all sheets (``None``).
+
+    With ``measure``, blocks also tell the sheet's ``width``, which takes a second pass over long sheets.
+    """
+
+    sheet: int | str | None
+    rows: range
+    columns: range
+    measure: bool
+
+
 def decode(
-    batches: Iterable[pa.RecordBatch], block_type: pa.StructType, sheet: int | str | None, bounds: Bounds
+    batches: Iterable[pa.RecordBatch], block_type: pa.StructType, wanted: Selection
 ) -> Iterator[pa.RecordBatch]:
     """Replace the ``content`` column by the fields of its blocks, repeating the other columns."""
     for batch in batches:
         carried = batch.drop_columns("content")
         owners, blocks, held_rows = [], [], 0
         for index, content in enumerate(batch["content"]):
-            for block in _blocks(content.as_py(), sheet, bounds):
+            for block in _blocks(content.as_py(), wanted):
                 owners.append(index)
                 blocks.append(block)
                 held_rows += len(block.get("rows", ()))
@@ -58,7 +72,7 @@ def _beside(carried: pa.RecordBatch, blocks: pa.StructArray) -> pa.RecordBatch:
     return pa.record_batch([*carried.columns, *blocks.flatten()], names=names)
 
 
-def _blocks(content: bytes | None, sheet: int | str | None, bounds: Bounds) -> Iterator[dict]:
+def _blocks(content: bytes | None, wanted: Selection) -> Iterator[dict]:
     """Cut the wanted sheets into blocks of rows. Every file gives one block at least."""
     if not content:
         yield {"reason": "empty"}
@@ -70,21 +84,30 @@ def _blocks(content: bytes | None, sheet: int | str | None, bounds: Bounds) -> I
         yield {"reason": "unreadable", "detail": ascii(error)}
         return
     names = [name for name, _ in book.sheets]
-    wanted = [no for no, name in enumerate(names, 1) if sheet in (None, no, name)]
-    if not wanted:
-        yield {"reason": "missing_sheet", "detail": str(sheet), "sheet_names": names}
-    for sheet_no in wanted if sheet is None else wanted[:1]:
+    numbers = [no for no, name in enumerate(names, 1) if wanted.sheet in (None, no, name)]
+    if not numbers:
+        yield {"reason": "missing_sheet", "detail": str(wanted.sheet), "sheet_names": names}
+    for sheet_no in numbers if wanted.sheet is None else numbers[:1]:
         name, part = book.sheets[sheet_no - 1]
-        about = {"sheet_names": names, "sheet_no": sheet_no, "sheet_name": name}
-        head, rows = None, []
-        for row in book.rows(part, bounds):
-            if head is None and any(k != "error" and v.strip(" ") for k, v in row[1].values()):
-                head = row
-            rows.append(row)
-            if head and len(rows) >= _BLOCK_ROWS:
-                yield {**about, "head": head, "rows": rows}
-                rows = []
-        yield {**about, "head": head, "rows": rows}
+        rows = book.rows(part, wanted)
+        block = list(islice(rows, _BLOCK_ROWS))
+        outline = _outline(block if len(block) < _BLOCK_ROWS else book.rows(part, wanted), wanted.measure)
+        about = {"sheet_names": names, "sheet_no": sheet_no, "sheet_name": name, **outline}
+        yield {**about, "rows": block}
+        while block := list(islice(rows, _BLOCK_ROWS)):
+            yield {**about, "rows": block}
+
+
+def _outline(rows: Iterable[Row], measure: bool) -> dict:
+    """Find the first row, and if asked the last column, that hold more than spaces and errors."""
+    head, width = None, 0
+    for row in rows:
+        filled = [no for no, (kind, value) in row[1].items() if kind != "error" and value.strip(" ")]
+        if filled and not measure:
+            return {"head": row}
+        if filled:
+            head, width = head or row, max(width, *filled)
+    return {"head": head, "width": width}
 
 
 def column_number(letters: str) -> int:
@@ -116,9 +139,9 @@ class Workbook:
         self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
         self._from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
 
-    def rows(self, part: str, bounds: Bounds) -> Iterator[Row]:
-        """Stream a sheet's cells within ``bounds`` as ``(row, {column: (kind, value)})``."""
-        (wanted_rows, wanted_columns), row_no = bounds, 0
+    def rows(self, part: str, wanted: Selection) -> Iterator[Row]:
+        """Stream a sheet's wanted cells as ``(row, {column: (kind, value)})``."""
+        row_no = 0
         with self._zip.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
                 if not element.tag.endswith("}row"):
@@ -133,10 +156,10 @@ class Workbook:
                         kind, value = self._cell(cell, namespace)
                     except (ValueError, IndexError):
                         kind, value = "error", "#VALUE!"
-                    if value and col_no in wanted_columns:
+                    if value and col_no in wanted.columns:
                         cells[col_no] = (kind, value)
                 element.clear()
-                if cells and row_no in wanted_rows:
+                if cells and row_no in wanted.rows:
                     yield row_no, cells
 
     def _cell(self, cell: ElementTree.Element, namespace: str) -> Cell:
