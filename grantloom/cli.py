@@ -59,6 +59,13 @@ JOBS: dict[str, Callable[..., object]] = {
     "follow-deliveries": streams.follow_deliveries,
 }
 
+_SWITCHES = {
+    "strict": "check-lookups: fail if a repeated key multiplies lines",
+    "raw_lookups": "plan: take earlier statuses and vendors from their workbooks",
+    "keep_unflagged": "plan: show the final status on lines without a TBD flag too",
+    "only_once": "review: log an award only on the first date that it is new",
+}
+
 _QUERY_PACKAGES = (
     "plans.awards",
     "plans.budget",
@@ -106,10 +113,19 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark, job = build_session(f"grantloom {options.job}"), JOBS[options.job]
-    offered = {"run_date": options.run_date, "strict": options.strict}
-    wanted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    job(Inputs(spark, options.input, options.deliveries), TableStore(spark, options.output), **wanted)
+    job = JOBS[options.job]
+    accepted = inspect.signature(job).parameters
+    arguments = {name: True for name in _SWITCHES if getattr(options, name)}
+    for name in arguments.keys() - accepted.keys():
+        sys.exit(f"grantloom: the job {options.job} does not take {_flag(name)}")
+    if "run_date" in accepted:
+        arguments["run_date"] = options.run_date
+    spark = build_session(f"grantloom {options.job}")
+    job(Inputs(spark, options.input, options.deliveries), TableStore(spark, options.output), **arguments)
+
+
+def _flag(switch: str) -> str:
+    return "--" + switch.replace("_", "-")
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -142,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder of the table store")
     run.add_argument("--deliveries", help="folder of raw files, read in place of the export_files table")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    run.add_argument("--strict", action="store_true", help="make check-lookups fail on repeated keys")
+    for switch, effect in _SWITCHES.items():
+        run.add_argument(_flag(switch), action="store_true", help=effect)
     run.set_defaults(command=_run)
 
     query = commands.add_parser("query", help="show the first rows of a query, or publish all of them")

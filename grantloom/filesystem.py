@@ -16,19 +16,23 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Tell whether there is a file or folder at the path."""
+        return self._system.exists(self._path)
+
     def modified_at(self) -> int:
         """Return when the path last changed, in milliseconds since 1970."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             raise FileNotFoundError(self.path)
         return self._system.getFileStatus(self._path).getModificationTime()
 
     def is_folder(self) -> bool:
         """Tell whether the path exists and is a folder rather than a file."""
-        return self._system.exists(self._path) and self._system.getFileStatus(self._path).isDirectory()
+        return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
     def names(self) -> list[str]:
         """Return the sorted names of the visible entries; a missing folder has none."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,26 +20,38 @@ from grantloom.workspace import concurrently
 ARCHIVE = "plan_archive"
 LOADED = "plan_rows"
 STATUS_ROWS = "status_rows"
+USED_STATUSES = "plan_status_rows"
+USED_VENDORS = "plan_vendor_rows"
 TRACKER = "plan_tracker"
 AMBIGUOUS_VENDORS = "plan_tracker_ambiguous_vendors"
 
 
-def run_plan_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
-    """Archive and load the newest plan workbooks, and publish the tracker from them."""
-    lookups = Lookups.read(inputs, partial(read_tab, inputs, store))
+def run_plan_job(
+    inputs: Inputs,
+    store: TableStore,
+    run_date: date,
+    *,
+    raw_lookups: bool = False,
+    keep_unflagged: bool = False,
+) -> None:
+    """Archive and load the newest plan workbooks, and publish the tracker from them.
+
+    With ``raw_lookups``, the earlier statuses and the vendors come from their newest workbooks too.
+    """
+    lookups = _lookups(inputs, store, raw_lookups)
     files = newest(inputs.deliveries(*exports.PLAN_FOLDERS))
     concurrently(
         store.spark,
         lambda: archive_by_day(store, ARCHIVE, files, run_date),
         lambda: stage(store, LOADED, exports.load_plans(files)),
     )
-    tracker = build_tracker(with_line_ids(store.read(LOADED)), lookups)
+    tracker = build_tracker(with_line_ids(store.read(LOADED)), lookups, keep_unflagged=keep_unflagged)
     _publish(store, tracker.drop("line_id"), lookups)
 
 
 def publish_tracker(inputs: Inputs, store: TableStore) -> None:
     """Publish the tracker from the plan table."""
-    lookups = Lookups.read(inputs, partial(read_tab, inputs, store))
+    lookups = _lookups(inputs, store, raw=False)
     _publish(store, build_tracker(inputs.table("plan_lines"), lookups), lookups)
 
 
@@ -49,6 +60,18 @@ def load_statuses(inputs: Inputs, store: TableStore) -> None:
     stage(store, STATUS_ROWS, exports.load_statuses(inputs.deliveries("status")))
 
 
+def _lookups(inputs: Inputs, store: TableStore, raw: bool) -> Lookups:
+    shared = [read_tab(inputs, store, tab) for tab in ("cross_bureau", "areas")]
+    answers = inputs.table("tbd_survey")
+    if raw:
+        statuses, summaries = (newest(inputs.deliveries(folder)) for folder in ("status", "award_summary"))
+        history = stage(store, USED_STATUSES, exports.load_statuses(statuses))
+        register = stage(store, USED_VENDORS, exports.load_award_vendors(summaries))
+    else:
+        history, register = inputs.table("status_history"), inputs.table("award_register")
+    return Lookups.clean(*shared, history, answers, register)
+
+
 def _publish(store: TableStore, tracker: DataFrame, lookups: Lookups) -> None:
     store.replace(TRACKER, tracker)
     store.replace(AMBIGUOUS_VENDORS, ambiguous_vendors(store.read(TRACKER), lookups.vendors))

@@ -6,7 +6,6 @@ Every lookup repeats a line for each match, as the published tracker does.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,16 +61,27 @@ class Lookups:
     vendors: DataFrame
 
     @classmethod
-    def read(cls, inputs: Inputs, tab: Callable[[str], DataFrame] | None = None) -> Lookups:
-        """Read and clean the lookups; ``tab`` can supply the shared ones from elsewhere."""
-        tab = tab or inputs.tab
-        statuses = funded_statuses(inputs.table("status_history"))
+    def read(cls, inputs: Inputs) -> Lookups:
+        """Take all lookups from the input tables."""
+        names = ("status_history", "tbd_survey", "award_register")
+        return cls.clean(inputs.tab("cross_bureau"), inputs.tab("areas"), *map(inputs.table, names))
+
+    @classmethod
+    def clean(
+        cls,
+        cross_bureau: DataFrame,
+        areas: DataFrame,
+        history: DataFrame,
+        answers: DataFrame,
+        register: DataFrame,
+    ) -> Lookups:
+        """Reduce the tables as they are delivered to what the tracker looks up."""
         return cls(
-            cross_bureau=tab("cross_bureau").select("im_number", "managing_gh_entity"),
-            areas=tab("areas").selectExpr("spsd_area", "spsd_area_entity AS managing_gh_entity"),
-            statuses=statuses.select(*STATUS_KEY, *_EARLIER_STATUS),
-            answers=clean_answers(inputs.table("tbd_survey")),
-            vendors=inputs.table("award_register").select("award_number", "vendor_name").distinct(),
+            cross_bureau=cross_bureau.select("im_number", "managing_gh_entity"),
+            areas=areas.selectExpr("spsd_area", "spsd_area_entity AS managing_gh_entity"),
+            statuses=funded_statuses(history).select(*STATUS_KEY, *_EARLIER_STATUS),
+            answers=clean_answers(answers),
+            vendors=register.select("award_number", "vendor_name").distinct(),
         )
 
 

@@ -41,23 +41,27 @@ _LOG_ORDER = ("cor_aor_name", "latest_fy", *queues.AWARD[1:])
 _SUMMARY_KEY = ("managing_organization", "original_fy")
 
 
-def run_review_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
+def run_review_job(inputs: Inputs, store: TableStore, run_date: date, *, only_once: bool = False) -> None:
     """Load the newest CSV feeds, then publish the day's subaward queue and log the new awards."""
     baseline = inputs.table("subaward_baseline")
     feed = stage(store, LOADED, exports.load_subawards(newest(inputs.deliveries("subawards"))))
-    _publish_both_queues(store, feed, baseline, run_date)
+    _publish_both_queues(store, feed, baseline, run_date, only_once)
 
 
-def review_prepared_feed(inputs: Inputs, store: TableStore, run_date: date) -> None:
+def review_prepared_feed(
+    inputs: Inputs, store: TableStore, run_date: date, *, only_once: bool = False
+) -> None:
     """Publish the day's subaward queue and log the new awards, from the prepared feed."""
-    _publish_both_queues(store, store.read(FEED), inputs.table("subaward_baseline"), run_date)
+    _publish_both_queues(store, store.read(FEED), inputs.table("subaward_baseline"), run_date, only_once)
 
 
-def _publish_both_queues(store: TableStore, feed: DataFrame, baseline: DataFrame, run_date: date) -> None:
+def _publish_both_queues(
+    store: TableStore, feed: DataFrame, baseline: DataFrame, run_date: date, only_once: bool
+) -> None:
     concurrently(
         store.spark,
         lambda: publish_queue(store, feed, baseline, run_date),
-        lambda: log_new_awards(store, feed, baseline, run_date),
+        lambda: log_new_awards(store, feed, baseline, run_date, only_once=only_once),
     )
 
 

@@ -90,7 +90,7 @@ def new_awards_log_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(jobs.AWARD_LOG).drop("sort_position")
 
 
-def reviewer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def officer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each officer how many subawards and awards wait, for how much money and since when."""
     return queues.officer_workload(*_feed_and_baseline(spark, data_dir), TRIAL_DATE)
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from grantloom.errors import SchemaError
 from grantloom.functions.logic import first_match
-from grantloom.functions.names import quote
+from grantloom.functions.names import quote, quote_all
 from grantloom.functions.text import MISSING_TEXT
-from grantloom.operators.columns import derive_once
+from grantloom.operators.columns import derive_once, require_columns
 from grantloom.sources.loads import REJECTION_COLUMNS, Field, Load
 
 # Spark's CSV source reads paths, not bytes in a column, so deliveries are cut up by these patterns.
@@ -60,15 +60,13 @@ def load_csv(files: DataFrame, fields: Sequence[Field]) -> Load:
 def read_csv(
     spark: SparkSession, path: str, fields: Sequence[Field], *, line_breaks: bool = False
 ) -> DataFrame:
-    """Read CSV files from disk; a wrong header or a malformed record fails the query.
+    """Read the fields of CSV files on disk by heading; a malformed record fails the query.
 
     This suits single files too large for one task, since they are split. That is impossible when
     quoted fields may hold ``line_breaks``.
     """
-    names = [quote(field.heading or field.name) for field in fields]
     raw = spark.read.csv(
         path,
-        schema=", ".join(f"{name} string" for name in names),
         header=True,
         enforceSchema=False,
         mode="FAILFAST",
@@ -76,7 +74,9 @@ def read_csv(
         ignoreLeadingWhiteSpace=True,
         multiLine=line_breaks,
     )
-    return raw.selectExpr(*map(_typed_column, names, fields))
+    headings = [field.heading or field.name for field in fields]
+    require_columns(raw, headings, path)
+    return raw.selectExpr(*map(_typed_column, quote_all(headings), fields))
 
 
 def _records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from grantloom.filesystem import Folder
 from grantloom.operators.columns import require_columns
+from grantloom.sources.delimited import read_csv
 from grantloom.sources.deliveries import read_folder
+from grantloom.sources.loads import Field
 
 TEXT = "string"
 MONEY = "decimal(18,2)"
@@ -187,7 +189,8 @@ def declared_schema(name: str) -> str:
 class Inputs:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
 
-    With ``raw_folder``, the deliveries are the files below that folder instead of ``export_files``.
+    A table that people keep in a spreadsheet may be there as ``<name>.csv`` instead. With
+    ``raw_folder``, the deliveries are the files below that folder instead of ``export_files``.
     """
 
     spark: SparkSession
@@ -198,8 +201,11 @@ class Inputs:
         """Read a table with its declared schema; fail if it lacks a declared column."""
         if self._is_raw(name):
             return read_folder(self.spark, self.raw_folder)
-        self.require(name)
-        return self.spark.read.schema(declared_schema(name)).parquet(self.path(name))
+        path = self._checked_path(name)
+        if path.endswith(".csv"):
+            fields = [Field(*column) for column in SCHEMAS[name].items()]
+            return read_csv(self.spark, path, fields, line_breaks=True)
+        return self.spark.read.schema(declared_schema(name)).parquet(path)
 
     def tab(self, name: str) -> DataFrame:
         """Read one tab of the shared lookup document."""
@@ -216,12 +222,18 @@ class Inputs:
         """
         for name in names:
             if not self._is_raw(name):
-                path = self.path(name)
-                _check_columns(self.spark, name, path, Folder(self.spark, path).modified_at())
+                self._checked_path(name)
 
     def path(self, name: str) -> str:
         """Return where a table lies."""
-        return f"{self.root}/{name}.parquet"
+        parquet, csv = (f"{self.root}/{name}.{extension}" for extension in ("parquet", "csv"))
+        is_csv = not Folder(self.spark, parquet).exists() and Folder(self.spark, csv).exists()
+        return csv if is_csv else parquet
+
+    def _checked_path(self, name: str) -> str:
+        path = self.path(name)
+        _check_columns(self.spark, name, path, Folder(self.spark, path).modified_at())
+        return path
 
     def _is_raw(self, name: str) -> bool:
         return name == "export_files" and self.raw_folder is not None
@@ -230,4 +242,5 @@ class Inputs:
 @lru_cache(maxsize=256)
 def _check_columns(spark: SparkSession, name: str, path: str, modified_at: int) -> None:
     """Reading a footer takes a Spark job, so a table is checked again only once it has changed."""
-    require_columns(spark.read.parquet(path), SCHEMAS[name], f"the input table {name}")
+    stored = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
+    require_columns(stored, SCHEMAS[name], f"the input table {name}")

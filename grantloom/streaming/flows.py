@@ -46,11 +46,11 @@ def arrivals(inputs: Inputs, table: str, files_per_batch: int = FILES_PER_BATCH)
 def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
     """Stream an existing input table in ``batches`` batches or more, to backfill a flow.
 
-    A table with too few files for that is first copied, unchanged, into enough files.
+    A table with too few Parquet files for that is first copied, unchanged, into enough files.
     """
     rows, folder = inputs.table(table), inputs.path(table)
     files = len(rows.inputFiles())
-    if files < max(batches, 2):
+    if files < max(batches, 2) or folder.endswith(".csv"):
         folder = scratch_folder(inputs.spark, table)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         files = len(Folder(inputs.spark, folder).names())

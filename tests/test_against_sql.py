@@ -76,7 +76,7 @@ STATEMENTS = {
     subawards.new_awards: subawards_sql.NEW_AWARDS,
     subawards.new_awards_log: subawards_sql.AWARD_LOG,
     subawards.new_awards_log_rerun: subawards_sql.FIRST_SIGHTINGS,
-    subawards.reviewer_workload: subawards_sql.OFFICER_WORKLOAD,
+    subawards.officer_workload: subawards_sql.OFFICER_WORKLOAD,
     subawards.subaward_changes: subawards_sql.DIFFERENCES,
     subawards.baseline_upsert: subawards_sql.MERGED_BASELINE,
     subawards.subaward_pass_through: subawards_sql.PASS_THROUGH,

@@ -29,7 +29,7 @@ def test_raw_files_on_disk_become_a_published_and_exported_table(store, tmp_path
 
 def test_the_run_date_reaches_the_job(store, data_root):
     folders = ["--input", str(data_root / "sf0.001"), "--output", store.root]
-    assert cli.main(["run", "review", *folders, "--run-date", "2024-02-29"]) == 0
+    assert cli.main(["run", "review", *folders, "--run-date", "2024-02-29", "--only-once"]) == 0
     assert store.labels("subaward_queue") == ["2024-02-29"]
 
 
@@ -49,6 +49,11 @@ def test_a_stream_needs_a_folder_to_watch(store, data_root, capsys):
     assert "must be a folder" in capsys.readouterr().err
 
 
+def test_a_switch_of_another_job_is_refused(store, tmp_path):
+    with pytest.raises(SystemExit, match="budget does not take --only-once"):
+        cli.main(["run", "budget", "--input", str(tmp_path), "--output", store.root, "--only-once"])
+
+
 def test_every_job_and_query_is_described(capsys):
     assert cli.main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2 + len(cli.JOBS) + len(cli.all_queries())

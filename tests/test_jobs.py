@@ -135,6 +135,24 @@ def test_the_tracker_reports_awards_whose_vendor_lookup_matched_twice(spark, sto
     assert_same_rows(store.read(plan.AMBIGUOUS_VENDORS).select("award_number", "vendors"), [("a", 2)])
 
 
+def test_the_tracker_can_take_its_statuses_and_vendors_from_workbooks(spark, store, tmp_path):
+    def statuses(status):
+        header = [field.heading for field in layouts.STATUS.fields]
+        entry = ["Unit", None, 7, None, None, 0, status, None, status]
+        return workbook({layouts.STATUS.cells.sheet: [[], [], header, entry]})
+
+    files = [
+        delivery(workbook([[]] * 11 + [["Unit", None, None, None, 7, None, None, "A1"]]), "plan_current"),
+        delivery(statuses("Superseded"), "status"),
+        delivery(statuses("TBD - Unknown"), "status", day=2),
+        delivery(workbook({"Data": [["Award Number", "Vendor Name"], ["A1", "Vendor"]]}), "award_summary"),
+    ]
+    inputs = Inputs(spark, write_inputs(tmp_path / "inputs", export_files=files))
+    plan.run_plan_job(inputs, store, DAY, raw_lookups=True)
+    tracker = store.read(plan.TRACKER).select("status_final", "vendor_name")
+    assert_same_rows(tracker, [("TBD - Unknown", "Vendor")])
+
+
 def test_the_prepared_feed_queues_a_subaward_that_its_stale_flag_would_hide(spark, store, tmp_path):
     award = {"document_number": "A1", "managing_organization": "GH/ID"}
     folder = write_inputs(

@@ -181,8 +181,19 @@ def test_csv_files_on_disk_follow_the_same_rules(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("Amount,Name\n1,x\n")
     rows = read_csv(spark, str(tmp_path / "good.csv"), NAME_AND_AMOUNT, line_breaks=True)
     assert_same_rows(rows, [('a "b"\nc', Decimal("1.01")), (None, None)])
-    with pytest.raises(Exception, match="swapped.csv"):
-        read_csv(spark, str(tmp_path / "swapped.csv"), NAME_AND_AMOUNT).collect()
+    assert_same_rows(read_csv(spark, str(tmp_path / "swapped.csv"), NAME_AND_AMOUNT), [("x", 1)])
+    with pytest.raises(SchemaError):
+        read_csv(spark, str(tmp_path / "good.csv"), [Field("other")])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), NAME_AND_AMOUNT, line_breaks=True).collect()
+
+
+def test_a_hand_kept_input_may_be_a_csv_file(spark, tmp_path):
+    text = 'note,vendor_name,award_number,original_coding\nchecked,"Two\nlines",007,\n'
+    (tmp_path / "award_register.csv").write_text(text, encoding="utf-8-sig")
+    register = Inputs(spark, str(tmp_path)).table("award_register")
+    assert_same_rows(register, [("007", "Two\nlines", None)])
+    assert_same_rows(register.select("award_number"), [("007",)])
 
 
 def test_a_folder_is_read_with_exact_names_in_any_time_zone(spark, tmp_path):
