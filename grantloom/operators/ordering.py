@@ -12,6 +12,8 @@ from grantloom.operators import columns
 from grantloom.operators.joins import lookup
 from grantloom.workspace import materialize
 
+_BLOCK_ROWS = 20_000
+
 
 def sort_rows(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sort ascending, with nulls last and text in byte order; end ``by`` on a position for ties."""
@@ -49,11 +51,16 @@ def with_group_median(
     """
     tie_breakers = columns.columns_except(rows, [*by, value])
     numbered = number_rows(rows, [*by, value, *tie_breakers], "_position")
+    block = F.expr(f"_position DIV {_BLOCK_ROWS}")
     middles = numbered.groupBy(*quote_all(by)).agg(
-        F.expr("min(_position) + (count(*) - 1) DIV 2").alias("_position"), F.count("*").alias(size)
+        F.expr("min(_position) + (count(*) - 1) DIV 2").alias("_position"),
+        F.count("*").alias(size),
+        F.sequence(F.min(block), F.max(block)).alias("_block"),
     )
     medians = numbered.select("_position", column(value).alias(median)).join(middles, "_position")
-    return lookup(numbered.drop("_position"), medians.drop("_position"), by)
+    # Each block of a group's rows gets its own copy of the median, so the join has no hot key.
+    copies = medians.drop("_position").withColumn("_block", F.explode("_block"))
+    return lookup(numbered.withColumn("_block", block), copies, [*by, "_block"]).drop("_position", "_block")
 
 
 def top_per_group(

@@ -6,7 +6,8 @@ Two texts are one edit apart exactly when deleting one character makes them meet
 * inserted or deleted: the longer loses a character and equals the shorter.
 
 The known texts are summarised per such variant, and each new text looks up its own variants. The
-work is linear in the number of texts, however many of them resemble each other.
+work is linear in the number of texts, however many of them resemble each other. It is quadratic in
+the length of one text, which suits names but not documents.
 """
 
 from __future__ import annotations

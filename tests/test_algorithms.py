@@ -66,7 +66,8 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
     assert_same_rows(numbered, [(*row, n) for n, row in enumerate(in_order, 1)])
 
 
-def test_medians_are_exact_when_a_group_spans_partitions(spark, many_partitions):
+def test_medians_are_exact_when_a_group_spans_partitions(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(ordering, "_BLOCK_ROWS", 64)
     chance = random.Random(1)
     values = [
         (chance.choice([None, "hot", "hot", f"k{i % 90}"]), chance.randrange(20), i) for i in range(2000)
@@ -81,9 +82,9 @@ def test_medians_are_exact_when_a_group_spans_partitions(spark, many_partitions)
 
 def test_spellings_agree_with_the_edit_distance_of_all_pairs(spark):
     chance = random.Random(2)
-    short = ["".join(letters) for size in range(5) for letters in itertools.product("aé😀", repeat=size)]
-    long = ["x" * 70 + ending for ending in ("", "x", "y", "yy", "xy")]
-    known = [(f"known {i}", form) for i, form in enumerate(chance.choices(short, k=50) + long[:3])]
+    short = ["".join(letters) for size in range(5) for letters in itertools.product("aé€😀", repeat=size)]
+    long = ["x" * 70 + ending for ending in ("", "x", "é", "è", "éé", "xy")]
+    known = [(f"known {i}", form) for i, form in enumerate(chance.choices(short, k=120) + long[:3])]
     new = [(f"new {i}", form) for i, form in enumerate(short + short[:5] + long + ["unlike any"])]
     expected = []
     for name, form in new:

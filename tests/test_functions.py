@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from grantloom.functions import aggregates, convert, logic, text
+from grantloom.functions import aggregates, convert, identity, logic, text
 from grantloom.sources.tables import MONEY
 from tests.support.build import frame
 
@@ -104,6 +104,13 @@ def test_money_must_be_a_plain_decimal(check):
     check(convert.to_money, {"-1.005": Decimal("-1.01"), "1,000": None, "pending": None, "9" * 17: None})
 
 
+def test_fingerprints_keep_nulls_and_column_borders_apart(spark):
+    values = [None, "", "a", "aa", "null", 'a","y":"a']
+    pairs = [(x, y) for x in values for y in values]
+    rows = frame(spark, {"x": "string", "y": "string"}, pairs * 2)
+    assert rows.select(identity.fingerprint(["x", "y"])).distinct().count() == len(pairs)
+
+
 @pytest.mark.parametrize(
     ("aggregate", "expected"),
     [

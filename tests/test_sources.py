@@ -1,13 +1,16 @@
 """Loading workbooks, CSV files and folders. The damaged files are made up for these tests."""
 
 import os
+import subprocess
+import sys
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import cloudpickle
 
 from grantloom.errors import SchemaError
-from grantloom.sources import deliveries, workbooks
+from grantloom.sources import deliveries, workbooks, xlsx
 from grantloom.sources.delimited import load_csv, read_csv
 from grantloom.sources.loads import Field
 from grantloom.sources.tables import MONEY, Inputs
@@ -135,6 +138,12 @@ def test_a_parameter_cell_counts_only_as_text(spark):
     assert_same_rows(texts.drop("file_name"), [(1, "7/3/2023"), (2, None), (3, None), (4, None)])
 
 
+def test_a_column_of_only_spaces_and_errors_is_empty(spark):
+    book = workbook([["Blank", "Mixed", "Blank", 7], [" ", True, "x", "x"], [Raw('t="e"><v>#N/A</v>'), 1]])
+    kinds = workbooks.column_kinds(files(spark, book)).select("heading", "kind", "cells")
+    assert_same_rows(kinds, [("Blank", "empty", 0), ("Mixed", "number", 2)])
+
+
 def test_a_layout_is_inferred_from_all_files(spark):
     day = date(2023, 3, 1)
     books = files(
@@ -147,6 +156,15 @@ def test_a_layout_is_inferred_from_all_files(spark):
     assert_same_rows(rows, [(1, 1.5, day, "7", None, None), (2, 2.0, None, "x", None, True)])
 
 
+def test_the_decoder_runs_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps((xlsx.decode, xlsx.Workbook, workbook({"Data": []})))
+    script = (
+        "import pickle, sys; sys.modules['grantloom'] = None; "
+        "_, open_workbook, content = pickle.load(sys.stdin.buffer); assert open_workbook(content).sheets"
+    )
+    subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, check=True, timeout=120)
+
+
 def test_csv_quoting_line_ends_and_malformed_records(spark):
     long_text = 'say ""hi"",\n' * 50_000
     text = (
