@@ -5,19 +5,15 @@ from pathlib import Path
 
 import duckdb
 
-from grantloom.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
 def connect(folder):
-    """Open an in-process DuckDB with a view for each input table in the folder."""
+    """Open an in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
