@@ -36,7 +36,7 @@ _ALL_FOLDS = _FOLDS
 _MIN_TERM_WEIGHT = 0.2
 _FAMILY_SHINGLE_WORDS = 5
 _EXAMPLES_PER_TASK = 25_000
-_BOOSTING = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.3, "maxBins": 128, "minInstancesPerNode": 3, "seed": 0}
+_BOOSTING = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.3, "maxBins": 128, "minInstancesPerNode": 8, "seed": 0}
 
 
 @dataclass(frozen=True)
