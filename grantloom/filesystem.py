@@ -12,13 +12,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Tell whether there is a file or folder at the path."""
-        return self._system.exists(self._path)
+    def exists(self, name: str | None = None) -> bool:
+        """Tell whether there is a file or folder at the path, or one of the given name inside it."""
+        return self._system.exists(self._new_path(self._path, name) if name else self._path)
 
     def modified_at(self) -> int:
         """Return when the path last changed, in milliseconds since 1970."""
@@ -37,6 +38,24 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def leaves(self) -> list[str]:
+        """Return the full paths of all files and empty folders below the path, hidden ones included.
+
+        Each level of the tree takes a few calls to the JVM, however many entries it has.
+        """
+        as_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_sequence = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+        found, level = [], as_paths(self._system.listStatus(self._path))
+        while paths := set(as_sequence(level).mkString("\0").split("\0")) - {"", *found}:
+            found += paths
+            level = as_paths(self._system.listStatus(level))
+        return sorted(set(found) - {path.rpartition("/")[0] for path in found})
+
+    def copy_to(self, target: Folder) -> None:
+        """Copy the file at the path to a path that does not exist yet."""
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._system, self._path, target._system, target._path, False, False, self._system.getConf())
+
     def read_text(self, name: str) -> str:
         """Return the content of a small UTF-8 file."""
         stream = self._system.open(self._new_path(self._path, name))

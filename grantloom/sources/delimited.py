@@ -1,4 +1,4 @@
-"""Loading headed CSV files, from deliveries or from disk, without leaving the JVM.
+"""Loading headed CSV files, from deliveries or from disk.
 
 In both readers fields are trimmed, an empty field or ``NA`` is null, and a value that does not fit
 its column's type becomes null while its row stays.
@@ -6,10 +6,15 @@ its column's type becomes null while its row stays.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from grantloom.errors import SchemaError
 from grantloom.functions.logic import first_match
@@ -22,7 +27,10 @@ from grantloom.sources.loads import REJECTION_COLUMNS, Field, Load
 # All repeats are possessive: matching takes linear time and no stack, however long a field is.
 _QUOTED = r'[ \t]*+"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+
+CHUNK_RECORDS = 1000
+_BATCH_BYTES = 4 << 20
 
 # The only spellings that each type accepts; Spark's casts alone would also take "yes" or "2023-7".
 _SPELLINGS = {
@@ -42,8 +50,7 @@ def load_csv(files: DataFrame, fields: Sequence[Field]) -> Load:
     number of fields are set aside as ``malformed``, and ``unparsable`` counts per column the values
     that were lost to their type.
     """
-    # Finding the records is cheap and reading them is not, so those of a large file are spread first.
-    records = derive_once(_records(files, fields).hint("rebalance"), "fields", _split(F.col("record")))
+    records = derive_once(_records(files, fields), "fields", _split(F.col("record")))
     complete = records.where(f"size(fields) = {len(fields)}")
     raws = [f"fields[{index}]" for index in range(len(fields))]
     losses = complete.selectExpr(*map(_count_losses, raws, fields))
@@ -81,21 +88,65 @@ def read_csv(
 
 def _records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Give each file one row per ``record`` after its header, or one row with the ``reason`` for none."""
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    header = F.regexp_extract(text, _RECORD, 1)
+    header, chunk = (F.make_valid_utf8(F.col(name).cast("string")) for name in ("header", "chunk"))
     reason = first_match(
-        (F.expr("coalesce(octet_length(content), 0) = 0"), "empty"),
+        (F.isnull("header"), "empty"),
         (_split(header) != F.lit([field.heading or field.name for field in fields]), "wrong_header"),
     )
-    body = F.when(F.isnull("reason"), F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""))
+    body = F.when(F.isnull("reason"), F.array_remove(F.regexp_extract_all(chunk, F.lit(_RECORD)), ""))
+    # Finding the chunks is cheap and reading them is not, so those of a large file are spread first.
     return (
-        files.withColumn("reason", reason)
+        _chunks(files)
+        .hint("rebalance")
+        .withColumn("reason", reason)
         .withColumn("detail", F.when(F.col("reason") == "wrong_header", header))
-        .select(*REJECTION_COLUMNS, F.posexplode_outer(body).alias("record_no", "record"))
-        .where("reason IS NOT NULL OR record_no > 0")
+        .select(*REJECTION_COLUMNS, "first_record", F.posexplode_outer(body).alias("offset", "record"))
+        .selectExpr(*REJECTION_COLUMNS, "first_record + coalesce(offset, 0) AS record_no", "record")
+        .where("IF(reason IS NULL, record_no > 0, record_no = 0)")
     )
 
 
+def _chunks(files: DataFrame) -> DataFrame:
+    """Cut each file, between records, into chunks of :data:`CHUNK_RECORDS`, each with the file's ``header``.
+
+    A task holds the bytes of the file that it is cutting, and no more than a batch of its chunks.
+    """
+    size = CHUNK_RECORDS
+    record = re.sub(r"\((?!\?)", "(?:", _RECORD)
+    first_record, some_records = re.compile(record.encode()), re.compile(rf"(?!\Z)(?:{record}){{1,{size}}}+".encode())
+    described = pa.struct({"header": pa.binary(), "first_record": pa.int32(), "chunk": pa.binary()})
+
+    def chunks_of(content: bytes | None) -> Iterator[tuple[bytes | None, int, bytes]]:
+        if not content or content == BOM_UTF8:
+            yield (b"" if content else None), 0, b""
+            return
+        start = len(BOM_UTF8) * content.startswith(BOM_UTF8)
+        header = first_record.match(content, start)[0].lstrip(b"\r\n")
+        for index, chunk in enumerate(some_records.finditer(content, start)):
+            yield header, index * size, chunk[0]
+
+    def beside(owners: pa.RecordBatch, chunks: list[tuple]) -> pa.RecordBatch:
+        columns = [*owners.columns, *pa.array(chunks, described).flatten()]
+        return pa.record_batch(columns, names=[*owners.schema.names, *described.names])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            carried, owners, chunks, held_bytes = batch.drop_columns("content"), [], [], 0
+            for index, content in enumerate(batch["content"]):
+                for chunk in chunks_of(content.as_py()):
+                    owners.append(index)
+                    chunks.append(chunk)
+                    held_bytes += len(chunk[-1])
+                    if held_bytes >= _BATCH_BYTES:
+                        yield beside(carried.take(owners), chunks)
+                        owners, chunks, held_bytes = [], [], 0
+            if chunks:
+                yield beside(carried.take(owners), chunks)
+
+    files = files.select("file_id", "folder", "file_name", "content")
+    return files.mapInArrow(cut, StructType([*files.drop("content").schema, *from_arrow_type(described)]))
+
+
 def _split(record: Column) -> Column:
     """Cut a record into its unquoted, trimmed fields."""
     mark, padding = F.lit('"'), F.lit(" \t")

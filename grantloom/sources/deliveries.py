@@ -4,25 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantloom.filesystem import Folder
+from grantloom.operators.ordering import number_rows
+from grantloom.workspace import materialize, scratch_folder
+
 FILE_NAME = ("folder", "file_name")
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files below ``path`` as deliveries.
+    """Read every file below ``path`` as a delivery.
 
     ``folder`` is the name of the directory that holds a file and ``received_at`` the time it was
     last changed, in UTC. ``file_id`` is a hash of its path and that time, so it is the same in
-    every run until the file is delivered again. Spark skips empty files, and those whose name starts
-    with a dot or an underscore.
+    every run until the file is delivered again.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = files.selectExpr("path", "unix_millis(modificationTime) AS changed", "content")
+    listed = spark.createDataFrame(pa.table({"path": pa.array(Folder(spark, path).leaves(), pa.string())}))
+    # These are a few of the names in the listing, which Spark itself keeps in this process too.
+    overlooked = [Folder(spark, row.path) for row in listed.join(files, "path", "left_anti").collect()]
+    if overlooked := [entry for entry in overlooked if not entry.is_folder()]:
+        files = files.unionByName(_read_overlooked(spark, overlooked))
+
     steps = F.split("path", "/")
-    since_1970 = "make_dt_interval(0, 0, 0, CAST(unix_micros(modificationTime) AS decimal(18)) / 1000000)"
+    since_1970 = "make_dt_interval(0, 0, 0, CAST(changed AS decimal(15)) / 1000)"
     return files.select(
-        F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1).alias("file_id"),
+        F.shiftrightunsigned(F.xxhash64("path", F.timestamp_millis("changed")), 1).alias("file_id"),
         F.element_at(steps, -2).alias("folder"),
         F.element_at(steps, -1).alias("file_name"),
         F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_1970}").alias("received_at"),
@@ -30,6 +41,20 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_overlooked(spark: SparkSession, files: Sequence[Folder]) -> DataFrame:
+    """Read the files that Spark skips: empty ones, and those with a dot or an underscore before a name.
+
+    Spark cannot be made to open the latter, so it reads copies of them from the shared folder.
+    """
+    folder = scratch_folder(spark, "deliveries")
+    records = [{"copy": str(no), "path": file.path, "changed": file.modified_at()} for no, file in enumerate(files)]
+    for record, file in zip(records, files):
+        file.copy_to(Folder(spark, f"{folder}/{record['copy']}"))
+    copies = spark.read.format("binaryFile").load(folder).selectExpr("_metadata.file_name AS copy", "content")
+    found = spark.createDataFrame(pa.Table.from_pylist(records)).join(copies, "copy", "left")
+    return found.selectExpr("path", "changed", "coalesce(content, X'') AS content")
+
+
 def arrival() -> Column:
     """Order deliveries from the oldest to the newest, without ties."""
     return F.struct("received_at", "file_id")
@@ -43,10 +68,10 @@ def day_received() -> Column:
 def newest(files: DataFrame, by: Sequence[str] = FILE_NAME) -> DataFrame:
     """Keep each name's newest delivery, whatever state its content is in.
 
-    The winners are chosen without reading any bytes, and are then fetched by their unique id.
+    The winners are chosen once, without reading any bytes, and are then fetched by their unique id.
     """
     winners = files.groupBy(*by).agg(F.max(arrival()).alias("newest")).select("newest.file_id")
-    return files.join(winners, "file_id", "left_semi")
+    return files.join(materialize(winners), "file_id", "left_semi")
 
 
 def with_checksum(files: DataFrame) -> DataFrame:
@@ -59,3 +84,9 @@ def with_line_ids(rows: DataFrame) -> DataFrame:
     """Replace ``file_id`` and ``row_no`` by one ``line_id`` that orders rows as the pair does."""
     line_id = F.expr(f"CAST(file_id AS decimal(19)) * {2**31} + row_no")
     return rows.select(line_id.alias("line_id"), "*").drop("file_id", "row_no")
+
+
+def in_name_order(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace the ``file_id`` of loaded rows by the place of their file in the order of folders and names."""
+    places = number_rows(files.select("file_id", *FILE_NAME), [*FILE_NAME, "file_id"], "place")
+    return rows.join(places.drop(*FILE_NAME), "file_id").drop("file_id").withColumnRenamed("place", "file_id")

@@ -13,7 +13,7 @@ from grantloom.operators.reshape import stack
 from grantloom.sources import layouts
 from grantloom.sources.delimited import load_csv
 from grantloom.sources.loads import Load
-from grantloom.sources.workbooks import load_workbooks, read_text_cell
+from grantloom.sources.workbooks import SheetLayout, load_workbooks, read_text_cell
 
 # The folders that plan workbooks arrive in, with the plan version and the layout of each.
 PLAN_FOLDERS = {
@@ -22,9 +22,9 @@ PLAN_FOLDERS = {
 }
 
 
-def load_budget(files: DataFrame) -> Load:
+def load_budget(files: DataFrame, layout: SheetLayout = layouts.BUDGET) -> Load:
     """Load budget workbooks, past their banners and without their footers."""
-    load = load_workbooks(files, layouts.BUDGET)
+    load = load_workbooks(files, layout)
     return load.with_rows(drop_footer(load.rows, "planning_cycle").drop("file_name"))
 
 
@@ -34,7 +34,10 @@ def extract_name() -> Column:
 
 
 def load_obligations(files: DataFrame) -> Load:
-    """Stack obligation workbooks by heading, whatever the order and number of their columns."""
+    """Stack obligation workbooks by heading, whatever the order and number of their columns.
+
+    The finding ``notes`` has the report time of each.
+    """
     load = load_workbooks(files, layouts.OBLIGATIONS)
     rows = derive(load.rows, {"source_extract": extract_name()}, after="row_no")
     return load.with_rows(rows.drop("file_name"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from itertools import takewhile
 
 from grantloom.sources.loads import Field
 from grantloom.sources.tables import SCHEMAS
@@ -46,6 +48,11 @@ BUDGET = SheetLayout(
     Header.FIRST_FILLED_ROW,
 )
 
+# The partner export is a budget workbook that may stop before the first area column.
+PARTNER_EXPORT = replace(BUDGET, fields=tuple(takewhile(lambda field: field.name != "circ", BUDGET.fields)))
+
+REPORT_TIME_CELL = CellRange.parse("Parameters!B7")
+
 OBLIGATIONS = SheetLayout(
     _fields(
         "obligations",
@@ -65,10 +72,9 @@ OBLIGATIONS = SheetLayout(
         },
     ),
     allow_missing=True,
+    note=REPORT_TIME_CELL,
 )
 
-REPORT_TIME_CELL = CellRange.parse("Parameters!B7")
-
 _PLAN_FIELDS = tuple(
     Field(name, data_type)
     for name, data_type in SCHEMAS["plan_lines"].items()
@@ -141,3 +147,57 @@ SUBAWARD_FEED = _fields(
         "subaward_pop_country_name": "SUBAWARD_POP_COUNTRY_NAME",
     },
 )
+
+
+def _sheet(name: str, table: str, headings: Mapping[str, str]) -> SheetLayout:
+    return SheetLayout(_fields(table, headings), CellRange(sheet=name))
+
+
+# The sheets that people keep by hand, under the names that their tables have in the store.
+HAND_KEPT = {
+    "subaward_baseline": _sheet(
+        "Export Worksheet",
+        "subaward_baseline",
+        {
+            **{name: name.upper() for name in SCHEMAS["subaward_baseline"]},
+            "aor_person_id": "CTO_AOR_PERSON_ID",
+            "aor_person_name": "CTO_AOR_PERSON_NM",
+            "aor_office": "CTO_AOR_PERSON_ID_PA_OFFICE",
+        },
+    ),
+    "tbd_survey": _sheet(
+        "TBDs",
+        "tbd_survey",
+        {
+            "im_number": "IM Number",
+            "account": "Account",
+            "status_april_2023": "Mechanism Status (as of April 2023)",
+            "signed_off": "Signed off by Mission by June 16th (include initials)",
+            "support_needed": "What kind of localization support do you need from GH Bureau?",
+            "additional_comments": "Additional Comments",
+        },
+    ),
+    "partner_types": _sheet(
+        "Partner / COP matrix Data",
+        "partner_types",
+        {
+            "operating_unit": "Operating Unit",
+            "planning_cycle": "Planning Cycle",
+            "mechanism_id": "Mechanism ID",
+            "funding_agency": "Funding Agency",
+            "partner_name": "Partner Name",
+            "partner_type": "Partner Type",
+        },
+    ),
+    "units": _sheet(
+        "OUs",
+        "reference_tabs",
+        {"operating_unit": "Operating Unit", "ou_type": "OU Type", "ou_designation": "OU Designation"},
+    ),
+    "areas": _sheet("SPSD area", "reference_tabs", {"spsd_area": "SPSD Area", "spsd_area_entity": "SPSD Area Entity"}),
+    "cross_bureau": _sheet(
+        "Cross-bureau funded IMs",
+        "reference_tabs",
+        {"im_number": "IM Number", "mechanism": "MECHANISM", "managing_gh_entity": "Managing GH Entity"},
+    ),
+}

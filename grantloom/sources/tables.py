@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.filesystem import Folder
-from grantloom.operators.columns import require_columns
 from grantloom.sources.delimited import read_csv
-from grantloom.sources.deliveries import read_folder
+from grantloom.sources.deliveries import in_name_order, read_folder, with_line_ids
+from grantloom.sources.footers import check_files
 from grantloom.sources.loads import Field
 
 TEXT = "string"
@@ -170,6 +169,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "content": "binary",
     },
 }
+# The operating plan as it was pulled again on a later date.
+SCHEMAS["plan_lines_later"] = SCHEMAS["plan_lines"]
 
 # The tabs of the shared lookup document, which arrives stacked in ``reference_tabs``.
 TABS = {
@@ -198,7 +199,7 @@ class Inputs:
     raw_folder: str | None = None
 
     def table(self, name: str) -> DataFrame:
-        """Read a table with its declared schema; fail if it lacks a declared column."""
+        """Read a table with its declared schema; fail if any of its files lacks a declared column."""
         if self._is_raw(name):
             return read_folder(self.spark, self.raw_folder)
         path = self._checked_path(name)
@@ -215,8 +216,15 @@ class Inputs:
         """Read the raw files that were delivered to the given folders."""
         return self.table("export_files").where(F.col("folder").isin(*folders))
 
+    def with_line_ids(self, rows: DataFrame) -> DataFrame:
+        """Give rows loaded from deliveries a ``line_id``, in the order of their files and then their own.
+
+        Files on disk are ordered by folder and name, and the others by their ``file_id``.
+        """
+        return with_line_ids(in_name_order(rows, self.table("export_files")) if self.raw_folder else rows)
+
     def require(self, *names: str) -> None:
-        """Raise :class:`SchemaError` if one of the tables lacks a declared column.
+        """Raise :class:`SchemaError` if a file of one of the tables lacks a declared column.
 
         Spark would read such a column as null, so jobs call this before they write anything.
         """
@@ -232,15 +240,8 @@ class Inputs:
 
     def _checked_path(self, name: str) -> str:
         path = self.path(name)
-        _check_columns(self.spark, name, path, Folder(self.spark, path).modified_at())
+        check_files(self.spark, path, SCHEMAS[name], name)
         return path
 
     def _is_raw(self, name: str) -> bool:
         return name == "export_files" and self.raw_folder is not None
-
-
-@lru_cache(maxsize=256)
-def _check_columns(spark: SparkSession, name: str, path: str, modified_at: int) -> None:
-    """Reading a footer takes a Spark job, so a table is checked again only once it has changed."""
-    stored = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
-    require_columns(stored, SCHEMAS[name], f"the input table {name}")

@@ -31,10 +31,11 @@ _MAX_ROW = 2**31 - 1
 # A column that mixes kinds of cells has the last of them; each kind loads as the type beside it.
 KIND_TYPES = {"boolean": "boolean", "date": "date", "number": "double", "text": "string"}
 
-_ROW = "struct<row_no: int, cells: map<int, struct<kind: string, value: string>>>"
+_CELL = "struct<kind: string, value: string>"
+_ROW = f"struct<row_no: int, cells: map<int, {_CELL}>>"
 _BLOCK = (
     "reason string, detail string, sheet_names array<string>, sheet_no int, sheet_name string, "
-    f"head {_ROW}, width int, rows array<{_ROW}>"
+    f"head {_ROW}, width int, rows array<{_ROW}>, note {_CELL}"
 )
 _A1_RANGE = re.compile(r"(?:'(.+)'!|(.+)!)?([A-Z]+)(\d+)(?::([A-Z]+)(\d+))?")
 
@@ -61,6 +62,9 @@ class CellRange:
         return cls(sheet, int(top), int(bottom or top), first_column, last_column)
 
 
+_NO_SHEET = CellRange(sheet=0)
+
+
 class Header(Enum):
     """Where a range has its headings."""
 
@@ -76,12 +80,14 @@ class SheetLayout:
     With a header, columns are found by heading, in any order, and of a repeated heading the leftmost
     counts. A file that lacks one is rejected, or gets a null column if ``allow_missing`` is set.
     Without a header, the fields name the columns by position and a wider file is rejected.
+    ``note`` is a single cell anywhere in the workbook, whose text is read along with the table.
     """
 
     fields: tuple[Field, ...]
     cells: CellRange = CellRange()
     header: Header = Header.FIRST_ROW
     allow_missing: bool = False
+    note: CellRange | None = None
 
     def as_text(self) -> SheetLayout:
         """Return the same layout with every column read as text."""
@@ -95,11 +101,13 @@ def load_workbooks(files: DataFrame, layout: SheetLayout) -> Load:
     and rows with nothing else are skipped. A bad file is reported and never stops the load.
     """
     headerless = layout.header is Header.NONE
-    blocks = _scan(files, layout.cells, measure=headerless)
+    blocks = _scan(files, layout.cells, measure=headerless, note=layout.note)
     located = _locate_by_position(blocks, layout) if headerless else _locate_by_heading(blocks, layout)
     findings = {"rejected": _rejected(located)}
     if not headerless:
         findings["headings"] = _deviating_headings(located)
+    if layout.note:
+        findings["notes"] = blocks.selectExpr("file_id", "file_name", f"{_text_only('note')} AS note").distinct()
 
     source = ("file_id", "file_name", "row_no")
     numbered = list(enumerate(layout.fields))
@@ -143,16 +151,13 @@ def load_cells(files: DataFrame, cells: CellRange = CellRange(sheet=None)) -> Lo
 
 def read_text_cell(files: DataFrame, cell: CellRange, name: str) -> DataFrame:
     """Give every delivery the trimmed text of one cell, or null if it has no text there."""
-    value = f"head.cells[{cell.first_column}]"
-    text = f"IF({value}.kind = 'text', {_typed(value, 'string')}, NULL) AS {quote(name)}"
-    only_cell = replace(cell, last_row=cell.first_row, last_column=cell.first_column)
-    return _scan(files, only_cell).selectExpr("file_id", "file_name", text)
+    text = f"{_text_only('note')} AS {quote(name)}"
+    return _scan(files, _NO_SHEET, note=cell).selectExpr("file_id", "file_name", text)
 
 
 def with_sheet_names(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``sheet_names``, which is null unless the file is an intact workbook."""
-    no_sheet = CellRange(sheet=0)
-    return _scan(files, no_sheet).select(*files.drop("content").columns, "sheet_names")
+    return _scan(files, _NO_SHEET).select(*files.drop("content").columns, "sheet_names")
 
 
 def column_kinds(
@@ -206,11 +211,12 @@ def infer_layout(
     return SheetLayout(fields, cells, header, allow_missing=True)
 
 
-def _scan(files: DataFrame, cells: CellRange, *, measure: bool = False) -> DataFrame:
+def _scan(files: DataFrame, cells: CellRange, *, measure: bool = False, note: CellRange | None = None) -> DataFrame:
     """Replace ``content`` by blocks of the range's rows, or by the ``reason`` why there are none."""
     block = StructType.fromDDL(_BLOCK)
     rows = range(cells.first_row, cells.last_row + 1)
-    wanted = xlsx.Selection(cells.sheet, rows, range(cells.first_column, cells.last_column + 1), measure)
+    note_place = note and (note.sheet, note.first_row, note.first_column)
+    wanted = xlsx.Selection(cells.sheet, rows, range(cells.first_column, cells.last_column + 1), measure, note_place)
     decode = partial(xlsx.decode, block_type=to_arrow_type(block), wanted=wanted)
     schema = StructType([*files.drop("content").schema, *block])
     # Unzipping costs far more than moving the zipped bytes, so spread the files evenly first.
@@ -278,11 +284,15 @@ def _rejected(blocks: DataFrame) -> DataFrame:
     return blocks.where("reason IS NOT NULL").select(*REJECTION_COLUMNS).distinct()
 
 
+def _text_only(cell: str) -> str:
+    return f"IF({cell}.kind = 'text', {_typed(cell, 'string')}, NULL)"
+
+
 def _typed(cell: str, data_type: str) -> str:
     """Return the SQL expression that reads a raw cell as ``data_type``."""
     kind, value = f"{cell}.kind", f"{cell}.value"
-    # An absurd exponent would make the decimal cast compute a number with that many digits.
-    digits = f"IF({kind} = 'number' AND {value} NOT RLIKE '[eE][+-]?[0-9]{{4}}', {value}, NULL)"
+    # No spreadsheet number has an exponent of 1000, and the decimal cast would compute that many digits.
+    digits = f"IF({kind} = 'number' AND {value} NOT RLIKE '[eE][+-]?0*[1-9][0-9]{{3}}', {value}, NULL)"
     if data_type == "string":
         return f"IF({kind} = 'error' OR trim({value}) = '', NULL, trim({value}))"
     if data_type == "boolean":

@@ -40,12 +40,14 @@ class Selection:
     """Which cells to read: of a sheet by name or position, or of all sheets (``None``).
 
     With ``measure``, blocks also tell the sheet's ``width``, which takes a second pass over long sheets.
+    With ``note``, they also hold the cell at that sheet, row and column.
     """
 
     sheet: int | str | None
     rows: range
     columns: range
-    measure: bool
+    measure: bool = False
+    note: tuple[int | str, int, int] | None = None
 
 
 def decode(
@@ -85,14 +87,15 @@ def _blocks(content: bytes | None, wanted: Selection) -> Iterator[dict]:
         return
     names = [name for name, _ in book.sheets]
     numbers = [no for no, name in enumerate(names, 1) if wanted.sheet in (None, no, name)]
+    general = {"sheet_names": names, "note": wanted.note and book.cell_at(*wanted.note)}
     if not numbers:
-        yield {"reason": "missing_sheet", "detail": str(wanted.sheet), "sheet_names": names}
+        yield {**general, "reason": "missing_sheet", "detail": str(wanted.sheet)}
     for sheet_no in numbers if wanted.sheet is None else numbers[:1]:
         name, part = book.sheets[sheet_no - 1]
         rows = book.rows(part, wanted)
         block = list(islice(rows, _BLOCK_ROWS))
         outline = _outline(block if len(block) < _BLOCK_ROWS else book.rows(part, wanted), wanted.measure)
-        about = {"sheet_names": names, "sheet_no": sheet_no, "sheet_name": name, **outline}
+        about = {**general, "sheet_no": sheet_no, "sheet_name": name, **outline}
         yield {**about, "rows": block}
         while block := list(islice(rows, _BLOCK_ROWS)):
             yield {**about, "rows": block}
@@ -134,8 +137,7 @@ class Workbook:
             raise ValueError("the workbook has no sheets")
 
         parts = dict(links.values())
-        strings = self._parse(parts["sharedStrings"]) if "sharedStrings" in parts else ()
-        self._strings = [_text(item) for item in strings]
+        self._strings = list(self._shared_strings(parts["sharedStrings"])) if "sharedStrings" in parts else []
         self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
         self._from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
 
@@ -162,6 +164,21 @@ class Workbook:
                 if cells and row_no in wanted.rows:
                     yield row_no, cells
 
+    def cell_at(self, sheet: int | str, row_no: int, col_no: int) -> Cell | None:
+        """Return one cell of a sheet given by name or position, if both exist."""
+        parts = [part for no, (name, part) in enumerate(self.sheets, 1) if sheet in (no, name)]
+        only_cell = Selection(sheet, range(row_no, row_no + 1), range(col_no, col_no + 1))
+        return next((cells[col_no] for part in parts[:1] for _, cells in self.rows(part, only_cell)), None)
+
+    def _shared_strings(self, part: str) -> Iterator[str]:
+        with self._zip.open(part) as stream:
+            events = ElementTree.iterparse(stream, ("start", "end"))
+            _, root = next(events)
+            for event, element in events:
+                if event == "end" and element.tag.endswith("}si"):
+                    yield _text(element)
+                    root.clear()
+
     def _cell(self, cell: ElementTree.Element, namespace: str) -> Cell:
         stored_as = cell.get("t")
         if stored_as == "inlineStr":

@@ -6,11 +6,14 @@ import sys
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 
 from grantloom.errors import SchemaError
-from grantloom.sources import deliveries, workbooks, xlsx
+from grantloom.plans.intake import checks
+from grantloom.sources import delimited, deliveries, workbooks, xlsx
 from grantloom.sources.delimited import load_csv, read_csv
 from grantloom.sources.loads import Field
 from grantloom.sources.tables import MONEY, Inputs
@@ -235,3 +238,59 @@ def test_an_input_without_a_declared_column_is_refused(spark, tmp_path):
         Inputs(spark, str(tmp_path)).table("trips")
     with pytest.raises(FileNotFoundError):
         Inputs(spark, str(tmp_path)).table("subawards")
+
+
+@pytest.mark.parametrize("broken_file", [0, 1, 2])
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        (lambda rows: rows.drop_columns("vendor_name"), "lacks the columns"),
+        (lambda rows: rows.set_column(1, "vendor_name", pa.array([7])), "unfit types"),
+    ],
+)
+def test_every_file_of_an_input_is_checked(spark, tmp_path, broken_file, damage, complaint):
+    paths = [tmp_path / "award_register.parquet" / f"part [{number}] 100%.parquet" for number in range(3)]
+    for path in paths:
+        write_rows(path, "award_register", [("A1", "Vendor", None)])
+    assert Inputs(spark, str(tmp_path)).table("award_register").count() == 3
+    pq.write_table(damage(pq.read_table(paths[broken_file])), paths[broken_file])
+    with pytest.raises(SchemaError, match=rf"{complaint}.*vendor_name.*part \[{broken_file}\]"):
+        Inputs(spark, str(tmp_path)).table("award_register")
+
+
+def test_every_file_of_a_csv_input_is_checked(spark, tmp_path):
+    (tmp_path / "award_register.csv").mkdir()
+    (tmp_path / "award_register.csv" / "a.csv").write_text("award_number,vendor_name,original_coding\n1,2,3\n")
+    (tmp_path / "award_register.csv" / "b.csv").write_text("award_number,vendor_name\n1,2\n")
+    with pytest.raises(SchemaError, match="original_coding.*b.csv"):
+        Inputs(spark, str(tmp_path)).require("award_register")
+
+
+def test_empty_and_hidden_files_on_disk_get_a_verdict(spark, tmp_path):
+    contents = {"a.xlsx": workbook([[1]]), "_b.xlsx": workbook([[2]]), ".c": b"junk", "d.xlsx": b""}
+    for folder in ("travel", "_inbox/travel", "nothing"):
+        (tmp_path / folder).mkdir(parents=True)
+    for name, content in contents.items():
+        (tmp_path / "travel" / name).write_bytes(content)
+    (tmp_path / "_inbox" / "travel" / "e.xlsx").write_bytes(workbook([[3]]))
+    verdicts = checks.verdicts(checks.inspect(deliveries.read_folder(spark, str(tmp_path))))
+    expected = {"a.xlsx": "ok", "_b.xlsx": "ok", ".c": "unreadable", "d.xlsx": "empty", "e.xlsx": "ok"}
+    assert_same_rows(verdicts.select("file_name", "verdict"), expected.items())
+
+
+def test_an_exponent_counts_by_its_value_and_not_by_its_digits(spark):
+    book = workbook([["Name", "Amount"], *([n, Raw(f"><v>{n}</v>")] for n in ("1E+0003", "5E-0001", "1E+01000"))])
+    rows, _ = loaded(spark, SheetLayout(NAME_AND_AMOUNT), book)
+    assert_same_rows(rows, [(1, 2, "1E+0003", 1000), (1, 3, "5E-0001", Decimal("0.5")), (1, 4, "1E+01000", None)])
+
+
+@pytest.mark.parametrize("records", [1, 2, 3])
+def test_csv_chunks_end_between_records_and_never_in_a_quoted_line_break(spark, monkeypatch, records):
+    monkeypatch.setattr(delimited, "CHUNK_RECORDS", records)
+    text = b'Name,Amount\n"a\nb",1\r\n\r\n"\nc"",\n",2\nshort\n\xef\xbb\xbfd,4\n'
+    contents = files(spark, text, b"Wrong\n1\n2\n3\n4", b"\xef\xbb\xbf")
+    load = load_csv(contents, NAME_AND_AMOUNT)
+    assert_same_rows(load.rows, [(1, "a\nb", 1), (1, '\nc",\n', 2), (1, "\ufeffd", 4)])
+    assert_same_rows(load.findings["malformed"].select("record_no", "record"), [(3, "short")])
+    assert_same_rows(load.findings["rejected"].select("file_id", "reason"), [(2, "wrong_header"), (3, "wrong_header")])
+    assert all(len(row.chunk) < len(text) for row in delimited._chunks(contents).collect())
