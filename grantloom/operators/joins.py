@@ -46,12 +46,15 @@ def lookup(
     return _join(rows, table, keys, "left", only_where)
 
 
-def unmatched(rows: DataFrame, baseline: DataFrame, on: JoinKeys = None) -> DataFrame:
-    """Keep the rows whose keys the baseline lacks; repeated rows stay repeated."""
+def unmatched(rows: DataFrame, baseline: DataFrame, on: JoinKeys = None, *, is_distinct: bool = False) -> DataFrame:
+    """Keep the rows whose keys the baseline lacks; repeated rows stay repeated.
+
+    Only the left side of an anti join can be split, so the baseline is first reduced to its distinct
+    keys, unless it ``is_distinct`` already.
+    """
     keys = _key_pairs(rows, baseline, on)
-    # Only the left side of an anti join can be split, so the right side is reduced beforehand.
-    known = columns.keep(baseline, list(keys.values())).distinct()
-    return _join(rows, known, keys, "left_anti")
+    known = columns.keep(baseline, list(keys.values()))
+    return _join(rows, known if is_distinct else known.distinct(), keys, "left_anti")
 
 
 def matched(rows: DataFrame, wanted: DataFrame, on: JoinKeys = None) -> DataFrame:

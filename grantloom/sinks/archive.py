@@ -17,18 +17,26 @@ from grantloom.functions.text import file_stem
 from grantloom.operators.joins import lookup
 from grantloom.sinks.store import TableStore
 from grantloom.sources.deliveries import FILE_NAME, arrival, day_received, newest
+from grantloom.workspace import materialize
 
 DATED_NAME = ("run_date", *FILE_NAME)
 
 
-def archive_by_name(store: TableStore, name: str, files: DataFrame, label: str | None = None) -> None:
-    """Keep the newest copy of each file under its unchanged name."""
+def archive_by_name(
+    store: TableStore, name: str, files: DataFrame, label: str | None = None, *, are_newest: bool = False
+) -> None:
+    """Keep the newest copy of each file under its unchanged name.
+
+    If the files ``are_newest`` already, with one delivery per name, they are not compared again.
+    """
     copies = files.withColumn("archive_name", F.col("file_name"))
-    newer = _newer_copies(store, name, copies, FILE_NAME)
+    newer = _newer_copies(store, name, copies, FILE_NAME, are_newest)
     store.upsert(name, newer.sortWithinPartitions(*FILE_NAME), FILE_NAME, label=label)
 
 
-def archive_by_day(store: TableStore, name: str, files: DataFrame, run_date: date | None = None) -> None:
+def archive_by_day(
+    store: TableStore, name: str, files: DataFrame, run_date: date | None = None, *, are_newest: bool = False
+) -> None:
     """Keep each file's newest copy under its stem and ``run_date``, by default the day it was received.
 
     A filter on the column ``run_date`` opens only that day's folders.
@@ -36,17 +44,20 @@ def archive_by_day(store: TableStore, name: str, files: DataFrame, run_date: dat
     day = F.lit(run_date) if run_date else day_received()
     dated_name = F.concat_ws(" ", file_stem("file_name"), day.cast("string"))
     copies = files.withColumns({"run_date": day, "archive_name": dated_name})
-    newer = _newer_copies(store, name, copies, DATED_NAME)
+    newer = _newer_copies(store, name, copies, DATED_NAME, are_newest)
     if not run_date:
         # Otherwise every task would write a small file for every day.
         newer = newer.hint("rebalance", "run_date")
     store.upsert(name, newer.sortWithinPartitions(*DATED_NAME), DATED_NAME, partition_by=["run_date"])
 
 
-def _newer_copies(store: TableStore, name: str, files: DataFrame, key: Sequence[str]) -> DataFrame:
+def _newer_copies(store: TableStore, name: str, files: DataFrame, key: Sequence[str], are_newest: bool) -> DataFrame:
     """Keep the copies that are newer than the archive's, so a rerun writes no bytes again."""
-    copies = newest(files.where("content IS NOT NULL"), key)
+    copies = files.where("content IS NOT NULL")
+    if not are_newest:
+        copies = newest(copies, key)
     if not store.exists(name):
         return copies
-    compared = lookup(copies, store.read(name).select(*key, arrival().alias("held")), key)
-    return compared.where(F.isnull("held") | (arrival() > F.col("held"))).drop("held")
+    held = store.read(name).select(*key, arrival().alias("held"))
+    wanted = lookup(copies.drop("content"), held, key).where(F.isnull("held") | (arrival() > F.col("held")))
+    return copies.join(materialize(wanted.select("file_id")), "file_id", "left_semi")

@@ -13,9 +13,11 @@ that a retention policy may remove. A table must have one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -26,7 +28,8 @@ from grantloom.errors import ConcurrentWriteError, SchemaError
 from grantloom.filesystem import Folder
 from grantloom.functions.names import quote, quote_all
 from grantloom.operators import columns
-from grantloom.workspace import scratch_folder
+from grantloom.operators.joins import lookup, matched, unmatched
+from grantloom.workspace import materialize, scratch_folder
 
 _PART = "store_part"
 _NAME = re.compile(r"[A-Za-z0-9][\w -]*")
@@ -68,7 +71,7 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         """Tell whether the table has been published."""
-        return bool(self._version_files(name).names())
+        return self._version_files(name).exists(_file_name(1))
 
     def labels(self, name: str) -> list[str]:
         """Return the labels of the writes that the table holds, oldest first."""
@@ -82,6 +85,15 @@ class TableStore:
             raise FileNotFoundError(self.path(name) + (f" [{label}]" if label else ""))
         return self._read_parts(name, version, parts)
 
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """Read the rows of a keyed table that have one of the given keys, without merging any others."""
+        version = self._latest(name)
+        return self._read_parts(name, version, list(version.parts), columns.keep(keys, version.key))
+
+    def part_count(self, name: str) -> int:
+        """Return the number of parts that a read of the table opens."""
+        return len(self._latest(name).parts)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Create the table, or replace all of its rows and columns."""
         self._publish(name, _Version(self._latest(name).number), rows)
@@ -117,13 +129,18 @@ class TableStore:
         version.parts = {part: own for part, own in version.parts.items() if own != label}
         self._publish(name, version, rows, label)
 
-    def compact(self, name: str, newest: int | None = None) -> None:
-        """Rewrite the ``newest`` parts, by default all, as one. Rows and labels stay the same."""
+    def compact(self, name: str, newest: int | None = None, *, forget_labels: bool = False) -> None:
+        """Rewrite the ``newest`` parts, by default all, as one. The rows stay the same.
+
+        A writer that can only ever repeat its last write may ``forget_labels`` but the last, so that
+        version files do not grow with the table's history.
+        """
         version = self._latest(name)
         parts = list(version.parts)[-newest if newest else 0 :]
         if len(parts) > 1:
             rows = self._read_parts(name, version, parts)
             version.parts = {part: label for part, label in version.parts.items() if part not in parts}
+            version.labels = version.labels[-1:] if forget_labels else version.labels
             self._publish(name, version, rows)
 
     def unused_parts(self, name: str) -> list[str]:
@@ -132,18 +149,20 @@ class TableStore:
         in_use = self._latest(name).parts
         return [f"{self.path(name)}/{folder}" for folder in folders if folder not in in_use]
 
-    def _read_parts(self, name: str, version: _Version, parts: Sequence[str]) -> DataFrame:
+    def _read_parts(
+        self, name: str, version: _Version, parts: Sequence[str], keys: DataFrame | None = None
+    ) -> DataFrame:
         declared = [f"{quote(column)} {data_type}" for column, data_type in version.columns.items()]
         rows = (
             self.spark.read.schema(", ".join([*declared, f"{_PART} string"]))
             .option("basePath", self.path(name))
             .parquet(*(f"{self.path(name)}/{part}" for part in parts))
         )
+        if keys is not None:
+            rows = matched(rows, keys, version.key)
         if version.key and len(parts) > 1:
-            # A key occurs once per part at most. One aggregate per column keeps them prunable.
-            values = quote_all(columns.columns_except(rows, version.key))
-            newest = (F.expr(f"max_by({value}, {_PART}) AS {value}") for value in values)
-            rows = rows.groupBy(*quote_all(version.key)).agg(*newest)
+            merge = _without_superseded if "binary" in version.columns.values() else _newest_values
+            rows = merge(rows, version.key)
         return columns.keep(rows, list(version.columns))
 
     def _add(
@@ -179,14 +198,41 @@ class TableStore:
         if label is not None and label not in version.labels:
             version.labels.append(label)
         try:
-            self._version_files(name).create_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
+            self._version_files(name).create_text(_file_name(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{name} changed while it was being written") from error
 
     def _latest(self, name: str) -> _Version:
+        """Versions count from 1 without gaps, so the last is found by doubling and bisecting, not by a listing."""
         folder = self._version_files(name)
-        files = folder.names()
-        return _Version(**json.loads(folder.read_text(files[-1]))) if files else _Version()
+
+        def is_missing(number: int) -> bool:
+            return not folder.exists(_file_name(number))
+
+        beyond = next(filter(is_missing, (1 << power for power in itertools.count())))
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return _Version(**json.loads(folder.read_text(_file_name(number)))) if number else _Version()
 
     def _version_files(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path(name)}/_versions")
+
+
+def _file_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
+def _newest_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A key occurs once per part at most. One aggregate per column keeps the columns prunable."""
+    values = quote_all(columns.columns_except(rows, key))
+    return rows.groupBy(*quote_all(key)).agg(*(F.expr(f"max_by({value}, {_PART}) AS {value}") for value in values))
+
+
+def _without_superseded(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Find the outdated rows from the key columns alone, so that files' bytes need not move.
+
+    They are stored first: Spark then knows how few they are, and broadcasts them if it can.
+    """
+    places = columns.keep(rows, [*key, _PART])
+    newest = places.groupBy(*quote_all(key)).agg(F.max(_PART).alias("_newest"))
+    superseded = materialize(lookup(places, newest, key).where(f"{_PART} < _newest").drop("_newest"))
+    return rows if superseded.isEmpty() else unmatched(rows, superseded, is_distinct=True)
