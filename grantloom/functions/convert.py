@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from grantloom.functions.names import ColumnOrName, column
 from grantloom.functions.text import file_stem, last_characters
 
-_NUMBER = r"\A\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*+\z"
+_NUMBER = r"\A\s*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
+_SMALL_INTEGER = r"\A\d{1,9}\z"
+_INTEGER_DIGITS = 10
 _INTEGER_LIMIT = 2**31
 _AMOUNT = r"\A([+-]?\d+(?:\.\d+)?)\z"
 
@@ -32,9 +34,17 @@ def to_integer(text: ColumnOrName) -> Column:
     """Read a decimal number, with optional sign and exponent, and cut it toward zero.
 
     Results outside the 32-bit range are null. The type is ``bigint``, like that of lookup keys.
+    The digits are cut as text, since a double would round a long fraction up.
     """
-    number = _extract(text, _NUMBER).try_cast("double")
-    return F.when(F.abs(number) < _INTEGER_LIMIT, number.try_cast("bigint"))
+    text = column(text)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, part) for part in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.coalesce(F.nullif(exponent, F.lit("")).cast("double"), F.lit(0))
+    before_point = F.least(F.length(digits) - F.length(fraction) + shift, F.lit(_INTEGER_DIGITS + 1))
+    size = F.concat(F.lit("0"), F.rpad(digits, F.greatest(before_point, F.lit(0)).cast("int"), "0")).cast("bigint")
+    return F.when(text.rlike(_SMALL_INTEGER), text.cast("bigint")).when(
+        text.rlike(_NUMBER) & (size < _INTEGER_LIMIT), size * F.when(sign == "-", -1).otherwise(1)
+    )
 
 
 def iso_date(text: ColumnOrName) -> Column:

@@ -43,11 +43,11 @@ def sole_value_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort earlier statuses into staffing, open and settled; a status of "Other" gets no class."""
+    """Sort earlier statuses into staffing, open and settled; a missing status or "Other" gets no class."""
     status = F.col("status_all_hp")
     outcome = logic.first_match(
         (F.col("staffing_or_operations") == "Yes", "staffing"),
-        (status.contains("Other"), None),
+        (status.isNull() | status.contains("Other"), None),
         (status.contains("TBD"), "open"),
         default="settled",
     )
@@ -112,8 +112,8 @@ def regex_detect_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regex_replace_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strip subawardee names of their punctuation and of the company suffix."""
-    name = text.remove_all("subawardee_name", "[,.]", " Ltd").alias("short_name")
+    """Strip subawardee names of all punctuation, and then of a closing " Ltd"."""
+    name = text.remove_all("subawardee_name", r"\p{P}", r" Ltd\z").alias("short_name")
     return Inputs(spark, data_dir).table("subawards").select("subawardee_name", name)
 
 

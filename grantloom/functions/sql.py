@@ -30,7 +30,7 @@ FROM (SELECT DISTINCT partner_name, partner_type FROM partner_types) GROUP BY pa
 STATUS_OUTCOMES = """
 SELECT line_id,
     CASE WHEN staffing_or_operations = 'Yes' THEN 'staffing' WHEN status_all_hp LIKE '%Other%' THEN NULL
-        WHEN status_all_hp LIKE '%TBD%' THEN 'open' ELSE 'settled' END AS outcome
+        WHEN status_all_hp LIKE '%TBD%' THEN 'open' WHEN status_all_hp IS NOT NULL THEN 'settled' END AS outcome
 FROM status_history
 """
 
@@ -83,8 +83,8 @@ LEFT JOIN (SELECT DISTINCT contract_piid, aor_office FROM subaward_baseline)
     ON contract_piid IS NOT DISTINCT FROM award_number
 """
 
-SHORT_NAMES = """
-SELECT subawardee_name, replace(translate(subawardee_name, ',.', ''), ' Ltd', '') AS short_name
+SHORT_NAMES = r"""
+SELECT subawardee_name, regexp_replace(regexp_replace(subawardee_name, '\pP', '', 'g'), ' Ltd$', '') AS short_name
 FROM subawards
 """
 

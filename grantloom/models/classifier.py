@@ -1,6 +1,6 @@
 """A bag-of-words classifier on Spark ML, and how its models and test results are kept.
 
-Words are hashed into a fixed number of features, so a model's size does not depend on the data, and
+Words are hashed into a chosen number of features, so a model's size does not depend on the data, and
 naive Bayes trains in a single aggregation where a regression would read the data dozens of times.
 """
 
@@ -21,9 +21,10 @@ from grantloom.sinks.store import TableStore
 
 TRAIN, TEST, NEW = "train", "test", "new"
 
-_FEATURES = 2**14
-# Most hashed features are never used, so the usual smoothing of 1 would drown a small training set.
-_SMOOTHING = 0.1
+# Words share a feature once there are about as many of them; a model holds this many numbers per label.
+HASH_WIDTH = 2**18
+# Most features are never used, so the usual smoothing of one word each would drown a small training set.
+_SMOOTHING_WORDS = 1600
 
 
 def data_split(known: str, held_out: Column) -> Column:
@@ -38,14 +39,17 @@ class TextClassifier:
     model: PipelineModel | None
 
     @classmethod
-    def train(cls, examples: DataFrame) -> TextClassifier:
-        """Fit a model to ``text``, a text ``label`` and a ``weight`` per example."""
+    def train(cls, examples: DataFrame, hash_width: int = HASH_WIDTH) -> TextClassifier:
+        """Fit a model to ``text``, a text ``label`` and a ``weight`` per example.
+
+        Words are hashed into ``hash_width`` features; choose several times the size of the vocabulary.
+        """
         if examples.isEmpty():
             return cls(None)
         indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(examples)
         words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}_]+", gaps=False)
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True)
-        bayes = NaiveBayes(labelCol="label_no", weightCol="weight", smoothing=_SMOOTHING)
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=hash_width, binary=True)
+        bayes = NaiveBayes(labelCol="label_no", weightCol="weight", smoothing=_SMOOTHING_WORDS / hash_width)
         fitted = bayes.fit(hashing.transform(words.transform(indexer.transform(examples))))
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
         return cls(PipelineModel([words, hashing, fitted, naming]))

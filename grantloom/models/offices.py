@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.models.classifier import TRAIN, TextClassifier, accuracy_report, data_split
+from grantloom.models.classifier import HASH_WIDTH, TRAIN, TextClassifier, accuracy_report, data_split
 from grantloom.operators.filters import drop_missing
 from grantloom.operators.reshape import stack
 from grantloom.sinks.store import TableStore
@@ -41,12 +41,12 @@ def descriptions(baseline: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def suggest_offices(inputs: Inputs, store: TableStore) -> None:
+def suggest_offices(inputs: Inputs, store: TableStore, *, hash_width: int = HASH_WIDTH) -> None:
     """Train on the reviewed subawards, and publish an office for every description."""
     examples = descriptions(inputs.table("subaward_baseline"), inputs.table("subawards"))
     with cached(examples):
         training = examples.where(F.col("data_split") == TRAIN).withColumn("weight", F.lit(1.0))
-        classifier = TextClassifier.train(training)
+        classifier = TextClassifier.train(training, hash_width)
         suggestions = classifier.score(examples).selectExpr(
             "text AS subaward_description",
             "data_split",

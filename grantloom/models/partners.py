@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.logic import first_match, if_else
 from grantloom.models.classifier import (
+    HASH_WIDTH,
     TRAIN,
     TextClassifier,
     accuracy_report,
@@ -54,11 +55,11 @@ def self_descriptions(budget: DataFrame, partner_types: DataFrame) -> DataFrame:
     )
 
 
-def suggest_partner_types(inputs: Inputs, store: TableStore) -> None:
+def suggest_partner_types(inputs: Inputs, store: TableStore, *, hash_width: int = HASH_WIDTH) -> None:
     """Train on the hand-kept classification, and publish a type for every named partner."""
     examples = self_descriptions(inputs.table("budget_lines"), inputs.table("partner_types"))
     with cached(examples):
-        classifier = TextClassifier.train(examples.where(F.col("data_split") == TRAIN))
+        classifier = TextClassifier.train(examples.where(F.col("data_split") == TRAIN), hash_width)
         p_local = mean_probability(LOCAL)
         predicted = if_else(p_local >= 0.5, LOCAL, INTERNATIONAL)
         suggestions = (

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.errors import DataQualityError
 from grantloom.functions.aggregates import MONEY_TOTAL
 from grantloom.operators.filters import drop_missing
 from grantloom.plans.budget.matrix import AREA_COLUMNS, report_lines
@@ -33,9 +34,12 @@ def area_profiles(budget: DataFrame) -> DataFrame:
     )
 
 
-def segment_mechanisms(inputs: Inputs, store: TableStore, *, segments: int = 5) -> None:
-    """Cluster the profiles by k-means; publish the mean profiles and each mechanism's distance."""
-    members = _cluster(materialize(area_profiles(inputs.table("budget_lines"))), segments)
+def segment_mechanisms(inputs: Inputs, store: TableStore, *, segments: int = 5, patience: int = 1000) -> None:
+    """Cluster the profiles by k-means; publish the mean profiles and each mechanism's distance.
+
+    The means move until they settle. If that takes over ``patience`` iterations, nothing is published.
+    """
+    members = _cluster(materialize(area_profiles(inputs.table("budget_lines"))), segments, patience)
     means = (F.expr(f"avg(profile[{index}]) AS {area}") for index, area in enumerate(AREA_COLUMNS))
     store.replace(MEAN_PROFILES, members.groupBy("segment").agg(F.count("*").alias("mechanisms"), *means))
 
@@ -46,7 +50,7 @@ def segment_mechanisms(inputs: Inputs, store: TableStore, *, segments: int = 5)
     )
 
 
-def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
+def _cluster(profiles: DataFrame, segments: int, patience: int) -> DataFrame:
     """Add a ``segment`` to each profile. Equal profiles are fitted as one point, weighted by number."""
     features = array_to_vector(F.col("profile"))
     points = profiles.groupBy("profile").count().withColumn("features", features)
@@ -55,5 +59,8 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
         k = min(segments, points.count())
         if k < 2:
             return profiles.withColumn("segment", F.lit(0))
-        k_means = KMeans(k=k, initSteps=k - 1, maxIter=50, seed=1, weightCol="count", predictionCol="segment")
-        return k_means.fit(points).transform(profiles.withColumn("features", features))
+        k_means = KMeans(k=k, initSteps=k - 1, maxIter=patience + 1, seed=1, weightCol="count", predictionCol="segment")
+        model = k_means.fit(points)
+    if model.summary.numIter > patience:
+        raise DataQualityError(f"the segments had not settled after {patience} iterations")
+    return model.transform(profiles.withColumn("features", features))

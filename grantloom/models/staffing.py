@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.aggregates import sole_value
 from grantloom.functions.convert import to_integer
-from grantloom.models.classifier import TEST, TRAIN, TextClassifier, data_split, mean_probability
+from grantloom.models.classifier import HASH_WIDTH, TEST, TRAIN, TextClassifier, data_split, mean_probability
 from grantloom.operators.filters import drop_missing
 from grantloom.operators.grouping import count_by
 from grantloom.operators.joins import lookup
@@ -46,11 +46,11 @@ def narratives(plan: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def suggest_staffing(inputs: Inputs, store: TableStore) -> None:
+def suggest_staffing(inputs: Inputs, store: TableStore, *, hash_width: int = HASH_WIDTH) -> None:
     """Train on the earlier statuses, and publish each mechanism's probability of being staffing."""
     examples = narratives(inputs.table("plan_lines"), inputs.table("status_history"))
     with cached(examples):
-        classifier = TextClassifier.train(examples.where(F.col("data_split") == TRAIN))
+        classifier = TextClassifier.train(examples.where(F.col("data_split") == TRAIN), hash_width)
         suggestions = (
             classifier.score(examples)
             .groupBy("im_number", "data_split", (F.col("label") == YES).alias("known_staffing"))

@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.names import column
 from grantloom.operators.joins import lookup, matched
-from grantloom.operators.reshape import stack
 from grantloom.workspace import materialize, scratch_folder
 
-_TIERS_PER_STEP = 4
-
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each ``node`` to the least node of its ``component``; the least ones are left out.
@@ -62,25 +59,16 @@ def breadth_first(links: DataFrame, source: str, target: str, roots: DataFrame)
 
     ``tier`` is the fewest links needed, and ``parent`` the least node one tier nearer that links to
     it. Only the newest tier is expanded, and only along links to nodes not yet visited, so cycles
-    end and no path is enumerated. ``links`` is scanned in every step: pass a stored table.
+    end and no path is enumerated. ``links`` is scanned once per tier: pass a stored table.
     """
     edges = links.select(column(source).alias("parent"), column(target).alias("node"))
     found = roots.toDF("node").selectExpr("node", "0 AS tier", "IF(false, node, NULL) AS parent")
     folder = scratch_folder(links.sparkSession, "tiers")
-    for deepest in itertools.count(0, _TIERS_PER_STEP):
+    for tier in itertools.count():
         found.write.parquet(folder, mode="append")
         visited = links.sparkSession.read.schema(found.schema).parquet(folder)
-        frontier = visited.where(f"tier = {deepest}")
+        frontier = visited.where(f"tier = {tier}").select("node")
         if frontier.isEmpty():
             return visited
-        found = _next_tiers(edges.join(visited, "node", "left_anti"), frontier, deepest)
-
-
-def _next_tiers(edges: DataFrame, frontier: DataFrame, deepest: int) -> DataFrame:
-    """Walk several tiers in one plan; a node that is met in more than one belongs to the first."""
-    tiers = []
-    for tier in range(deepest + 1, deepest + _TIERS_PER_STEP + 1):
-        leaving = matched(edges, frontier.select("node"), {"parent": "node"})
-        frontier = leaving.groupBy("node").agg(F.min("parent").alias("parent"))
-        tiers.append(frontier.selectExpr("node", f"struct({tier} AS tier, parent) AS place"))
-    return stack(*tiers).groupBy("node").agg(F.min("place").alias("place")).select("node", "place.*")
+        reached = matched(edges, frontier, {"parent": "node"}).groupBy("node").agg(F.min("parent").alias("parent"))
+        found = reached.join(visited, "node", "left_anti").selectExpr("node", f"{tier + 1} AS tier", "parent")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, NumericType
 
@@ -63,13 +63,20 @@ def positive_tags(
     Labels follow the ``position`` of the first such row, then the order of ``labels``. A key without
     any gets null. One minimum per column does this without multiplying the rows.
     """
+    firsts = {label: first_positive(amount, position) for amount, label in labels.items()}
+    return rows.groupBy(*quote_all(by)).agg(tags_in_order(firsts).alias(name))
+
+
+def first_positive(amount: str, position: str) -> Column:
+    """Aggregate the least ``position`` at which an amount is above zero."""
+    return F.min(F.when(column(amount) > 0, column(position)))
+
+
+def tags_in_order(positions: Mapping[str, Column]) -> Column:
+    """List the labels that have a position, by that position and then in the order given."""
     candidates = [
-        F.struct(
-            F.min(F.when(column(amount) > 0, column(position))).alias("position"),
-            F.lit(index).alias("index"),
-            F.lit(label).alias("label"),
-        )
-        for index, (amount, label) in enumerate(labels.items())
+        F.struct(position.alias("position"), F.lit(index).alias("index"), F.lit(label).alias("label"))
+        for index, (label, position) in enumerate(positions.items())
     ]
     found = F.filter(F.array(*candidates), lambda tag: F.isnotnull(tag["position"]))
-    return rows.groupBy(*quote_all(by)).agg(list_text(F.sort_array(found)["label"]).alias(name))
+    return list_text(F.sort_array(found)["label"])

@@ -1,29 +1,37 @@
-"""Summaries of a fixed size, so that what is shuffled does not grow with the table."""
+"""Summaries of a fixed size, so that what is shuffled is far smaller than the table.
+
+Every task of the scan summarises its own rows. Those summaries merge in two levels, first within
+each of a fixed number of lanes, so that no task has to merge all the summaries of a group.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantloom.functions.names import column, quote, quote_all
 from grantloom.operators import columns
 from grantloom.operators.filters import drop_missing
-from grantloom.workspace import task_count
 
 # 2**14 registers take 8 KB at most and give a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 # Quantiles are exact up to this many rows per group, and within about 0.15% in rank beyond.
 _QUANTILE_CAPACITY = 2048
+_LANES = 128
 
 
 def distinct_summaries(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Summarise each group's non-null values as a ``row_count`` and a HyperLogLog ``sketch``."""
     # Hashing first admits every type, and the empty text that the sketch would ignore.
     sketch = F.hll_sketch_agg(F.xxhash64(column(value)), _DISTINCT_PRECISION)
-    known = _in_few_tasks(drop_missing(rows, value))
-    return known.groupBy(*quote_all(by)).agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+    lanes = drop_missing(rows, value).withColumn("_lane", _lane()).groupBy(*quote_all(by), "_lane")
+    return (
+        lanes.agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+        .groupBy(*quote_all(by))
+        .agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def roll_up_summaries(summaries: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -54,9 +62,12 @@ def amount_quantiles(
         for name, rank in quantiles.items()
     )
     return (
-        _in_few_tasks(drop_missing(rows, amount))
-        .groupBy(*quote_all(by))
+        drop_missing(rows, amount)
+        .withColumn("_lane", _lane())
+        .groupBy(*quote_all(by), "_lane")
         .agg(F.count("*").alias("n"), sketch.alias("_sketch"))
+        .groupBy(*quote_all(by))
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_bigint("_sketch", _QUANTILE_CAPACITY).alias("_sketch"))
         .selectExpr(*quote_all(by), "n", *estimates)
     )
 
@@ -64,17 +75,20 @@ def amount_quantiles(
 def frequent_values(rows: DataFrame, names: Sequence[str], one_in: int) -> DataFrame:
     """Find the values on at least one in ``one_in`` of each column's non-null rows.
 
-    A first pass keeps ``2 * one_in`` counters per column, which cannot lose such a value. A second
-    counts only those candidates, so ``n`` is exact although no full frequency table is built.
+    Such a value is at least as frequent in one of the lanes, where a sketch of ``16 * one_in`` counters
+    ranks it among the first ``2 * one_in``. A second pass counts only those candidates, so ``n`` is
+    exact although no full frequency table is built.
     """
+    leaders = (F.expr(f"approx_top_k({name}, {2 * one_in}, {16 * one_in}).item AS {name}") for name in quote_all(names))
     candidates = (
-        _in_few_tasks(rows)
-        .freqItems(quote_all(names), support=1 / (2 * one_in))
-        .toDF(*names)
-        .unpivot([], None, "column_name", "values")
+        rows.withColumn("_lane", _lane())
+        .groupBy("_lane")
+        .agg(*leaders)
+        .unpivot([], quote_all(names), "column_name", "values")
         .select("column_name", F.explode("values").alias("value"), F.lit(True).alias("candidate"))
+        .distinct()
     )
-    # There are no more candidates than counters. All other values are counted together, under null.
+    # The lanes and their ranks bound the candidates. All other values are counted together, under null.
     counts = (
         rows.unpivot([], quote_all(names), "column_name", "value")
         .where("value IS NOT NULL")
@@ -89,6 +103,5 @@ def frequent_values(rows: DataFrame, names: Sequence[str], one_in: int) -> DataF
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Every task hands on a summary per group, so their number must not grow with the table's files."""
-    return rows.coalesce(task_count(rows.sparkSession))
+def _lane() -> Column:
+    return F.spark_partition_id() % _LANES

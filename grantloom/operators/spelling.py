@@ -6,21 +6,28 @@ Two texts are one edit apart exactly when deleting one character makes them meet
 * inserted or deleted: the longer loses a character and equals the shorter.
 
 The known texts are summarised per such variant, and each new text looks up its own variants. The
-work is linear in the number of texts, however many of them resemble each other. It is quadratic in
-the length of one text, which suits names but not documents.
+work is linear in the number of texts, however many of them resemble each other, and in their length:
+a variant is a 127-bit polynomial hash, which follows from the one before it in a single step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.operators.joins import lookup
+from grantloom.operators.ordering import number_rows
 from grantloom.workspace import task_count
 
 # A variant's slot is the position of its replaced character, counted from 1, or one of these.
 _WHOLE, _SHORTENED = 0, -1
 
+# A Mersenne prime, and an arbitrary base below it.
+_MODULUS, _BASE = 2**127 - 1, 0x5851F42D4C957F2D14057B7EF767814F
+
 
 def within_one_edit(new: DataFrame, known: DataFrame) -> DataFrame:
     """Match the distinct ``name`` values of two tables by their non-null ``form``.
@@ -29,7 +36,9 @@ def within_one_edit(new: DataFrame, known: DataFrame) -> DataFrame:
     one inserted, deleted or replaced character away. ``closest`` is the candidate with the fewest
     ``edits``, and the least in byte order among those.
     """
-    known_forms = known.groupBy("form").agg(F.count("*").alias("names"), F.min("name").alias("least"))
+    # A name's rank stands for it on its variants, which would otherwise each carry the whole name.
+    ranked = number_rows(known, ["name"], "rank")
+    known_forms = ranked.groupBy("form").agg(F.count("*").alias("names"), F.min("rank").alias("least"))
     index = (
         _variants(known_forms, own_slot=[_WHOLE], shortened_slot=_SHORTENED)
         .groupBy("variant", "slot")
@@ -44,13 +53,15 @@ def within_one_edit(new: DataFrame, known: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(names) AS hits"),
             F.expr(f"sum(IF({is_same}, names, 0)) AS same"),
-            F.expr(f"min(struct(IF({is_same}, 0, 1) AS edits, least AS closest)) AS best"),
+            F.expr(f"min(struct(IF({is_same}, 0, 1) AS edits, least AS rank)) AS best"),
         )
+        .select("form_key", "hits", "same", "best.*")
+        .join(ranked.selectExpr("rank", "name AS closest"), "rank")
     )
     # A name with the very same form was also hit once for each position that could be replaced.
     keyed = new.selectExpr("*", f"{_compact('form')} AS form_key")
     return lookup(keyed, matches, ["form_key"]).selectExpr(
-        "name", "best.closest", "best.edits", "coalesce(hits - same * length(form), 0) AS candidates"
+        "name", "closest", "edits", "coalesce(hits - same * length(form), 0) AS candidates"
     )
 
 
@@ -60,21 +71,41 @@ def _variants(forms: DataFrame, own_slot: list[int], shortened_slot: int) -> Dat
     Every distinct shortened text also goes to ``shortened_slot``. Deleting any character of a run
     gives the same text, so only the run's first counts.
     """
-    shortened = "concat(left(form, deleted - 1), substring(form, deleted + 1))"
-    starts_run = "deleted = 1 OR substring(form, deleted, 1) <> substring(form, deleted - 1, 1)"
     slots = f"""CASE WHEN deleted = 0 THEN array({', '.join(map(str, own_slot))})
-        WHEN {starts_run} THEN array(deleted, {shortened_slot}) ELSE array(deleted) END"""
+        WHEN starts_run THEN array(deleted, {shortened_slot}) ELSE array(deleted) END"""
     # Each form becomes dozens of rows, so partitions sized by the forms' bytes would be too few.
     return (
         forms.repartition(task_count(forms.sparkSession))
-        .selectExpr("*", f"{_compact('form')} AS form_key")
-        .selectExpr("*", "explode(sequence(0, length(form))) AS deleted")
-        .selectExpr("*", f"{_compact(shortened)} AS variant")
+        .select("*", F.expr(f"{_compact('form')} AS form_key"), _deletions(F.col("form")).alias("deletions"))
+        .selectExpr("* EXCEPT (form, deletions)", "inline(deletions)")
         .selectExpr("*", f"explode({slots}) AS slot")
-        .drop("form")
     )
 
 
+def _deletions(form: Column) -> Column:
+    """Hash a text whole, and without the character at each position that is ``deleted``."""
+
+    def variants(text: str) -> Iterator[tuple[int, bytes, bool]]:
+        codes, whole, rest = [ord(character) + 1 for character in text], 0, 0
+        for code in reversed(codes):
+            whole, rest = (whole * _BASE + code) % _MODULUS, whole
+        yield 0, whole.to_bytes(16), False
+        if codes:
+            yield 1, rest.to_bytes(16), True
+        # Deleting the next character instead puts the previous one in its place.
+        power = 1
+        for position, (previous, code) in enumerate(zip(codes, codes[1:]), 2):
+            rest, power = (rest + (previous - code) * power) % _MODULUS, power * _BASE % _MODULUS
+            yield position, rest.to_bytes(16), code != previous
+
+    @F.arrow_udf("array<struct<deleted: int, variant: binary, starts_run: boolean>>")
+    def hashed(forms: pa.Array) -> pa.Array:
+        variant = pa.struct({"deleted": pa.int32(), "variant": pa.binary(), "starts_run": pa.bool_()})
+        return pa.array([list(variants(text)) for text in forms.to_pylist()], pa.list_(variant))
+
+    return hashed(form)
+
+
 def _compact(text: str) -> str:
     """Stand in for a long text by its digest, so that shuffled keys have a bounded size."""
     return f"IF(octet_length({text}) < 64, {text}, sha2({text}, 256))"
