@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -17,8 +18,10 @@ from grantloom.models import offices, partners, segments, staffing
 from grantloom.plans import lookups
 from grantloom.plans.awards import jobs as awards
 from grantloom.plans.budget import jobs as budget
+from grantloom.plans.intake import hand_kept
 from grantloom.plans.intake import jobs as intake
 from grantloom.plans.operating_plan import jobs as operating_plan
+from grantloom.plans.operating_plan.tracker import RuleWords
 from grantloom.plans.portfolio import coverage, refresh
 from grantloom.plans.subawards import jobs as subawards
 from grantloom.plans.travel import jobs as travel
@@ -31,24 +34,31 @@ from grantloom.streaming import jobs as streams
 JOBS: dict[str, Callable[..., object]] = {
     "awards": awards.run_award_job,
     "budget": budget.run_budget_job,
+    "partners": budget.run_partner_job,
     "plan": operating_plan.run_plan_job,
     "review": subawards.run_review_job,
+    "review-cycle": subawards.run_review_cycle,
     "travel": travel.run_travel_job,
     "refresh": refresh.run_refresh,
     "check-deliveries": intake.check_deliveries,
     "archive-deliveries": intake.archive_deliveries,
     "cells": intake.publish_cells,
     "import-lookups": lookups.import_tabs,
+    "import-workbooks": hand_kept.import_hand_kept,
     "check-lookups": coverage.check_lookups,
     "add-missing-areas": coverage.add_missing_areas,
     "vendors": awards.publish_vendors,
     "statuses": operating_plan.load_statuses,
+    "plan-lookups": operating_plan.publish_lookups,
+    "tracker": operating_plan.publish_tracker,
+    "track-changes": operating_plan.track_changes,
     "validate-budget": budget.validate_lines,
     "merge-obligations": awards.publish_merged_obligations,
     "merge-fiscal-years": awards.merge_fiscal_years,
     "prepare-feed": subawards.publish_feed,
     "review-prepared-feed": subawards.review_prepared_feed,
     "merge-baseline": subawards.merge_into_baseline,
+    "attribute-offices": subawards.attribute_offices,
     "suggest-offices": offices.suggest_offices,
     "suggest-partner-types": partners.suggest_partner_types,
     "suggest-staffing": staffing.suggest_staffing,
@@ -61,8 +71,8 @@ JOBS: dict[str, Callable[..., object]] = {
 
 _SWITCHES = {
     "strict": "check-lookups: fail if a repeated key multiplies lines",
-    "raw_lookups": "plan: take earlier statuses and vendors from their workbooks",
-    "keep_unflagged": "plan: show the final status on lines without a TBD flag too",
+    "raw_lookups": "plan, tracker: first publish the statuses and vendors from their workbooks",
+    "keep_unflagged": "plan, tracker: show the final status on lines without a TBD flag too",
     "only_once": "review: log an award only on the first date that it is new",
 }
 
@@ -116,6 +126,8 @@ def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
     arguments = {name: True for name in _SWITCHES if getattr(options, name)}
+    if options.words:
+        arguments["words"] = options.words
     for name in arguments.keys() - accepted.keys():
         sys.exit(f"grantloom: the job {options.job} does not take {_flag(name)}")
     if "run_date" in accepted:
@@ -124,6 +136,13 @@ def _run(options: argparse.Namespace) -> None:
     job(Inputs(spark, options.input, options.deliveries), TableStore(spark, options.output), **arguments)
 
 
+def _rule_words(text: str) -> RuleWords:
+    words = RuleWords(**json.loads(text))
+    if isinstance(words.staffing_names, str) or isinstance(words.non_answers, str):
+        raise argparse.ArgumentTypeError("staffing_names and non_answers must be lists")
+    return words
+
+
 def _flag(switch: str) -> str:
     return "--" + switch.replace("_", "-")
 
@@ -158,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder of the table store")
     run.add_argument("--deliveries", help="folder of raw files, read in place of the export_files table")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    run.add_argument("--words", type=_rule_words, help='the tracker\'s rule words, as in {"staffing_names": ["STAR"]}')
     for switch, effect in _SWITCHES.items():
         run.add_argument(_flag(switch), action="store_true", help=effect)
     run.set_defaults(command=_run)

@@ -7,14 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.operators.joins import lookup
+from grantloom.functions.convert import report_date
+from grantloom.operators.joins import lookup, unmatched
 from grantloom.plans.awards import master, obligations
 from grantloom.plans.lookups import LOOKUPS, read_tab
+from grantloom.plans.subawards.baseline import read_assignments
 from grantloom.sinks.archive import archive_by_day
 from grantloom.sinks.staging import stage
 from grantloom.sinks.store import TableStore
 from grantloom.sources import exports
-from grantloom.sources.deliveries import newest, with_line_ids
+from grantloom.sources.deliveries import newest
 from grantloom.sources.tables import Inputs
 from grantloom.workspace import concurrently, materialize
 
@@ -30,28 +32,32 @@ AMBIGUOUS_VENDORS = "ambiguous_vendors"
 RUNNING_AWARDS = "running_awards"
 
 _LAST_KNOWN = ("vendor_name", "managing_organization", "cor_aor_name")
+_MAX_PARTS = 16
 
 
 def run_award_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
     """Archive and load the newest obligation workbooks, and publish the award list from them."""
-    areas, baseline = read_tab(inputs, store, "areas"), inputs.table("subaward_baseline")
+    areas, baseline = read_tab(inputs, store, "areas"), read_assignments(inputs, store)
     files = newest(inputs.deliveries("obligations"))
     concurrently(
         store.spark,
-        lambda: archive_by_day(store, ARCHIVE, files, run_date),
+        lambda: archive_by_day(store, ARCHIVE, files, run_date, are_newest=True),
         lambda: stage(store, LOADED, exports.load_obligations(files)),
     )
-    leading_files = files.where(exports.extract_name() == obligations.LEADING_EXTRACT)
-    as_of = exports.report_dates(leading_files).agg(F.max("as_of_date").alias("as_of_date"))
-    awards = master.build_master(with_line_ids(store.read(LOADED)), areas, as_of)
+    report_times = store.read(f"{LOADED}_notes").where(exports.extract_name() == obligations.LEADING_EXTRACT)
+    as_of = report_times.agg(F.max(report_date("note")).alias("as_of_date"))
+    awards = master.build_master(inputs.with_line_ids(store.read(LOADED)), areas, as_of)
     store.document(LOOKUPS).replace(AWARDS, master.with_offices(awards, baseline))
 
 
 def publish_awards(inputs: Inputs, store: TableStore) -> None:
-    """Publish the award list from the obligations table."""
-    as_of = master.parameter_date(read_tab(inputs, store, "parameters"))
+    """Publish the award list from the obligations table.
+
+    The as-of date belongs to that extract, so it always comes from the inputs and never from the store.
+    """
+    as_of = master.parameter_date(inputs.tab("parameters"))
     awards = master.build_master(inputs.table("obligations"), read_tab(inputs, store, "areas"), as_of)
-    awards = master.with_offices(awards, inputs.table("subaward_baseline"))
+    awards = master.with_offices(awards, read_assignments(inputs, store))
     store.document(LOOKUPS).replace(AWARDS, awards)
 
 
@@ -71,19 +77,23 @@ def publish_vendors(inputs: Inputs, store: TableStore) -> None:
 def merge_fiscal_years(inputs: Inputs, store: TableStore) -> None:
     """Merge the obligations into the running award table, one fiscal year at a time.
 
-    Each year is stored under its own label in one step. Years that the table already holds are
-    skipped, so a restart goes on where the last run stopped.
+    An award keeps a summary of each of its ``years``, and a batch holds only the summaries that are new
+    or differ. So a restart goes on where the last run stopped, and a line that arrives late corrects its
+    year. The obligations must hold all lines so far of each award and year that they mention.
     """
-    lines = obligations.award_lines(inputs.table("obligations"))
+    summaries = _summarise_years(obligations.award_lines(inputs.table("obligations")))
+    if store.exists(RUNNING_AWARDS):
+        applied = store.read(RUNNING_AWARDS).selectExpr("document_number", "inline(years)")
+        summaries = unmatched(summaries, applied, is_distinct=True)
     # The obligations are read once; each batch then opens only its own year's folder.
-    summaries = materialize(_summarise_years(lines), partition_by=["original_fy"])
+    summaries = materialize(summaries, partition_by=["original_fy"])
     years = [row.original_fy for row in summaries.select("original_fy").distinct().collect()]
 
-    applied = store.labels(RUNNING_AWARDS)
     for year in sorted(years, key=lambda year: (year is not None, year)):
-        label = f"fiscal year {'unknown' if year is None else year}"
-        if label not in applied:
-            _merge_batch(store, summaries.where(F.col("original_fy").eqNullSafe(year)), label)
+        label = f"batch {len(store.labels(RUNNING_AWARDS)) + 1}: fiscal year {'unknown' if year is None else year}"
+        _merge_batch(store, summaries.where(F.col("original_fy").eqNullSafe(year)), label)
+        if store.part_count(RUNNING_AWARDS) >= _MAX_PARTS:
+            store.compact(RUNNING_AWARDS)
     if not store.exists(RUNNING_AWARDS):
         _merge_batch(store, summaries, label=None)
 
@@ -91,24 +101,26 @@ def merge_fiscal_years(inputs: Inputs, store: TableStore) -> None:
 def _summarise_years(lines: DataFrame) -> DataFrame:
     return lines.groupBy("original_fy", "document_number").agg(
         *(F.expr(f"max_by({c}, IF({c} IS NULL, NULL, line_id)) AS {c}") for c in _LAST_KNOWN),
-        F.min("original_fy").alias("first_fy"),
-        F.max("original_fy").alias("last_fy"),
         F.count("*").alias("line_count"),
-        F.expr("1L AS batches"),
     )
 
 
 def _merge_batch(store: TableStore, batch: DataFrame, label: str | None) -> None:
-    """Write the batch's awards, combined with what the table knows of them, and no others."""
-    awards = batch.drop("original_fy")
+    """Write the batch's awards, combined with the table's summaries of their other years, and no others."""
+    summary = F.struct("original_fy", *_LAST_KNOWN, "line_count")
+    awards = batch.select("document_number", "original_fy", F.array(summary).alias("years"))
     if store.exists(RUNNING_AWARDS):
-        stored = store.read(RUNNING_AWARDS).selectExpr("document_number", "struct(*) AS old")
-        awards = lookup(awards, stored, ["document_number"]).selectExpr(
-            "document_number",
-            *(f"coalesce({name}, old.{name}) AS {name}" for name in _LAST_KNOWN),
-            "least(first_fy, old.first_fy) AS first_fy",
-            "greatest(last_fy, old.last_fy) AS last_fy",
-            "line_count + coalesce(old.line_count, 0) AS line_count",
-            "batches + coalesce(old.batches, 0) AS batches",
-        )
+        stored = store.read_keys(RUNNING_AWARDS, batch).selectExpr("document_number", "years AS stored")
+        others = "filter(coalesce(stored, array()), year -> NOT year.original_fy <=> original_fy)"
+        awards = lookup(awards, stored, ["document_number"])
+        awards = awards.withColumn("years", F.expr(f"sort_array(concat(years, {others}), false)"))
+    awards = awards.selectExpr(
+        "document_number",
+        *(f"get(array_compact(years.{name}), 0) AS {name}" for name in _LAST_KNOWN),
+        "array_min(years.original_fy) AS first_fy",
+        "array_max(years.original_fy) AS last_fy",
+        "aggregate(years.line_count, 0L, (total, lines) -> total + lines) AS line_count",
+        "bigint(size(years)) AS batches",
+        "years",
+    )
     store.upsert(RUNNING_AWARDS, awards, ["document_number"], label=label)

@@ -59,7 +59,7 @@ def prime_awards_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the award list into the store that holds its lookups, and return it as stored."""
     inputs, store = trial_run(spark, data_dir)
     inputs.require("obligations", "reference_tabs", "subaward_baseline")
-    import_tabs(inputs, store, ["areas", "parameters"])
+    import_tabs(inputs, store, ["areas"])
     jobs.publish_awards(inputs, store)
     return store.document(LOOKUPS).read(jobs.AWARDS)
 
@@ -92,7 +92,7 @@ def award_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the running award table year by year and return its final state."""
     inputs, store = trial_run(spark, data_dir)
     jobs.merge_fiscal_years(inputs, store)
-    return store.read(jobs.RUNNING_AWARDS)
+    return store.read(jobs.RUNNING_AWARDS).drop("years")
 
 
 def award_officer_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.operators.columns import keep_span
-from grantloom.operators.ordering import sort_rows
+from grantloom.operators.grouping import count_by
 from grantloom.plans.budget import matrix, validation
 from grantloom.plans.lookups import read_tab
 from grantloom.sinks.archive import archive_by_day
 from grantloom.sinks.staging import stage
 from grantloom.sinks.store import TableStore
-from grantloom.sources import exports
-from grantloom.sources.deliveries import newest, with_line_ids
+from grantloom.sources import exports, layouts
+from grantloom.sources.deliveries import newest
 from grantloom.sources.tables import Inputs
 from grantloom.workspace import cached, concurrently
 
@@ -23,42 +23,60 @@ ARCHIVE = "budget_archive"
 LOADED = "budget_rows"
 MATRIX = "budget_matrix"
 MECHANISMS = "budget_mechanisms"
+PARTNER_ROWS = "budget_partner_rows"
+PARTNER_VIEW = "budget_partner_view"
+PARTNER_PROFILE = "budget_partner_profile"
 ACCEPTED_LINES = "budget_accepted"
 QUARANTINED_LINES = "budget_quarantine"
 
 
 def run_budget_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
     """Archive and load the newest budget workbooks, and publish both budget tables from them."""
-    inputs.require("reference_tabs", "partner_types")
+    lookups = _lookups(inputs, store)
     files = newest(inputs.deliveries("budget"))
     concurrently(
         store.spark,
-        lambda: archive_by_day(store, ARCHIVE, files, run_date),
+        lambda: archive_by_day(store, ARCHIVE, files, run_date, are_newest=True),
         lambda: stage(store, LOADED, exports.load_budget(files)),
     )
-    budget = with_line_ids(store.read(LOADED))
+    budget = inputs.with_line_ids(store.read(LOADED))
     concurrently(
         store.spark,
-        lambda: publish_matrix(inputs, store, budget),
-        lambda: publish_mechanisms(inputs, store, budget),
+        lambda: store_matrix(store, matrix.build_matrix(budget, *lookups)),
+        lambda: store.replace(MECHANISMS, matrix.build_mechanisms(budget, *lookups)),
     )
 
 
-def publish_matrix(inputs: Inputs, store: TableStore, budget: DataFrame | None = None) -> DataFrame:
-    """Publish the matrix of ``budget``, by default the budget table.
+def run_partner_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
+    """Archive and load the newest budget workbooks, narrow ones included, and publish the partner view.
 
-    Returns the matrix with the two working columns that are not published: ``line_id`` and
-    ``partner_type``.
+    Beside it goes a count of its rows per partner number and per funding category.
     """
-    rows = matrix.build_matrix(*_sources(inputs, store, budget))
+    lookups = _lookups(inputs, store)
+    files = newest(inputs.deliveries("budget"))
+    concurrently(
+        store.spark,
+        lambda: archive_by_day(store, ARCHIVE, files, run_date, are_newest=True),
+        lambda: stage(store, PARTNER_ROWS, exports.load_budget(files, layouts.PARTNER_EXPORT)),
+    )
+    store.replace(PARTNER_VIEW, matrix.partner_view(store.read(PARTNER_ROWS), *lookups, place=("file_id", "row_no")))
+    values = store.read(PARTNER_VIEW).unpivot([], list(matrix.PROFILED), "column_name", "value")
+    store.replace(PARTNER_PROFILE, count_by(values, ["column_name", "value"]))
+
+
+def publish_matrix(inputs: Inputs, store: TableStore) -> None:
+    """Publish the matrix of the budget table."""
+    store_matrix(store, matrix.build_matrix(inputs.table("budget_lines"), *_lookups(inputs, store)))
+
+
+def store_matrix(store: TableStore, rows: DataFrame) -> None:
+    """Publish a matrix without its two working columns, ``line_id`` and ``partner_type``."""
     store.replace(MATRIX, keep_span(rows, "planning_cycle", "tbd_flag"))
-    return rows
 
 
-def publish_mechanisms(inputs: Inputs, store: TableStore, budget: DataFrame | None = None) -> None:
-    """Publish the mechanisms of ``budget``, by default the budget table, in reading order."""
-    rows = matrix.build_mechanisms(*_sources(inputs, store, budget))
-    store.replace(MECHANISMS, sort_rows(rows, ["operating_unit", "planning_cycle", "mechanism_id"]))
+def publish_mechanisms(inputs: Inputs, store: TableStore) -> None:
+    """Publish the mechanisms of the budget table, in reading order."""
+    store.replace(MECHANISMS, matrix.build_mechanisms(inputs.table("budget_lines"), *_lookups(inputs, store)))
 
 
 def validate_lines(inputs: Inputs, store: TableStore) -> None:
@@ -70,8 +88,5 @@ def validate_lines(inputs: Inputs, store: TableStore) -> None:
         store.replace(ACCEPTED_LINES, judged.where(is_accepted))
 
 
-def _sources(
-    inputs: Inputs, store: TableStore, budget: DataFrame | None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    budget = inputs.table("budget_lines") if budget is None else budget
-    return budget, read_tab(inputs, store, "units"), inputs.table("partner_types")
+def _lookups(inputs: Inputs, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    return read_tab(inputs, store, "units"), read_tab(inputs, store, "partner_types")

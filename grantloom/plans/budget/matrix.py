@@ -6,16 +6,20 @@ tables have always added up. :mod:`grantloom.plans.budget.reports` counts every
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.aggregates import MONEY_TOTAL, strict_sum
 from grantloom.functions.logic import first_match
-from grantloom.operators.columns import keep
+from grantloom.operators.columns import columns_except, keep
 from grantloom.operators.filters import drop_footer
 from grantloom.operators.grouping import count_by
 from grantloom.operators.joins import lookup, matched
-from grantloom.operators.reshape import positive_tags
+from grantloom.operators.ordering import sort_rows
+from grantloom.operators.reshape import first_positive, positive_tags, tags_in_order
+from grantloom.workspace import materialize
 
 # Values of the export's record type and partner name columns.
 IMPLEMENTING = "Implementing Mechanism"
@@ -34,9 +38,11 @@ AREA_LABELS = {
 AREA_COLUMNS = ("circ", *AREA_LABELS)
 
 FUNDING = "total_planned_funding"
+PROFILED = ("prime_partner_duns", "funding_category")
 PARTNER_TYPE_KEY = ("operating_unit", "planning_cycle", "mechanism_id", "funding_agency", "partner_name")
 
 _TOTAL_KEY = ("planning_cycle", "mechanism_id", "partner_name")
+_READING_ORDER = ("operating_unit", "planning_cycle", "mechanism_id")
 _UNIT_LOOKUP = ("operating_unit", "ou_type", "ou_designation")
 _UNIT = ("planning_cycle", *_UNIT_LOOKUP, "funding_agency")
 _PARTNER = ("prime_partner_duns", "partner_name", "partner_org_type", "is_indigenous_partner")
@@ -54,20 +60,24 @@ def is_tbd() -> Column:
     return (F.col("partner_name") == TBD_PARTNER) & (F.col("record_type") == IMPLEMENTING)
 
 
-def partner_view(budget: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
-    """Enrich the narrow partner export with unit attributes, the TBD flag and the partner type."""
+def partner_view(
+    budget: DataFrame, units: DataFrame, partner_types: DataFrame, *, place: Sequence[str] = ("line_id",)
+) -> DataFrame:
+    """Enrich the narrow partner export with unit attributes, the TBD flag and the partner type.
+
+    ``place`` names the columns that tell where each line came from.
+    """
     enriched = _with_lookups(report_lines(budget), units, partner_types).withColumn("tbd_flag", is_tbd())
     mechanism = ("mechanism_id", "mechanism_name", "record_type", "award_number")
-    return keep(enriched, ["line_id", *_UNIT, *mechanism, *_LINE, *_PARTNER, "tbd_flag", "partner_type"])
+    return keep(enriched, [*place, *_UNIT, *mechanism, *_LINE, *_PARTNER, "tbd_flag", "partner_type"])
 
 
 def value_profile(budget: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
     """Count the rows of the partner view per partner number and per funding category."""
-    profiled = ["prime_partner_duns", "funding_category"]
-    counted = report_lines(budget).groupBy(*PARTNER_TYPE_KEY, *profiled).count()
+    counted = report_lines(budget).groupBy(*PARTNER_TYPE_KEY, *PROFILED).count()
     return (
         _with_lookups(counted, units, partner_types)
-        .unpivot("count", profiled, "column_name", "value")
+        .unpivot("count", list(PROFILED), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.sum("count").alias("n"))
     )
@@ -76,7 +86,8 @@ def value_profile(budget: DataFrame, units: DataFrame, partner_types: DataFrame)
 def build_matrix(budget: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
     """Enrich budget lines like the partner view, and replace their area amounts by area tags."""
     lines = report_lines(budget)
-    tagged = _with_tags(_with_lookups(lines, units, partner_types), lines)
+    tags = positive_tags(lines, ["mechanism_id"], AREA_LABELS, position="line_id", name="mechanism_areas")
+    tagged = lookup(_with_lookups(lines, units, partner_types), tags, ["mechanism_id"]).withColumn("tbd_flag", is_tbd())
     order = [*_UNIT, *_MECHANISM, *_PARTNER, "record_type", *_LINE, "tbd_flag", "partner_type"]
     return keep(tagged, ["line_id", *order])
 
@@ -85,8 +96,8 @@ def build_mechanisms(budget: DataFrame, units: DataFrame, partner_types: DataFra
     """Roll the matrix up to mechanisms, with their summed funding and a final partner type.
 
     Funding is summed per cycle, mechanism and partner, and is unknown if any line lacks an amount.
+    The rows are sorted by unit, cycle and mechanism.
     """
-    lines = report_lines(budget)
     record_type, partner_type = F.col("record_type"), F.col("partner_type")
     # The published labels; a settled type such as "Local" needs none.
     final_type = first_match(
@@ -95,12 +106,13 @@ def build_mechanisms(budget: DataFrame, units: DataFrame, partner_types: DataFra
         (partner_type == "TBD Local", "TBD - Expected Local NGO"),
         (partner_type == "TBD", "TBD - Unknown"),
     )
-    # Distinct rows looked up in distinct rows stay distinct.
-    variants = lines.drop("line_id", *_LINE, *AREA_COLUMNS).distinct()
-    mechanisms = _with_lookups(variants, units.select(*_UNIT_LOOKUP).distinct(), partner_types)
-    tagged = _with_tags(lookup(mechanisms, _funding_totals(lines, units, partner_types), _TOTAL_KEY), lines)
+    variants = _mechanism_variants(report_lines(budget), units, partner_types)
+    totals = variants.groupBy(*_TOTAL_KEY).agg(strict_sum("subtotal").cast(MONEY_TOTAL).alias(FUNDING))
+    areas = tags_in_order({label: F.min(area) for area, label in AREA_LABELS.items()})
+    tags = variants.groupBy("mechanism_id").agg(areas.alias("mechanism_areas"))
+    tagged = lookup(lookup(variants, totals, _TOTAL_KEY), tags, ["mechanism_id"]).withColumn("tbd_flag", is_tbd())
     order = [*_UNIT, *_MECHANISM, *_PARTNER, "record_type", "tbd_flag", FUNDING, "partner_type"]
-    return keep(tagged, order).withColumn("partner_type_final", final_type)
+    return sort_rows(keep(tagged, order).withColumn("partner_type_final", final_type), _READING_ORDER)
 
 
 def count_tbd_mechanisms(
@@ -122,14 +134,25 @@ def count_tbd_mechanisms(
 
 
 def _with_lookups(rows: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
-    types = partner_types.select(*PARTNER_TYPE_KEY, "partner_type").distinct()
-    return lookup(lookup(rows, units.select(*_UNIT_LOOKUP), ["operating_unit"]), types, PARTNER_TYPE_KEY)
+    return _with_partner_types(lookup(rows, units.select(*_UNIT_LOOKUP), ["operating_unit"]), partner_types)
 
 
-def _with_tags(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Tag rows with the TBD flag, and with the areas that their mechanism funds in any cycle."""
-    tags = positive_tags(lines, ["mechanism_id"], AREA_LABELS, position="line_id", name="mechanism_areas")
-    return lookup(rows, tags, ["mechanism_id"]).withColumn("tbd_flag", is_tbd())
+def _with_partner_types(rows: DataFrame, partner_types: DataFrame) -> DataFrame:
+    return lookup(rows, partner_types.select(*PARTNER_TYPE_KEY, "partner_type").distinct(), PARTNER_TYPE_KEY)
+
+
+def _mechanism_variants(lines: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
+    """Reduce the lines, in one pass, to the distinct rows of the roll-up, and store those.
+
+    Each has the ``subtotal`` of the matrix rows that it stands for, and in each area column its first
+    line that funds the area.
+    """
+    variants = lines.groupBy(*columns_except(lines, ["line_id", *_LINE, *AREA_COLUMNS])).agg(
+        strict_sum(FUNDING).alias("subtotal"), *(first_positive(area, "line_id").alias(area) for area in AREA_LABELS)
+    )
+    located = lookup(variants, count_by(units, _UNIT_LOOKUP, "repeats"), ["operating_unit"])
+    located = located.withColumn("subtotal", F.expr("subtotal * int(coalesce(repeats, 1))"))
+    return materialize(_with_partner_types(located, partner_types))
 
 
 def _funding_totals(lines: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from grantloom.sinks.staging import stage
 from grantloom.sources import exports
 from grantloom.sources.tables import Inputs
 from grantloom.trial import TRIAL_DATE, trial_run
+from grantloom.workspace import materialize
 
 
 def budget_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,13 @@ def budget_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(jobs.MECHANISMS)
 
 
+def budget_partner_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the partner job on the raw workbooks and return the published partner view."""
+    inputs, store = trial_run(spark, data_dir)
+    jobs.run_partner_job(inputs, store, TRIAL_DATE)
+    return store.read(jobs.PARTNER_VIEW)
+
+
 def budget_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered budget workbook and return the stored rows."""
     inputs, store = trial_run(spark, data_dir)
@@ -49,11 +57,14 @@ def budget_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_matrix_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the matrix and return it with its working columns."""
-    return jobs.publish_matrix(*trial_run(spark, data_dir))
+    _, store = trial_run(spark, data_dir)
+    rows = materialize(budget_matrix(spark, data_dir))
+    jobs.store_matrix(store, rows)
+    return rows
 
 
 def budget_mechanisms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the budget rolled up to mechanisms."""
+    """Return the budget rolled up to mechanisms, sorted by unit, cycle and mechanism."""
     return matrix.build_mechanisms(*_budget_and_lookups(spark, data_dir))
 
 

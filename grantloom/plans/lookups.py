@@ -1,6 +1,6 @@
-"""The shared lookup document: units, areas, cross-bureau mechanisms and run parameters.
+"""The shared lookup document: units, areas, cross-bureau mechanisms and the other hand-kept tables.
 
-It arrives with the inputs. Once a tab has been imported into the store it is maintained there, and
+They arrive with the inputs. Once one has been imported into the store it is maintained there, and
 the jobs use that copy. Some jobs publish lookups of their own into the same document.
 """
 
@@ -25,6 +25,8 @@ def import_tabs(inputs: Inputs, store: TableStore, tabs: Iterable[str] = tuple(T
 
 
 def read_tab(inputs: Inputs, store: TableStore, tab: str) -> DataFrame:
-    """Read a tab from the store if it has been imported, and otherwise from the inputs."""
+    """Read a tab or a hand-kept table from the store if it has been imported, and otherwise from the inputs."""
     document = store.document(LOOKUPS)
-    return document.read(tab) if document.exists(tab) else inputs.tab(tab)
+    if document.exists(tab):
+        return document.read(tab)
+    return inputs.tab(tab) if tab in TABS else inputs.table(tab)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.aggregates import MONEY_TOTAL, sole_value, total
 from grantloom.functions.convert import to_integer
+from grantloom.functions.logic import first_match
 from grantloom.operators.filters import drop_missing
 from grantloom.operators.grouping import count_by, flag_duplicates
 from grantloom.operators.joins import lookup
@@ -144,6 +145,43 @@ def stale_marks(plan: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def tbd_followup(plan: DataFrame, lookups: Lookups) -> DataFrame:
+    """Count per unit and TBD flag the mechanisms, their lines and funding, and how the field has responded.
+
+    Statuses and answers are first reduced to the few facts that matter here, so lines hardly multiply.
+    """
+    first, second, latest = status.STATUSES
+    responses = {"answered": latest, "signed": "signed_off", "support": "support_needed"}
+    statuses = lookups.statuses.groupBy(*STATUS_KEY).agg(
+        F.bool_or(status.any_mentions(status.TBD, first, second)).alias("status_is_open")
+    )
+    answers = lookups.answers.select(
+        *ANSWER_KEY,
+        status.any_mentions(status.TBD, latest).alias("answer_is_open"),
+        *(F.isnotnull(column).alias(name) for name, column in responses.items()),
+    )
+    flag = first_match(
+        (status.award_is_tbd(), status.TBD), (F.expr("status_is_open OR answer_is_open"), status.MARKED_TBD)
+    )
+    lines = clean_numbers(version_lines(plan, "current"))
+    lines = lookup(lookup(lines, statuses, STATUS_KEY), answers.distinct(), ANSWER_KEY).withColumn("tbd_flag", flag)
+    group, any_response = ("operating_unit", "tbd_flag"), [F.bool_or(name).alias(name) for name in responses]
+    return (
+        drop_missing(lines, "tbd_flag")
+        .groupBy(*group, "im_number", "line_id", "amount")
+        .agg(*any_response)
+        .groupBy(*group, "im_number")
+        .agg(*any_response, F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("mechanisms"),
+            *(F.count_if(name).alias(f"{name}_mechanisms") for name in responses),
+            F.sum("lines").alias("plan_line_count"),
+            total("amount").alias("funding"),
+        )
+    )
+
+
 def ambiguous_vendors(tracker: DataFrame, vendors: DataFrame) -> DataFrame:
     """List the award numbers for which the tracker's vendor lookup found more than one vendor."""
     looked_up = count_by(

@@ -6,24 +6,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from grantloom.plans.lookups import read_tab
+from grantloom.plans.awards.jobs import VENDORS, publish_vendors
+from grantloom.plans.lookups import LOOKUPS, read_tab
 from grantloom.plans.operating_plan.audits import ambiguous_vendors
-from grantloom.plans.operating_plan.tracker import Lookups, build_tracker
+from grantloom.plans.operating_plan.changes import tracker_changes
+from grantloom.plans.operating_plan.tracker import Lookups, RuleWords, build_tracker
 from grantloom.sinks.archive import archive_by_day
+from grantloom.sinks.history import read_snapshot, write_snapshot
 from grantloom.sinks.staging import stage
 from grantloom.sinks.store import TableStore
 from grantloom.sources import exports
-from grantloom.sources.deliveries import newest, with_line_ids
+from grantloom.sources.deliveries import newest
 from grantloom.sources.tables import Inputs
 from grantloom.workspace import concurrently
 
+# A table of the shared lookup document.
+STATUSES = "statuses"
+
 ARCHIVE = "plan_archive"
 LOADED = "plan_rows"
 STATUS_ROWS = "status_rows"
-USED_STATUSES = "plan_status_rows"
-USED_VENDORS = "plan_vendor_rows"
+NEWEST_STATUS_ROWS = "plan_status_rows"
 TRACKER = "plan_tracker"
 AMBIGUOUS_VENDORS = "plan_tracker_ambiguous_vendors"
+TRACKER_HISTORY = "plan_tracker_history"
+TRACKER_CHANGES = "plan_tracker_changes"
 
 
 def run_plan_job(
@@ -31,28 +38,58 @@ def run_plan_job(
     store: TableStore,
     run_date: date,
     *,
+    words: RuleWords = RuleWords(),
     raw_lookups: bool = False,
     keep_unflagged: bool = False,
 ) -> None:
     """Archive and load the newest plan workbooks, and publish the tracker from them.
 
-    With ``raw_lookups``, the earlier statuses and the vendors come from their newest workbooks too.
+    With ``raw_lookups``, the vendor and status lookups are first published anew from their workbooks.
     """
-    lookups = _lookups(inputs, store, raw_lookups)
+    lookups = _lookups(inputs, store, words, raw_lookups)
     files = newest(inputs.deliveries(*exports.PLAN_FOLDERS))
     concurrently(
         store.spark,
-        lambda: archive_by_day(store, ARCHIVE, files, run_date),
+        lambda: archive_by_day(store, ARCHIVE, files, run_date, are_newest=True),
         lambda: stage(store, LOADED, exports.load_plans(files)),
     )
-    tracker = build_tracker(with_line_ids(store.read(LOADED)), lookups, keep_unflagged=keep_unflagged)
-    _publish(store, tracker.drop("line_id"), lookups)
+    plan = inputs.with_line_ids(store.read(LOADED))
+    _publish(store, build_tracker(plan, lookups, words=words, keep_unflagged=keep_unflagged).drop("line_id"), lookups)
+
+
+def publish_tracker(
+    inputs: Inputs,
+    store: TableStore,
+    *,
+    words: RuleWords = RuleWords(),
+    raw_lookups: bool = False,
+    keep_unflagged: bool = False,
+) -> None:
+    """Publish the tracker from the plan table; the options are those of :func:`run_plan_job`."""
+    plan, lookups = inputs.table("plan_lines"), _lookups(inputs, store, words, raw_lookups)
+    _publish(store, build_tracker(plan, lookups, words=words, keep_unflagged=keep_unflagged), lookups)
+
+
+def publish_lookups(inputs: Inputs, store: TableStore) -> None:
+    """Publish the vendors and the earlier statuses from their workbooks, for every later tracker to use."""
 
+    def publish_statuses() -> None:
+        statuses = exports.load_statuses(newest(inputs.deliveries("status")))
+        store.document(LOOKUPS).replace(STATUSES, stage(store, NEWEST_STATUS_ROWS, statuses))
 
-def publish_tracker(inputs: Inputs, store: TableStore) -> None:
-    """Publish the tracker from the plan table."""
-    lookups = _lookups(inputs, store, raw=False)
-    _publish(store, build_tracker(inputs.table("plan_lines"), lookups), lookups)
+    concurrently(store.spark, lambda: publish_vendors(inputs, store), publish_statuses)
+
+
+def track_changes(
+    inputs: Inputs, store: TableStore, run_date: date, *, words: RuleWords = RuleWords(), plan_table: str = "plan_lines"
+) -> None:
+    """Keep the tracker under its run date, and publish what changed since the last date before it."""
+    tracker = build_tracker(inputs.table(plan_table), _lookups(inputs, store, words, raw=False), words=words)
+    write_snapshot(store, TRACKER_HISTORY, tracker, run_date, dict(tracker.dtypes))
+    if earlier := [day for day in map(date.fromisoformat, store.labels(TRACKER_HISTORY)) if day < run_date]:
+        old, new = (read_snapshot(store, TRACKER_HISTORY, day) for day in (max(earlier), run_date))
+        changes = tracker_changes(old, new)
+        write_snapshot(store, TRACKER_CHANGES, changes, run_date, dict(changes.dtypes))
 
 
 def load_statuses(inputs: Inputs, store: TableStore) -> None:
@@ -60,16 +97,15 @@ def load_statuses(inputs: Inputs, store: TableStore) -> None:
     stage(store, STATUS_ROWS, exports.load_statuses(inputs.deliveries("status")))
 
 
-def _lookups(inputs: Inputs, store: TableStore, raw: bool) -> Lookups:
-    shared = [read_tab(inputs, store, tab) for tab in ("cross_bureau", "areas")]
-    answers = inputs.table("tbd_survey")
+def _lookups(inputs: Inputs, store: TableStore, words: RuleWords, raw: bool) -> Lookups:
+    """Take each lookup from the store once it has been published there, and otherwise from the inputs."""
+    cross_bureau, areas, answers = (read_tab(inputs, store, name) for name in ("cross_bureau", "areas", "tbd_survey"))
     if raw:
-        statuses, summaries = (newest(inputs.deliveries(folder)) for folder in ("status", "award_summary"))
-        history = stage(store, USED_STATUSES, exports.load_statuses(statuses))
-        register = stage(store, USED_VENDORS, exports.load_award_vendors(summaries))
-    else:
-        history, register = inputs.table("status_history"), inputs.table("award_register")
-    return Lookups.clean(*shared, history, answers, register)
+        publish_lookups(inputs, store)
+    document = store.document(LOOKUPS)
+    history = document.read(STATUSES) if document.exists(STATUSES) else inputs.table("status_history")
+    register = document.read(VENDORS) if document.exists(VENDORS) else inputs.table("award_register")
+    return Lookups.clean(cross_bureau, areas, history, answers, register, words)
 
 
 def _publish(store: TableStore, tracker: DataFrame, lookups: Lookups) -> None:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.plans.operating_plan import audits, jobs, tracker
+from grantloom.sinks.history import read_snapshot
 from grantloom.sinks.staging import stage
 from grantloom.sources import exports
 from grantloom.sources.tables import Inputs
 from grantloom.trial import TRIAL_DATE, trial_run
 
+_LATER_PULL = date(2023, 10, 2)
+
 
 def plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the plan job on the raw workbooks and return the published tracker."""
@@ -18,6 +23,27 @@ def plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(jobs.TRACKER)
 
 
+def plan_lookups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the vendor and status lookups from raw workbooks, and return the tracker built on them."""
+    inputs, store = trial_run(spark, data_dir)
+    jobs.publish_tracker(inputs, store, raw_lookups=True)
+    return store.read(jobs.TRACKER)
+
+
+def plan_tracker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the trackers of two pulls of the plan, and show the lines whose award or status changed."""
+    inputs, store = trial_run(spark, data_dir)
+    inputs.require("plan_lines_later")
+    jobs.track_changes(inputs, store, TRIAL_DATE)
+    jobs.track_changes(inputs, store, _LATER_PULL, plan_table="plan_lines_later")
+    return read_snapshot(store, jobs.TRACKER_CHANGES, _LATER_PULL).drop("run_date")
+
+
+def plan_tbd_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each unit how many mechanisms are still TBD, for how much, and how the field has responded."""
+    return audits.tbd_followup(*_plan_and_lookups(spark, data_dir))
+
+
 def plan_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered plan workbook and return the stored rows."""
     inputs, store = trial_run(spark, data_dir)

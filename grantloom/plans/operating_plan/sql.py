@@ -146,3 +146,40 @@ SELECT operating_unit, im_number, award_number, CASE WHEN vendors = 1 THEN name
     count(*) AS marked_lines, coalesce(sum(op_current), 0)::DECIMAL(28,2) AS op_current
 FROM marked GROUP BY ALL
 """
+
+TBD_FOLLOWUP = f"""
+WITH flagged AS (
+    SELECT *, row_number() OVER (PARTITION BY line_id, tbd_flag) = 1 AS is_first
+    FROM ({ENRICHED}) WHERE tbd_flag IS NOT NULL
+)
+SELECT operating_unit, tbd_flag, count(DISTINCT [im_number]) AS mechanisms,
+    count(DISTINCT [im_number]) FILTER (status_april_2023 IS NOT NULL) AS answered_mechanisms,
+    count(DISTINCT [im_number]) FILTER (signed_off IS NOT NULL) AS signed_mechanisms,
+    count(DISTINCT [im_number]) FILTER (support_needed IS NOT NULL) AS support_mechanisms,
+    count(DISTINCT line_id) AS plan_line_count,
+    coalesce(sum(op_current) FILTER (is_first), 0)::DECIMAL(28,2) AS funding
+FROM flagged GROUP BY operating_unit, tbd_flag
+"""
+
+_TRACKER_LINES = f"""
+SELECT struct_pack(operating_unit, spsd_area, account, im_number) AS line,
+    string_agg(DISTINCT award_number, '; ' ORDER BY award_number) FILTER (tbd_flag IS DISTINCT FROM 'TBD') AS awards,
+    string_agg(DISTINCT status_final, '; ' ORDER BY status_final) AS statuses,
+    (sum(op_current) FILTER (is_first))::DECIMAL(28,2) AS amount
+FROM (SELECT *, row_number() OVER (PARTITION BY line_id) = 1 AS is_first FROM ({TRACKER})) GROUP BY line
+"""
+
+TRACKER_CHANGES = f"""
+SELECT * FROM (
+    SELECT unnest(coalesce(o.line, n.line)),
+        CASE WHEN o.line IS NULL THEN 'added' WHEN n.line IS NULL THEN 'removed'
+            WHEN o.awards IS NULL AND n.awards IS NOT NULL THEN 'gained_award'
+            WHEN o.awards IS NOT NULL AND n.awards IS NULL THEN 'lost_award'
+            WHEN o.awards <> n.awards THEN 'award_changed'
+            WHEN o.statuses IS DISTINCT FROM n.statuses THEN 'status_changed' END AS change_type,
+        o.awards AS old_awards, n.awards AS new_awards, o.statuses AS old_statuses, n.statuses AS new_statuses,
+        o.amount AS old_amount, n.amount AS new_amount
+    FROM ({_TRACKER_LINES}) o
+    FULL JOIN (WITH plan_lines AS (FROM plan_lines_later) {_TRACKER_LINES}) n ON o.line IS NOT DISTINCT FROM n.line
+) WHERE change_type IS NOT NULL
+"""

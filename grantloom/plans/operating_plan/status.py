@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,7 +49,7 @@ def tbd_flag() -> Column:
     return first_match((award_is_tbd(), TBD), (any_mentions(TBD, *STATUSES), MARKED_TBD))
 
 
-def reconciled_status() -> Column:
+def reconciled_status(staffing_names: Collection[str] = STAFFING_NAMES) -> Column:
     """Give the status that the sources support, or null where they conflict or say "Other".
 
     Staffing overrides everything. The latest source may sharpen an unknown expectation; otherwise
@@ -58,7 +62,7 @@ def reconciled_status() -> Column:
     is_sharpened = (first == TBD_UNKNOWN) & (second == TBD_UNKNOWN) & latest.contains(TBD_EXPECTED)
     is_confirmed = (first == F.least(second, latest)) & (first == F.greatest(second, latest))
     return first_match(
-        (is_overhead | detect("im_name", "|".join(STAFFING_NAMES)), STAFFING),
+        (reduce(or_, map(F.col("im_name").contains, staffing_names), is_overhead), STAFFING),
         (any_mentions(OTHER, *STATUSES), None),
         (is_sharpened, latest),
         (is_confirmed, first),

@@ -6,6 +6,7 @@ Every lookup repeats a line for each match, as the published tracker does.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,6 +51,21 @@ _ANSWER = ("status_april_2023", "signed_off", "support_needed", "additional_comm
 _AMOUNTS = ("op_current", "op_approved")
 
 
+@dataclass(frozen=True)
+class RuleWords:
+    """The words of the tracker's rules that can be set per run.
+
+    Attributes:
+        staffing_names: A mechanism whose name contains one of these pays for staff or operations.
+        non_answers: Support requests that equal one of these are none.
+        non_answer_pattern: Nor are those with a match of this regular expression.
+    """
+
+    staffing_names: Collection[str] = status.STAFFING_NAMES
+    non_answers: Collection[str] = NO_SUPPORT
+    non_answer_pattern: str | None = NO_SUPPORT_PATTERN
+
+
 @dataclass(frozen=True)
 class Lookups:
     """The cleaned tables that plan lines are looked up in, each with its keys and values only."""
@@ -74,13 +90,14 @@ class Lookups:
         history: DataFrame,
         answers: DataFrame,
         register: DataFrame,
+        words: RuleWords = RuleWords(),
     ) -> Lookups:
         """Reduce the tables as they are delivered to what the tracker looks up."""
         return cls(
             cross_bureau=cross_bureau.select("im_number", "managing_gh_entity"),
             areas=areas.selectExpr("spsd_area", "spsd_area_entity AS managing_gh_entity"),
             statuses=funded_statuses(history).select(*STATUS_KEY, *_EARLIER_STATUS),
-            answers=clean_answers(answers),
+            answers=clean_answers(answers, words),
             vendors=register.select("award_number", "vendor_name").distinct(),
         )
 
@@ -90,9 +107,9 @@ def funded_statuses(history: DataFrame) -> DataFrame:
     return drop_missing(history, "fy2022_op_current").drop("fy2022_op_current")
 
 
-def clean_answers(answers: DataFrame) -> DataFrame:
+def clean_answers(answers: DataFrame, words: RuleWords = RuleWords()) -> DataFrame:
     """Keep the field answers that name a mechanism, and blank support requests that are none."""
-    request = nullify("support_needed", NO_SUPPORT, NO_SUPPORT_PATTERN)
+    request = nullify("support_needed", words.non_answers, words.non_answer_pattern)
     return drop_missing(answers, "im_number").withColumn("support_needed", request)
 
 
@@ -142,8 +159,10 @@ def enrich(plan: DataFrame, lookups: Lookups) -> DataFrame:
     return keep(lines, ["line_id", *owner, *details, "tbd_flag", "vendor_name"])
 
 
-def build_tracker(plan: DataFrame, lookups: Lookups, *, keep_unflagged: bool = False) -> DataFrame:
+def build_tracker(
+    plan: DataFrame, lookups: Lookups, *, words: RuleWords = RuleWords(), keep_unflagged: bool = False
+) -> DataFrame:
     """Return the enriched lines with their final status; see :func:`status.final_status`."""
-    lines = enrich(plan, lookups).withColumn("reconciled", status.reconciled_status())
+    lines = enrich(plan, lookups).withColumn("reconciled", status.reconciled_status(words.staffing_names))
     final = status.final_status(F.col("reconciled"), keep_unflagged=keep_unflagged)
     return derive(lines, {"status_final": final}, after="status_april_2023").drop("reconciled")

@@ -16,6 +16,7 @@ from grantloom.plans.budget import jobs as budget
 from grantloom.plans.lookups import LOOKUPS
 from grantloom.plans.operating_plan import jobs as operating_plan
 from grantloom.plans.subawards import jobs as subawards
+from grantloom.plans.subawards.baseline import read_baseline
 from grantloom.plans.travel import jobs as travel
 from grantloom.sinks.history import read_snapshot
 from grantloom.sinks.store import TableStore
@@ -41,12 +42,12 @@ def _awards(inputs: Inputs, store: TableStore, run_date: date) -> DataFrame:
 
 
 def _queue(inputs: Inputs, store: TableStore, run_date: date) -> DataFrame:
-    subawards.publish_queue(store, inputs.table("subawards"), inputs.table("subaward_baseline"), run_date)
+    subawards.publish_queue(store, inputs.table("subawards"), read_baseline(inputs, store, run_date), run_date)
     return read_snapshot(store, subawards.QUEUE, run_date)
 
 
 def _award_log(inputs: Inputs, store: TableStore, run_date: date) -> DataFrame:
-    subawards.log_new_awards(store, inputs.table("subawards"), inputs.table("subaward_baseline"), run_date)
+    subawards.log_new_awards(store, inputs.table("subawards"), read_baseline(inputs, store, run_date), run_date)
     return store.read(subawards.AWARD_LOG)
 
 
@@ -81,7 +82,8 @@ def run_refresh(
     """
     if unknown := set(postpone) - STEPS.keys():
         raise ValueError(f"there are no steps named {sorted(unknown)}")
-    inputs.require(*(name for name in SCHEMAS if name != "trips"))
+    imported = store.document(LOOKUPS).exists
+    inputs.require(*(name for name in SCHEMAS if name not in ("trips", "plan_lines_later") and not imported(name)))
     finished = store.labels(MANIFEST)
     one_writer = Lock()
 

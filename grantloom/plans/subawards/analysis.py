@@ -14,8 +14,9 @@ from grantloom.operators.joins import lookup
 from grantloom.operators.ordering import with_group_median
 from grantloom.operators.reshape import stack
 from grantloom.operators.spelling import within_one_edit
-from grantloom.plans.awards.master import assigned_offices
+from grantloom.plans.awards.master import assigned_offices, with_offices
 from grantloom.plans.awards.obligations import distinct_lines
+from grantloom.plans.subawards.queues import bureau_rows, unreviewed_subawards
 from grantloom.plans.subawards.versions import (
     KEY,
     VERSION,
@@ -68,6 +69,26 @@ def local_share(feed: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
+def office_attribution(feed: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Give each subaward of the bureau its current amount, its ``office`` and the ``basis`` for that.
+
+    The office is the one it was ``reviewed`` into, or else ``inherited`` from an award with only one.
+    A subaward without an office is ``queued`` if one of the review queues shows it, and otherwise ``missed``.
+    """
+    key = ["document_number", "subaward_number"]
+    reviewed = baseline.groupBy(*KEY).agg(F.min("aor_office")).toDF(*key, "aor_office")
+    waiting = unreviewed_subawards(feed, baseline).select(*key, F.lit(True).alias("is_waiting")).distinct()
+    subawards = current_amounts(bureau_rows(feed)).join(reviewed, key, "left").join(waiting, key, "left")
+    # An award that the baseline lacks has no office flag, and is in the queue of new awards.
+    return with_offices(subawards, baseline).selectExpr(
+        *key,
+        "subaward_amount",
+        "coalesce(aor_office, gh_office) AS office",
+        """CASE WHEN aor_office IS NOT NULL THEN 'reviewed' WHEN gh_office IS NOT NULL THEN 'inherited'
+            WHEN is_waiting OR multiple_gh_offices IS NULL THEN 'queued' ELSE 'missed' END AS basis""",
+    )
+
+
 def amount_outliers(feed: DataFrame, *, factor: int = 100, min_peers: int = 5) -> DataFrame:
     """Find the subawards above ``factor`` times the median of their award's positive amounts."""
     positive = current_amounts(feed).where("subaward_amount > 0")

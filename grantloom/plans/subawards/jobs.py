@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.convert import date_stamp
+from grantloom.operators.joins import lookup
 from grantloom.operators.ordering import number_rows
 from grantloom.operators.reshape import stack
 from grantloom.operators.sketches import distinct_summaries, roll_up_summaries
 from grantloom.plans.awards.jobs import AWARDS
 from grantloom.plans.lookups import LOOKUPS
-from grantloom.plans.subawards import queues, versions
+from grantloom.plans.subawards import analysis, queues, versions
+from grantloom.plans.subawards.baseline import fold_in, read_assignments, read_baseline, start_baseline
 from grantloom.sinks.history import not_yet_logged, write_snapshot
 from grantloom.sinks.staging import stage
 from grantloom.sinks.store import TableStore
@@ -26,6 +28,9 @@ LOADED = "subaward_rows"
 FEED = "review_feed"
 QUEUE = "subaward_queue"
 AWARD_LOG = "new_awards_log"
+LOG_CORRECTIONS = "new_awards_log_corrections"
+OFFICES = "subaward_offices"
+UNATTRIBUTED = "subaward_offices_quarantine"
 BASELINE = "keyed_baseline"
 KEYLESS = "keyed_baseline_quarantine"
 SUBAWARDEE_SUMMARIES = "subawardee_summaries"
@@ -37,13 +42,13 @@ QUEUE_TEMPLATE = {
     "comment": "string",
 }
 
-_LOG_ORDER = ("cor_aor_name", "latest_fy", *queues.AWARD[1:])
+LOG_ORDER = ("cor_aor_name", "latest_fy", *queues.AWARD[1:])
 _SUMMARY_KEY = ("managing_organization", "original_fy")
 
 
 def run_review_job(inputs: Inputs, store: TableStore, run_date: date, *, only_once: bool = False) -> None:
     """Load the newest CSV feeds, then publish the day's subaward queue and log the new awards."""
-    baseline = inputs.table("subaward_baseline")
+    baseline = read_baseline(inputs, store, run_date)
     feed = stage(store, LOADED, exports.load_subawards(newest(inputs.deliveries("subawards"))))
     _publish_both_queues(store, feed, baseline, run_date, only_once)
 
@@ -52,7 +57,20 @@ def review_prepared_feed(
     inputs: Inputs, store: TableStore, run_date: date, *, only_once: bool = False
 ) -> None:
     """Publish the day's subaward queue and log the new awards, from the prepared feed."""
-    _publish_both_queues(store, store.read(FEED), inputs.table("subaward_baseline"), run_date, only_once)
+    _publish_both_queues(store, store.read(FEED), read_baseline(inputs, store, run_date), run_date, only_once)
+
+
+def run_review_cycle(inputs: Inputs, store: TableStore, run_date: date, *, until: date | None = None) -> None:
+    """Queue what the stored baseline lacks, then fold the feed into it, so the next run queues only what is new.
+
+    With ``until``, the run sees only the subawards dated on or before that day.
+    """
+    feed = inputs.table("subawards")
+    if until:
+        feed = feed.where(F.col("subaward_action_date") <= until)
+    start_baseline(inputs, store)
+    _publish_both_queues(store, feed, read_baseline(inputs, store, run_date), run_date, only_once=False)
+    fold_in(store, feed, run_date)
 
 
 def _publish_both_queues(
@@ -76,12 +94,35 @@ def log_new_awards(
     """Append the awards that the baseline lacks, numbered by officer and latest fiscal year.
 
     An award is logged on every run date until the baseline has it, or with ``only_once`` on the first
-    such date alone. In neither case does running a date again repeat a row.
+    such date alone. In neither case does running a date again repeat a row: its additions continue
+    the date's numbering, and awards whose latest year is no longer as logged are reported as corrections.
     """
     awards = queues.unseen_awards(feed, baseline).withColumn("date_added", date_stamp(run_date))
     key = queues.AWARD if only_once else (*queues.AWARD, "date_added")
     additions = not_yet_logged(store, AWARD_LOG, awards, key)
-    store.append(AWARD_LOG, number_rows(additions, _LOG_ORDER, "sort_position"))
+    additions = number_rows(additions, LOG_ORDER, "sort_position")
+    if store.exists(AWARD_LOG):
+        logged = store.read(AWARD_LOG).where(F.col("date_added") == date_stamp(run_date))
+        if taken := logged.count():
+            additions = additions.withColumn("sort_position", F.col("sort_position") + taken)
+            store.replace_part(LOG_CORRECTIONS, _corrections(awards, logged), label=run_date.isoformat())
+    store.append(AWARD_LOG, additions)
+
+
+def _corrections(awards: DataFrame, logged: DataFrame) -> DataFrame:
+    earlier = logged.selectExpr(*queues.AWARD, "latest_fy AS logged_fy", "sort_position")
+    return lookup(awards, earlier, queues.AWARD).where("sort_position IS NOT NULL AND NOT latest_fy <=> logged_fy")
+
+
+def attribute_offices(inputs: Inputs, store: TableStore) -> None:
+    """Publish the office of every subaward of the bureau, and set aside the rows that lack a full key."""
+    feed = queues.bureau_rows(inputs.table("subawards"))
+    offices = analysis.office_attribution(feed, read_assignments(inputs, store))
+    concurrently(
+        store.spark,
+        lambda: store.replace(OFFICES, offices),
+        lambda: store.replace(UNATTRIBUTED, feed.where("document_number IS NULL OR subaward_number IS NULL")),
+    )
 
 
 def publish_feed(inputs: Inputs, store: TableStore) -> None:
@@ -91,11 +132,11 @@ def publish_feed(inputs: Inputs, store: TableStore) -> None:
 
 
 def merge_into_baseline(inputs: Inputs, store: TableStore) -> None:
-    """Fold the feed into the stored baseline, which the first run creates from the baseline table.
+    """Fold the reviewed feed into the baseline that the jobs read, and into its table of current versions.
 
     Only new subawards and newer versions are written, so merging a feed again changes nothing.
     """
-    feed, baseline = inputs.table("subawards"), inputs.table("subaward_baseline")
+    feed, baseline = inputs.table("subawards"), read_assignments(inputs, store)
     keyless = versions.without_full_key(
         stack(
             baseline.withColumn("origin", F.lit("baseline")),
@@ -108,7 +149,11 @@ def merge_into_baseline(inputs: Inputs, store: TableStore) -> None:
             store.upsert(BASELINE, versions.keyed_baseline(baseline), versions.KEY)
         store.upsert(BASELINE, versions.advances(feed, store.read(BASELINE)), versions.KEY)
 
-    concurrently(store.spark, merge, lambda: store.replace(KEYLESS, keyless))
+    def fold() -> None:
+        start_baseline(inputs, store)
+        fold_in(store, feed)
+
+    concurrently(store.spark, merge, fold, lambda: store.replace(KEYLESS, keyless))
 
 
 def summarise_subawardees(store: TableStore, feed: DataFrame, load_name: str) -> None:

@@ -14,6 +14,7 @@ from grantloom.plans.awards.jobs import publish_awards
 from grantloom.plans.subawards import analysis, jobs, queues, versions
 from grantloom.sinks.history import read_snapshot
 from grantloom.sinks.staging import stage
+from grantloom.sinks.store import TableStore
 from grantloom.sources import exports
 from grantloom.sources.tables import Inputs
 from grantloom.trial import TRIAL_DATE, trial_run
@@ -25,12 +26,26 @@ def review_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the review job on the raw CSV feeds and return both stored queues, stacked."""
     inputs, store = trial_run(spark, data_dir)
     jobs.run_review_job(inputs, store, TRIAL_DATE)
-    subawards = read_snapshot(store, jobs.QUEUE, TRIAL_DATE)
-    awards = store.read(jobs.AWARD_LOG)
-    return stack(
-        subawards.selectExpr("'subaward' AS queue", "run_date", *queues.QUEUE_COLUMNS),
-        awards.selectExpr("'award' AS queue", "date_added AS run_date", *queues.AWARD, "latest_fy"),
-    )
+    return _both_queues(store)
+
+
+def review_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the queues of three review runs, each of which folds its feed into the baseline.
+
+    The first run sees the feed as it stood a quarter earlier, and the last finds nothing new.
+    """
+    inputs, store = trial_run(spark, data_dir)
+    jobs.run_review_cycle(inputs, store, _PREVIOUS_QUARTER, until=_PREVIOUS_QUARTER)
+    jobs.run_review_cycle(inputs, store, TRIAL_DATE)
+    jobs.run_review_cycle(inputs, store, TRIAL_DATE + timedelta(days=1))
+    return _both_queues(store)
+
+
+def subaward_office_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every subaward of the bureau its office, and find the unassigned ones that no queue shows."""
+    inputs, store = trial_run(spark, data_dir)
+    jobs.attribute_offices(inputs, store)
+    return store.read(jobs.OFFICES)
 
 
 def subaward_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +78,7 @@ def new_subawards_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the awards that the baseline has never seen, by officer and latest fiscal year."""
     awards = queues.unseen_awards(*_feed_and_baseline(spark, data_dir))
-    return sort_rows(awards.withColumn("date_added", date_stamp(TRIAL_DATE)), ["cor_aor_name", "latest_fy"])
+    return sort_rows(awards.withColumn("date_added", date_stamp(TRIAL_DATE)), jobs.LOG_ORDER)
 
 
 def new_awards_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +155,13 @@ def approx_distinct_subawardees(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.estimate_subawardees(store)
 
 
+def _both_queues(store: TableStore) -> DataFrame:
+    return stack(
+        store.read(jobs.QUEUE).selectExpr("'subaward' AS queue", "run_date", *queues.QUEUE_COLUMNS),
+        store.read(jobs.AWARD_LOG).selectExpr("'award' AS queue", "date_added AS run_date", *queues.AWARD, "latest_fy"),
+    )
+
+
 def _feed_and_baseline(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return inputs.table("subawards"), inputs.table("subaward_baseline")

@@ -34,8 +34,18 @@ def bureau_rows(feed: DataFrame) -> DataFrame:
 
 def unreviewed_subawards(feed: DataFrame, baseline: DataFrame) -> DataFrame:
     """Queue the new subawards whose award has several offices, so that someone must pick one."""
+    return subawards_outside(feed, reviewed_keys(baseline))
+
+
+def reviewed_keys(baseline: DataFrame) -> DataFrame:
+    """Reduce the baseline to the distinct values by which a subaward counts as reviewed."""
+    return baseline.select(*_REVIEWED_BY).distinct()
+
+
+def subawards_outside(feed: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Build the subaward queue against :func:`reviewed_keys` that may serve many feeds."""
     shared = bureau_rows(feed).where("multiple_gh_offices")
-    return unmatched(shared, baseline, _REVIEWED_BY).select(*QUEUE_COLUMNS)
+    return unmatched(shared, reviewed, _REVIEWED_BY, is_distinct=True).select(*QUEUE_COLUMNS)
 
 
 def reported_awards(feed: DataFrame) -> DataFrame:
@@ -44,14 +54,19 @@ def reported_awards(feed: DataFrame) -> DataFrame:
     return bureau_rows(feed).groupBy(*AWARD).agg(latest_fy, feed_rows)
 
 
-def outside_baseline(awards: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Keep the awards that no baseline row belongs to."""
-    return unmatched(awards, baseline, {"document_number": "contract_piid"})
+def known_awards(baseline: DataFrame) -> DataFrame:
+    """Reduce the baseline to its distinct award numbers."""
+    return baseline.select("contract_piid").distinct()
+
+
+def awards_outside(awards: DataFrame, known: DataFrame) -> DataFrame:
+    """Keep the awards that are not among the :func:`known_awards`."""
+    return unmatched(awards, known, {"document_number": "contract_piid"}, is_distinct=True)
 
 
 def unseen_awards(feed: DataFrame, baseline: DataFrame) -> DataFrame:
     """Queue the bureau's awards that the baseline has never seen, with their latest fiscal year."""
-    return outside_baseline(reported_awards(feed), baseline).drop("feed_rows")
+    return awards_outside(reported_awards(feed), known_awards(baseline)).drop("feed_rows")
 
 
 def officer_workload(feed: DataFrame, baseline: DataFrame, run_date: date) -> DataFrame:

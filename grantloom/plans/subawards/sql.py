@@ -184,3 +184,39 @@ SELECT name AS subawardee_name, first(candidate ORDER BY edits, candidate) AS ba
     min(edits) AS edits, count(candidate) AS candidates
 FROM unknown LEFT JOIN pairs USING (name) GROUP BY name
 """
+
+_BOTH_QUEUES = f"""
+SELECT 'subaward' AS queue, * FROM ({NEW_SUBAWARDS})
+UNION ALL BY NAME SELECT 'award' AS queue, * EXCLUDE (date_added) FROM ({NEW_AWARDS})
+"""
+
+_EARLY_FEED = "FROM main.subawards WHERE subaward_action_date <= DATE '2023-04-03'"
+
+CYCLE_QUEUES = f"""
+SELECT queue, '2023-04-03' AS run_date, * EXCLUDE (queue) FROM (WITH subawards AS ({_EARLY_FEED}) {_BOTH_QUEUES})
+UNION ALL
+SELECT queue, '2023-07-03', * EXCLUDE (queue) FROM (
+    WITH subaward_baseline AS (
+        FROM main.subaward_baseline UNION ALL BY NAME SELECT *, document_number AS contract_piid {_EARLY_FEED}
+    ) {_BOTH_QUEUES}
+)
+"""
+
+OFFICE_ATTRIBUTION = f"""
+SELECT document_number, subaward_number, subaward_amount, coalesce(reviewed, inherited) AS office,
+    CASE WHEN reviewed IS NOT NULL THEN 'reviewed' WHEN inherited IS NOT NULL THEN 'inherited'
+        WHEN EXISTS (FROM ({NEW_SUBAWARDS}) q
+                WHERE q.document_number = f.document_number AND q.subaward_number = f.subaward_number)
+            OR EXISTS (FROM ({NEW_AWARDS}) a WHERE a.document_number = f.document_number) THEN 'queued'
+        ELSE 'missed' END AS basis
+FROM (
+    SELECT *,
+        (SELECT min(aor_office) FROM subaward_baseline b
+            WHERE b.contract_piid = s.document_number AND b.subaward_number = s.subaward_number) AS reviewed,
+        (SELECT gh_office FROM ({AWARD_OFFICES}) WHERE contract_piid = s.document_number) AS inherited
+    FROM subawards s
+    WHERE contains(managing_organization, 'GH/') AND document_number IS NOT NULL AND subaward_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY document_number, subaward_number
+        ORDER BY subaward_action_date DESC NULLS LAST, subaward_amount DESC NULLS LAST) = 1
+) f
+"""

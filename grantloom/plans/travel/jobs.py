@@ -22,6 +22,6 @@ def run_travel_job(inputs: Inputs, store: TableStore) -> None:
     files = newest(inputs.deliveries("travel"))
     concurrently(
         store.spark,
-        lambda: archive_by_name(store, ARCHIVE, files),
+        lambda: archive_by_name(store, ARCHIVE, files, are_newest=True),
         lambda: stage(store, TRAVEL, exports.load_travel(files)),
     )

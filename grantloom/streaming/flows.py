@@ -10,8 +10,9 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from grantloom.filesystem import Folder
@@ -36,7 +37,7 @@ _STATE_STORE_SETTINGS = {
 
 
 def arrivals(inputs: Inputs, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream the Parquet files that land in an input table's folder."""
+    """Stream the Parquet files that land in an input table's folder, after checking the columns of each."""
     inputs.require(table)
     if not Folder(inputs.spark, inputs.path(table)).is_folder():
         raise NotADirectoryError(f"{inputs.path(table)} must be a folder in which new files can land")
@@ -65,16 +66,16 @@ def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int)
 def first_copies(rows: DataFrame, content: Sequence[str], wanted: Sequence[str]) -> DataFrame:
     """Pass on the ``wanted`` part of each distinct ``content`` once, however late its copies come.
 
-    ``dropDuplicates`` would shuffle every copy to one task. An aggregation combines them first, and
-    a row is new exactly when all its copies so far carry the current batch's timestamp.
+    The state holds nothing but fingerprints. Each task first drops the copies among its own rows,
+    so that those of a very common row do not all travel to the one task that has its fingerprint.
     """
-    return (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(fingerprint(content))
-        .agg(F.first(F.struct(*quote_all(wanted))).alias("row"), F.expr("min(_batch) = max(_batch) AS new"))
-        .where("new")
-        .select("row.*")
-    )
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["fingerprint"].unique(), batch["fingerprint"]))
+
+    marked = rows.select(fingerprint(content), *quote_all(wanted))
+    return marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["fingerprint"]).drop("fingerprint")
 
 
 def flow(
@@ -89,7 +90,7 @@ def flow(
             batch.write.format("noop").mode("append").save()
             return
         write(batch, label)
-        store.compact(name, _parts_to_merge(batch_id + 1))
+        store.compact(name, _parts_to_merge(batch_id + 1), forget_labels=True)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     return writer.option("checkpointLocation", f"{store.path(name)}/_progress")

@@ -5,6 +5,7 @@ last run, and then stops. Schedule them as often as the tables should be fresh.
 from __future__ import annotations
 
 from grantloom.plans.lookups import read_tab
+from grantloom.plans.subawards.baseline import read_baseline
 from grantloom.sinks.store import TableStore
 from grantloom.sources.tables import Inputs
 from grantloom.streaming import intake, obligations, review, travel
@@ -24,7 +25,7 @@ def follow_obligations(inputs: Inputs, store: TableStore) -> None:
 
 def follow_subawards(inputs: Inputs, store: TableStore) -> None:
     """Bring the queues of new subawards and new awards up to date."""
-    feed, baseline = arrivals(inputs, "subawards"), inputs.table("subaward_baseline")
+    feed, baseline = arrivals(inputs, "subawards"), read_baseline(inputs, store)
     flows = [*review.subaward_queue(feed, baseline, store), *review.award_queue(feed, baseline, store)]
     catch_up(store.spark, flows)
 

@@ -12,6 +12,7 @@ from grantloom.operators.joins import lookup
 from grantloom.plans.awards.obligations import LINE_CONTENT, area_key, award_lines, is_trailing
 from grantloom.sinks.store import TableStore
 from grantloom.streaming.flows import append_flow, first_copies, flow, upsert_flow
+from grantloom.workspace import materialize
 
 LINES = "live_obligations"
 AWARDS = "live_awards"
@@ -60,7 +61,8 @@ def monthly_totals(obligations: DataFrame, store: TableStore) -> list[DataStream
             F.count("*").alias("line_count"), total("obligated_amount").alias("net_amount")
         )
         if store.exists(MONTHS):
-            stored = store.read(MONTHS).selectExpr(*_MONTH_KEY, "struct(line_count, net_amount) AS old")
+            months = materialize(months)
+            stored = store.read_keys(MONTHS, months).selectExpr(*_MONTH_KEY, "struct(line_count, net_amount) AS old")
             months = lookup(months, stored, _MONTH_KEY).selectExpr(
                 *_MONTH_KEY,
                 "line_count + coalesce(old.line_count, 0) AS line_count",

@@ -14,7 +14,7 @@ def stream_new_subawards(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = trial_run(spark, data_dir)
     baseline = inputs.table("subaward_baseline")
     catch_up(spark, review.subaward_queue(replay(inputs, "subawards"), baseline, store))
-    return store.read(review.SUBAWARD_QUEUE)
+    return store.read(review.SUBAWARD_QUEUE).drop("fingerprint")
 
 
 def stream_new_awards(spark: SparkSession, data_dir: str) -> DataFrame:

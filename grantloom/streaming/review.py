@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from grantloom.functions.identity import fingerprint
 from grantloom.plans.subawards import queues
 from grantloom.sinks.history import not_yet_logged
 from grantloom.sinks.store import TableStore
 from grantloom.streaming.flows import flow
+from grantloom.workspace import materialize
 
 SUBAWARD_QUEUE = "live_subaward_queue"
 AWARD_QUEUE = "live_new_awards"
@@ -17,14 +19,14 @@ AWARD_QUEUE = "live_new_awards"
 def subaward_queue(feed: DataFrame, baseline: DataFrame, store: TableStore) -> list[DataStreamWriter]:
     """Queue each distinct new subaward once.
 
-    The queue itself is the memory of what was queued: it is small beside the baseline, which every
-    batch is compared with anyway.
+    The baseline is reduced to its keys once per run. The queue itself is the memory of what was queued:
+    each entry is stored with its ``fingerprint``, the only column that later batches read.
     """
+    reviewed = materialize(queues.reviewed_keys(baseline))
 
     def enqueue(batch: DataFrame, label: str) -> None:
-        entries = queues.unreviewed_subawards(batch, baseline).distinct()
-        additions = not_yet_logged(store, SUBAWARD_QUEUE, entries, entries.columns)
-        store.append(SUBAWARD_QUEUE, additions, label=label)
+        entries = queues.subawards_outside(batch, reviewed).distinct().select("*", fingerprint(queues.QUEUE_COLUMNS))
+        store.append(SUBAWARD_QUEUE, not_yet_logged(store, SUBAWARD_QUEUE, entries, ["fingerprint"]), label=label)
 
     return [flow(queues.bureau_rows(feed), store, SUBAWARD_QUEUE, enqueue)]
 
@@ -34,8 +36,9 @@ def award_queue(feed: DataFrame, baseline: DataFrame, store: TableStore) -> list
 
     Rows are reduced to awards before they meet the baseline, so a large award is one row in the join.
     """
+    known = materialize(queues.known_awards(baseline))
 
     def update(awards: DataFrame, label: str) -> None:
-        store.upsert(AWARD_QUEUE, queues.outside_baseline(awards, baseline), queues.AWARD, label=label)
+        store.upsert(AWARD_QUEUE, queues.awards_outside(awards, known), queues.AWARD, label=label)
 
     return [flow(queues.reported_awards(feed), store, AWARD_QUEUE, update)]

@@ -61,6 +61,8 @@ STATEMENTS = {
     budget.mechanism_cycle_changes: budget_sql.CYCLE_CHANGES,
     budget.partner_identity_groups: budget_sql.PARTNER_GROUPS,
     plan.plan_consolidated: plan_sql.CONSOLIDATED,
+    plan.plan_tracker_changes: plan_sql.TRACKER_CHANGES,
+    plan.plan_tbd_followup: plan_sql.TBD_FOLLOWUP,
     plan.plan_variance: plan_sql.VARIANCE,
     plan.plan_status_duplicates: plan_sql.DUPLICATE_STATUSES,
     plan.plan_support_requests: plan_sql.SUPPORT_REQUESTS,
@@ -71,6 +73,8 @@ STATEMENTS = {
     plan.plan_fanout_audit: plan_sql.MULTIPLIED_LINES,
     plan.plan_stale_tbd_marks: plan_sql.STALE_MARKS,
     subawards.subaward_feed_prepare: subawards_sql.REFRESHED_FEED,
+    subawards.review_cycle_job: subawards_sql.CYCLE_QUEUES,
+    subawards.subaward_office_attribution: subawards_sql.OFFICE_ATTRIBUTION,
     subawards.new_subawards: subawards_sql.NEW_SUBAWARDS,
     subawards.new_subawards_snapshot: subawards_sql.QUEUE_SNAPSHOT,
     subawards.new_awards: subawards_sql.NEW_AWARDS,

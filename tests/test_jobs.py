@@ -182,7 +182,7 @@ def test_fiscal_years_resume_after_a_stop_and_replay_without_effect(inputs, stor
     assert len(store.labels(awards.RUNNING_AWARDS)) == 2
     awards.merge_fiscal_years(inputs, store)
     awards.merge_fiscal_years(inputs, store)
-    assert_matches_sql(store.read(awards.RUNNING_AWARDS), awards_sql.RUNNING_AWARDS, inputs.root)
+    assert_matches_sql(store.read(awards.RUNNING_AWARDS).drop("years"), awards_sql.RUNNING_AWARDS, inputs.root)
 
 
 def test_the_baseline_stays_readable_when_a_merge_stops_and_ignores_a_second_merge(inputs, store):
