@@ -113,24 +113,26 @@ _FAMILIES = {
     "CC-BY-SA": ("Creative Commons Attribution-ShareAlike", ("3.0", "4.0")),
 }
 
-# A notice is one choice from each of these, followed by the name of a licence.
-_NOTICE_PARTS = (
-    ("", "This work is", "This project is", "This software is"),
-    ("licensed under", "released under", "distributed under"),
-    ("", "the", "the terms of the"),
+# A notice is one of these openings, followed by the identifier or a name of a licence.
+OPENINGS = tuple(
+    " ".join(parts)
+    for parts in product(
+        ("", "This work is", "This project is", "This software is"),
+        ("licensed under", "released under", "distributed under"),
+        ("", "the", "the terms of the"),
+    )
 )
 
 
-def wordings() -> Iterator[tuple[str, str]]:
-    """Yield each known wording after the SPDX identifier of its licence."""
+def entries() -> Iterator[dict[str, object]]:
+    """Yield each SPDX ``license_id`` with the ``names`` that can end a notice, and its other ``wordings``."""
     names = _names()
     for license_id in sorted({*TEXTS, *names}):
         own_names = names.get(license_id, ())
         titles = [f"{article} {name}" for name in own_names if "License" in name for article in ("", "The")]
-        notices = [" ".join(parts) for parts in product(*_NOTICE_PARTS, (license_id, *own_names))]
         texts = [f"{title}\n{TEXTS[license_id]}" for title in ("", *titles)] if license_id in TEXTS else []
-        for wording in (f"SPDX-License-Identifier: {license_id}", *titles, *notices, *texts):
-            yield license_id, wording
+        wordings = [f"SPDX-License-Identifier: {license_id}", *titles, *texts]
+        yield {"license_id": license_id, "names": [license_id, *own_names], "wordings": wordings}
 
 
 def _names() -> dict[str, tuple[str, ...]]:

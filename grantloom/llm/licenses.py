@@ -8,7 +8,8 @@ Everything here runs as Spark expressions.
 
 from __future__ import annotations
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,14 @@ _SCOPES = ("document", "paragraph", "line")
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Return the built-in catalogue: a ``license_id`` and a ``text`` for each wording."""
-    ids, texts = zip(*license_catalog.wordings())
-    return spark.createDataFrame(pa.table({"license_id": ids, "text": texts}))
+    schema = "array<struct<license_id: string, names: array<string>, wordings: array<string>>>"
+    entries = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(list(license_catalog.entries()))), schema)))
+
+    def notices(name: Column) -> Column:
+        return F.transform(F.lit(list(license_catalog.OPENINGS)), lambda opening: F.concat_ws(" ", opening, name))
+
+    texts = F.concat("wordings", F.flatten(F.transform("names", notices)))
+    return entries.select("license_id", F.explode(texts).alias("text"))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,7 @@ def plan_mix(
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)) / (1 << 30)
     sources = sources.withColumns({"target": target, "rate": rate.cast(_EXACT), "offset": offset.cast(_EXACT)})
 
+    # All documents of a source expect the same number of copies, so their prefix sum follows from the place.
     before = F.expr("offset + rate * CAST(place - first AS decimal(18, 0))")
     copies = (F.floor(before + F.col("rate")) - F.floor(before)).cast("int")
     planned = spread_join(lined_up, sources, ["source"])

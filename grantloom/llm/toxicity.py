@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantloom.llm.documents import unpack
@@ -63,6 +64,21 @@ class ToxicityModel:
         """Keep, unchanged, the rows whose score is below the threshold."""
         return unpack(self._scored(docs).where(F.col("score") < threshold))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder that does not exist yet."""
+        stages = [stage for stage in (self.trees, self.calibration) if stage is not None]
+        PipelineModel(stages).save(f"{path}/stages")
+        lexicon = [(part.terms.to_pylist(), part.weights.tolist()) for part in self.lexicon or ()]
+        schema = "toxic_share double, lexicon array<struct<terms: array<string>, weights: array<array<double>>>>"
+        spark.createDataFrame([(self.toxic_share, lexicon)], schema).write.parquet(f"{path}/lexicon")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read a model that :meth:`save` wrote."""
+        toxic_share, parts = spark.read.parquet(f"{path}/lexicon").first()
+        lexicon = Lexicon(*(_terms(*part) for part in parts)) if parts else None
+        return cls(toxic_share, lexicon, *PipelineModel.load(f"{path}/stages").stages)
+
     def _scored(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(F.struct("*").alias("doc"))
         if self.trees is None:
@@ -153,12 +169,15 @@ def _learn_lexicon(examples: DataFrame, toxic_share: float, max_terms: int) -> L
 
     def terms(is_stem: bool) -> Terms:
         rows = [row for row in found if row.is_stem == is_stem]
-        matrix = np.array([row.weights for row in rows]).reshape(-1, _ALL_FOLDS + 1)
-        return Terms(pa.array([row.term for row in rows], pa.string()), matrix)
+        return _terms([row.term for row in rows], [row.weights for row in rows])
 
     return Lexicon(words=terms(False), stems=terms(True))
 
 
+def _terms(terms: list[str], weights: list[list[float]]) -> Terms:
+    return Terms(pa.array(terms, pa.string()), np.array(weights).reshape(-1, _ALL_FOLDS + 1))
+
+
 def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count, for each block, term and fold, the texts and the toxic texts that use the term."""
     for batch in text_blocks(batches):

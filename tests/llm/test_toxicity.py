@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from grantloom.llm import queries
-from grantloom.llm.toxicity import fit_toxicity
+from grantloom.llm.toxicity import ToxicityModel, fit_toxicity
 from grantloom.llm.toxicity_features import FEATURES, Lexicon, Terms, dense_features
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, read_rows, with_clashing_columns, words
 from tests.support.compare import assert_same_rows
@@ -92,6 +92,13 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = documents(spark, map(example, range(2_000, 2_020)))
+    for name, original in {"fitted": model, "constant": ToxicityModel(0.25)}.items():
+        original.save(spark, str(tmp_path / name))
+        assert_same_rows(ToxicityModel.load(spark, str(tmp_path / name)).score(docs), original.score(docs))
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1), (2, None)], 1)])
 def test_without_both_classes_the_score_is_constant(spark, labels, score):
     docs = documents(spark, map(example, range(4)))
