@@ -6,6 +6,8 @@ works on all that the stage before it kept. All but the last return the columns
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from grantloom.llm.mixing import cycling_weights, mix_sources
 from grantloom.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
 from grantloom.llm.simhash import drop_near_duplicates
 from grantloom.llm.toxicity import fit_toxicity
+from grantloom.session import build_session
 from grantloom.workspace import materialize
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--input", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
