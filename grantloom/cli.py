@@ -23,6 +23,7 @@ from grantloom.plans.intake import jobs as intake
 from grantloom.plans.operating_plan import jobs as operating_plan
 from grantloom.plans.operating_plan.tracker import RuleWords
 from grantloom.plans.portfolio import coverage, refresh
+from grantloom.plans.subawards import baseline
 from grantloom.plans.subawards import jobs as subawards
 from grantloom.plans.travel import jobs as travel
 from grantloom.session import build_session
@@ -45,6 +46,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "cells": intake.publish_cells,
     "import-lookups": lookups.import_tabs,
     "import-workbooks": hand_kept.import_hand_kept,
+    "import-baseline": baseline.import_baseline,
     "check-lookups": coverage.check_lookups,
     "add-missing-areas": coverage.add_missing_areas,
     "vendors": awards.publish_vendors,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grantloom.models.classifier import HASH_WIDTH, TRAIN, TextClassifier, accuracy_report, data_split
 from grantloom.operators.filters import drop_missing
 from grantloom.operators.reshape import stack
+from grantloom.plans.subawards.baseline import read_assignments
 from grantloom.sinks.store import TableStore
 from grantloom.sources.tables import Inputs
 from grantloom.workspace import cached
@@ -43,7 +44,7 @@ def descriptions(baseline: DataFrame, feed: DataFrame) -> DataFrame:
 
 def suggest_offices(inputs: Inputs, store: TableStore, *, hash_width: int = HASH_WIDTH) -> None:
     """Train on the reviewed subawards, and publish an office for every description."""
-    examples = descriptions(inputs.table("subaward_baseline"), inputs.table("subawards"))
+    examples = descriptions(read_assignments(inputs, store), inputs.table("subawards"))
     with cached(examples):
         training = examples.where(F.col("data_split") == TRAIN).withColumn("weight", F.lit(1.0))
         classifier = TextClassifier.train(training, hash_width)

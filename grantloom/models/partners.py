@@ -16,6 +16,7 @@ from grantloom.models.classifier import (
 )
 from grantloom.operators.joins import lookup
 from grantloom.plans.budget.matrix import TBD_PARTNER
+from grantloom.plans.lookups import read_tab
 from grantloom.sinks.store import TableStore
 from grantloom.sources.tables import Inputs
 from grantloom.workspace import cached
@@ -57,7 +58,7 @@ def self_descriptions(budget: DataFrame, partner_types: DataFrame) -> DataFrame:
 
 def suggest_partner_types(inputs: Inputs, store: TableStore, *, hash_width: int = HASH_WIDTH) -> None:
     """Train on the hand-kept classification, and publish a type for every named partner."""
-    examples = self_descriptions(inputs.table("budget_lines"), inputs.table("partner_types"))
+    examples = self_descriptions(inputs.table("budget_lines"), read_tab(inputs, store, "partner_types"))
     with cached(examples):
         classifier = TextClassifier.train(examples.where(F.col("data_split") == TRAIN), hash_width)
         p_local = mean_probability(LOCAL)

@@ -12,6 +12,7 @@ from grantloom.models.classifier import HASH_WIDTH, TEST, TRAIN, TextClassifier,
 from grantloom.operators.filters import drop_missing
 from grantloom.operators.grouping import count_by
 from grantloom.operators.joins import lookup
+from grantloom.plans.lookups import STATUSES, read_tab
 from grantloom.sinks.store import TableStore
 from grantloom.sources.tables import Inputs
 from grantloom.workspace import cached
@@ -48,7 +49,7 @@ def narratives(plan: DataFrame, history: DataFrame) -> DataFrame:
 
 def suggest_staffing(inputs: Inputs, store: TableStore, *, hash_width: int = HASH_WIDTH) -> None:
     """Train on the earlier statuses, and publish each mechanism's probability of being staffing."""
-    examples = narratives(inputs.table("plan_lines"), inputs.table("status_history"))
+    examples = narratives(inputs.table("plan_lines"), read_tab(inputs, store, STATUSES))
     with cached(examples):
         classifier = TextClassifier.train(examples.where(F.col("data_split") == TRAIN), hash_width)
         suggestions = (

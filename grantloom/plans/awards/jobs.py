@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.convert import report_date
 from grantloom.operators.joins import lookup, unmatched
 from grantloom.plans.awards import master, obligations
-from grantloom.plans.lookups import LOOKUPS, read_tab
+from grantloom.plans.lookups import LOOKUPS, VENDORS, read_tab
 from grantloom.plans.subawards.baseline import read_assignments
 from grantloom.sinks.archive import archive_by_day
 from grantloom.sinks.staging import stage
@@ -20,9 +20,8 @@ from grantloom.sources.deliveries import newest
 from grantloom.sources.tables import Inputs
 from grantloom.workspace import concurrently, materialize
 
-# Tables of the shared lookup document.
+# A table of the shared lookup document.
 AWARDS = "awards"
-VENDORS = "vendors"
 
 ARCHIVE = "obligation_archive"
 LOADED = "obligation_rows"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.plans.awards import jobs, master, obligations, profiles
-from grantloom.plans.lookups import LOOKUPS, import_tabs
+from grantloom.plans.lookups import LOOKUPS, VENDORS, import_tabs
 from grantloom.sinks.staging import stage
 from grantloom.sources import exports
 from grantloom.sources.tables import Inputs
@@ -85,7 +85,7 @@ def award_vendor_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the vendor lookup from the award summary workbooks and return it as stored."""
     inputs, store = trial_run(spark, data_dir)
     jobs.publish_vendors(inputs, store)
-    return store.document(LOOKUPS).read(jobs.VENDORS)
+    return store.document(LOOKUPS).read(VENDORS)
 
 
 def award_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,10 @@ from grantloom.workspace import concurrently
 
 LOOKUPS = "lookups"
 
+# The lookups that jobs publish from workbooks, with the input table that stands in until they have.
+VENDORS, STATUSES = "vendors", "statuses"
+_STAND_INS = {VENDORS: "award_register", STATUSES: "status_history"}
+
 
 def import_tabs(inputs: Inputs, store: TableStore, tabs: Iterable[str] = tuple(TABS)) -> None:
     """Store tabs of the delivered lookup document as named tables, replacing earlier copies."""
@@ -25,8 +29,8 @@ def import_tabs(inputs: Inputs, store: TableStore, tabs: Iterable[str] = tuple(T
 
 
 def read_tab(inputs: Inputs, store: TableStore, tab: str) -> DataFrame:
-    """Read a tab or a hand-kept table from the store if it has been imported, and otherwise from the inputs."""
+    """Read a lookup from the store if it has been imported or published there, and otherwise from the inputs."""
     document = store.document(LOOKUPS)
     if document.exists(tab):
         return document.read(tab)
-    return inputs.tab(tab) if tab in TABS else inputs.table(tab)
+    return inputs.tab(tab) if tab in TABS else inputs.table(_STAND_INS.get(tab, tab))

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from grantloom.plans.awards.jobs import VENDORS, publish_vendors
-from grantloom.plans.lookups import LOOKUPS, read_tab
+from grantloom.plans.awards.jobs import publish_vendors
+from grantloom.plans.lookups import LOOKUPS, STATUSES, VENDORS, read_tab
 from grantloom.plans.operating_plan.audits import ambiguous_vendors
 from grantloom.plans.operating_plan.changes import tracker_changes
 from grantloom.plans.operating_plan.tracker import Lookups, RuleWords, build_tracker
@@ -20,9 +20,6 @@ from grantloom.sources.deliveries import newest
 from grantloom.sources.tables import Inputs
 from grantloom.workspace import concurrently
 
-# A table of the shared lookup document.
-STATUSES = "statuses"
-
 ARCHIVE = "plan_archive"
 LOADED = "plan_rows"
 STATUS_ROWS = "status_rows"
@@ -98,13 +95,10 @@ def load_statuses(inputs: Inputs, store: TableStore) -> None:
 
 
 def _lookups(inputs: Inputs, store: TableStore, words: RuleWords, raw: bool) -> Lookups:
-    """Take each lookup from the store once it has been published there, and otherwise from the inputs."""
     cross_bureau, areas, answers = (read_tab(inputs, store, name) for name in ("cross_bureau", "areas", "tbd_survey"))
     if raw:
         publish_lookups(inputs, store)
-    document = store.document(LOOKUPS)
-    history = document.read(STATUSES) if document.exists(STATUSES) else inputs.table("status_history")
-    register = document.read(VENDORS) if document.exists(VENDORS) else inputs.table("award_register")
+    history, register = (read_tab(inputs, store, name) for name in (STATUSES, VENDORS))
     return Lookups.clean(cross_bureau, areas, history, answers, register, words)
 
 

@@ -12,7 +12,7 @@ from grantloom.operators.joins import unmatched
 from grantloom.operators.reshape import stack
 from grantloom.plans.awards.obligations import area_key, award_lines
 from grantloom.plans.budget.matrix import report_lines
-from grantloom.plans.lookups import LOOKUPS, read_tab
+from grantloom.plans.lookups import LOOKUPS, VENDORS, read_tab
 from grantloom.plans.operating_plan.tracker import version_lines
 from grantloom.sinks.store import TableStore
 from grantloom.sources.tables import Inputs
@@ -48,7 +48,7 @@ def check_lookups(inputs: Inputs, store: TableStore, *, strict: bool = False) ->
     plan = version_lines(inputs.table("plan_lines"), "current")
     units = read_tab(inputs, store, "units").select("operating_unit")
     areas = read_tab(inputs, store, "areas").select("spsd_area")
-    vendors = inputs.table("award_register").select("award_number", "vendor_name").distinct()
+    vendors = read_tab(inputs, store, VENDORS).select("award_number", "vendor_name").distinct()
     gaps = coverage_gaps(
         {
             "budget_unit": (budget.select("operating_unit"), units),

@@ -46,7 +46,12 @@ def read_assignments(inputs: Inputs, store: TableStore) -> DataFrame:
 def start_baseline(inputs: Inputs, store: TableStore) -> None:
     """Store the input table as the baseline, unless there is one."""
     if not store.document(LOOKUPS).exists(BASELINE):
-        replace_reviewed(store, inputs.table(BASELINE))
+        import_baseline(inputs, store)
+
+
+def import_baseline(inputs: Inputs, store: TableStore) -> None:
+    """Bring the reviewed subawards and their offices in the stored baseline up to date from the input table."""
+    replace_reviewed(store, inputs.table(BASELINE))
 
 
 def replace_reviewed(store: TableStore, reviewed: DataFrame) -> None:

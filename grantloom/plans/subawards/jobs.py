@@ -105,13 +105,15 @@ def log_new_awards(
         logged = store.read(AWARD_LOG).where(F.col("date_added") == date_stamp(run_date))
         if taken := logged.count():
             additions = additions.withColumn("sort_position", F.col("sort_position") + taken)
-            store.replace_part(LOG_CORRECTIONS, _corrections(awards, logged), label=run_date.isoformat())
+            _report_corrections(store, awards, logged, run_date)
     store.append(AWARD_LOG, additions)
 
 
-def _corrections(awards: DataFrame, logged: DataFrame) -> DataFrame:
+def _report_corrections(store: TableStore, awards: DataFrame, logged: DataFrame, run_date: date) -> None:
     earlier = logged.selectExpr(*queues.AWARD, "latest_fy AS logged_fy", "sort_position")
-    return lookup(awards, earlier, queues.AWARD).where("sort_position IS NOT NULL AND NOT latest_fy <=> logged_fy")
+    changed = lookup(awards, earlier, queues.AWARD).where("sort_position IS NOT NULL AND NOT latest_fy <=> logged_fy")
+    if store.exists(LOG_CORRECTIONS) or not changed.isEmpty():
+        store.replace_part(LOG_CORRECTIONS, changed, label=run_date.isoformat())
 
 
 def attribute_offices(inputs: Inputs, store: TableStore) -> None:
