@@ -27,10 +27,11 @@ def with_findings(
 ) -> DataFrame:
     """Put each document, as the struct ``doc``, beside the row of stored ``findings`` with its key.
 
-    The texts stay where they are if the findings are small enough to broadcast.
+    The texts stay where they are if the findings are small enough to broadcast. Otherwise they are sorted,
+    so that a task which is run again sees them in the same order.
     """
     rows = keyed(docs, F.struct("*").alias("doc"), variant=variant)
-    return join_on(rows, F.broadcast(findings) if is_small(findings) else findings, KEY, how)
+    return join_on(rows, F.broadcast(findings) if is_small(findings) else findings.hint("merge"), KEY, how)
 
 
 def unpack(rows: DataFrame, **results: Column) -> DataFrame:
