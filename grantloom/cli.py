@@ -135,7 +135,8 @@ def _run(options: argparse.Namespace) -> None:
     if "run_date" in accepted:
         arguments["run_date"] = options.run_date
     spark = build_session(f"grantloom {options.job}")
-    job(Inputs(spark, options.input, options.deliveries), TableStore(spark, options.output), **arguments)
+    inputs = Inputs(spark, options.input, options.deliveries, options.split_csv)
+    job(inputs, TableStore(spark, options.output), **arguments)
 
 
 def _rule_words(text: str) -> RuleWords:
@@ -178,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder of input tables")
     run.add_argument("--output", required=True, help="folder of the table store")
     run.add_argument("--deliveries", help="folder of raw files, read in place of the export_files table")
+    run.add_argument("--split-csv", action="store_true", help="split large CSV inputs; no field may hold a line break")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     run.add_argument("--words", type=_rule_words, help='the tracker\'s rule words, as in {"staffing_names": ["STAR"]}')
     for switch, effect in _SWITCHES.items():

@@ -190,13 +190,15 @@ def declared_schema(name: str) -> str:
 class Inputs:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
 
-    A table that people keep in a spreadsheet may be there as ``<name>.csv`` instead. With
-    ``raw_folder``, the deliveries are the files below that folder instead of ``export_files``.
+    A table may be there as ``<name>.csv`` instead. A CSV file is read by one task, unless ``split_csv``
+    promises that no field holds a line break. With ``raw_folder``, the deliveries are the files below
+    that folder instead of ``export_files``.
     """
 
     spark: SparkSession
     root: str
     raw_folder: str | None = None
+    split_csv: bool = False
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema; fail if any of its files lacks a declared column."""
@@ -205,7 +207,7 @@ class Inputs:
         path = self._checked_path(name)
         if path.endswith(".csv"):
             fields = [Field(*column) for column in SCHEMAS[name].items()]
-            return read_csv(self.spark, path, fields, line_breaks=True)
+            return read_csv(self.spark, path, fields, line_breaks=not self.split_csv)
         return self.spark.read.schema(declared_schema(name)).parquet(path)
 
     def tab(self, name: str) -> DataFrame:

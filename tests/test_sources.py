@@ -217,6 +217,14 @@ def test_a_hand_kept_input_may_be_a_csv_file(spark, tmp_path):
     assert_same_rows(register.select("award_number"), [("007",)])
 
 
+def test_a_csv_input_without_line_breaks_is_split_over_tasks(spark, tmp_path):
+    (tmp_path / "award_register.csv").write_text("award_number,vendor_name,original_coding\n" + "A1,Ana,TB\n" * 500)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        register = Inputs(spark, str(tmp_path), split_csv=True).table("award_register")
+        tasks = [row.task for row in register.selectExpr("*", "spark_partition_id() AS task").collect()]
+    assert len(tasks) == 500 and len(set(tasks)) > 3
+
+
 def test_a_folder_is_read_with_exact_names_in_any_time_zone(spark, tmp_path):
     path = tmp_path / "travel" / "a + b (100% résumé) %20.v1.xlsx"
     path.parent.mkdir()
