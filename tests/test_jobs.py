@@ -11,8 +11,10 @@ from grantloom.plans import lookups
 from grantloom.plans.awards import jobs as awards
 from grantloom.plans.awards import sql as awards_sql
 from grantloom.plans.budget import jobs as budget
+from grantloom.plans.budget import sql as budget_sql
 from grantloom.plans.intake import jobs as intake
 from grantloom.plans.operating_plan import jobs as plan
+from grantloom.plans.operating_plan import sql as plan_sql
 from grantloom.plans.portfolio import coverage, refresh
 from grantloom.plans.subawards import jobs as subawards
 from grantloom.plans.travel import jobs as travel
@@ -153,6 +155,34 @@ def test_the_tracker_can_take_its_statuses_and_vendors_from_workbooks(spark, sto
     assert_same_rows(tracker, [("TBD - Unknown", "Vendor")])
 
 
+def with_tables(folder, sample, **tables):
+    """Return a folder of the sample's tables, some of them replaced."""
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    for path in Path(sample).glob("*.parquet"):
+        if path.stem not in tables:
+            (folder / path.name).symlink_to(path)
+    return folder
+
+
+def test_the_tracker_treats_published_lookups_like_input_tables(spark, sample, store, tmp_path):
+    plan.publish_tracker(Inputs(spark, sample), store, raw_lookups=True)
+    statuses, vendors = map(store.document(lookups.LOOKUPS).read, (lookups.STATUSES, lookups.VENDORS))
+    folder = with_tables(tmp_path / "tables", sample, status_history=statuses, award_register=vendors)
+    assert not statuses.isEmpty() and not vendors.isEmpty()
+    assert_matches_sql(store.read(plan.TRACKER), plan_sql.TRACKER, folder)
+
+
+def test_the_partner_job_gives_the_partner_view_of_its_loaded_rows(spark, sample, store, tmp_path):
+    def numbered(rows):
+        return rows.selectExpr("file_id * 100000 + row_no AS line_id", "* EXCEPT (file_id, row_no)")
+
+    budget.run_partner_job(Inputs(spark, sample), store, DAY)
+    folder = with_tables(tmp_path / "tables", sample, budget_lines=numbered(store.read(budget.PARTNER_ROWS)))
+    assert not store.read(budget.PARTNER_VIEW).isEmpty()
+    assert_matches_sql(numbered(store.read(budget.PARTNER_VIEW)), budget_sql.PARTNER_VIEW, folder)
+
+
 def test_the_prepared_feed_queues_a_subaward_that_its_stale_flag_would_hide(spark, store, tmp_path):
     award = {"document_number": "A1", "managing_organization": "GH/ID"}
     folder = write_inputs(
