@@ -45,7 +45,7 @@ def run_award_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
     )
     report_times = store.read(f"{LOADED}_notes").where(exports.extract_name() == obligations.LEADING_EXTRACT)
     as_of = report_times.agg(F.max(report_date("note")).alias("as_of_date"))
-    awards = master.build_master(inputs.with_line_ids(store.read(LOADED)), areas, as_of)
+    awards = master.build_master(inputs.with_line_ids(store.read(LOADED), files), areas, as_of)
     store.document(LOOKUPS).replace(AWARDS, master.with_offices(awards, baseline))
 
 

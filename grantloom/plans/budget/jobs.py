@@ -39,7 +39,7 @@ def run_budget_job(inputs: Inputs, store: TableStore, run_date: date) -> None:
         lambda: archive_by_day(store, ARCHIVE, files, run_date, are_newest=True),
         lambda: stage(store, LOADED, exports.load_budget(files)),
     )
-    budget = inputs.with_line_ids(store.read(LOADED))
+    budget = inputs.with_line_ids(store.read(LOADED), files)
     concurrently(
         store.spark,
         lambda: store_matrix(store, matrix.build_matrix(budget, *lookups)),

@@ -50,7 +50,7 @@ def run_plan_job(
         lambda: archive_by_day(store, ARCHIVE, files, run_date, are_newest=True),
         lambda: stage(store, LOADED, exports.load_plans(files)),
     )
-    plan = inputs.with_line_ids(store.read(LOADED))
+    plan = inputs.with_line_ids(store.read(LOADED), files)
     _publish(store, build_tracker(plan, lookups, words=words, keep_unflagged=keep_unflagged).drop("line_id"), lookups)
 
 

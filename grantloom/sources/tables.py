@@ -218,12 +218,12 @@ class Inputs:
         """Read the raw files that were delivered to the given folders."""
         return self.table("export_files").where(F.col("folder").isin(*folders))
 
-    def with_line_ids(self, rows: DataFrame) -> DataFrame:
-        """Give rows loaded from deliveries a ``line_id``, in the order of their files and then their own.
+    def with_line_ids(self, rows: DataFrame, files: DataFrame) -> DataFrame:
+        """Give the rows loaded from ``files`` a ``line_id``, in the order of their files and then their own.
 
         Files on disk are ordered by folder and name, and the others by their ``file_id``.
         """
-        return with_line_ids(in_name_order(rows, self.table("export_files")) if self.raw_folder else rows)
+        return with_line_ids(in_name_order(rows, files) if self.raw_folder else rows)
 
     def require(self, *names: str) -> None:
         """Raise :class:`SchemaError` if a file of one of the tables lacks a declared column.

@@ -90,7 +90,8 @@ def test_files_on_disk_keep_the_order_of_their_names_when_touched(spark, tmp_pat
         for name in "fbdeac":
             (tmp_path / "obligations" / name).write_text(name)
             os.utime(tmp_path / "obligations" / name, (touched_at, touched_at))
-        rows = inputs.with_line_ids(inputs.deliveries("obligations").selectExpr("file_id", "file_name", "1 AS row_no"))
+        files = inputs.deliveries("obligations")
+        rows = inputs.with_line_ids(files.selectExpr("file_id", "file_name", "1 AS row_no"), files)
         assert [row.file_name for row in rows.orderBy("line_id").collect()] == list("abcdef")
 
 
