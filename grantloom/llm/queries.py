@@ -20,12 +20,29 @@ SOURCE_WEIGHTS = (5, 2, 1)
 PSEUDONYM_KEY_SETTING = "spark.grantloom.pseudonyms.secret"
 TRIAL_KEY = "a public key for trial runs"
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session has chosen a size.
+
+    Spark's 64 MB are held several times over outside the heap. No result depends on the size.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, "4m")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``documents``, in a session that will :func:`use_small_batches`."""
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def is_held_out() -> Column:
     """Tell whether a row is in the fifth of the ids whose labels no model may learn from."""
     return F.expr("crc32(CAST(doc_id AS string)) % 5 = 0")
@@ -38,7 +55,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that has not seen the held-out labels."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scored = fit_toxicity(docs, training_labels(spark, data_dir)).score(docs)
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
@@ -46,14 +63,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it leaks a benchmark item, which one and how much of it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     flagged = flag_contaminated(docs, read_table(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "tiles")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the least id among its near copies."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 
@@ -64,31 +81,31 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pseudonyms anyone can undo.
     """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY).encode()
-    docs = pseudonymize(read_table(spark, data_dir, "documents"), key)
+    docs = pseudonymize(read_documents(spark, data_dir), key)
     return docs.select("doc_id", "text", F.size("pseudonyms").alias("n_replaced"), "pseudonyms")
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the lines that ten or more sources share."""
-    docs = remove_boilerplate(read_table(spark, data_dir, "documents"))
+    docs = remove_boilerplate(read_documents(spark, data_dir))
     return docs.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the known licences and licence notices in every document."""
-    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    found = scan_licenses(read_documents(spark, data_dir))
     return found.select("doc_id", F.size("licenses").alias("n_licenses"), "licenses", "matches")
 
 
 def repeated_passage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of every document that repeat an earlier one, and digest the words that are left."""
-    docs = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    docs = remove_repeated_passages(read_documents(spark, data_dir))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of every document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     plan = plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS))
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")

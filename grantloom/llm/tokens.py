@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # Arbitrary odd numbers, which therefore have an inverse modulo 2**64.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF93)
