@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from grantloom.llm.boilerplate import drop_boilerplate
 from grantloom.llm.decontamination import drop_contaminated
 from grantloom.llm.mixing import cycling_weights, mix_sources
-from grantloom.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
+from grantloom.llm.queries import SOURCE_WEIGHTS, read_table, training_labels, use_small_batches
 from grantloom.llm.simhash import drop_near_duplicates
 from grantloom.llm.toxicity import fit_toxicity
 from grantloom.session import build_session
@@ -23,6 +23,7 @@ from grantloom.workspace import materialize
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the toxicity model to the labelled documents, and drop all that it rejects."""
+    use_small_batches(spark)
     return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
@@ -33,11 +34,13 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each SimHash group; texts without words are one group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of a benchmark item."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
