@@ -1,14 +1,13 @@
 """Finding the documents that leak a benchmark's test items, even with their passages reordered.
 
-A *seed* is the hash of ``min_match`` consecutive tokens. Documents and items are joined on their
-seeds, and the pairs that could reach the threshold are tiled by :mod:`grantloom.llm.tiling`. The
-corpus is read once for the search, and only its seeds that may be the benchmark's leave that scan.
+Tokens are runs of letters and digits in any case, and a *seed* is the hash of ``min_match`` consecutive
+tokens. Documents and items are joined on their seeds, and the pairs that could reach the threshold are
+tiled by :mod:`grantloom.llm.tiling`. The corpus is read once for the search, and only its seeds that may
+be the benchmark's leave that scan.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,26 +18,17 @@ from pyspark.sql import functions as F
 from grantloom.llm.documents import KEY, keyed, unpack, with_findings
 from grantloom.llm.joins import join_on, spread_join
 from grantloom.llm.tiling import Tile, greedy_tiles
-from grantloom.llm.tokens import RollingHash, TokenBlock, hash_tokens, text_blocks
+from grantloom.llm.tokens import RollingHash, TokenBlock, blocks, text_blocks
 from grantloom.workspace import materialize
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
 
-# Kana and Han are written without spaces, so each of their characters is a token.
-_UNSPACED = r"぀-ヿ㐀-鿿"
-_TOKEN = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
-
 # The sieve is a Bloom filter of at most 32 MB. A seed sets four bits of one 64-bit cell.
 _MAX_SIEVE_ADDRESS_BITS = 22
 _SIEVE_SHIFTS = (0, 6, 12, 18)
 
 
-def tokenize(text: str | None) -> list[str]:
-    """Return the runs of letters and digits, without regard to case or Unicode form."""
-    return _TOKEN.findall(unicodedata.normalize("NFKC", text or "").casefold())
-
-
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, *, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
@@ -106,7 +96,8 @@ def _distinct_items(benchmark: DataFrame, min_match: int) -> DataFrame:
 
     @F.arrow_udf("tokens array<long>, seeds array<long>")
     def hashed(texts: pa.Array) -> pa.Array:
-        tokens = [hash_tokens(tokenize(text)) for text in texts.to_pylist()]
+        parts = (TokenBlock.of_terms(texts[rows]) for rows in blocks(texts))
+        tokens = [row for part in parts for row in np.split(part.hashes, np.cumsum(part.sizes)[:-1])]
         seeds = [RollingHash(row).windows(np.arange(len(row) - min_match + 1), min_match) for row in tokens]
         lists = [pa.array([row.view(np.int64) for row in rows], pa.list_(pa.int64())) for rows in (tokens, seeds)]
         return pa.StructArray.from_arrays(lists, ["tokens", "seeds"])
@@ -144,7 +135,7 @@ def _sieved_seeds(docs: DataFrame, sieve: np.ndarray, min_match: int) -> DataFra
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
-            tokens = TokenBlock(map(tokenize, batch["text"].to_pylist()))
+            tokens = TokenBlock.of_terms(batch["text"])
             starts = np.flatnonzero(tokens.remaining >= min_match)
             seeds = RollingHash(tokens.hashes).windows(starts, min_match)
             passing = _passing(shared_sieve.value, seeds)

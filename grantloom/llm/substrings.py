@@ -102,7 +102,7 @@ def _anchors(docs: DataFrame, window: int, period: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, _SEARCH_BLOCK_BYTES):
-            words = TokenBlock(map(bytes.split, utf8(batch["text"])))
+            words = TokenBlock.of_words(batch["text"])
             fits = (words.remaining >= length) & (words.position + words.remaining >= window)
             starts = np.flatnonzero(fits & in_cover[words.position % period])
             yield _sightings(batch, words, starts, length, BASES[:1])
@@ -115,7 +115,7 @@ def _extend(suspects: DataFrame, window: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, _SEARCH_BLOCK_BYTES):
-            words = TokenBlock(map(bytes.split, utf8(batch["text"])))
+            words = TokenBlock.of_words(batch["text"])
             wanted = np.zeros(len(words.row), bool)
             per_text = np.split(wanted, np.searchsorted(words.row, np.arange(1, batch.num_rows)))
             for own, spans in zip(per_text, batch["spans"].to_pylist()):

@@ -1,18 +1,26 @@
 import random
+import re
+import unicodedata
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grantloom.llm import decontamination, queries
-from grantloom.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated, tokenize
+from grantloom.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated
 from grantloom.llm.tiling import greedy_tiles
-from grantloom.llm.tokens import hash_tokens
+from grantloom.llm.tokens import TokenBlock, hash_tokens
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, read_rows, with_clashing_columns, words
 
 ITEM = words("item", 40)
 
 
+def tokenize(text):
+    spaced = re.sub("([\u3040-\u30ff\u3400-\u9fff])", r" \1 ", unicodedata.normalize("NFKC", text or "").casefold())
+    return re.findall(r"[^\W_]+", spaced)
+
+
 def benchmark_of(spark, rows):
     return documents(spark, rows).selectExpr("doc_id AS item_id", "text", "'clash' AS seeds")
 
@@ -34,6 +42,14 @@ def brute_force_tiles(item, doc, min_match):
         tiles.append(best)
 
 
+@given(st.lists(st.none() | st.text("aAbßsé\u0301e7_- \0\n漢か・ﬁ😀", max_size=12), min_size=1, max_size=6))
+def test_terms_hash_alike_exactly_if_a_regular_expression_finds_them_alike(texts):
+    block, expected = TokenBlock.of_terms(pa.array(texts, pa.string())), [tokenize(text) for text in texts]
+    assert block.sizes.tolist() == [len(terms) for terms in expected]
+    pairs = set(zip(block.hashes.tolist(), (term for terms in expected for term in terms)))
+    assert len(pairs) == len(dict(pairs)) == len({term for _, term in pairs})
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", max_size=25), st.text("abc", max_size=40), st.integers(1, 4))
 def test_tiling_equals_the_brute_force(item, doc, min_match):
