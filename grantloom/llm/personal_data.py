@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import re
 import string
+from calendar import monthrange
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -17,7 +18,7 @@ from typing import NamedTuple
 Shift = Callable[[int, int], int]
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_YEARS, _MONTH_NUMBERS, _LATE_DAYS = range(1900, 2100), range(1, 13), range(13, 32)
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _ASSIGNED_PHONE_CODES, _UNASSIGNED_PHONE_CODES = range(200, 1000), range(200)
@@ -118,7 +119,7 @@ def _north_american_phone(value: str, shift: Shift) -> str:
     tolerated = _UNASSIGNED_PHONE_CODES if value.startswith("+") else ()
     choices = [tolerated if code in tolerated else _ASSIGNED_PHONE_CODES for code in codes]
     area, exchange, line = _shift_parts([*codes, line], [*choices, range(10_000)], shift)
-    return _in_layout(value, f"{digits[:-10]}{area}{exchange}{line:04}")
+    return _in_layout(value, f"{digits[:-10]}{area:03}{exchange:03}{line:04}")
 
 
 def _international_phone(value: str, shift: Shift) -> str:
@@ -133,14 +134,23 @@ def _ip_address(value: str, shift: Shift) -> str:
     return ".".join(map(str, shifted))
 
 
+def _shift_day(day: date, shift: Shift) -> date:
+    """A day that could be read as a month gets another such day, so a date's order stays as clear as it was."""
+    parts = [day.year, day.month, day.day]
+    choices = [_YEARS, _MONTH_NUMBERS, _LATE_DAYS if day.day in _LATE_DAYS else _MONTH_NUMBERS]
+    while True:
+        year, month, number = parts = _shift_parts(parts, choices, shift)
+        if number <= monthrange(year, month)[1]:
+            return date(year, month, number)
+
+
 def _date(order: str, value: str, shift: Shift) -> str:
     """``order`` tells in which order the value has its year, month and day."""
     fields = dict(zip(order, re.findall(r"\w+", value)))
     names = _MONTHS if fields["m"] in _MONTHS else [name[:3] for name in _MONTHS]
     is_named = fields["m"] in names
     month = names.index(fields["m"]) + 1 if is_named else int(fields["m"])
-    ordinal = date(int(fields["y"]), month, int(fields["d"])).toordinal()
-    day = date.fromordinal(_shift_parts([ordinal], [_DAYS], shift)[0])
+    day = _shift_day(date(int(fields["y"]), month, int(fields["d"])), shift)
 
     is_padded = fields["d"].startswith("0") if is_named else len(fields["m"] + fields["d"]) == 4
     width = 2 if is_padded else 1
@@ -151,6 +161,11 @@ def _date(order: str, value: str, shift: Shift) -> str:
     return re.sub(r"\w+", lambda _: next(fresh), value)
 
 
+def _slashed_date(value: str, shift: Shift) -> str:
+    """The month comes first, unless the first number is too large for one."""
+    return _date("dmy" if int(value.partition("/")[0]) in _LATE_DAYS else "mdy", value, shift)
+
+
 def _opaque(value: str, shift: Shift) -> str:
     return _in_layout(value, _shift_symbols(_symbols(value), shift))
 
@@ -187,6 +202,7 @@ FORMATS = (
     Format("phone", _number(r"\+[2-9](?:[ .-]?\d){7,14}"), _international_phone),
     Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format("date", _number(r"\d{4}-\d\d-\d\d") + r"|(?a:\d{4}-\d\d-\d\d(?=T\d))", partial(_date, "ymd")),
-    Format("date", _number(rf"\d\d?/\d\d?/\d{{4}}|{_MONTH} \d\d?, \d{{4}}"), partial(_date, "mdy")),
+    Format("date", _number(r"\d\d?/\d\d?/\d{4}"), _slashed_date),
+    Format("date", _number(rf"{_MONTH} \d\d?, \d{{4}}"), partial(_date, "mdy")),
     Format("date", _number(rf"\d\d?\.\d\d?\.\d{{4}}|\d\d? {_MONTH} \d{{4}}"), partial(_date, "dmy")),
 )
