@@ -3,6 +3,7 @@
 The leaves are paragraphs: lines, each with the blank lines that follow it. A section ends at a blank
 line and before a Markdown heading. It also ends after about every eighth paragraph, chosen by its
 digest, so that unstructured text has branches too and an insertion leaves the other sections intact.
+Each paragraph also lists digests of its sentences, which narrow down an edit inside it.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
-from typing import Any
+from itertools import islice
+from typing import Any, NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -21,26 +24,52 @@ from pyspark.sql.pandas.types import from_arrow_type
 from grantloom.llm.tokens import blocks
 
 _PARAGRAPH = re.compile(r"(?!\Z)([^\r\n]*)((?:\s*[\r\n])?)")
+_SENTENCE = re.compile(r"(?=\S)(?:[^.!?。！？]++|[.!?](?!\s))*+.?")
 _HEADING = re.compile(r"#{1,6}\s")
 _PARAGRAPHS_PER_SECTION = 8
 _DIGEST_BYTES = 16
 _TREES_AT_ONCE = 256
 
-_LEAF = pa.struct([("digest", pa.binary()), ("start", pa.int32()), ("end", pa.int32())])
+_STRETCH = pa.struct([("digest", pa.binary()), ("start", pa.int32()), ("end", pa.int32())])
+_LEAF = pa.struct([*_STRETCH, ("sentences", pa.list_(_STRETCH))])
 _SECTION = pa.struct([("digest", pa.binary()), ("paragraphs", pa.list_(_LEAF))])
 _TREE = pa.struct([("root", pa.string()), ("sections", pa.list_(_SECTION))])
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _DIFFERENCE = pa.struct([("is_equal", pa.bool_()), ("likeness", pa.float64()), ("removed", _SPANS), ("added", _SPANS)])
 
-Node = dict[str, Any]
+
+class _Sentence(NamedTuple):
+    digest: bytes
+    start: int
+    end: int
+
+
+class _Paragraph(NamedTuple):
+    digest: bytes
+    start: int
+    end: int
+    children: list[_Sentence]
+
+
+class _Section(NamedTuple):
+    digest: bytes
+    children: list[_Paragraph]
+
+
+class _Tree(NamedTuple):
+    root: str | None
+    children: list[_Section]
+
+
+_LEVELS = (_Tree, _Section, _Paragraph, _Sentence)
 
 
 def merkle_tree(text: Column | str) -> Column:
     """Return the tree of a whole text; a null text has the tree of an empty one.
 
     The tree has a ``root`` (hexadecimal) and ``sections``. A section has a ``digest`` and
-    ``paragraphs``, and those have a ``digest`` and the code points from ``start`` to before ``end``.
-    The root depends on every character, the line breaks included.
+    ``paragraphs``. Those and their ``sentences`` have a ``digest`` and the code points from ``start``
+    to before ``end``. The root depends on every character, the line breaks included.
     """
 
     @F.arrow_udf(from_arrow_type(_TREE))
@@ -52,13 +81,12 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def compare_trees(old: Column | str, new: Column | str) -> Column:
-    """Compare two texts by their trees alone, descending only into the sections that differ.
+    """Compare two texts by their trees alone, descending only into the sections and paragraphs that differ.
 
-    The result has ``is_equal``, the spans of the paragraphs ``removed`` from the old text and ``added``
-    in the new one, and ``likeness``: the share of both texts' characters that lie in the other
-    paragraphs. Moving a paragraph changes only ``is_equal``, and a repeated paragraph is matched as
-    often as both have it. Two texts without characters in any paragraph have likeness 1. The result is
-    null if a tree is.
+    The result has ``is_equal``, the spans of the sentences ``removed`` from the old text and ``added``
+    in the new one, and ``likeness``: the share, by characters, of both texts' other sentences. Moving
+    a sentence or a paragraph changes only ``is_equal``, and a repeated one is matched as often as both
+    have it. Two blank texts have likeness 1. The result is null if a tree is.
     """
 
     @F.arrow_udf(from_arrow_type(_DIFFERENCE))
@@ -66,7 +94,7 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
         results = []
         for start in range(0, len(olds), _TREES_AT_ONCE):
             rows = slice(start, start + _TREES_AT_ONCE)
-            results += map(_difference, olds[rows].to_pylist(), news[rows].to_pylist())
+            results += map(_difference, _read(olds[rows]), _read(news[rows]))
         return pa.array(results, _DIFFERENCE)
 
     return compare(old, new)
@@ -77,52 +105,74 @@ def _digest(level: bytes, content: bytes) -> bytes:
     return hashlib.blake2b(content, digest_size=_DIGEST_BYTES, person=level).digest()
 
 
-def _build_tree(text: str) -> Node:
+def _build_tree(text: str) -> _Tree:
     sections = list(_sections(text))
-    root = _digest(b"root", b"".join(section["digest"] for section in sections))
-    return {"root": root.hex(), "sections": sections}
+    return _Tree(_digest(b"root", b"".join(section.digest for section in sections)).hex(), sections)
 
 
-def _sections(text: str) -> Iterator[Node]:
+def _sections(text: str) -> Iterator[_Section]:
     """A paragraph hashes its characters, and its section also the breaks between paragraphs."""
     paragraphs, content = [], []
     for match in _PARAGRAPH.finditer(text):
-        digest, gap = _digest(b"paragraph", match[1].encode()), match[2].encode()
-        paragraphs.append({"digest": digest, "start": match.start(), "end": match.end(1)})
+        digest, gap, span = _digest(b"paragraph", match[1].encode()), match[2].encode(), match.span(1)
+        paragraphs.append(_Paragraph(digest, *span, _sentences(text, *span)))
         content += digest, gap, b"\0"
         is_last = match.end() == len(text) or gap.count(b"\n") > 1 or _HEADING.match(text, match.end())
         if is_last or digest[0] % _PARAGRAPHS_PER_SECTION == 0:
-            yield {"digest": _digest(b"section", b"".join(content)), "paragraphs": paragraphs}
+            yield _Section(_digest(b"section", b"".join(content)), paragraphs)
             paragraphs, content = [], []
 
 
-def _difference(old: Node | None, new: Node | None) -> Node | None:
-    if old is None or new is None:
+def _sentences(text: str, start: int, end: int) -> list[_Sentence]:
+    """No test of equality rests on these digests, so they are short and cheap."""
+    return [_Sentence(xxhash.xxh3_64_digest(match[0]), *match.span()) for match in _SENTENCE.finditer(text, start, end)]
+
+
+def _read(nodes: pa.StructArray, depth: int = 0) -> list:
+    """Turn Arrow's nodes into Python's a column at a time, which is much faster than a node at a time."""
+    columns = []
+    for column in nodes.flatten():
+        if pa.types.is_list(column.type):
+            children = iter(_read(column.flatten(), depth + 1))
+            sizes = column.value_lengths().fill_null(0).to_numpy().tolist()
+            columns.append([list(islice(children, size)) for size in sizes])
+        else:
+            columns.append(column.to_numpy(zero_copy_only=False).tolist())
+    return list(map(_LEVELS[depth], *columns))
+
+
+def _difference(old: _Tree, new: _Tree) -> dict[str, Any] | None:
+    if old.root is None or new.root is None:
         return None
-    if old["root"] == new["root"]:
+    if old.root == new.root:
         return {"is_equal": True, "likeness": 1.0, "removed": [], "added": []}
-    old_leaves = _leaves(_unmatched(old["sections"], new["sections"]))
-    new_leaves = _leaves(_unmatched(new["sections"], old["sections"]))
-    removed, added = _unmatched(old_leaves, new_leaves), _unmatched(new_leaves, old_leaves)
-    total = _characters(_leaves(old["sections"] + new["sections"]))
-    likeness = 1 - _characters(removed + added) / max(total, 1)
-    return {"is_equal": False, "likeness": likeness, "removed": removed, "added": added}
+    removed, added, everything = [old], [new], [old, new]
+    for _ in _LEVELS[1:]:
+        ours, theirs, everything = _children(removed), _children(added), _children(everything)
+        removed, added = _unmatched(ours, theirs), _unmatched(theirs, ours)
+    likeness = 1 - _characters(removed + added) / max(_characters(everything), 1)
+    return {"is_equal": False, "likeness": likeness, "removed": _spans(removed), "added": _spans(added)}
 
 
-def _unmatched(nodes: list[Node], others: list[Node]) -> list[Node]:
+def _unmatched(nodes: list, others: list) -> list:
     """Return the nodes that are left when each of the ``others`` cancels one with the same digest."""
-    spare = Counter(node["digest"] for node in others)
+    spare = Counter([node.digest for node in others])
     left = []
     for node in nodes:
-        spare[node["digest"]] -= 1
-        if spare[node["digest"]] < 0:
+        if spare.get(node.digest):
+            spare[node.digest] -= 1
+        else:
             left.append(node)
     return left
 
 
-def _leaves(sections: list[Node]) -> list[Node]:
-    return [paragraph for section in sections for paragraph in section["paragraphs"]]
+def _children(nodes: list) -> list:
+    return [child for node in nodes for child in node.children]
+
+
+def _characters(sentences: list[_Sentence]) -> int:
+    return sum(end - start for _, start, end in sentences)
 
 
-def _characters(paragraphs: list[Node]) -> int:
-    return sum(paragraph["end"] - paragraph["start"] for paragraph in paragraphs)
+def _spans(sentences: list[_Sentence]) -> list[tuple[int, int]]:
+    return [(start, end) for _, start, end in sentences]

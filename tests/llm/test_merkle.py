@@ -38,6 +38,16 @@ def test_an_edit_in_a_long_text_is_located_and_changes_few_branches(spark):
     assert len(old) > 1_000 and len(old - new) <= 3
 
 
+def test_an_edit_inside_a_paragraph_is_narrowed_down_to_its_sentence(spark):
+    old = "It costs 3.50 now.  Is that so?! 好。Stay."
+    reordered = "Stay.\nIs that so?! 好。 It costs 3.50 now."
+    edited, moved = compared(spark, [(old, old.replace("so", "true")), (old, reordered)])
+    assert [edited.old[start:end] for start, end in edited.removed] == ["Is that so?!"]
+    assert [edited.new[start:end] for start, end in edited.added] == ["Is that true?!"]
+    assert edited.likeness == pytest.approx(50 / 76)
+    assert (moved.is_equal, moved.likeness, moved.removed, moved.added) == (False, 1, [], [])
+
+
 def test_likeness_equals_a_plain_comparison_of_paragraphs(spark):
     chance = random.Random(0)
 
