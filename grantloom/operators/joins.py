@@ -2,6 +2,7 @@
 
 None of these joins carries a broadcast hint. Spark broadcasts the lookup side while its measured
 size allows and shuffles beyond that, where adaptive execution splits the partition of a hot key.
+It can only split the left side, so a key that is hot in the lookup table is salted here.
 """
 
 from __future__ import annotations
@@ -14,9 +15,15 @@ from pyspark.sql import functions as F
 from grantloom.errors import SchemaError
 from grantloom.functions.names import column, quote, quote_all
 from grantloom.operators import columns
+from grantloom.workspace import estimated_bytes, materialize
 
 JoinKeys = Sequence[str] | Mapping[str, str] | None
 
+# What one task may hold of a lookup table. No result depends on these sizes.
+ROWS_PER_TASK = 1_000_000
+BYTES_PER_TASK = 32 << 20
+_SAMPLED_ROWS_PER_TASK = 100
+
 
 def lookup(
     rows: DataFrame,
@@ -25,6 +32,7 @@ def lookup(
     *,
     only_where: Column | None = None,
     unique: bool = False,
+    fans_out: bool = False,
 ) -> DataFrame:
     """Attach the other columns of ``table`` to the rows with the same keys.
 
@@ -36,6 +44,8 @@ def lookup(
             the names that the two share.
         only_where: Look up only the rows for which this is true; the others get nulls.
         unique: Fail the query when it meets a key that ``table`` holds more than once.
+        fans_out: One key may hold much of ``table``, so split its matches over tasks. This scans a
+            large ``table`` once more, right away. The keys must have the same types on both sides.
     """
     keys = _key_pairs(rows, table, on)
     if unique:
@@ -43,6 +53,10 @@ def lookup(
     clashes = [n for n in columns.columns_except(table, keys.values()) if n in rows.columns]
     rows = columns.rename(rows, {name: f"{name}.x" for name in clashes})
     table = columns.rename(table, {name: f"{name}.y" for name in clashes})
+    if fans_out and estimated_bytes(table) > BYTES_PER_TASK:
+        hot_keys = _hot_keys(table, list(keys.values()))
+        if not hot_keys.isEmpty():
+            return _salted_lookup(rows, table, keys, hot_keys, only_where)
     return _join(rows, table, keys, "left", only_where)
 
 
@@ -111,6 +125,29 @@ def _join(
     return rows.join(columns.rename(table, private), same_keys, how).drop(*private.values())
 
 
+def _hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Estimate which keys fill more than one task, and how many (``_ways``)."""
+    sample = columns.keep(table, keys).sample(_SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, seed=0)
+    ways = sample.groupBy(*quote_all(keys)).agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_TASK).alias("_ways"))
+    return materialize(ways.where("_ways > 1"))
+
+
+def _salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Mapping[str, str], hot_keys: DataFrame, gate: Column | None
+) -> DataFrame:
+    """Deal the matches of each hot key into shares, and send a copy of the rows with that key to each share.
+
+    A hot key always has a match, so a copy that meets an empty share is dropped rather than filled with nulls.
+    """
+    ways = F.coalesce("_ways", F.lit(1))
+    scatter = F.xxhash64(*quote_all(table.columns), F.spark_partition_id())
+    shares = _join(table, hot_keys, {name: name for name in keys.values()}, "left")
+    shares = shares.withColumns({"_share": F.pmod(scatter, ways), "_is_match": F.lit(True)}).drop("_ways")
+    copies = _join(rows, hot_keys, keys, "left", gate).withColumn("_share", F.explode(F.sequence(F.lit(0), ways - 1)))
+    joined = _join(copies, shares, {**keys, "_share": "_share"}, "left", gate)
+    return joined.where("_is_match OR _ways IS NULL").drop("_ways", "_share", "_is_match")
+
+
 def _with_unique_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Check the keys inside a filter, where the optimizer cannot prune the check away."""
     message = F.concat(F.lit("repeated lookup key "), F.to_json(F.struct(*quote_all(keys))))

@@ -132,7 +132,7 @@ def consolidate(plan: DataFrame) -> DataFrame:
         *LINE_KEY, "line_id AS approved_line_id", "amount AS op_approved"
     )
     place = ("operating_unit", "spsd_area", "account", "bureau")
-    lines = clean_numbers(lookup(current, approved, LINE_KEY))
+    lines = clean_numbers(lookup(current, approved, LINE_KEY, fans_out=True))
     return keep(lines, ["line_id", "approved_line_id", *place, *_MECHANISM, *_AMOUNTS])
 
 
@@ -145,10 +145,11 @@ def apply_lookups(lines: DataFrame, lookups: Lookups) -> DataFrame:
     lines = lookup_with_fallback(
         lines, lookups.cross_bureau, lookups.areas, value="managing_gh_entity", flag="cross_bureau_im"
     )
-    lines = lookup(lookup(lines, lookups.statuses, STATUS_KEY), lookups.answers, ANSWER_KEY)
+    lines = lookup(lines, lookups.statuses, STATUS_KEY, fans_out=True)
+    lines = lookup(lines, lookups.answers, ANSWER_KEY, fans_out=True)
     flagged = lines.withColumn("tbd_flag", status.tbd_flag())
     is_marked = F.col("tbd_flag") == status.MARKED_TBD
-    return lookup(flagged, lookups.vendors, ["award_number"], only_where=is_marked)
+    return lookup(flagged, lookups.vendors, ["award_number"], only_where=is_marked, fans_out=True)
 
 
 def enrich(plan: DataFrame, lookups: Lookups) -> DataFrame:
