@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,32 +38,6 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _DIFFERENCE = pa.struct([("is_equal", pa.bool_()), ("likeness", pa.float64()), ("removed", _SPANS), ("added", _SPANS)])
 
 
-class _Sentence(NamedTuple):
-    digest: bytes
-    start: int
-    end: int
-
-
-class _Paragraph(NamedTuple):
-    digest: bytes
-    start: int
-    end: int
-    children: list[_Sentence]
-
-
-class _Section(NamedTuple):
-    digest: bytes
-    children: list[_Paragraph]
-
-
-class _Tree(NamedTuple):
-    root: str | None
-    children: list[_Section]
-
-
-_LEVELS = (_Tree, _Section, _Paragraph, _Sentence)
-
-
 def merkle_tree(text: Column | str) -> Column:
     """Return the tree of a whole text; a null text has the tree of an empty one.
 
@@ -91,11 +65,9 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
 
     @F.arrow_udf(from_arrow_type(_DIFFERENCE))
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        results = []
-        for start in range(0, len(olds), _TREES_AT_ONCE):
-            rows = slice(start, start + _TREES_AT_ONCE)
-            results += map(_difference, _read(olds[rows]), _read(news[rows]))
-        return pa.array(results, _DIFFERENCE)
+        olds, news = olds.cast(_TREE), news.cast(_TREE)
+        parts = (slice(start, start + _TREES_AT_ONCE) for start in range(0, len(olds), _TREES_AT_ONCE))
+        return pa.chunked_array([_differences(olds[rows], news[rows]) for rows in parts], _DIFFERENCE).combine_chunks()
 
     return compare(old, new)
 
@@ -105,74 +77,74 @@ def _digest(level: bytes, content: bytes) -> bytes:
     return hashlib.blake2b(content, digest_size=_DIGEST_BYTES, person=level).digest()
 
 
-def _build_tree(text: str) -> _Tree:
+def _build_tree(text: str) -> tuple[str, list[tuple]]:
     sections = list(_sections(text))
-    return _Tree(_digest(b"root", b"".join(section.digest for section in sections)).hex(), sections)
+    return _digest(b"root", b"".join(digest for digest, _ in sections)).hex(), sections
 
 
-def _sections(text: str) -> Iterator[_Section]:
+def _sections(text: str) -> Iterator[tuple[bytes, list[tuple]]]:
     """A paragraph hashes its characters, and its section also the breaks between paragraphs."""
     paragraphs, content = [], []
     for match in _PARAGRAPH.finditer(text):
         digest, gap, span = _digest(b"paragraph", match[1].encode()), match[2].encode(), match.span(1)
-        paragraphs.append(_Paragraph(digest, *span, _sentences(text, *span)))
+        paragraphs.append((digest, *span, _sentences(text, *span)))
         content += digest, gap, b"\0"
         is_last = match.end() == len(text) or gap.count(b"\n") > 1 or _HEADING.match(text, match.end())
         if is_last or digest[0] % _PARAGRAPHS_PER_SECTION == 0:
-            yield _Section(_digest(b"section", b"".join(content)), paragraphs)
+            yield _digest(b"section", b"".join(content)), paragraphs
             paragraphs, content = [], []
 
 
-def _sentences(text: str, start: int, end: int) -> list[_Sentence]:
+def _sentences(text: str, start: int, end: int) -> list[tuple[bytes, int, int]]:
     """No test of equality rests on these digests, so they are short and cheap."""
-    return [_Sentence(xxhash.xxh3_64_digest(match[0]), *match.span()) for match in _SENTENCE.finditer(text, start, end)]
-
-
-def _read(nodes: pa.StructArray, depth: int = 0) -> list:
-    """Turn Arrow's nodes into Python's a column at a time, which is much faster than a node at a time."""
-    columns = []
-    for column in nodes.flatten():
-        if pa.types.is_list(column.type):
-            children = iter(_read(column.flatten(), depth + 1))
-            sizes = column.value_lengths().fill_null(0).to_numpy().tolist()
-            columns.append([list(islice(children, size)) for size in sizes])
-        else:
-            columns.append(column.to_numpy(zero_copy_only=False).tolist())
-    return list(map(_LEVELS[depth], *columns))
-
-
-def _difference(old: _Tree, new: _Tree) -> dict[str, Any] | None:
-    if old.root is None or new.root is None:
-        return None
-    if old.root == new.root:
-        return {"is_equal": True, "likeness": 1.0, "removed": [], "added": []}
-    removed, added, everything = [old], [new], [old, new]
-    for _ in _LEVELS[1:]:
-        ours, theirs, everything = _children(removed), _children(added), _children(everything)
-        removed, added = _unmatched(ours, theirs), _unmatched(theirs, ours)
-    likeness = 1 - _characters(removed + added) / max(_characters(everything), 1)
-    return {"is_equal": False, "likeness": likeness, "removed": _spans(removed), "added": _spans(added)}
-
-
-def _unmatched(nodes: list, others: list) -> list:
-    """Return the nodes that are left when each of the ``others`` cancels one with the same digest."""
-    spare = Counter([node.digest for node in others])
-    left = []
-    for node in nodes:
-        if spare.get(node.digest):
-            spare[node.digest] -= 1
-        else:
-            left.append(node)
-    return left
-
-
-def _children(nodes: list) -> list:
-    return [child for node in nodes for child in node.children]
-
-
-def _characters(sentences: list[_Sentence]) -> int:
-    return sum(end - start for _, start, end in sentences)
-
-
-def _spans(sentences: list[_Sentence]) -> list[tuple[int, int]]:
-    return [(start, end) for _, start, end in sentences]
+    found = _SENTENCE.finditer(text, start, end)
+    return [(xxhash.xxh3_64_digest(match[0]), match.start(), match.end()) for match in found]
+
+
+class _Level(NamedTuple):
+    """The nodes of one level of many trees, laid end to end; ``tree`` is the index of each node's tree."""
+
+    nodes: pa.StructArray
+    tree: np.ndarray
+
+    def children(self, name: str) -> _Level:
+        lists = pc.struct_field(self.nodes, name)
+        return _Level(lists.flatten(), np.repeat(self.tree, lists.value_lengths().fill_null(0).to_numpy()))
+
+    def where(self, wanted: np.ndarray) -> _Level:
+        return _Level(self.nodes.filter(wanted), self.tree[wanted])
+
+    def characters(self, n_pairs: int) -> np.ndarray:
+        """Sum the lengths of the nodes for each pair of trees."""
+        lengths = pc.subtract(self.nodes.field("end"), self.nodes.field("start")).to_numpy()
+        return np.bincount(self.tree % n_pairs, lengths, n_pairs)
+
+
+def _differences(olds: pa.StructArray, news: pa.StructArray) -> pa.StructArray:
+    """Descend through all pairs of trees at once. The old trees are numbered first, and then the new ones."""
+    n_pairs = len(olds)
+    is_equal = pc.equal(pc.struct_field(olds, "root"), pc.struct_field(news, "root"))
+    whole = _Level(pa.concat_arrays([olds, news]), np.arange(2 * n_pairs))
+    changed = whole.where(np.tile(~is_equal.fill_null(True).to_numpy(zero_copy_only=False), 2))
+    for name in ("sections", "paragraphs", "sentences"):
+        whole, changed = whole.children(name), _unmatched(changed.children(name), n_pairs)
+
+    likeness = 1 - changed.characters(n_pairs) / np.maximum(whole.characters(n_pairs), 1)
+    spans = pa.StructArray.from_arrays([changed.nodes.field("start"), changed.nodes.field("end")], ["start", "end"])
+    spans = pa.ListArray.from_arrays(np.searchsorted(changed.tree, np.arange(2 * n_pairs + 1)), spans)
+    columns = [is_equal, pa.array(likeness), spans[:n_pairs], spans[n_pairs:]]
+    return pa.StructArray.from_arrays(columns, fields=list(_DIFFERENCE), mask=is_equal.is_null())
+
+
+def _unmatched(level: _Level, n_pairs: int) -> _Level:
+    """Keep the nodes that are left when each node cancels one with the same digest in the other tree."""
+    digest = pc.dictionary_encode(level.nodes.field("digest")).indices.to_numpy().astype(np.int64)
+    side, pair = np.divmod(level.tree, n_pairs)
+    kinds = (digest * n_pairs + pair) * 2 + side
+    order = np.argsort(kinds, kind="stable")
+    kinds = kinds[order]
+    earlier_copies = np.arange(len(kinds)) - np.searchsorted(kinds, kinds)
+    counterparts = np.searchsorted(kinds, kinds ^ 1, "right") - np.searchsorted(kinds, kinds ^ 1)
+    is_left = np.empty(len(kinds), bool)
+    is_left[order] = earlier_copies >= counterparts
+    return level.where(is_left)

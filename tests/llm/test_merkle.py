@@ -61,6 +61,19 @@ def test_likeness_equals_a_plain_comparison_of_paragraphs(spark):
         assert row.is_equal == (row.old == row.new)
 
 
+def test_edits_equal_a_plain_comparison_of_sentences(spark):
+    chance = random.Random(1)
+
+    def text():
+        sentences = chance.choices(["a.", "bb!", "ccc?", "dddd."], k=chance.randrange(12))
+        return "".join(sentence + chance.choice([" ", " ", "\n", "\n\n"]) for sentence in sentences)
+
+    for row in compared(spark, [(text(), text()) for _ in range(5_000)]):
+        old, new = Counter(row.old.split()), Counter(row.new.split())
+        assert Counter(row.old[start:end] for start, end in row.removed) == old - new
+        assert Counter(row.new[start:end] for start, end in row.added) == new - old
+
+
 def test_null_texts_are_empty_and_null_trees_compare_as_null(spark):
     rows = compared(spark, [(None, ""), ("a", None)])
     assert [(row.is_equal, row.likeness) for row in rows] == [(True, 1), (False, 0)]
