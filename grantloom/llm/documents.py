@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantloom.llm.joins import is_small, join_on
+from grantloom.llm.joins import MAX_SIFTED_KEYS, is_small, join_on, sift
 
 KEY = ("doc_id", "variant")
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,11 +27,18 @@ def with_findings(
 ) -> DataFrame:
     """Put each document, as the struct ``doc``, beside the row of stored ``findings`` with its key.
 
-    The texts stay where they are if the findings are small enough to broadcast. Otherwise they are sorted,
-    so that a task which is run again sees them in the same order.
+    ``how`` is ``inner``, ``left`` or ``left_anti``. The texts stay where they are if the findings are small
+    enough to broadcast. If they are more, but concern a minority, the other documents are sifted out and
+    bypass the shuffle. Shuffled texts are sorted, so that a task which is run again sees the same order.
     """
     rows = keyed(docs, F.struct("*").alias("doc"), variant=variant)
-    return join_on(rows, F.broadcast(findings) if is_small(findings) else findings.hint("merge"), KEY, how)
+    if is_small(findings):
+        return join_on(rows, F.broadcast(findings), KEY, how)
+    if findings.count() > min(docs.count() // 2, MAX_SIFTED_KEYS):
+        return join_on(rows, findings.hint("merge"), KEY, how)
+    suspects, others = sift(rows, findings, KEY)
+    joined = join_on(suspects, findings.hint("merge"), KEY, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def unpack(rows: DataFrame, **results: Column) -> DataFrame:

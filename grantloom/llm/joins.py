@@ -13,6 +13,13 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 << 20
 _SAMPLED_ROWS_PER_TASK = 100
 
+# A block of the Bloom filter has eight 64-bit lanes, and a key sets one bit in each. With 48 keys
+# in a block, under 1% of all other keys pass; with 128, about a third.
+_LANES = 8
+_KEYS_PER_BLOCK = 48
+_MAX_BLOCKS = MAX_BROADCAST_BYTES // (8 * _LANES)
+MAX_SIFTED_KEYS = 128 * _MAX_BLOCKS
+
 
 def join_on(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, a null being equal to a null, and keep the keys of ``rows``."""
@@ -50,6 +57,23 @@ def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return join_on(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose key may be in a stored ``table`` and those whose key is not.
+
+    The keys are broadcast as a blocked Bloom filter, whose bits never exceed :data:`MAX_BROADCAST_BYTES`.
+    More than :data:`MAX_SIFTED_KEYS` still give a right split, but one with most rows in its first part.
+    """
+    n_blocks = min(table.count() // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
+    place = {"_block": F.pmod(F.xxhash64(*on), F.lit(n_blocks)), "_bits": F.xxhash64(F.lit(_LANES), *on)}
+    bits = {f"_lane_{lane}": f"shiftleft(1L, int(shiftright(_bits, {6 * lane}) & 63))" for lane in range(_LANES)}
+    lanes = (F.expr(f"bit_or({bit}) AS {lane}") for lane, bit in bits.items())
+    blocks = materialize(table.withColumns(place).groupBy("_block").agg(*lanes))
+
+    probed = rows.withColumns(place).join(F.broadcast(blocks), "_block", "left")
+    passes = F.expr(" AND ".join(f"(coalesce({lane}, 0L) & {bit}) <> 0" for lane, bit in bits.items()))
+    return probed.where(passes).drop(*place, *bits), probed.where(~passes).drop(*place, *bits)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Estimate which keys fill more than one task, and how many. There is at most one such key per task.
 

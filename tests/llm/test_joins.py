@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantloom.llm import joins
-from grantloom.llm.joins import is_small, join_on, spread_join
+from grantloom.llm.joins import is_small, join_on, sift, spread_join
 from grantloom.workspace import materialize
 from tests.support.compare import assert_same_rows
 from tests.support.settings import spark_settings
@@ -31,3 +31,13 @@ def test_a_few_wide_rows_are_not_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
     assert is_small(spark.range(3))
     assert not is_small(spark.range(3).selectExpr("sequence(0, 1000) AS wide"))
+
+
+@pytest.mark.parametrize(("max_blocks", "false_alarms"), [(1_000, range(300)), (2, range(20_000, 30_000))])
+def test_sifting_loses_no_match_however_full_the_filter_is(spark, monkeypatch, max_blocks, false_alarms):
+    monkeypatch.setattr(joins, "_MAX_BLOCKS", max_blocks)
+    rows = spark.range(30_000).selectExpr("id", "nullif(id, 0) AS key")
+    likely, others = sift(rows, rows.where("id % 10 = 0").select("key"), ["key"])
+    assert_same_rows(likely.union(others), rows)
+    assert others.where("id % 10 = 0").isEmpty()
+    assert likely.where("id % 10 > 0").count() in false_alarms
