@@ -22,8 +22,9 @@ from grantloom.workspace import materialize
 
 MAX_REPEATS = 3
 
-# Sums of this type are exact, so no rounding can add or lose a copy.
+# The prefix sums of these types stay within 38 digits, so no rounding can add or lose a copy.
 _EXACT = "decimal(18,14)"
+_PLACE = "decimal(16,0)"
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -61,11 +62,9 @@ def plan_mix(
     target = F.least(F.col("weight") * _words_per_weight(sources, budget, ceiling), ceiling)
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)) / (1 << 30)
-    sources = sources.withColumns({"target": target, "rate": rate.cast(_EXACT), "offset": offset.cast(_EXACT)})
+    sources = sources.withColumns({"target": target, "rate": rate, "offset": offset})
 
-    # All documents of a source expect the same number of copies, so their prefix sum follows from the place.
-    before = F.expr("offset + rate * CAST(place - first AS decimal(18, 0))")
-    copies = (F.floor(before + F.col("rate")) - F.floor(before)).cast("int")
+    copies = boundaries_crossed(F.col("place") - F.col("first"), F.col("rate"), F.col("offset"))
     planned = spread_join(lined_up, sources, ["source"])
     return planned.select(*KEY, "source", "size", "source_size", "target", copies.alias("copies"))
 
@@ -82,6 +81,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **settings: float) -> DataF
     return unpack(rows, copy_no=F.explode(F.sequence(F.lit(1), "copies")))
 
 
+def boundaries_crossed(predecessors: Column, rate: Column, offset: Column) -> Column:
+    """Count the integers that a document's ``rate`` adds to ``offset`` and the rates of its predecessors.
+
+    All documents of a source expect the same number of copies, so that prefix sum is a product.
+    """
+    rate = rate.cast(_EXACT)
+    before = offset.cast(_EXACT) + rate * predecessors.cast(_PLACE)
+    return (F.floor(before + rate) - F.floor(before)).cast("int")
+
+
 def _variant() -> Column:
     return F.xxhash64(F.isnull("source"), "source", "text")
 

@@ -7,7 +7,7 @@ from itertools import cycle
 import pytest
 
 from grantloom.llm import queries
-from grantloom.llm.mixing import cycling_weights, mix_sources, plan_mix
+from grantloom.llm.mixing import boundaries_crossed, cycling_weights, mix_sources, plan_mix
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, read_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -94,3 +94,9 @@ def test_the_query_meets_its_targets(spark, sample):
     sources = sorted({doc["source"] for doc in docs}, key=lambda source: (source is None, source))
     assert_on_target(plan, dict(zip(sources, cycle((5, 2, 1)))))
     assert all(row.taken == row.copies * row.size for row in plan)
+
+
+def test_a_sum_just_short_of_an_integer_crosses_it_only_once(spark):
+    rows = spark.range(4).selectExpr("id", "1D / 3 AS rate", "0 AS offset")
+    copies = rows.select(boundaries_crossed(rows["id"], rows["rate"], rows["offset"])).collect()
+    assert [row[0] for row in copies] == [0, 0, 0, 1]
