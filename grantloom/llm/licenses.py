@@ -3,7 +3,8 @@
 A text matches only if all of it equals a known wording, apart from case, punctuation, spacing, list
 numbers, copyright lines and equivalent spellings. The texts looked up are the entire document, and
 each entire paragraph and line of it, so a sentence that merely mentions a licence matches nothing.
-Everything here runs as Spark expressions.
+A wording of several paragraphs also matches a *passage* that has all their digests in a row, as the
+header of a source file does. Everything here runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ _COPYRIGHT = r"(?:copyright:?\h*(?:\(c\)|©|\d{4}|[<\[{](?:year|yyyy))|\(c\)\h*\
 _RESERVATION = rf"\n{_MARGIN}all rights reserved[^\p{{L}}\p{{N}}\n]*+(?=\n|\z)"
 _LIST_NUMBER = r"\(?(?:\d\d?|[a-z])[.)]\h"
 _LINE_NOISE = rf"\n{_MARGIN}(?:{_COPYRIGHT}(?:{_RESERVATION})?|{_LIST_NUMBER})"
+_PARAGRAPH_BREAK = "\n\n+"
 _SCOPES = ("document", "paragraph", "line")
 
 
@@ -67,20 +69,24 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """Give the key of every document and the licences of the ``catalog`` that it holds.
 
     ``licenses`` lists their ids in order. ``matches`` gives each ``license_id`` with the ``scope`` of each
-    text that matched: document, paragraph or line.
+    text that matched: document, passage, paragraph or line.
 
     A null or empty text has no licences. Repeated rows give one row, and a null id is an id like any
     other. A wording that several licences share matches them all; one without an id or without letters
     and digits is ignored. Other columns play no part.
     """
     catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    wordings = catalog.select("license_id", _entire(canonical_lines(F.col("text"))).alias("wording"))
-    digests = wordings.where("license_id IS NOT NULL AND wording <> ''").select("license_id", _digest("wording"))
-
-    found = spread_join(_digested_texts(docs), materialize(digests.distinct()), ["digest"], "left")
-    match = F.when(F.isnotnull("license_id"), F.struct("license_id", "scope"))
-    found = found.where(match.isNotNull() | (F.col("scope") == _SCOPES[0]))
-    per_document = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    found = spread_join(_digested_texts(docs), materialize(_digested_wordings(catalog)), ["digest"], "left")
+    is_passage = "n_parts > 1 AND scope = 'paragraph' AND n_parts < n_texts"
+    found = found.where(f"scope = 'document' OR n_parts = 1 OR {is_passage}")
+
+    # The paragraphs of one passage agree on where their wording would start.
+    start = F.expr("IF(n_parts = 1, 0, text_no - part_no) AS start")
+    scope = F.expr(f"IF({is_passage}, 'passage', scope) AS scope")
+    runs = found.groupBy(*KEY, "license_id", "wording", "n_parts", scope, start)
+    runs = runs.agg(F.expr("size(collect_set(part_no)) AS n_found"))
+    match = F.when(F.col("n_found") == F.col("n_parts"), F.struct("license_id", "scope"))
+    per_document = runs.groupBy(*KEY).agg(F.sort_array(F.collect_set(match)).alias("matches"))
     return per_document.select(*KEY, F.array_distinct("matches.license_id").alias("licenses"), "matches")
 
 
@@ -96,18 +102,27 @@ def canonical_lines(text: Column) -> Column:
 
 def _digested_texts(docs: DataFrame) -> DataFrame:
     """List the digest of each document, and those of its paragraphs and lines that are not the whole of it."""
-    canonical = keyed(docs, F.btrim(canonical_lines(F.col("text")), F.lit("\n")).alias("lines"))
-    splits = F.array("lines"), F.split("lines", "\n\n+"), F.split("lines", "\n+")
-    scopes = canonical.select(*KEY, F.posexplode(F.array(*splits)).alias("level", "texts"))
+    splits = F.array("lines"), F.split("lines", _PARAGRAPH_BREAK), F.split("lines", "\n+")
+    scopes = keyed(docs, _lines()).select(*KEY, F.posexplode(F.array(*splits)).alias("level", "texts"))
     scopes = scopes.where("level = 0 OR size(texts) > 1")
     scope = F.get(F.lit(list(_SCOPES)), "level").alias("scope")
-    texts = scopes.select(*KEY, scope, F.explode("texts").alias("text"))
-    return texts.select(*KEY, "scope", _digest(_entire(F.col("text"))))
+    scopes = scopes.select(*KEY, scope, F.size("texts").alias("n_texts"), "texts")
+    texts = scopes.select(*KEY, "scope", "n_texts", F.posexplode("texts").alias("text_no", "text"))
+    return texts.withColumn("digest", _digest("text")).drop("text")
+
+
+def _digested_wordings(catalog: DataFrame) -> DataFrame:
+    """List each ``wording`` as a single part with its digest, and again with its paragraphs as the parts."""
+    wordings = catalog.select("license_id", _lines()).where("license_id IS NOT NULL AND lines <> ''")
+    splits = F.explode(F.array(F.array("lines"), F.split("lines", _PARAGRAPH_BREAK)))
+    wordings = wordings.select("license_id", _digest("lines").alias("wording"), splits.alias("parts"))
+    parts = wordings.select("*", F.size("parts").alias("n_parts"), F.posexplode("parts").alias("part_no", "part"))
+    return parts.select("license_id", "wording", "n_parts", "part_no", _digest("part").alias("digest")).distinct()
 
 
-def _entire(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"))
+def _lines() -> Column:
+    return F.btrim(canonical_lines(F.col("text")), F.lit("\n")).alias("lines")
 
 
-def _digest(wording: Column | str) -> Column:
-    return F.sha2(wording, 256).alias("digest")
+def _digest(lines: str) -> Column:
+    return F.sha2(F.replace(lines, F.lit("\n")), 256)

@@ -42,6 +42,22 @@ def test_a_match_tells_its_scope(spark):
     assert entire.matches == [("ISC", "document")]
 
 
+def test_a_licence_of_several_paragraphs_is_found_whole_inside_a_longer_text(spark):
+    grant, condition, disclaimer = TEXTS["MIT"].split("\n\n")
+    header = textwrap.indent(f"Copyright (c) 2020 Example\n\n{TEXTS['BSD-3-Clause']}", " * ", lambda _: True)
+    cases = [
+        ([f"/*\n{header}\n */\nint main() {{}}"], "BSD-3-Clause"),
+        (["Read me", grant, condition, disclaimer, "Also", TEXTS["ISC"], TEXTS["MIT"]], "ISC", "MIT"),
+        (["Read me", grant, condition, "Not for sale.", disclaimer],),
+        (["Read me", grant, disclaimer, condition],),
+        (["Read me", grant, grant, grant],),
+        ([disclaimer],),
+    ]
+    rows = [(doc_id, "\n\n".join(case[0])) for doc_id, case in enumerate(cases)]
+    found = scan_licenses(documents(spark, rows * 3)).orderBy("doc_id").collect()
+    assert [row.matches for row in found] == [[(name, "passage") for name in case[1:]] for case in cases]
+
+
 def test_every_known_wording_matches_its_own_licence_and_no_other(spark):
     catalog = known_licenses(spark)
     docs = catalog.withColumn("doc_id", F.xxhash64("license_id"))
