@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.convert import file_date, report_date
+from grantloom.functions.logic import first_match
 from grantloom.functions.text import file_stem, last_characters
 from grantloom.operators.columns import derive
 from grantloom.operators.filters import drop_footer, drop_missing
-from grantloom.operators.reshape import stack
 from grantloom.sources import layouts
 from grantloom.sources.delimited import load_csv
 from grantloom.sources.loads import Load
-from grantloom.sources.workbooks import SheetLayout, load_workbooks, read_text_cell
+from grantloom.sources.workbooks import SheetLayout, load_by_folder, load_workbooks, read_text_cell
 
 # The folders that plan workbooks arrive in, with the plan version and the layout of each.
 PLAN_FOLDERS = {
@@ -51,13 +51,9 @@ def report_dates(files: DataFrame) -> DataFrame:
 
 def load_plans(files: DataFrame) -> Load:
     """Load the headerless current and approved plan workbooks into one table."""
-    rows, rejected, decoded = [], [], []
-    for folder, (version, layout) in PLAN_FOLDERS.items():
-        load = load_workbooks(files.where(F.col("folder") == folder), layout)
-        rows.append(derive(load.rows, {"plan_version": F.lit(version)}, after="row_no"))
-        rejected.append(load.findings["rejected"])
-        decoded.extend(load.decoded)
-    return Load(stack(*rows).drop("file_name"), {"rejected": stack(*rejected)}, tuple(decoded))
+    load = load_by_folder(files, {folder: layout for folder, (_, layout) in PLAN_FOLDERS.items()})
+    version = first_match(*((F.col("folder") == folder, name) for folder, (name, _) in PLAN_FOLDERS.items()))
+    return load.with_rows(derive(load.rows, {"plan_version": version}, after="row_no").drop("folder"))
 
 
 def load_statuses(files: DataFrame) -> Load:

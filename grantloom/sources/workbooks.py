@@ -7,12 +7,13 @@ so Spark finds the columns, judges the file and types the cells block by block,
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -102,28 +103,32 @@ def load_workbooks(files: DataFrame, layout: SheetLayout) -> Load:
     """
     headerless = layout.header is Header.NONE
     blocks = _scan(files, layout.cells, measure=headerless, note=layout.note)
-    located = _locate_by_position(blocks, layout) if headerless else _locate_by_heading(blocks, layout)
-    findings = {"rejected": _rejected(located)}
-    if not headerless:
-        findings["headings"] = _deviating_headings(located)
+    if headerless:
+        located = _locate_by_position(blocks, layout, _names(layout.fields))
+        findings = {"rejected": _rejected(located)}
+    else:
+        located = _locate_by_heading(blocks, layout)
+        findings = {"rejected": _rejected(located), "headings": _deviating_headings(located)}
     if layout.note:
         findings["notes"] = blocks.selectExpr("file_id", "file_name", f"{_text_only('note')} AS note").distinct()
+    return Load(_typed_rows(located, layout.fields, "file_name"), findings, (blocks,))
 
-    source = ("file_id", "file_name", "row_no")
-    numbered = list(enumerate(layout.fields))
-    raw_rows = (
-        located.where("reason IS NULL")
-        .selectExpr("file_id", "file_name", "positions", "header_row", "inline(rows)")
-        .where("row_no > header_row")
-        .selectExpr(*source, *(f"cells[positions[{index}]] AS cell_{index}" for index, _ in numbered))
-    )
-    values = (f"{_typed(f'cell_{index}', f.data_type)} AS {quote(f.name)}" for index, f in numbered)
-    rows = (
-        derive_once(raw_rows, "typed", F.expr(f"struct({', '.join(values)})"))
-        .where(" OR ".join(f"typed.{quote(field.name)} IS NOT NULL" for field in layout.fields))
-        .selectExpr(*source, "typed.*")
-    )
-    return Load(rows, findings, (blocks,))
+
+def load_by_folder(files: DataFrame, layouts: Mapping[str, SheetLayout]) -> Load:
+    """Load, in one pass, headerless workbooks whose columns depend on their folder.
+
+    Rows have ``file_id``, ``folder``, ``row_no`` and the fields of all layouts, of which those that
+    their own layout lacks are null. Files of other folders are ignored.
+    """
+    ranges = {layout.cells for layout in layouts.values()}
+    if len(ranges) != 1 or any(layout.header is not Header.NONE for layout in layouts.values()):
+        raise ValueError("the layouts must be headerless and share one cell range")
+    cells = ranges.pop()
+    fields = list(dict.fromkeys(field for layout in layouts.values() for field in layout.fields))
+    present = F.coalesce(*(F.when(F.col("folder") == name, _names(own.fields)) for name, own in layouts.items()))
+    blocks = _scan(files.where(F.col("folder").isin(*layouts)), cells, measure=True)
+    located = _locate_by_position(blocks, SheetLayout(tuple(fields), cells), present)
+    return Load(_typed_rows(located, fields, "folder"), {"rejected": _rejected(located)}, (blocks,))
 
 
 def load_cells(files: DataFrame, cells: CellRange = CellRange(sheet=None)) -> Load:
@@ -254,12 +259,34 @@ def _locate_by_heading(blocks: DataFrame, layout: SheetLayout) -> DataFrame:
     return _reject(located, "size(missing_headings) > 0", "missing_heading", detail)
 
 
-def _locate_by_position(blocks: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Add the ``positions`` of the layout's columns, which follow each other from the range's left."""
-    first = layout.cells.first_column
-    last = first + len(layout.fields) - 1
-    located = blocks.selectExpr("*", f"sequence({first}, {last}) AS positions", "0 AS header_row")
-    return _reject(located, f"width > {last}", "too_wide", "'a value lies in column ' || width")
+def _names(fields: Sequence[Field]) -> Column:
+    return F.lit([field.name for field in fields])
+
+
+def _locate_by_position(blocks: DataFrame, layout: SheetLayout, present: Column) -> DataFrame:
+    """Add the ``positions`` of the layout's columns; those ``present`` follow each other from the range's left."""
+    margin = layout.cells.first_column - 1
+    places = f"transform(wanted, name -> int(nullif(array_position(present, name), 0)) + {margin})"
+    located = blocks.withColumns({"wanted": _names(layout.fields), "present": present})
+    located = located.selectExpr("*", f"{places} AS positions", "0 AS header_row")
+    return _reject(located, f"width > {margin} + size(present)", "too_wide", "'a value lies in column ' || width")
+
+
+def _typed_rows(located: DataFrame, fields: Sequence[Field], origin: str) -> DataFrame:
+    """Turn the accepted blocks into rows of ``file_id``, the file's column ``origin``, ``row_no`` and the fields."""
+    source = ("file_id", origin, "row_no")
+    raw_rows = (
+        located.where("reason IS NULL")
+        .selectExpr("file_id", origin, "positions", "header_row", "inline(rows)")
+        .where("row_no > header_row")
+        .selectExpr(*source, *(f"cells[positions[{index}]] AS cell_{index}" for index in range(len(fields))))
+    )
+    values = (f"{_typed(f'cell_{index}', f.data_type)} AS {quote(f.name)}" for index, f in enumerate(fields))
+    return (
+        derive_once(raw_rows, "typed", F.expr(f"struct({', '.join(values)})"))
+        .where(" OR ".join(f"typed.{quote(field.name)} IS NOT NULL" for field in fields))
+        .selectExpr(*source, "typed.*")
+    )
 
 
 def _reject(blocks: DataFrame, condition: str, reason: str, detail: str) -> DataFrame:
