@@ -97,14 +97,18 @@ STEM_ENDINGS = r"""
 SELECT trip_number, right(regexp_replace(source_file, '\.[^.]*$', ''), 10) AS stem_ending FROM trips
 """
 
-CLEANED_NUMBERS = r"""
-SELECT line_id, im_number,
-    CASE WHEN regexp_full_match(im_number, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-        AND abs(trunc(try_cast(im_number AS DOUBLE))) <= 2147483647
-    THEN trunc(try_cast(im_number AS DOUBLE))::BIGINT END AS cleaned
-FROM plan_lines
+# The integer that ``c.im_number`` means. Only ten significant digits reach the double, which so cannot round up.
+CLEAN_IM_NUMBER = r"""
+CASE WHEN regexp_full_match(c.im_number, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+THEN nullif(try_cast(trunc(try_cast(
+    regexp_extract(c.im_number, '^[^1-9eE]*(?:\.?\d){0,10}')
+    || regexp_replace(regexp_extract(c.im_number, '^[^1-9eE]*(?:\.?\d){0,10}([\d.]*)', 1), '\d', '0', 'g')
+    || regexp_extract(c.im_number, '[eE][+-]?\d+')
+AS DOUBLE)) AS INTEGER), -2147483648)::BIGINT END
 """
 
+CLEANED_NUMBERS = f"SELECT line_id, im_number, {CLEAN_IM_NUMBER} AS cleaned FROM plan_lines c"
+
 FILE_DATES = r"""
 SELECT file_id, file_name, try_strptime(
     regexp_extract(regexp_replace(file_name, '\.[^.]*$', ''), '\d{4}-\d\d-\d\d$'), '%Y-%m-%d'

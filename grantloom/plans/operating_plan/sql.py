@@ -4,11 +4,7 @@ REAL_LINES = """
 SELECT * FROM plan_lines WHERE operating_unit <> 'Office of U.S. Foreign Assistance Resources'
 """
 
-CLEAN_IM_NUMBER = r"""
-CASE WHEN regexp_full_match(c.im_number, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-    AND abs(trunc(try_cast(c.im_number AS DOUBLE))) <= 2147483647
-THEN trunc(try_cast(c.im_number AS DOUBLE))::BIGINT END
-"""
+from grantloom.functions.sql import CLEAN_IM_NUMBER
 
 CONSOLIDATED = f"""
 SELECT c.line_id, a.line_id AS approved_line_id, c.operating_unit, c.spsd_area, c.account, c.bureau,

@@ -7,12 +7,12 @@ from datetime import date
 import numpy as np
 import pytest
 
+from grantloom.functions.sql import CLEAN_IM_NUMBER
 from grantloom.models import offices, partners, queries, segments, staffing
 from grantloom.models.classifier import TextClassifier
 from grantloom.plans.awards import queries as awards
 from grantloom.plans.budget.matrix import AREA_COLUMNS
 from grantloom.plans.budget.sql import REPORT_LINES
-from grantloom.plans.operating_plan.sql import CLEAN_IM_NUMBER
 from grantloom.plans.subawards import queries as subawards
 from grantloom.sources.tables import Inputs
 from tests.support.build import frame, write_inputs

@@ -2,10 +2,12 @@
 
 from datetime import date
 
+import duckdb
 import pytest
 
 from grantloom.functions import queries as functions
 from grantloom.functions.convert import to_integer
+from grantloom.functions.sql import CLEAN_IM_NUMBER
 from grantloom.models.classifier import TextClassifier
 from grantloom.plans.awards import queries as awards
 from grantloom.plans.budget import queries as budget
@@ -72,6 +74,8 @@ def test_integers_are_cut_as_text(spark):
     }
     texts = frame(spark, {"text": "string"}, [(text,) for text in cases])
     assert_same_rows(texts.select("text", to_integer("text")), cases.items())
+    statement = f"SELECT im_number, {CLEAN_IM_NUMBER} FROM unnest(?) c(im_number)"
+    assert_same_rows(duckdb.execute(statement, [list(cases)]).fetchall(), cases.items())
 
 
 def test_a_missing_status_gets_no_class(run):
