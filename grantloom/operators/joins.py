@@ -1,8 +1,8 @@
 """Lookups between hand-kept tables, in which a blank key matches a blank key.
 
-None of these joins carries a broadcast hint. Spark broadcasts the lookup side while its measured
-size allows and shuffles beyond that, where adaptive execution splits the partition of a hot key.
-It can only split the left side, so a key that is hot in the lookup table is salted here.
+No lookup table carries a broadcast hint. Spark broadcasts it while its measured size allows and
+shuffles beyond that, where adaptive execution splits the partition of a hot key. It can only split
+the left side, so a key that is hot in the lookup table is salted here.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ JoinKeys = Sequence[str] | Mapping[str, str] | None
 # What one task may hold of a lookup table. No result depends on these sizes.
 ROWS_PER_TASK = 1_000_000
 BYTES_PER_TASK = 32 << 20
+MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
 
 
@@ -126,10 +127,10 @@ def _join(
 
 
 def _hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Estimate which keys fill more than one task, and how many (``_ways``)."""
-    sample = columns.keep(table, keys).sample(_SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, seed=0)
+    """Estimate which keys fill more than one task, and how many (``_ways``); return the hottest of them."""
+    sample = columns.keep(table, keys).sample(fraction=_SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, seed=0)
     ways = sample.groupBy(*quote_all(keys)).agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_TASK).alias("_ways"))
-    return materialize(ways.where("_ways > 1"))
+    return materialize(ways.where("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_HOT_KEYS))
 
 
 def _salted_lookup(
@@ -138,7 +139,9 @@ def _salted_lookup(
     """Deal the matches of each hot key into shares, and send a copy of the rows with that key to each share.
 
     A hot key always has a match, so a copy that meets an empty share is dropped rather than filled with nulls.
+    The hot keys are broadcast: a shuffle to meet them would gather each in one task before it is dealt out.
     """
+    hot_keys = F.broadcast(hot_keys)
     ways = F.coalesce("_ways", F.lit(1))
     scatter = F.xxhash64(*quote_all(table.columns), F.spark_partition_id())
     shares = _join(table, hot_keys, {name: name for name in keys.values()}, "left")
