@@ -82,6 +82,6 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     tasks = task_count(rows.sparkSession)
     total = max(rows.count(), 1)
     sampled = min(total, tasks * _SAMPLED_ROWS_PER_TASK)
-    keys = rows.select(F.xxhash64(*on).alias("_hot_key")).sample(sampled / total, seed=0)
+    keys = rows.select(F.xxhash64(*on).alias("_hot_key")).sample(fraction=sampled / total, seed=0)
     ways = keys.groupBy("_hot_key").agg(F.ceil(F.count("*") * tasks / sampled).alias("_ways"))
     return materialize(ways.where("_ways > 1").orderBy(F.desc("_ways")).limit(tasks))
