@@ -16,6 +16,11 @@ KEY = ("doc_id", "variant")
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def words_digest(text: Column) -> Column:
+    """Return the SHA-256 of a text's words joined by one space; a null text has none."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")), 256)
+
+
 def keyed(docs: DataFrame, *values: Column | str, variant: Column | None = None) -> DataFrame:
     """Select the key of each document and ``values``. By default the variant hashes the text."""
     variant = F.xxhash64("text") if variant is None else variant

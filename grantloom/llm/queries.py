@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from grantloom.llm.boilerplate import remove_boilerplate
 from grantloom.llm.decontamination import flag_contaminated
+from grantloom.llm.documents import words_digest
+from grantloom.llm.filter_audit import audit_filters, screen_documents
 from grantloom.llm.licenses import scan_licenses
 from grantloom.llm.mixing import cycling_weights, plan_mix
 from grantloom.llm.pseudonyms import pseudonymize
+from grantloom.llm.sharding import Ring, assign_shards
 from grantloom.llm.simhash import near_duplicate_groups
 from grantloom.llm.substrings import remove_repeated_passages
 from grantloom.llm.toxicity import THRESHOLD, fit_toxicity
+from grantloom.workspace import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
+FILTER_LETTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbolic", "E": "copied"}
+N_SHARDS = 40
 
 # Spark hides the value of a setting whose name has "secret" in it from its logs.
 PSEUDONYM_KEY_SETTING = "spark.grantloom.pseudonyms.secret"
@@ -100,8 +106,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of every document that repeat an earlier one, and digest the words that are left."""
     docs = remove_repeated_passages(read_documents(spark, data_dir))
-    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
-    return docs.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return docs.select("doc_id", "n_words", "n_removed", words_digest(F.col("text")).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +114,36 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     plan = plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS))
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per source what five filters remove in each of their 120 orders, and the labelled documents that it costs.
+
+    A null source is the empty one. A document is good or toxic if any of its labels says so.
+    """
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
+    audit = audit_filters(
+        screen_documents(read_table(spark, data_dir, "documents")).join(labels, "doc_id", "left"),
+        {letter: F.col(flag) for letter, flag in FILTER_LETTERS.items()},
+        F.coalesce("source", F.lit("")),
+        losses={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the documents into 40 shards whose counts are at most one apart, keeping equal texts together if they fit.
+
+    A null text is empty. A document's ``size`` is the bytes of its text plus 16 for its record.
+    """
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(content).cast("long") + 16).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.xxhash64(content).alias("text_hash"),
+    )
+    return assign_shards(materialize(docs), Ring(N_SHARDS), "text_hash").selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "home_shard"
+    )
