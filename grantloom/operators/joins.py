@@ -7,7 +7,7 @@ the left side, so a key that is hot in the lookup table is salted here.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def lookup(
         fans_out: One key may hold much of ``table``, so split its matches over tasks. This scans a
             large ``table`` once more, right away. The keys must have the same types on both sides.
     """
-    keys = _key_pairs(rows, table, on)
+    keys = key_pairs(rows, table, on)
     if unique:
         table = _with_unique_keys(table, list(keys.values()))
     clashes = [n for n in columns.columns_except(table, keys.values()) if n in rows.columns]
@@ -67,26 +67,32 @@ def unmatched(rows: DataFrame, baseline: DataFrame, on: JoinKeys = None, *, is_d
     Only the left side of an anti join can be split, so the baseline is first reduced to its distinct
     keys, unless it ``is_distinct`` already.
     """
-    keys = _key_pairs(rows, baseline, on)
+    keys = key_pairs(rows, baseline, on)
     known = columns.keep(baseline, list(keys.values()))
     return _join(rows, known if is_distinct else known.distinct(), keys, "left_anti")
 
 
 def matched(rows: DataFrame, wanted: DataFrame, on: JoinKeys = None) -> DataFrame:
     """Keep the rows whose keys are in ``wanted``, which should hold each key about once."""
-    return _join(rows, wanted, _key_pairs(rows, wanted, on), "left_semi")
+    return _join(rows, wanted, key_pairs(rows, wanted, on), "left_semi")
 
 
 def lookup_with_fallback(
-    rows: DataFrame, overrides: DataFrame, defaults: DataFrame, *, value: str, flag: str
+    rows: DataFrame,
+    overrides: DataFrame,
+    defaults: DataFrame,
+    *,
+    value: str,
+    flag: str,
+    between: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Attach ``value`` from ``overrides`` where it is known there, else from ``defaults``.
 
     Each table is matched on the columns that it shares with ``rows``. ``flag`` tells whether an
-    override won.
+    override won. The rows pass through ``between`` after the first of the two lookups.
     """
-    override_keys, default_keys = _key_pairs(rows, overrides, None), _key_pairs(rows, defaults, None)
-    rows = lookup(rows, overrides, override_keys)
+    override_keys, default_keys = key_pairs(rows, overrides, None), key_pairs(rows, defaults, None)
+    rows = between(lookup(rows, overrides, override_keys))
     rows = lookup(rows, columns.rename(defaults, {value: "_default"}), default_keys)
     resolved = {flag: F.isnotnull(column(value)), value: F.coalesce(column(value), "_default")}
     return rows.withColumns(resolved).drop("_default")
@@ -103,7 +109,8 @@ def attach_row(rows: DataFrame, parameters: DataFrame) -> DataFrame:
     )
 
 
-def _key_pairs(rows: DataFrame, table: DataFrame, on: JoinKeys) -> dict[str, str]:
+def key_pairs(rows: DataFrame, table: DataFrame, on: JoinKeys) -> dict[str, str]:
+    """Map the key names of ``rows`` to those of ``table``, and check that both have them."""
     if on is None:
         on = [name for name in rows.columns if name in table.columns]
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
