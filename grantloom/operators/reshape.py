@@ -1,4 +1,4 @@
-"""Stacking tables and turning wide columns into rows or tags."""
+"""Stacking tables, turning wide columns into rows or tags, and rows into wide columns."""
 
 from __future__ import annotations
 
@@ -55,6 +55,31 @@ def unpivot_span(
     return rows.unpivot(quote_all(columns.columns_except(rows, wide)), quote_all(wide), name, value)
 
 
+def pivot(
+    rows: DataFrame,
+    by: Sequence[str],
+    label: str,
+    declared: Mapping[object, str],
+    measures: Mapping[str, Column],
+    *,
+    other: str | None = None,
+) -> DataFrame:
+    """Give each key one row, with a column ``<name>_<measure>`` for every declared name and aggregate.
+
+    ``declared`` maps values of ``label`` to names, and several values may share one. The columns do not
+    depend on the data, so no scan is spent on finding them, and a cell without rows is null. Rows with
+    any other label, null included, go to the name ``other``. Without one they fail the query, which
+    names the label: Spark's own pivot would drop them silently.
+    """
+    names = list(dict.fromkeys([*declared.values(), *filter(None, [other])]))
+    cells = [f"{name}_{measure}" for name in names for measure in measures]
+    columns.require_distinct_names([*by, *cells])
+    refusal = F.raise_error(F.printf(F.lit("undeclared %s '%s'"), F.lit(label), column(label).cast("string")))
+    places = (F.when(column(label).eqNullSafe(value), name) for value, name in declared.items())
+    placed = rows.withColumn("_cell", F.coalesce(*places, F.lit(other) if other else refusal))
+    return placed.groupBy(*quote_all(by)).pivot("_cell", names).agg(*measures.values()).toDF(*by, *cells)
+
+
 def positive_tags(
     rows: DataFrame, by: Sequence[str], labels: Mapping[str, str], *, position: str, name: str
 ) -> DataFrame:

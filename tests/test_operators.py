@@ -166,3 +166,14 @@ def test_frequent_values_survive_a_flood_of_nulls_and_unique_values(spark):
     value = "CASE WHEN id < 100 THEN 'early' WHEN id < 199 THEN 'rare' WHEN id < 10000 THEN string(id) END"
     rows = spark.range(0, 200_000, 1, 7).selectExpr(f"{value} AS x", "string(NULL) AS y")
     assert_same_rows(sketches.frequent_values(rows, ["x", "y"], 100), [("x", "early", 100)])
+
+
+def test_a_pivot_keeps_or_names_every_undeclared_label(spark):
+    rows = [("a", "x", 1), ("a", "X", 2), ("a", "y ", 4), ("a", None, 8), (None, "y", 16)]
+    rows = frame(spark, {"the key": "string", "label": "string", "v": "int"}, rows)
+    arguments = rows, ["the key"], "label", {"x": "ex", "X": "ex", "y": "why", "z": "zed"}, {"sum": F.sum("v")}
+    wide = reshape.pivot(*arguments, other="rest")
+    assert wide.columns == ["the key", "ex_sum", "why_sum", "zed_sum", "rest_sum"]
+    assert_same_rows(wide, [("a", 3, None, None, 12), (None, None, 16, None, None)])
+    with pytest.raises(Exception, match="undeclared label '(y |null)'"):
+        reshape.pivot(*arguments).collect()
