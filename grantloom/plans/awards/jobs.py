@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.convert import report_date
 from grantloom.operators.joins import lookup, unmatched
-from grantloom.plans.awards import master, obligations
+from grantloom.plans.awards import ledger, master, obligations
 from grantloom.plans.lookups import LOOKUPS, VENDORS, read_tab
 from grantloom.plans.subawards.baseline import read_assignments
 from grantloom.sinks.archive import archive_by_day
+from grantloom.sinks.history import write_snapshot
 from grantloom.sinks.staging import stage
 from grantloom.sinks.store import TableStore
 from grantloom.sources import exports
@@ -29,6 +30,8 @@ MERGED = "obligations_merged"
 SUMMARY_ROWS = "award_summary_rows"
 AMBIGUOUS_VENDORS = "ambiguous_vendors"
 RUNNING_AWARDS = "running_awards"
+LEDGER = "obligation_ledger"
+AUDIT_SAMPLES = "obligation_audit_samples"
 
 _LAST_KNOWN = ("vendor_name", "managing_organization", "cor_aor_name")
 _MAX_PARTS = 16
@@ -65,6 +68,17 @@ def publish_merged_obligations(inputs: Inputs, store: TableStore) -> None:
     store.replace(MERGED, obligations.merge_extracts(inputs.table("obligations")))
 
 
+def publish_ledger(inputs: Inputs, store: TableStore) -> None:
+    """Publish the merged obligation lines with their awards' running balances."""
+    store.replace(LEDGER, ledger.running_balances(inputs.table("obligations")))
+
+
+def draw_audit_sample(inputs: Inputs, store: TableStore, run_date: date) -> None:
+    """Publish the audit sample of a date beside those of other dates."""
+    sample = ledger.audit_sample(inputs.table("obligations"), run_date)
+    write_snapshot(store, AUDIT_SAMPLES, sample, run_date, dict(sample.dtypes))
+
+
 def publish_vendors(inputs: Inputs, store: TableStore) -> None:
     """Publish the award-to-vendor lookup, and separately the awards that it would match twice."""
     summaries = stage(store, SUMMARY_ROWS, exports.load_award_vendors(inputs.deliveries("award_summary")))

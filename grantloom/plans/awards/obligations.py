@@ -46,6 +46,13 @@ def distinct_lines(obligations: DataFrame, *wanted: ColumnOrName) -> DataFrame:
     return lines.distinct().drop("fingerprint")
 
 
+def merged_lines(obligations: DataFrame, *wanted: str) -> DataFrame:
+    """Like :func:`distinct_lines`, with the ``line_id`` that :func:`merge_extracts` gives each line."""
+    first_copy = F.coalesce(F.min(F.when(~is_trailing(), F.col("line_id"))), F.min("line_id"))
+    lines = award_lines(obligations).groupBy(fingerprint(LINE_CONTENT), *wanted).agg(first_copy.alias("line_id"))
+    return lines.select("line_id", *wanted)
+
+
 def merge_extracts(obligations: DataFrame) -> DataFrame:
     """Return each award line once, with the origin of its first copy and its copies per extract."""
     first_copy = F.min(F.struct(is_trailing(), "line_id", "source_extract"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantloom.plans.awards import jobs, master, obligations, profiles
+from grantloom.plans.awards import jobs, ledger, master, obligations, profiles
 from grantloom.plans.lookups import LOOKUPS, VENDORS, import_tabs
 from grantloom.sinks.staging import stage
 from grantloom.sources import exports
@@ -105,6 +105,27 @@ def obligations_by_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return obligations.totals_by_fiscal_year(Inputs(spark, data_dir).table("obligations"))
 
 
+def obligation_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every merged obligation line its award's balance so far, and mark where that is below zero."""
+    return ledger.running_balances(Inputs(spark, data_dir).table("obligations"))
+
+
+def deobligation_later_subawards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each de-obligation how many subawards its award still made in the next 90 days, and for how much."""
+    inputs = Inputs(spark, data_dir)
+    return ledger.subawards_after_deobligations(inputs.table("obligations"), inputs.table("subawards"))
+
+
+def obligation_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a repeatable sample of 100 obligation lines per managing organisation, favouring large amounts."""
+    return ledger.audit_sample(Inputs(spark, data_dir).table("obligations"), TRIAL_DATE)
+
+
+def obligation_audit_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each organisation's net obligations with the estimate from its audit sample, and that one's error."""
+    return ledger.audit_estimates(Inputs(spark, data_dir).table("obligations"), TRIAL_DATE)
+
+
 def entity_top_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten largest vendors of each owning entity and fiscal year."""
     inputs = Inputs(spark, data_dir)

@@ -188,3 +188,38 @@ FROM obligations UNPIVOT (value FOR column_name IN (document_number, vendor_name
 GROUP BY column_name, value
 QUALIFY count(*) * 100 >= sum(count(*)) OVER (PARTITION BY column_name)
 """
+
+RUNNING_BALANCES = f"""
+SELECT line_id, document_number, obligation_date, obligated_amount, row_number() OVER w AS line_no,
+    coalesce(sum(obligated_amount) OVER w, 0)::DECIMAL(28,2) AS balance, balance < 0 AS overdrawn
+FROM ({MERGED_OBLIGATIONS}) WINDOW w AS (PARTITION BY document_number ORDER BY line_id)
+"""
+
+SUBAWARDS_AFTER_DEOBLIGATIONS = f"""
+WITH current AS (
+    FROM subawards WHERE document_number IS NOT NULL AND subaward_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY document_number, subaward_number
+        ORDER BY subaward_action_date DESC NULLS LAST, subaward_amount DESC NULLS LAST) = 1
+)
+SELECT line_id, o.document_number, obligation_date, obligated_amount, count(subaward_number) AS subaward_count,
+    coalesce(sum(subaward_amount), 0)::DECIMAL(28,2) AS subawarded
+FROM ({MERGED_OBLIGATIONS}) o
+LEFT JOIN current s ON s.document_number = o.document_number
+    AND subaward_action_date BETWEEN obligation_date + 1 AND obligation_date + 90
+WHERE obligated_amount < 0 GROUP BY ALL
+"""
+
+AUDIT_SAMPLE = f"""
+WITH lots AS (
+    SELECT *, abs(obligated_amount)::DOUBLE * 2 ** 52
+        / (('0x' || sha256('2023-07-03:' || line_id)[:13])::BIGINT + 1) AS priority
+    FROM ({MERGED_OBLIGATIONS}) WHERE obligated_amount <> 0
+)
+SELECT line_id, managing_organization, document_number, obligated_amount, (row_number() OVER w)::INT AS draw_no,
+    coalesce(nth_value(priority, 101) OVER w, 0) AS threshold,
+    sign(obligated_amount) * greatest(abs(obligated_amount)::DOUBLE, threshold) AS estimated_amount
+FROM lots
+WINDOW w AS (PARTITION BY managing_organization ORDER BY priority DESC, line_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+QUALIFY draw_no <= 100
+"""

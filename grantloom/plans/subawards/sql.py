@@ -1,6 +1,6 @@
 """The subaward queries stated plainly in DuckDB SQL; the tests hold the Spark jobs to these."""
 
-from grantloom.plans.awards.sql import AWARD_OFFICES, DISTINCT_LINES, PRIME_AWARDS
+from grantloom.plans.awards.sql import AWARD_OFFICES, DISTINCT_LINES, OFFICER_PERIODS, PRIME_AWARDS
 
 AWARD = "cor_aor_name, managing_organization, document_number, header_description, vendor_name"
 
@@ -220,3 +220,21 @@ FROM (
         ORDER BY subaward_action_date DESC NULLS LAST, subaward_amount DESC NULLS LAST) = 1
 ) f
 """
+
+_ACTION = "document_number, subaward_number, subaward_action_date, subaward_amount, subawardee_name"
+
+OFFICERS_IN_FORCE = f"""
+SELECT s.*, p.cor_aor_name AS officer_in_force, valid_from AS officer_since,
+    p.cor_aor_name <> s.cor_aor_name AS officer_differs
+FROM (SELECT {_ACTION}, cor_aor_name FROM subawards) s
+LEFT JOIN ({OFFICER_PERIODS}) p ON p.document_number = s.document_number
+    AND subaward_action_date >= valid_from AND subaward_action_date < coalesce(valid_to, 'infinity'::DATE)
+"""
+
+FUNDING_FLAGS = f"""
+SELECT s.*, max(obligation_date) AS last_funded_on, count(obligation_date) = 0 AS unfunded
+FROM (SELECT DISTINCT {_ACTION} FROM subawards WHERE document_number IS NOT NULL AND subaward_action_date IS NOT NULL) s
+LEFT JOIN (FROM obligations WHERE obligated_amount > 0) o ON o.document_number = s.document_number
+    AND obligation_date BETWEEN subaward_action_date - 365 AND subaward_action_date
+GROUP BY ALL
+"""
