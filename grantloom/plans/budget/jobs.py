@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantloom.operators.columns import keep_span
 from grantloom.operators.grouping import count_by
-from grantloom.plans.budget import matrix, validation
+from grantloom.plans.budget import matrix, reports, validation
 from grantloom.plans.lookups import read_tab
 from grantloom.sinks.archive import archive_by_day
 from grantloom.sinks.staging import stage
@@ -26,6 +26,8 @@ MECHANISMS = "budget_mechanisms"
 PARTNER_ROWS = "budget_partner_rows"
 PARTNER_VIEW = "budget_partner_view"
 PARTNER_PROFILE = "budget_partner_profile"
+TBD_COUNTS = "budget_tbd_counts"
+BY_CYCLE = "budget_by_cycle"
 ACCEPTED_LINES = "budget_accepted"
 QUARANTINED_LINES = "budget_quarantine"
 
@@ -79,6 +81,24 @@ def publish_mechanisms(inputs: Inputs, store: TableStore) -> None:
     store.replace(MECHANISMS, matrix.build_mechanisms(inputs.table("budget_lines"), *_lookups(inputs, store)))
 
 
+def publish_tbd_counts(
+    inputs: Inputs,
+    store: TableStore,
+    *,
+    agency: str = matrix.COUNTED_AGENCY,
+    excluded_cycle: str = matrix.EXCLUDED_CYCLE,
+) -> None:
+    """Publish per cycle how many of an agency's funded mechanisms still lack a partner."""
+    budget, lookups = inputs.table("budget_lines"), _lookups(inputs, store)
+    counts = matrix.count_tbd_mechanisms(budget, *lookups, agency=agency, excluded_cycle=excluded_cycle)
+    store.replace(TBD_COUNTS, counts)
+
+
+def publish_funding_by_cycle(inputs: Inputs, store: TableStore, *, strict: bool = False) -> None:
+    """Publish each unit's funding with one column per planning cycle."""
+    store.replace(BY_CYCLE, reports.funding_by_cycle(inputs.table("budget_lines"), strict=strict))
+
+
 def validate_lines(inputs: Inputs, store: TableStore) -> None:
     """Split the budget lines into an accepted table and a quarantine that gives the reasons."""
     judged = validation.judge_lines(inputs.table("budget_lines"), read_tab(inputs, store, "units"))

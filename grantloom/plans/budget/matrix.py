@@ -26,6 +26,10 @@ IMPLEMENTING = "Implementing Mechanism"
 MANAGEMENT = "Management and Operations"
 TBD_PARTNER = "TBD"
 
+# Whose open mechanisms are counted, and in which cycle they are not, unless a run says otherwise.
+COUNTED_AGENCY = "USAID"
+EXCLUDED_CYCLE = "2021 COP"
+
 # The area columns that tag a mechanism, with their labels.
 AREA_LABELS = {
     "agyw": "AGYW",
@@ -120,8 +124,8 @@ def count_tbd_mechanisms(
     units: DataFrame,
     partner_types: DataFrame,
     *,
-    agency: str = "USAID",
-    excluded_cycle: str = "2021 COP",
+    agency: str = COUNTED_AGENCY,
+    excluded_cycle: str = EXCLUDED_CYCLE,
 ) -> DataFrame:
     """Count per cycle the agency's funded mechanisms whose partner is still to be determined."""
     # Both columns belong to the key of the totals, so filtering on them first changes no total.

@@ -107,6 +107,17 @@ def partner_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.partner_groups(Inputs(spark, data_dir).table("budget_lines"))
 
 
+def budget_cycle_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out each unit's planned funding with one column per cycle, and one for all undeclared cycles."""
+    return reports.funding_by_cycle(Inputs(spark, data_dir).table("budget_lines"))
+
+
+def partner_vendor_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match budget partners to registered vendors by the words of their names."""
+    inputs = Inputs(spark, data_dir)
+    return reports.matching_vendors(inputs.table("budget_lines"), inputs.table("award_register"))
+
+
 def _budget_and_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return inputs.table("budget_lines"), inputs.tab("units"), inputs.table("partner_types")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from grantloom.operators.filters import drop_missing
 from grantloom.operators.graph import connected_components
 from grantloom.operators.grouping import first_per_key
 from grantloom.operators.joins import lookup
+from grantloom.operators.reshape import pivot
+from grantloom.operators.similarity import similarity_join, words
 from grantloom.plans.budget.matrix import (
     AREA_COLUMNS,
     FUNDING,
@@ -26,6 +31,11 @@ from grantloom.workspace import materialize
 # What people enter for a partner whose number they do not know.
 PLACEHOLDER_NUMBERS = ("", "000000000")
 
+# The planning cycles that have a column of their own, with its name.
+CYCLE_COLUMNS = {f"{year} COP": f"cop_{year}" for year in range(2018, 2024)}
+
+NAME_SIMILARITY = Fraction(7, 10)
+
 
 def area_funding(budget: DataFrame) -> DataFrame:
     """Turn the area columns into funding per cycle, unit and area.
@@ -163,3 +173,35 @@ def partner_groups(budget: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), total("funding").alias("group_funding")
     )
     return lookup(members.drop("funding"), groups, ["group_name"])
+
+
+def funding_by_cycle(
+    budget: DataFrame, cycles: Mapping[str, str] = CYCLE_COLUMNS, *, strict: bool = False
+) -> DataFrame:
+    """Lay out each unit's planned funding with one column per declared cycle, and its total.
+
+    Lines of any other cycle are summed and counted in columns of their own, or with ``strict`` fail the
+    query. A sum skips missing amounts, and is null without any.
+    """
+    measures = {"funding": F.sum(FUNDING), "lines": F.count("planning_cycle")}
+    other = None if strict else "other"
+    wide = pivot(report_lines(budget), ["operating_unit"], "planning_cycle", cycles, measures, other=other)
+    if strict:
+        wide = wide.withColumns({"other_funding": F.lit(None).cast(MONEY_TOTAL), "other_lines": F.lit(None)})
+    sums = [F.col(f"{name}_funding").alias(name) for name in dict.fromkeys(cycles.values())]
+    sums.append(F.col("other_funding").alias("other_cycles"))
+    funding = F.when(F.coalesce(*sums).isNotNull(), sum(map(F.zeroifnull, sums))).cast(MONEY_TOTAL)
+    other_lines = F.expr("coalesce(other_lines, 0L) AS other_lines")
+    return wide.select("operating_unit", *sums, other_lines, funding.alias("total_funding"))
+
+
+def matching_vendors(budget: DataFrame, register: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> DataFrame:
+    """Match each named partner to all registered vendors whose names have mostly the same words.
+
+    Word order, case and punctuation do not matter. A partner without a match is listed once, with nulls.
+    """
+    partners = report_lines(budget).where(F.col("partner_name") != TBD_PARTNER).select("partner_name").distinct()
+    vendors = register.select("vendor_name").distinct()
+    tokens = words("partner_name"), words("vendor_name")
+    matches = similarity_join(materialize(partners), materialize(vendors), *tokens, threshold, keep_unmatched=True)
+    return matches.withColumnRenamed("shared", "shared_words")

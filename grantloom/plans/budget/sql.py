@@ -186,3 +186,34 @@ SELECT partner_name, min(other) AS group_name, count(*) AS group_size,
     coalesce(sum(funding), 0)::DECIMAL(28,2) AS group_funding
 FROM reach JOIN funded USING (other) GROUP BY ALL
 """
+
+_CYCLE_SUMS = ", ".join(
+    f"(sum(total_planned_funding) FILTER (planning_cycle = '{year} COP'))::DECIMAL(28,2) AS cop_{year}"
+    for year in range(2018, 2024)
+)
+
+FUNDING_BY_CYCLE = f"""
+SELECT operating_unit, {_CYCLE_SUMS},
+    (sum(total_planned_funding) FILTER (NOT declared))::DECIMAL(28,2) AS other_cycles,
+    count(*) FILTER (NOT declared) AS other_lines, sum(total_planned_funding)::DECIMAL(28,2) AS total_funding
+FROM (SELECT *, regexp_full_match(planning_cycle, '20(1[89]|2[0-3]) COP') AS declared FROM ({REPORT_LINES}))
+GROUP BY operating_unit
+"""
+
+MATCHING_VENDORS = rf"""
+WITH partners AS (
+    SELECT partner_name, list_distinct(regexp_extract_all(lower(partner_name), '[\pL\pN]+')) AS own
+    FROM (SELECT DISTINCT partner_name FROM ({REPORT_LINES}) WHERE partner_name <> 'TBD')
+),
+vendors AS (
+    SELECT vendor_name, list_distinct(regexp_extract_all(lower(vendor_name), '[\pL\pN]+')) AS other
+    FROM (SELECT DISTINCT vendor_name FROM award_register)
+),
+pairs AS (
+    SELECT partner_name, vendor_name, count(*)::INT AS shared_words, len(own) + len(other) - count(*) AS either
+    FROM (SELECT *, unnest(own) AS word FROM partners) JOIN (SELECT *, unnest(other) AS word FROM vendors) USING (word)
+    GROUP BY partner_name, vendor_name, own, other
+)
+SELECT partner_name, vendor_name, shared_words, shared_words / either AS similarity
+FROM partners LEFT JOIN (FROM pairs WHERE 10 * shared_words >= 7 * either) USING (partner_name)
+"""
