@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on a Hadoop-compatible file system. Nothing here deletes or overwrites a file."""
+    """A path on a Hadoop-compatible file system. None of its methods deletes or overwrites a file."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -27,6 +27,10 @@ class Folder:
             raise FileNotFoundError(self.path)
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def size(self) -> int:
+        """Return the bytes of all files at or below the path, as the file system reports them."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def is_folder(self) -> bool:
         """Tell whether the path exists and is a folder rather than a file."""
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
@@ -75,3 +79,16 @@ class Folder:
         target = self._new_path(self._path, name)
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
+
+
+class OwnFolder(Folder):
+    """A folder under a new random name, so that all in it comes from this process. Only such a one can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it, if anything was."""
+        if not self._system.delete(self._path, True) and self.exists():
+            raise OSError(f"could not remove {self.path}")

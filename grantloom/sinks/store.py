@@ -7,8 +7,10 @@ parts then makes the change visible::
     <root>/<table>/_versions/00000002.json
 
 A job that stops before its version file exists has changed nothing, and a table can be replaced by
-a query that reads it. Nothing is ever deleted: :meth:`TableStore.unused_parts` names the folders
-that a retention policy may remove. A table must have one writer at a time.
+a query that reads it. A table must have one writer at a time.
+
+No write deletes anything. :meth:`TableStore.clean` frees the unused parts that the store wrote itself,
+and :meth:`TableStore.unused_parts` names those of earlier runs, for a retention policy to remove.
 """
 
 from __future__ import annotations
@@ -16,27 +18,28 @@ from __future__ import annotations
 import itertools
 import json
 import re
-import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.errors import ConcurrentWriteError, SchemaError
-from grantloom.filesystem import Folder
+from grantloom.filesystem import Folder, OwnFolder
 from grantloom.functions.names import quote, quote_all
 from grantloom.operators import columns
 from grantloom.operators.joins import lookup, matched, unmatched
-from grantloom.workspace import materialize, scratch_folder
+from grantloom.workspace import materialize, scratch_folder, task_count
 
 _PART = "store_part"
 _NAME = re.compile(r"[A-Za-z0-9][\w -]*")
 
 
 @dataclass
-class _Version:
+class Version:
     """What a table consists of. ``parts`` maps each folder to the label it was written under."""
 
     number: int = 0
@@ -45,6 +48,12 @@ class _Version:
     partition_by: list[str] = field(default_factory=list)
     parts: dict[str, str | None] = field(default_factory=dict)
     labels: list[str] = field(default_factory=list)
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 0
+
+    def schema(self) -> str:
+        """Return the columns as DDL text."""
+        return ", ".join(f"{quote(column)} {data_type}" for column, data_type in self.columns.items())
 
 
 @dataclass(frozen=True)
@@ -53,6 +62,8 @@ class TableStore:
 
     spark: SparkSession
     root: str
+    # The parts whose write through this store or its documents has ended, with their store and table.
+    _written: list[tuple[TableStore, str, OwnFolder]] = field(default_factory=list, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> TableStore:
@@ -61,7 +72,7 @@ class TableStore:
 
     def document(self, name: str) -> TableStore:
         """Return a nested store, whose tables are addressed by document and tab."""
-        return TableStore(self.spark, self.path(name))
+        return type(self)(self.spark, self.path(name), self._written)
 
     def path(self, name: str) -> str:
         """Return the folder of a table or document."""
@@ -73,6 +84,10 @@ class TableStore:
         """Tell whether the table has been published."""
         return self._version_files(name).exists(_file_name(1))
 
+    def version(self, name: str) -> int:
+        """Return the number of writes that have been published to the table."""
+        return self._latest(name).number
+
     def labels(self, name: str) -> list[str]:
         """Return the labels of the writes that the table holds, oldest first."""
         return self._latest(name).labels
@@ -90,13 +105,41 @@ class TableStore:
         version = self._latest(name)
         return self._read_parts(name, version, list(version.parts), columns.keep(keys, version.key))
 
+    def appended_since(self, name: str, number: int) -> DataFrame | None:
+        """Read the rows added after a version, or return ``None`` if the table has changed in another way too."""
+        old, new = self._version(name, number), self._latest(name)
+        if new.key or not old.parts.keys() <= new.parts.keys():
+            return None
+        added = [part for part in new.parts if part not in old.parts]
+        return self._read_parts(name, new, added) if added else self.read(name).limit(0)
+
+    def folders(self, name: str) -> list[str]:
+        """Return the folders that a read of the table opens."""
+        return [f"{self.path(name)}/{part}" for part in self._latest(name).parts]
+
     def part_count(self, name: str) -> int:
         """Return the number of parts that a read of the table opens."""
         return len(self._latest(name).parts)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Create the table, or replace all of its rows and columns."""
-        self._publish(name, _Version(self._latest(name).number), rows)
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        label: str | None = None,
+        bucket_by: Sequence[str] = (),
+        audit: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Create the table, or replace all of its rows and columns.
+
+        Args:
+            bucket_by: Keep the table, and all that is appended to it, in one bucket per task of the session.
+                A join on plain equality of these columns then shuffles only its other side.
+            audit: Gets the rows as they were written, before readers do. If it raises, the table stays as it was.
+        """
+        buckets = task_count(self.spark) if bucket_by else 0
+        version = Version(self._latest(name).number, bucket_by=list(bucket_by), buckets=buckets)
+        self._publish(name, version, rows, label, audit)
 
     def append(self, name: str, rows: DataFrame, *, label: str | None = None) -> None:
         """Add rows, matching columns by name. A ``label`` that the table already holds is skipped."""
@@ -149,15 +192,58 @@ class TableStore:
         in_use = self._latest(name).parts
         return [f"{self.path(name)}/{folder}" for folder in folders if folder not in in_use]
 
+    def sizes(self, name: str) -> tuple[int, int]:
+        """Measure on the file system the bytes of the table's unused parts, and those of all its parts."""
+        unused, used = (
+            sum(Folder(self.spark, folder).size() for folder in folders)
+            for folders in (self.unused_parts(name), self.folders(name))
+        )
+        return unused, unused + used
+
+    def clean(self) -> int:
+        """Remove the replaced and never published parts that were written through this store; return their bytes.
+
+        Writes that are under way, and all that another store object or process wrote, are left alone. A
+        DataFrame that still reads a replaced part fails afterwards. If stopped, this can be called again.
+        """
+        # The parts are taken first: each of them is by now either listed by a version, or never will be.
+        ended, freed = list(self._written), 0
+        tables = {(store, name) for store, name, _ in ended}
+        in_use = {folder for store, name in tables for folder in store.folders(name)}
+        for store, name, part in ended:
+            if part.path not in in_use:
+                freed += part.size()
+                part.remove()
+                self._written.remove((store, name, part))
+        return freed
+
+    def _scan(self, name: str, version: Version, parts: Sequence[str]) -> DataFrame:
+        folders = [f"{self.path(name)}/{part}" for part in parts]
+        if version.buckets:
+            return reduce(DataFrame.union, (self.spark.table(self._register(folder, version)) for folder in folders))
+        reader = self.spark.read.schema(f"{version.schema()}, {_PART} string")
+        return reader.option("basePath", self.path(name)).parquet(*folders)
+
+    def _write(self, rows: DataFrame, folder: str, version: Version) -> None:
+        if version.buckets:
+            writer = rows.repartition(version.buckets, *quote_all(version.bucket_by)).write.option("path", folder)
+            writer.bucketBy(version.buckets, version.bucket_by).saveAsTable(_catalog_name(folder), "parquet")
+        else:
+            rows.write.parquet(folder, partitionBy=version.partition_by or None)
+
+    def _register(self, folder: str, version: Version) -> str:
+        """Spark knows of buckets only through its catalogue, which a new session may have to be told again."""
+        table, location = _catalog_name(folder), folder.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({version.schema()}) USING parquet LOCATION '{location}' "
+            f"CLUSTERED BY ({', '.join(quote_all(version.bucket_by))}) INTO {version.buckets} BUCKETS"
+        )
+        return table
+
     def _read_parts(
-        self, name: str, version: _Version, parts: Sequence[str], keys: DataFrame | None = None
+        self, name: str, version: Version, parts: Sequence[str], keys: DataFrame | None = None
     ) -> DataFrame:
-        declared = [f"{quote(column)} {data_type}" for column, data_type in version.columns.items()]
-        rows = (
-            self.spark.read.schema(", ".join([*declared, f"{_PART} string"]))
-            .option("basePath", self.path(name))
-            .parquet(*(f"{self.path(name)}/{part}" for part in parts))
-        )
+        rows = self._scan(name, version, parts)
         if keys is not None:
             rows = matched(rows, keys, version.key)
         if version.key and len(parts) > 1:
@@ -181,7 +267,14 @@ class TableStore:
         if label not in version.labels:
             self._publish(name, version, rows, label)
 
-    def _publish(self, name: str, version: _Version, rows: DataFrame, label: str | None = None) -> None:
+    def _publish(
+        self,
+        name: str,
+        version: Version,
+        rows: DataFrame,
+        label: str | None = None,
+        audit: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Write ``rows`` as one more part of ``version``, and make the result the next version."""
         offered = dict(rows.dtypes)
         version.columns = version.columns or offered
@@ -190,19 +283,25 @@ class TableStore:
             raise SchemaError(f"the rows and the table {name} differ in the columns {difference}")
 
         version.number += 1
-        part = f"{_PART}={version.number:08d}-{uuid.uuid4().hex[:8]}"
-        writer = columns.keep(rows, list(version.columns)).write
-        writer.parquet(f"{self.path(name)}/{part}", partitionBy=version.partition_by or None)
-
-        version.parts[part] = label
+        part = OwnFolder(self.spark, self.path(name), f"{_PART}={version.number:08d}")
+        version.parts[part.name] = label
         if label is not None and label not in version.labels:
             version.labels.append(label)
+        try:
+            self._write(columns.keep(rows, list(version.columns)), part.path, version)
+            if audit:
+                audit(self._read_parts(name, version, [part.name]))
+            self._commit(name, version)
+        finally:
+            self._written.append((self, name, part))
+
+    def _commit(self, name: str, version: Version) -> None:
         try:
             self._version_files(name).create_text(_file_name(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{name} changed while it was being written") from error
 
-    def _latest(self, name: str) -> _Version:
+    def _latest(self, name: str) -> Version:
         """Versions count from 1 without gaps, so the last is found by doubling and bisecting, not by a listing."""
         folder = self._version_files(name)
 
@@ -210,8 +309,10 @@ class TableStore:
             return not folder.exists(_file_name(number))
 
         beyond = next(filter(is_missing, (1 << power for power in itertools.count())))
-        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        return _Version(**json.loads(folder.read_text(_file_name(number)))) if number else _Version()
+        return self._version(name, bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1)
+
+    def _version(self, name: str, number: int) -> Version:
+        return Version(**json.loads(self._version_files(name).read_text(_file_name(number)))) if number else Version()
 
     def _version_files(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path(name)}/_versions")
@@ -221,6 +322,10 @@ def _file_name(number: int) -> str:
     return f"{number:08d}.json"
 
 
+def _catalog_name(folder: str) -> str:
+    return f"grantloom_{sha256(folder.encode()).hexdigest()[:32]}"
+
+
 def _newest_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """A key occurs once per part at most. One aggregate per column keeps the columns prunable."""
     values = quote_all(columns.columns_except(rows, key))

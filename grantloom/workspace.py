@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,8 +12,13 @@ from pathlib import Path
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from grantloom.filesystem import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders handed out within each open :func:`temporary_scratch`, the innermost last.
+_scratch_scopes: list[list[OwnFolder]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
@@ -38,7 +42,21 @@ def _local_folder() -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/grantloom/{purpose}-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/grantloom", purpose)
+    if _scratch_scopes:
+        _scratch_scopes[-1].append(folder)
+    return folder.path
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove on leaving the scratch folders that this process has made meanwhile; publish all results before."""
+    _scratch_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _scratch_scopes.pop():
+            folder.remove()
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
