@@ -14,7 +14,7 @@ from grantloom.operators.reshape import stack
 from grantloom.operators.sketches import distinct_summaries, roll_up_summaries
 from grantloom.plans.awards.jobs import AWARDS
 from grantloom.plans.lookups import LOOKUPS
-from grantloom.plans.subawards import analysis, queues, versions
+from grantloom.plans.subawards import analysis, index, queues, versions
 from grantloom.plans.subawards.baseline import fold_in, read_assignments, read_baseline, start_baseline
 from grantloom.sinks.history import not_yet_logged, write_snapshot
 from grantloom.sinks.staging import stage
@@ -76,10 +76,16 @@ def run_review_cycle(inputs: Inputs, store: TableStore, run_date: date, *, until
 def _publish_both_queues(
     store: TableStore, feed: DataFrame, baseline: DataFrame, run_date: date, only_once: bool
 ) -> None:
+    """Where the baseline is indexed, the feed's keys that it knows are looked up there and stand in for it."""
+    reviewed = known = baseline
+    if index.has_index(store):
+        index.update_index(store)
+        reviewed = index.known_keys(store, feed, queues.REVIEWED_BY, run_date)
+        known = index.known_keys(store, feed, queues.KNOWN_BY, run_date)
     concurrently(
         store.spark,
-        lambda: publish_queue(store, feed, baseline, run_date),
-        lambda: log_new_awards(store, feed, baseline, run_date, only_once=only_once),
+        lambda: publish_queue(store, feed, reviewed, run_date),
+        lambda: log_new_awards(store, feed, known, run_date, only_once=only_once),
     )
 
 

@@ -11,7 +11,7 @@ from grantloom.functions.convert import date_stamp
 from grantloom.operators.ordering import sort_rows
 from grantloom.operators.reshape import stack
 from grantloom.plans.awards.jobs import publish_awards
-from grantloom.plans.subawards import analysis, jobs, queues, versions
+from grantloom.plans.subawards import analysis, index, jobs, queues, timeline, versions
 from grantloom.sinks.history import read_snapshot
 from grantloom.sinks.staging import stage
 from grantloom.sinks.store import TableStore
@@ -34,11 +34,14 @@ def review_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first run sees the feed as it stood a quarter earlier, and the last finds nothing new.
     """
+    return _three_review_cycles(*trial_run(spark, data_dir))
+
+
+def review_cycle_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the queues of the same three review runs, made on a bucketed index that is never shuffled for them."""
     inputs, store = trial_run(spark, data_dir)
-    jobs.run_review_cycle(inputs, store, _PREVIOUS_QUARTER, until=_PREVIOUS_QUARTER)
-    jobs.run_review_cycle(inputs, store, TRIAL_DATE)
-    jobs.run_review_cycle(inputs, store, TRIAL_DATE + timedelta(days=1))
-    return _both_queues(store)
+    index.index_baseline(inputs, store)
+    return _three_review_cycles(inputs, store)
 
 
 def subaward_office_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +125,18 @@ def baseline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(jobs.BASELINE)
 
 
+def subaward_officer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each subaward the officer in charge on its action date, and show where the feed names someone else."""
+    inputs = Inputs(spark, data_dir)
+    return timeline.with_officer_in_force(inputs.table("subawards"), inputs.table("obligations"))
+
+
+def unfunded_subawards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the subawards whose award received no money in the year before their action date."""
+    inputs = Inputs(spark, data_dir)
+    return timeline.flag_unfunded(inputs.table("subawards"), inputs.table("obligations"))
+
+
 def subaward_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the awards that have passed on more than was obligated to them."""
     inputs = Inputs(spark, data_dir)
@@ -155,6 +170,13 @@ def approx_distinct_subawardees(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.estimate_subawardees(store)
 
 
+def _three_review_cycles(inputs: Inputs, store: TableStore) -> DataFrame:
+    jobs.run_review_cycle(inputs, store, _PREVIOUS_QUARTER, until=_PREVIOUS_QUARTER)
+    jobs.run_review_cycle(inputs, store, TRIAL_DATE)
+    jobs.run_review_cycle(inputs, store, TRIAL_DATE + timedelta(days=1))
+    return _both_queues(store)
+
+
 def _both_queues(store: TableStore) -> DataFrame:
     return stack(
         store.read(jobs.QUEUE).selectExpr("'subaward' AS queue", "run_date", *queues.QUEUE_COLUMNS),

@@ -24,7 +24,8 @@ QUEUE_COLUMNS = (
 )
 
 # A subaward counts as reviewed if the baseline has these values, under whichever award.
-_REVIEWED_BY = ("subaward_number", "subawardee_name", "subawardee_country_name", "subaward_pop_country_name")
+REVIEWED_BY = ("subaward_number", "subawardee_name", "subawardee_country_name", "subaward_pop_country_name")
+KNOWN_BY = ("contract_piid",)
 
 
 def bureau_rows(feed: DataFrame) -> DataFrame:
@@ -39,13 +40,13 @@ def unreviewed_subawards(feed: DataFrame, baseline: DataFrame) -> DataFrame:
 
 def reviewed_keys(baseline: DataFrame) -> DataFrame:
     """Reduce the baseline to the distinct values by which a subaward counts as reviewed."""
-    return baseline.select(*_REVIEWED_BY).distinct()
+    return baseline.select(*REVIEWED_BY).distinct()
 
 
 def subawards_outside(feed: DataFrame, reviewed: DataFrame) -> DataFrame:
     """Build the subaward queue against :func:`reviewed_keys` that may serve many feeds."""
     shared = bureau_rows(feed).where("multiple_gh_offices")
-    return unmatched(shared, reviewed, _REVIEWED_BY, is_distinct=True).select(*QUEUE_COLUMNS)
+    return unmatched(shared, reviewed, REVIEWED_BY, is_distinct=True).select(*QUEUE_COLUMNS)
 
 
 def reported_awards(feed: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def reported_awards(feed: DataFrame) -> DataFrame:
 
 def known_awards(baseline: DataFrame) -> DataFrame:
     """Reduce the baseline to its distinct award numbers."""
-    return baseline.select("contract_piid").distinct()
+    return baseline.select(*KNOWN_BY).distinct()
 
 
 def awards_outside(awards: DataFrame, known: DataFrame) -> DataFrame:
