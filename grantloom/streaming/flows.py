@@ -66,8 +66,16 @@ def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int)
 def first_copies(rows: DataFrame, content: Sequence[str], wanted: Sequence[str]) -> DataFrame:
     """Pass on the ``wanted`` part of each distinct ``content`` once, however late its copies come.
 
-    The state holds nothing but fingerprints. Each task first drops the copies among its own rows,
-    so that those of a very common row do not all travel to the one task that has its fingerprint.
+    The state holds nothing but fingerprints.
+    """
+    return thin_out_copies(rows, content, wanted).dropDuplicates(["fingerprint"]).drop("fingerprint")
+
+
+def thin_out_copies(rows: DataFrame, content: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """Reduce rows to the ``fingerprint`` of their ``content`` and the ``wanted`` columns.
+
+    Each task drops the copies among its own rows, so that those of a very common row do not all
+    travel to the one task that has its fingerprint.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,13 +83,21 @@ def first_copies(rows: DataFrame, content: Sequence[str], wanted: Sequence[str])
             yield batch.take(pc.index_in(batch["fingerprint"].unique(), batch["fingerprint"]))
 
     marked = rows.select(fingerprint(content), *quote_all(wanted))
-    return marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["fingerprint"]).drop("fingerprint")
+    return marked.mapInArrow(thin_out, marked.schema)
 
 
 def flow(
-    rows: DataFrame, store: TableStore, name: str, write: Callable[[DataFrame, str], None]
+    rows: DataFrame,
+    store: TableStore,
+    name: str,
+    write: Callable[[DataFrame, str], None],
+    *,
+    beside: Sequence[str] = (),
 ) -> DataStreamWriter:
-    """Call ``write(batch, label)`` for each batch; it must end by writing ``name`` under that label."""
+    """Call ``write(batch, label)`` for each batch; it must end by writing ``name`` under that label.
+
+    ``beside`` names the tables that it writes under the same label before that.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = f"batch {batch_id}"
@@ -90,10 +106,16 @@ def flow(
             batch.write.format("noop").mode("append").save()
             return
         write(batch, label)
-        store.compact(name, _parts_to_merge(batch_id + 1), forget_labels=True)
+        for table in (name, *beside):
+            store.compact(table, _parts_to_merge(batch_id + 1), forget_labels=True)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{store.path(name)}/_progress")
+    return writer.option("checkpointLocation", progress_folder(store, name))
+
+
+def progress_folder(store: TableStore, name: str) -> str:
+    """Return where the flow into a table saves its progress and state."""
+    return f"{store.path(name)}/_progress"
 
 
 def _parts_to_merge(batches: int) -> int:
@@ -130,7 +152,7 @@ def catch_up(spark: SparkSession, flows: Iterable[DataStreamWriter]) -> None:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Late rows must always count, so state has no watermark and must not live on the heap.
+    """State can hold a key for every row that has arrived, so it must not live on the heap.
 
     A query copies the settings when it starts. Those that the user has chosen are left alone.
     """

@@ -8,7 +8,7 @@ from grantloom.plans.lookups import read_tab
 from grantloom.plans.subawards.baseline import read_baseline
 from grantloom.sinks.store import TableStore
 from grantloom.sources.tables import Inputs
-from grantloom.streaming import intake, obligations, review, travel
+from grantloom.streaming import bursts, funding, intake, obligations, review, travel
 from grantloom.streaming.flows import arrivals, catch_up
 
 
@@ -30,6 +30,16 @@ def follow_subawards(inputs: Inputs, store: TableStore) -> None:
     catch_up(store.spark, flows)
 
 
+def follow_bursts(inputs: Inputs, store: TableStore) -> None:
+    """Bring each award's bursts of bookings up to date."""
+    bursts.follow_bursts(arrivals(inputs, "obligations"), store)
+
+
+def follow_funding(inputs: Inputs, store: TableStore) -> None:
+    """Bring the flags of subawards without a recent obligation up to date."""
+    catch_up(store.spark, funding.funding_flags(arrivals(inputs, "subawards"), arrivals(inputs, "obligations"), store))
+
+
 def follow_trips(inputs: Inputs, store: TableStore) -> None:
     """Bring the latest version of every trip up to date."""
     catch_up(store.spark, travel.current_trips(arrivals(inputs, "trips"), store))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantloom.streaming import intake, obligations, review, travel
+from grantloom.streaming import bursts, funding, intake, obligations, review, travel
 from grantloom.streaming.flows import catch_up, replay
 from grantloom.trial import trial_run
 
@@ -47,6 +47,20 @@ def stream_monthly_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(obligations.MONTHS)
 
 
+def stream_booking_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each award's bookings into bursts as they arrive, closing finished ones without losing late lines."""
+    inputs, store = trial_run(spark, data_dir)
+    bursts.follow_bursts(replay(inputs, "obligations"), store)
+    return bursts.read_bursts(store)
+
+
+def stream_unfunded_subawards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag arriving subawards whose award got no money in the year before, while the obligations arrive too."""
+    inputs, store = trial_run(spark, data_dir)
+    catch_up(spark, funding.funding_flags(replay(inputs, "subawards"), replay(inputs, "obligations"), store))
+    return funding.read_flags(store)
+
+
 def stream_travel_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest version of every trip as the extracts arrive."""
     inputs, store = trial_run(spark, data_dir)

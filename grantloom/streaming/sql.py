@@ -48,3 +48,17 @@ FROM export_files WHERE octet_length(content) > 0
 WINDOW w AS (PARTITION BY folder, file_name)
 QUALIFY row_number() OVER (w ORDER BY received_at DESC, file_id DESC) = 1
 """
+
+BOOKING_BURSTS = f"""
+WITH lines AS (FROM ({DISTINCT_LINES}) WHERE obligation_date IS NOT NULL),
+gaps AS (
+    SELECT *, obligation_date - lag(obligation_date) OVER (PARTITION BY document_number ORDER BY obligation_date) AS gap
+    FROM lines
+),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 7) OVER (PARTITION BY document_number ORDER BY obligation_date) AS burst FROM gaps
+)
+SELECT document_number, min(obligation_date) AS first_date, max(obligation_date) AS last_date, count(*) AS line_count,
+    coalesce(sum(obligated_amount), 0)::DECIMAL(28,2) AS net_amount
+FROM numbered GROUP BY document_number, burst
+"""
