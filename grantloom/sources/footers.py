@@ -2,20 +2,24 @@
 
 Spark takes a table's columns from one of its files, and reads a column as null from any other file
 that lacks it. So tasks read the footers of all files, and one file of each layout is then checked.
+Where only Spark can open the files, its own readers find the odd ones. Either way, the number of
+Spark jobs does not grow with the number of files.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, reduce
 from io import BufferedReader
-from urllib.parse import quote
+from operator import or_
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs, parquet
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantloom.errors import SchemaError
 from grantloom.filesystem import Folder
@@ -27,11 +31,22 @@ _READABLE_AS = {
     "timestamp_ntz": ("timestamp",),
 }
 
+# For each type, a value that the statistics in a footer usually rule out.
+_RARE_VALUES = {
+    "string": "'\U0010fffd'",
+    "bigint": f"{2**63 - 1}L",
+    "int": f"{2**31 - 1}",
+    "decimal": "-9999999999999999.99",
+    "date": "DATE '9999-12-30'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30'",
+    "boolean": "true",
+}
+
 
 def check_files(spark: SparkSession, path: str, declared: Mapping[str, str], table: str) -> None:
     """Raise :class:`SchemaError` if a file at or below ``path`` lacks a column, or has it in an unfit type."""
     is_csv = path.endswith(".csv")
-    for file in _one_file_per_layout(spark, path, is_csv) if Folder(spark, path).is_folder() else [path]:
+    for file in _one_file_per_layout(spark, path, declared, is_csv) if Folder(spark, path).is_folder() else [path]:
         stored = _stored_types(spark, file, is_csv, Folder(spark, file).modified_at())
         partitioned_by = re.findall(r"/([^/=]+)=", file)
         if missing := [name for name in declared if name not in stored and name not in partitioned_by]:
@@ -41,8 +56,8 @@ def check_files(spark: SparkSession, path: str, declared: Mapping[str, str], tab
             raise SchemaError(f"the input table {table} has the unfit types {unfit} in {file}")
 
 
-def _one_file_per_layout(spark: SparkSession, folder: str, is_csv: bool) -> list[str]:
-    def layout(path: str) -> bytes:
+def _one_file_per_layout(spark: SparkSession, folder: str, declared: Mapping[str, str], is_csv: bool) -> list[str]:
+    def layout(path: str) -> bytes | None:
         try:
             system, inner_path = fs.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a:", "s3:", 1))
             with system.open_input_file(inner_path) as file:
@@ -50,15 +65,51 @@ def _one_file_per_layout(spark: SparkSession, folder: str, is_csv: bool) -> list
                     return BufferedReader(file).readline()
                 return parquet.read_schema(file).remove_metadata().serialize().to_pybytes()
         except (OSError, pa.ArrowException):
-            # Only Spark can reach or judge this file, so it counts as a layout of its own.
-            return path.encode()
+            # Only Spark can reach or judge this file.
+            return None
 
     @F.arrow_udf("binary")
     def layouts(paths: pa.Array) -> pa.Array:
         return pa.array([layout(path) for path in paths.to_pylist()], pa.binary())
 
     files = spark.read.format("binaryFile").load(folder).select("path")
-    return sorted(row.example for row in files.groupBy(layouts("path")).agg(F.min("path").alias("example")).collect())
+    examples = files.groupBy(layouts("path").alias("layout")).agg(F.min("path").alias("path")).collect()
+    paths = {example.path for example in examples}
+    if any(example.layout is None for example in examples):
+        odd = _one_file_per_header(spark, folder) if is_csv else _incomplete_file(spark, folder, declared)
+        paths |= {unquote(row.path) for row in odd.dropna().collect()}
+    return sorted(paths)
+
+
+def _one_file_per_header(spark: SparkSession, folder: str) -> DataFrame:
+    lines = spark.read.text(folder).where("_metadata.file_block_start = 0")
+    lines = lines.selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS serial")
+    headers = lines.groupBy("path").agg(F.min_by("value", "serial").alias("header"))
+    return headers.groupBy("header").agg(F.min("path").alias("path"))
+
+
+def _incomplete_file(spark: SparkSession, folder: str, declared: Mapping[str, str]) -> DataFrame:
+    """Find the ``path`` of a Parquet file that has rows but lacks a declared column; it is null if none does.
+
+    Spark fills a missing column with its default. So a file lacks a column if a search finds a value there
+    only while that value is the default. Searching a complete file for rare values reads just its footer.
+    """
+    # Spark's reader takes no default for bytes, but it can read them as text.
+    declared = {name: kind.replace("binary", "string") for name, kind in declared.items()}
+
+    def hits(values: Mapping[str, str], as_defaults: bool) -> DataFrame:
+        schema = StructType.fromDDL(", ".join(f"{name} {declared[name]}" for name in values))
+        for field in schema if as_defaults else ():
+            field.metadata = {"CURRENT_DEFAULT": values[field.name], "EXISTS_DEFAULT": values[field.name]}
+        found = [F.expr(f"{name} <=> {value}") for name, value in values.items()]
+        rows = spark.read.schema(schema).parquet(folder).where(reduce(or_, found))
+        return rows.select(F.col("_metadata.file_path").alias("path"), F.array(*found).alias("found"))
+
+    rare = {name: f"CAST({_RARE_VALUES[kind.partition('(')[0]]} AS {kind})" for name, kind in declared.items()}
+    # No boolean is rare, so those narrow columns are searched apart from the others.
+    flags = {name: rare.pop(name) for name, kind in declared.items() if kind == "boolean"}
+    differences = (hits(values, True).subtract(hits(values, False)) for values in (rare, flags) if values)
+    return reduce(DataFrame.union, differences).agg(F.min("path").alias("path"))
 
 
 @lru_cache(maxsize=1024)

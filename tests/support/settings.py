@@ -1,6 +1,7 @@
 """Changing how Spark or the store behaves for the length of one test."""
 
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pytest
 
@@ -37,3 +38,19 @@ def stopping_at(table, version=None, *, after=False):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Folder, "create_text", stop)
         yield
+
+
+@contextmanager
+def counting_jobs(spark):
+    """Yield a function that tells how many Spark jobs the enclosed code has started."""
+    context, group = spark.sparkContext, uuid4().hex
+
+    def count():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
