@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from grantloom.operators.controls import ControlTotals
 from grantloom.plans.awards.jobs import publish_vendors
 from grantloom.plans.lookups import LOOKUPS, STATUSES, VENDORS, read_tab
 from grantloom.plans.operating_plan.audits import ambiguous_vendors
@@ -16,7 +20,7 @@ from grantloom.sinks.history import read_snapshot, write_snapshot
 from grantloom.sinks.staging import stage
 from grantloom.sinks.store import TableStore
 from grantloom.sources import exports
-from grantloom.sources.deliveries import newest
+from grantloom.sources.deliveries import day_received, newest
 from grantloom.sources.tables import Inputs
 from grantloom.workspace import concurrently
 
@@ -28,6 +32,11 @@ TRACKER = "plan_tracker"
 AMBIGUOUS_VENDORS = "plan_tracker_ambiguous_vendors"
 TRACKER_HISTORY = "plan_tracker_history"
 TRACKER_CHANGES = "plan_tracker_changes"
+CONTROL_TOTALS = "plan_tracker_control_totals"
+
+# The document that keeps the trackers built from workbooks, their changes and the files refused for each.
+WORKBOOK_HISTORY = "plan_history"
+REJECTED_FILES = "rejected_files"
 
 
 def run_plan_job(
@@ -38,20 +47,28 @@ def run_plan_job(
     words: RuleWords = RuleWords(),
     raw_lookups: bool = False,
     keep_unflagged: bool = False,
+    control_totals: bool = False,
 ) -> None:
     """Archive and load the newest plan workbooks, and publish the tracker from them.
 
     With ``raw_lookups``, the vendor and status lookups are first published anew from their workbooks.
+    With ``control_totals``, the rows and money after each lookup are counted while the tracker is written,
+    and are published beside it. Once a store has them, every later tracker renews them.
     """
     lookups = _lookups(inputs, store, words, raw_lookups)
-    files = newest(inputs.deliveries(*exports.PLAN_FOLDERS))
-    concurrently(
-        store.spark,
-        lambda: archive_by_day(store, ARCHIVE, files, run_date, are_newest=True),
-        lambda: stage(store, LOADED, exports.load_plans(files)),
-    )
-    plan = inputs.with_line_ids(store.read(LOADED), files)
-    _publish(store, build_tracker(plan, lookups, words=words, keep_unflagged=keep_unflagged).drop("line_id"), lookups)
+    plan = _load_plan(inputs, store, inputs.deliveries(*exports.PLAN_FOLDERS), run_date)
+    build = partial(build_tracker, plan, lookups, words=words, keep_unflagged=keep_unflagged)
+    _publish(store, lambda **options: build(**options).drop("line_id"), lookups, control_totals)
+
+
+def run_plan_history(inputs: Inputs, store: TableStore, run_date: date, *, words: RuleWords = RuleWords()) -> None:
+    """Keep the tracker of the workbooks received by a date, and publish what changed since the last date before it."""
+    lookups = _lookups(inputs, store, words, raw=False)
+    received = inputs.deliveries(*exports.PLAN_FOLDERS).where(day_received() <= run_date)
+    plan = _load_plan(inputs, store, received, run_date)
+    history, rejected = store.document(WORKBOOK_HISTORY), store.read(f"{LOADED}_rejected")
+    write_snapshot(history, REJECTED_FILES, rejected, run_date, dict(rejected.dtypes))
+    _keep_with_changes(history, build_tracker(plan, lookups, words=words), run_date)
 
 
 def publish_tracker(
@@ -61,10 +78,17 @@ def publish_tracker(
     words: RuleWords = RuleWords(),
     raw_lookups: bool = False,
     keep_unflagged: bool = False,
+    control_totals: bool = False,
 ) -> None:
     """Publish the tracker from the plan table; the options are those of :func:`run_plan_job`."""
     plan, lookups = inputs.table("plan_lines"), _lookups(inputs, store, words, raw_lookups)
-    _publish(store, build_tracker(plan, lookups, words=words, keep_unflagged=keep_unflagged), lookups)
+    build = partial(build_tracker, plan, lookups, words=words, keep_unflagged=keep_unflagged)
+    _publish(store, build, lookups, control_totals)
+
+
+def read_control_totals(store: TableStore) -> DataFrame:
+    """Read the control totals of the stored tracker; there are none if its run stopped before it published them."""
+    return store.read(CONTROL_TOTALS, label=_tracker_label(store))
 
 
 def publish_lookups(inputs: Inputs, store: TableStore) -> None:
@@ -82,11 +106,7 @@ def track_changes(
 ) -> None:
     """Keep the tracker under its run date, and publish what changed since the last date before it."""
     tracker = build_tracker(inputs.table(plan_table), _lookups(inputs, store, words, raw=False), words=words)
-    write_snapshot(store, TRACKER_HISTORY, tracker, run_date, dict(tracker.dtypes))
-    if earlier := [day for day in map(date.fromisoformat, store.labels(TRACKER_HISTORY)) if day < run_date]:
-        old, new = (read_snapshot(store, TRACKER_HISTORY, day) for day in (max(earlier), run_date))
-        changes = tracker_changes(old, new)
-        write_snapshot(store, TRACKER_CHANGES, changes, run_date, dict(changes.dtypes))
+    _keep_with_changes(store, tracker, run_date)
 
 
 def load_statuses(inputs: Inputs, store: TableStore) -> None:
@@ -102,6 +122,34 @@ def _lookups(inputs: Inputs, store: TableStore, words: RuleWords, raw: bool) ->
     return Lookups.clean(cross_bureau, areas, history, answers, register, words)
 
 
-def _publish(store: TableStore, tracker: DataFrame, lookups: Lookups) -> None:
-    store.replace(TRACKER, tracker)
+def _load_plan(inputs: Inputs, store: TableStore, deliveries: DataFrame, run_date: date) -> DataFrame:
+    files = newest(deliveries)
+    concurrently(
+        store.spark,
+        lambda: archive_by_day(store, ARCHIVE, files, run_date, are_newest=True),
+        lambda: stage(store, LOADED, exports.load_plans(files)),
+    )
+    return inputs.with_line_ids(store.read(LOADED), files)
+
+
+def _keep_with_changes(store: TableStore, tracker: DataFrame, run_date: date) -> None:
+    """A date that is run again, or filled in between two others, also renews the changes of the date after it."""
+    write_snapshot(store, TRACKER_HISTORY, tracker, run_date, dict(tracker.dtypes))
+    for days in pairwise(sorted(map(date.fromisoformat, store.labels(TRACKER_HISTORY)))):
+        if run_date in days:
+            changes = tracker_changes(*(read_snapshot(store, TRACKER_HISTORY, day) for day in days))
+            write_snapshot(store, TRACKER_CHANGES, changes, days[1], dict(changes.dtypes))
+
+
+def _publish(store: TableStore, build: Callable[..., DataFrame], lookups: Lookups, control_totals: bool) -> None:
+    if control_totals or store.exists(CONTROL_TOTALS):
+        controls = ControlTotals("op_current")
+        store.replace(TRACKER, build(watch=controls.watch))
+        store.replace(CONTROL_TOTALS, controls.report(), label=_tracker_label(store))
+    else:
+        store.replace(TRACKER, build())
     store.replace(AMBIGUOUS_VENDORS, ambiguous_vendors(store.read(TRACKER), lookups.vendors))
+
+
+def _tracker_label(store: TableStore) -> str:
+    return f"tracker version {store.version(TRACKER)}"

@@ -13,6 +13,7 @@ from grantloom.sources import exports
 from grantloom.sources.tables import Inputs
 from grantloom.trial import TRIAL_DATE, trial_run
 
+_EARLIER_RUNS = (date(2023, 3, 1), date(2023, 5, 1))
 _LATER_PULL = date(2023, 10, 2)
 
 
@@ -39,6 +40,21 @@ def plan_tracker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(store, jobs.TRACKER_CHANGES, _LATER_PULL).drop("run_date")
 
 
+def plan_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the trackers of the workbooks received by three dates, and show what changed from each to the next."""
+    inputs, store = trial_run(spark, data_dir)
+    for run_date in (*_EARLIER_RUNS, TRIAL_DATE):
+        jobs.run_plan_history(inputs, store, run_date)
+    return store.document(jobs.WORKBOOK_HISTORY).read(jobs.TRACKER_CHANGES)
+
+
+def plan_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tracker, and return its rows and money after each lookup, to show which step inflates the plan."""
+    inputs, store = trial_run(spark, data_dir)
+    jobs.publish_tracker(inputs, store, control_totals=True)
+    return jobs.read_control_totals(store)
+
+
 def plan_tbd_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each unit how many mechanisms are still TBD, for how much, and how the field has responded."""
     return audits.tbd_followup(*_plan_and_lookups(spark, data_dir))

@@ -179,3 +179,28 @@ SELECT * FROM (
     FULL JOIN (WITH plan_lines AS (FROM plan_lines_later) {_TRACKER_LINES}) n ON o.line IS NOT DISTINCT FROM n.line
 ) WHERE change_type IS NOT NULL
 """
+
+CONTROL_TOTALS = f"""
+WITH current AS (SELECT amount AS op_current FROM ({REAL_LINES}) WHERE plan_version = 'current'),
+approved AS ({CONSOLIDATED}),
+cross_bureau AS (
+    SELECT p.* FROM approved p
+    LEFT JOIN reference_tabs x ON x.tab = 'cross_bureau' AND x.im_number IS NOT DISTINCT FROM p.im_number),
+areas AS (
+    SELECT p.* FROM cross_bureau p
+    LEFT JOIN reference_tabs a ON a.tab = 'areas' AND a.spsd_area IS NOT DISTINCT FROM p.spsd_area),
+statuses AS (SELECT p.* FROM areas p LEFT JOIN status_history h ON {_SAME_STATUS_KEY}),
+survey AS (SELECT p.* FROM statuses p LEFT JOIN ({SUPPORT_REQUESTS}) s ON {_SAME_ANSWER_KEY}),
+stages(stage_no, stage, row_count, money, known) AS (
+    SELECT 1, 'current', count(*), sum(op_current), count(op_current) FROM current
+    UNION ALL SELECT 2, 'approved', count(*), sum(op_current), count(op_current) FROM approved
+    UNION ALL SELECT 3, 'cross_bureau', count(*), sum(op_current), count(op_current) FROM cross_bureau
+    UNION ALL SELECT 4, 'areas', count(*), sum(op_current), count(op_current) FROM areas
+    UNION ALL SELECT 5, 'statuses', count(*), sum(op_current), count(op_current) FROM statuses
+    UNION ALL SELECT 6, 'survey', count(*), sum(op_current), count(op_current) FROM survey
+    UNION ALL SELECT 7, 'vendors', count(*), sum(op_current), count(op_current) FROM ({ENRICHED}))
+SELECT stage_no, stage, row_count, coalesce(money, 0)::DECIMAL(28,2) AS op_current,
+    row_count - known AS missing_amounts, coalesce(row_count - lag(row_count) OVER w, 0) AS added_rows,
+    coalesce(coalesce(money, 0) - lag(coalesce(money, 0)) OVER w, 0)::DECIMAL(28,2) AS added_amount
+FROM stages WINDOW w AS (ORDER BY stage_no)
+"""

@@ -6,8 +6,9 @@ Every lookup repeats a line for each match, as the published tracker does.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ _EARLIER_STATUS = ("staffing_or_operations", "status_all_hp", "staff_signed", "s
 _ANSWER = ("status_april_2023", "signed_off", "support_needed", "additional_comments")
 _AMOUNTS = ("op_current", "op_approved")
 
+# Is given the name and the rows of each stage of the tracker, and returns the rows to go on with.
+Watcher = Callable[[str, DataFrame], DataFrame]
+
+
+def _unwatched(stage: str, rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class RuleWords:
@@ -125,45 +133,56 @@ def clean_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def consolidate(plan: DataFrame) -> DataFrame:
+def consolidate(plan: DataFrame, watch: Watcher = _unwatched) -> DataFrame:
     """Put the approved amount beside each current line; lines that are only approved drop out."""
-    current = version_lines(plan, "current").withColumnRenamed("amount", "op_current")
+    current = watch("current", version_lines(plan, "current").withColumnRenamed("amount", "op_current"))
     approved = version_lines(plan, "approved").selectExpr(
         *LINE_KEY, "line_id AS approved_line_id", "amount AS op_approved"
     )
     place = ("operating_unit", "spsd_area", "account", "bureau")
     lines = clean_numbers(lookup(current, approved, LINE_KEY, fans_out=True))
-    return keep(lines, ["line_id", "approved_line_id", *place, *_MECHANISM, *_AMOUNTS])
+    return watch("approved", keep(lines, ["line_id", "approved_line_id", *place, *_MECHANISM, *_AMOUNTS]))
 
 
-def apply_lookups(lines: DataFrame, lookups: Lookups) -> DataFrame:
+def apply_lookups(lines: DataFrame, lookups: Lookups, watch: Watcher = _unwatched) -> DataFrame:
     """Attach the values of all lookups, and the TBD flag, to lines with cleaned numbers.
 
     Only a line that is marked as TBD despite its award number gets a vendor, as evidence that the
     mark is out of date.
     """
     lines = lookup_with_fallback(
-        lines, lookups.cross_bureau, lookups.areas, value="managing_gh_entity", flag="cross_bureau_im"
+        lines,
+        lookups.cross_bureau,
+        lookups.areas,
+        value="managing_gh_entity",
+        flag="cross_bureau_im",
+        between=partial(watch, "cross_bureau"),
     )
-    lines = lookup(lines, lookups.statuses, STATUS_KEY, fans_out=True)
-    lines = lookup(lines, lookups.answers, ANSWER_KEY, fans_out=True)
+    lines = watch("areas", lines)
+    lines = watch("statuses", lookup(lines, lookups.statuses, STATUS_KEY, fans_out=True))
+    lines = watch("survey", lookup(lines, lookups.answers, ANSWER_KEY, fans_out=True))
     flagged = lines.withColumn("tbd_flag", status.tbd_flag())
     is_marked = F.col("tbd_flag") == status.MARKED_TBD
-    return lookup(flagged, lookups.vendors, ["award_number"], only_where=is_marked, fans_out=True)
+    return watch("vendors", lookup(flagged, lookups.vendors, ["award_number"], only_where=is_marked, fans_out=True))
 
 
-def enrich(plan: DataFrame, lookups: Lookups) -> DataFrame:
+def enrich(plan: DataFrame, lookups: Lookups, watch: Watcher = _unwatched) -> DataFrame:
     """Give each current line its owner, statuses, field answers, TBD flag and vendor."""
     owner = ("bureau", "operating_unit", "spsd_area", "managing_gh_entity", "cross_bureau_im")
     details = ("account", *_MECHANISM, *_EARLIER_STATUS, *_ANSWER, *_AMOUNTS)
-    lines = apply_lookups(consolidate(plan), lookups)
+    lines = apply_lookups(consolidate(plan, watch), lookups, watch)
     return keep(lines, ["line_id", *owner, *details, "tbd_flag", "vendor_name"])
 
 
 def build_tracker(
-    plan: DataFrame, lookups: Lookups, *, words: RuleWords = RuleWords(), keep_unflagged: bool = False
+    plan: DataFrame,
+    lookups: Lookups,
+    *,
+    words: RuleWords = RuleWords(),
+    keep_unflagged: bool = False,
+    watch: Watcher = _unwatched,
 ) -> DataFrame:
     """Return the enriched lines with their final status; see :func:`status.final_status`."""
-    lines = enrich(plan, lookups).withColumn("reconciled", status.reconciled_status(words.staffing_names))
+    lines = enrich(plan, lookups, watch).withColumn("reconciled", status.reconciled_status(words.staffing_names))
     final = status.final_status(F.col("reconciled"), keep_unflagged=keep_unflagged)
     return derive(lines, {"status_final": final}, after="status_april_2023").drop("reconciled")

@@ -175,3 +175,21 @@ def test_segments_that_have_not_settled_are_not_published(spark, data_root, stor
     with pytest.raises(DataQualityError, match="settled"):
         segments.segment_mechanisms(Inputs(spark, str(data_root / "sf0.01")), store, patience=1)
     assert not store.exists(segments.MEAN_PROFILES)
+
+
+def test_a_strict_layout_by_cycle_names_a_new_cycle_and_keeps_the_old_table(inputs_with, store):
+    lines = [{"planning_cycle": "2023 COP", "total_planned_funding": 5}, {"planning_cycle": "2024 COP"}]
+    budget.publish_funding_by_cycle(inputs_with(budget_lines=lines[:1]), store, strict=True)
+    with pytest.raises(Exception, match="undeclared planning_cycle '2024 COP'"):
+        budget.publish_funding_by_cycle(inputs_with(budget_lines=lines), store, strict=True)
+    assert store.read(budget.BY_CYCLE).collect() == [(*[None] * 6, 5, None, 0, 5)]
+
+
+def test_a_tracker_filled_in_before_a_later_one_renews_that_one_s_changes(inputs_with, store):
+    def pull(*units):
+        return inputs_with(plan_lines=[{"plan_version": "current", "operating_unit": unit} for unit in units])
+
+    plan.track_changes(pull("North", "South"), store, NEXT_DAY)
+    plan.track_changes(pull("North"), store, DAY)
+    changes = store.read(plan.TRACKER_CHANGES).select("run_date", "operating_unit", "change_type")
+    assert changes.collect() == [(str(NEXT_DAY), "South", "added")]
