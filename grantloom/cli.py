@@ -8,6 +8,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -22,14 +23,16 @@ from grantloom.plans.intake import hand_kept
 from grantloom.plans.intake import jobs as intake
 from grantloom.plans.operating_plan import jobs as operating_plan
 from grantloom.plans.operating_plan.tracker import RuleWords
-from grantloom.plans.portfolio import coverage, refresh
-from grantloom.plans.subawards import baseline
+from grantloom.plans.portfolio import coverage, handover, refresh
+from grantloom.plans.subawards import baseline, index
 from grantloom.plans.subawards import jobs as subawards
 from grantloom.plans.travel import jobs as travel
 from grantloom.session import build_session
+from grantloom.sinks.csv_store import CsvStore
 from grantloom.sinks.store import TableStore
 from grantloom.sources.tables import Inputs
 from grantloom.streaming import jobs as streams
+from grantloom.workspace import temporary_scratch
 
 # Every job takes the inputs and the store, and the options named in its signature.
 JOBS: dict[str, Callable[..., object]] = {
@@ -46,7 +49,9 @@ JOBS: dict[str, Callable[..., object]] = {
     "cells": intake.publish_cells,
     "import-lookups": lookups.import_tabs,
     "import-workbooks": hand_kept.import_hand_kept,
+    "import-saved-workbooks": hand_kept.import_saved_copies,
     "import-baseline": baseline.import_baseline,
+    "index-baseline": index.index_baseline,
     "check-lookups": coverage.check_lookups,
     "add-missing-areas": coverage.add_missing_areas,
     "vendors": awards.publish_vendors,
@@ -54,7 +59,12 @@ JOBS: dict[str, Callable[..., object]] = {
     "plan-lookups": operating_plan.publish_lookups,
     "tracker": operating_plan.publish_tracker,
     "track-changes": operating_plan.track_changes,
+    "plan-history": operating_plan.run_plan_history,
     "validate-budget": budget.validate_lines,
+    "count-tbd": budget.publish_tbd_counts,
+    "budget-by-cycle": budget.publish_funding_by_cycle,
+    "ledger": awards.publish_ledger,
+    "audit-sample": awards.draw_audit_sample,
     "merge-obligations": awards.publish_merged_obligations,
     "merge-fiscal-years": awards.merge_fiscal_years,
     "prepare-feed": subawards.publish_feed,
@@ -67,15 +77,24 @@ JOBS: dict[str, Callable[..., object]] = {
     "segment-mechanisms": segments.segment_mechanisms,
     "follow-obligations": streams.follow_obligations,
     "follow-subawards": streams.follow_subawards,
+    "follow-bursts": streams.follow_bursts,
+    "follow-funding": streams.follow_funding,
     "follow-trips": streams.follow_trips,
     "follow-deliveries": streams.follow_deliveries,
 }
 
 _SWITCHES = {
-    "strict": "check-lookups: fail if a repeated key multiplies lines",
+    "strict": "check-lookups, budget-by-cycle: fail if a repeated key multiplies lines, or a cycle is undeclared",
     "raw_lookups": "plan, tracker: first publish the statuses and vendors from their workbooks",
     "keep_unflagged": "plan, tracker: show the final status on lines without a TBD flag too",
     "only_once": "review: log an award only on the first date that it is new",
+    "control_totals": "plan, tracker: also publish the rows and money after each lookup",
+    "skip_rejected": "import-saved-workbooks: import a table even if some of its workbooks are refused",
+}
+
+_VALUES = {
+    "agency": "count-tbd: count the mechanisms whose funding agency contains this text",
+    "excluded_cycle": "count-tbd: the planning cycle to leave out",
 }
 
 _QUERY_PACKAGES = (
@@ -127,16 +146,19 @@ def _list(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
-    arguments = {name: True for name in _SWITCHES if getattr(options, name)}
-    if options.words:
-        arguments["words"] = options.words
+    given = {name: getattr(options, name) for name in (*_SWITCHES, *_VALUES, "words")}
+    arguments = {name: value for name, value in given.items() if value not in (None, False)}
     for name in arguments.keys() - accepted.keys():
         sys.exit(f"grantloom: the job {options.job} does not take {_flag(name)}")
     if "run_date" in accepted:
         arguments["run_date"] = options.run_date
     spark = build_session(f"grantloom {options.job}")
     inputs = Inputs(spark, options.input, options.deliveries, options.split_csv)
-    job(inputs, TableStore(spark, options.output), **arguments)
+    store = TableStore(spark, options.output)
+    with temporary_scratch() if options.clean else nullcontext():
+        job(inputs, store, **arguments)
+    if options.clean:
+        store.clean()
 
 
 def _rule_words(text: str) -> RuleWords:
@@ -168,6 +190,24 @@ def _export(options: argparse.Namespace) -> None:
     )
 
 
+def _hand_over(options: argparse.Namespace) -> None:
+    spark = build_session("grantloom hand-over")
+    exports = CsvStore(spark, options.to)
+    handover.hand_over(TableStore(spark, options.store), exports, options.run_date)
+    for job in refresh.STEPS:
+        print(job, *exports.folders(job))
+
+
+def _unused(options: argparse.Namespace) -> None:
+    store = TableStore(build_session("grantloom unused"), options.store)
+    document, _, name = options.table.rpartition("/")
+    store = store.document(document) if document else store
+    if not store.exists(name):
+        raise FileNotFoundError(f"{store.path(name)} is no published table")
+    for folder in store.unused_parts(name):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="grantloom", description="Reconcile funding records on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -184,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--words", type=_rule_words, help='the tracker\'s rule words, as in {"staffing_names": ["STAR"]}')
     for switch, effect in _SWITCHES.items():
         run.add_argument(_flag(switch), action="store_true", help=effect)
+    for name, effect in _VALUES.items():
+        run.add_argument(_flag(name), help=effect)
+    run.add_argument("--clean", action="store_true", help="then remove this run's scratch folders and unused parts")
     run.set_defaults(command=_run)
 
     query = commands.add_parser("query", help="show the first rows of a query, or publish all of them")
@@ -197,6 +240,17 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--store", required=True, help="folder of the table store")
     export.add_argument("--to", required=True, help="new folder for the CSV files")
     export.set_defaults(command=_export)
+
+    hand_over = commands.add_parser("hand-over", help="export the tables of a refresh under their readers' headings")
+    hand_over.add_argument("--store", required=True, help="folder of the table store")
+    hand_over.add_argument("--to", required=True, help="folder of the exports; each run prints where its files are")
+    hand_over.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    hand_over.set_defaults(command=_hand_over)
+
+    unused = commands.add_parser("unused", help="list a table's replaced and unfinished parts, removing nothing")
+    unused.add_argument("table", help="a table's name, or document/tab")
+    unused.add_argument("--store", required=True, help="folder of the table store")
+    unused.set_defaults(command=_unused)
     return parser
 
 

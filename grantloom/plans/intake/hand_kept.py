@@ -29,19 +29,38 @@ def import_hand_kept(inputs: Inputs, store: TableStore) -> None:
     import_workbooks(store, inputs.deliveries(FOLDER))
 
 
-def import_workbooks(store: TableStore, files: DataFrame) -> None:
+def import_saved_copies(inputs: Inputs, store: TableStore, *, skip_rejected: bool = False) -> None:
+    """Import the hand-kept tables from the saved copies of their workbooks in ``hand_kept_files``."""
+    import_workbooks(store, inputs.table("hand_kept_files"), skip_rejected=skip_rejected)
+
+
+def imported_rows(store: TableStore) -> DataFrame:
+    """Stack the stored rows of all hand-kept tables under their ``table_name``."""
+    document = store.document(LOOKUPS)
+
+    def stored(name: str) -> DataFrame:
+        fields = HAND_KEPT[name].fields
+        blank = (F.lit(None).cast(field.data_type).alias(field.name) for field in fields)
+        rows = document.read(name) if document.exists(name) else store.spark.range(0).select(*blank)
+        return rows.select(F.lit(name).alias("table_name"), *(field.name for field in fields))
+
+    return stack(*map(stored, HAND_KEPT))
+
+
+def import_workbooks(store: TableStore, files: DataFrame, *, skip_rejected: bool = False) -> None:
     """Replace each hand-kept table by the rows of its sheet, pooled over the newest copy of every workbook.
 
     A workbook may hold several tables, and a table may span several workbooks. A table stays as it is
     if no workbook has its sheet, or if one of those lacks a heading. Such workbooks, and those that are
-    unreadable or have no known sheet, are listed with the reason.
+    unreadable or have no known sheet, are listed with the reason. With ``skip_rejected``, a table is
+    replaced by the rows of its sound workbooks, provided that there are any.
     """
     files = newest(files)
     books = materialize(with_sheet_names(files))
     sheets = {name: layout.cells.sheet for name, layout in HAND_KEPT.items()}
     holders = {name: books.where(F.array_contains("sheet_names", sheet)) for name, sheet in sheets.items()}
     own_files = {name: files.join(own, "file_id", "left_semi") for name, own in holders.items() if not own.isEmpty()}
-    concurrently(store.spark, *(partial(_import_table, store, name, own) for name, own in own_files.items()))
+    concurrently(store.spark, *(partial(_import_table, store, *own, skip_rejected) for own in own_files.items()))
 
     is_known = F.coalesce(F.arrays_overlap("sheet_names", F.lit(list(sheets.values()))), F.lit(False))
     reason = "IF(sheet_names IS NULL, 'unreadable', 'missing_sheet') AS reason"
@@ -49,10 +68,10 @@ def import_workbooks(store: TableStore, files: DataFrame) -> None:
     store.replace(REJECTED, stack(strangers, *(store.document(STAGED).read(f"{name}_rejected") for name in own_files)))
 
 
-def _import_table(store: TableStore, name: str, files: DataFrame) -> None:
+def _import_table(store: TableStore, name: str, files: DataFrame, skip_rejected: bool) -> None:
     staged = store.document(STAGED)
     rows = stage(staged, name, load_workbooks(files, HAND_KEPT[name]))
-    if not staged.read(f"{name}_rejected").isEmpty():
+    if not staged.read(f"{name}_rejected").isEmpty() and (not skip_rejected or rows.isEmpty()):
         return
     if name == baseline.BASELINE:
         baseline.replace_reviewed(store, rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantloom.plans.intake import checks, jobs
+from grantloom.plans.intake import checks, hand_kept, jobs
 from grantloom.sources.tables import Inputs
 from grantloom.trial import trial_run
 
@@ -23,6 +23,13 @@ def raw_file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.archive_index(store)
 
 
+def hand_kept_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the six hand-kept tables from their sound saved workbooks, and return the stored rows, stacked."""
+    inputs, store = trial_run(spark, data_dir)
+    hand_kept.import_saved_copies(inputs, store, skip_rejected=True)
+    return hand_kept.imported_rows(store)
+
+
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all workbooks into a table of typed cells and return it as stored."""
     inputs, store = trial_run(spark, data_dir)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.operators.reshape import stack
 from grantloom.plans.lookups import LOOKUPS, import_tabs
-from grantloom.plans.portfolio import coverage, reconcile, refresh
+from grantloom.plans.portfolio import coverage, handover, reconcile, refresh
+from grantloom.sinks.csv_store import CsvStore
 from grantloom.sources.tables import Inputs
 from grantloom.trial import TRIAL_DATE, trial_run
 
@@ -25,6 +26,13 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(refresh.MANIFEST)
 
 
+def published_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all tables, export them under their readers' headings, and count the rows and values in the files."""
+    inputs, store = trial_run(spark, data_dir)
+    refresh.run_refresh(inputs, store, TRIAL_DATE)
+    return handover.hand_over(store, CsvStore.scratch(spark), TRIAL_DATE)
+
+
 def reference_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lookups, add the missing areas, and return all their keys and values as stored."""
     inputs, store = trial_run(spark, data_dir)

@@ -25,6 +25,8 @@ from grantloom.workspace import concurrently
 
 MANIFEST = "refresh_manifest"
 
+_UNREAD_TABLES = ("trips", "plan_lines_later", "hand_kept_files")
+
 
 def _matrix(inputs: Inputs, store: TableStore, run_date: date) -> DataFrame:
     budget.publish_matrix(inputs, store)
@@ -83,7 +85,7 @@ def run_refresh(
     if unknown := set(postpone) - STEPS.keys():
         raise ValueError(f"there are no steps named {sorted(unknown)}")
     imported = store.document(LOOKUPS).exists
-    inputs.require(*(name for name in SCHEMAS if name not in ("trips", "plan_lines_later") and not imported(name)))
+    inputs.require(*(name for name in SCHEMAS if name not in _UNREAD_TABLES and not imported(name)))
     finished = store.labels(MANIFEST)
     one_writer = Lock()
 

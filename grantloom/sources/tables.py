@@ -171,6 +171,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
 }
 # The operating plan as it was pulled again on a later date.
 SCHEMAS["plan_lines_later"] = SCHEMAS["plan_lines"]
+# Saved copies of the workbooks that people keep by hand.
+SCHEMAS["hand_kept_files"] = SCHEMAS["export_files"]
 
 # The tabs of the shared lookup document, which arrives stacked in ``reference_tabs``.
 TABS = {

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 from xml.dom import minidom
+from xml.parsers.expat import ExpatError
 
 import pyarrow.parquet as pq
 
@@ -40,7 +41,8 @@ def parse_date(text, *formats):
 
 
 def _text(element, tag):
-    return "".join(node.data for found in element.getElementsByTagName(tag) for node in found.childNodes)
+    runs = ("".join(node.data for node in found.childNodes) for found in element.getElementsByTagName(tag))
+    return "".join(re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), run) for run in runs)
 
 
 @cache
@@ -52,9 +54,10 @@ def sheets(content):
         return None
 
     def elements(part, tag):
-        if f"xl/{part}" not in archive.namelist():
+        try:
+            return minidom.parseString(archive.read(f"xl/{part}")).getElementsByTagName(tag)
+        except (KeyError, ExpatError):
             return []
-        return minidom.parseString(archive.read(f"xl/{part}")).getElementsByTagName(tag)
 
     shared = [_text(item, "t") for item in elements("sharedStrings.xml", "si")]
     formats = [xf.getAttribute("numFmtId") for xf in elements("styles.xml", "cellXfs")[0].childNodes]

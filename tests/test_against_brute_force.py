@@ -6,6 +6,9 @@ published table on that.
 
 from collections import Counter
 from decimal import Decimal
+from itertools import pairwise
+
+import pyarrow.parquet as pq
 
 from grantloom.functions import queries as functions
 from grantloom.plans.awards import queries as awards
@@ -235,6 +238,30 @@ def test_plan_job(spark, sample, tmp_path):
     assert_matches_sql(plan.plan_job(spark, sample), statement, loaded)
 
 
+def test_plan_history_job(spark, sample, tmp_path):
+    def lines_by(day):
+        files = plain.deliveries(sample, "plan_current", "plan_approved")
+        return as_lines(plan_rows(plain.newest([file for file in files if str(file["received_at"].date()) <= day])))
+
+    changes = plan.plan_history_job(spark, sample)
+    assert changes.where("run_date = '2023-03-01'").isEmpty()
+    for old, new in pairwise(["2023-03-01", "2023-05-01", "2023-07-03"]):
+        loaded = write_inputs(tmp_path / new, like=sample, plan_lines=lines_by(old), plan_lines_later=lines_by(new))
+        assert_matches_sql(changes.where(f"run_date = '{new}'").drop("run_date"), plan_sql.TRACKER_CHANGES, loaded)
+
+
+def test_hand_kept_files_import(spark, sample):
+    files = plain.newest(pq.read_table(f"{sample}/hand_kept_files.parquet").to_pylist())
+    imported = intake.hand_kept_files_import(spark, sample).collect()
+    assert imported
+    for name, layout in layouts.HAND_KEPT.items():
+        sheets = (plain.sheet_of(file, layout.cells.sheet) for file in files)
+        assert_same_rows(
+            [[row[field.name] for field in layout.fields] for row in imported if row.table_name == name],
+            [row[1:] for cells in sheets for row in plain.headed_rows(cells, 1, layout.fields)],
+        )
+
+
 def test_review_job(spark, sample, tmp_path):
     rows = feed_rows(plain.newest(plain.deliveries(sample, "subawards")))
     loaded = write_inputs(tmp_path, like=sample, subawards=[row[1:] for row in rows])

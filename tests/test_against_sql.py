@@ -47,6 +47,9 @@ STATEMENTS = {
     awards.entity_top_vendors: awards_sql.TOP_VENDORS,
     awards.obligation_column_profile: awards_sql.TEXT_PROFILE,
     awards.approx_heavy_keys: awards_sql.DOMINANT_KEYS,
+    awards.obligation_running_balance: awards_sql.RUNNING_BALANCES,
+    awards.deobligation_later_subawards: awards_sql.SUBAWARDS_AFTER_DEOBLIGATIONS,
+    awards.obligation_audit_sample: awards_sql.AUDIT_SAMPLE,
     budget.budget_line_validation: budget_sql.LINE_VERDICTS,
     budget.budget_partner_view: budget_sql.PARTNER_VIEW,
     budget.budget_profile: budget_sql.VALUE_PROFILE,
@@ -60,6 +63,8 @@ STATEMENTS = {
     budget.local_partner_share: budget_sql.LOCAL_SHARE,
     budget.mechanism_cycle_changes: budget_sql.CYCLE_CHANGES,
     budget.partner_identity_groups: budget_sql.PARTNER_GROUPS,
+    budget.budget_cycle_pivot: budget_sql.FUNDING_BY_CYCLE,
+    budget.partner_vendor_matches: budget_sql.MATCHING_VENDORS,
     plan.plan_consolidated: plan_sql.CONSOLIDATED,
     plan.plan_tracker_changes: plan_sql.TRACKER_CHANGES,
     plan.plan_tbd_followup: plan_sql.TBD_FOLLOWUP,
@@ -72,8 +77,10 @@ STATEMENTS = {
     plan.plan_status_repaired: plan_sql.STATUS_TOTALS,
     plan.plan_fanout_audit: plan_sql.MULTIPLIED_LINES,
     plan.plan_stale_tbd_marks: plan_sql.STALE_MARKS,
+    plan.plan_control_totals: plan_sql.CONTROL_TOTALS,
     subawards.subaward_feed_prepare: subawards_sql.REFRESHED_FEED,
     subawards.review_cycle_job: subawards_sql.CYCLE_QUEUES,
+    subawards.review_cycle_indexed: subawards_sql.CYCLE_QUEUES,
     subawards.subaward_office_attribution: subawards_sql.OFFICE_ATTRIBUTION,
     subawards.new_subawards: subawards_sql.NEW_SUBAWARDS,
     subawards.new_subawards_snapshot: subawards_sql.QUEUE_SNAPSHOT,
@@ -87,6 +94,8 @@ STATEMENTS = {
     subawards.subaward_local_share: subawards_sql.LOCAL_SHARE,
     subawards.subaward_amount_outliers: subawards_sql.AMOUNT_OUTLIERS,
     subawards.subawardee_respellings: subawards_sql.RESPELLINGS,
+    subawards.subaward_officer_as_of: subawards_sql.OFFICERS_IN_FORCE,
+    subawards.unfunded_subawards: subawards_sql.FUNDING_FLAGS,
     travel.travel_load: travel_sql.DATED_TRIPS,
     travel.travel_by_country: travel_sql.TRIPS_BY_COUNTRY,
     travel.travel_mismatch: travel_sql.MISMATCHES,
@@ -104,6 +113,8 @@ STATEMENTS = {
     streaming.stream_monthly_obligations: streaming_sql.MONTHLY_TOTALS,
     streaming.stream_travel_current: streaming_sql.CURRENT_TRIPS,
     streaming.stream_file_intake: streaming_sql.NEWEST_COPIES,
+    streaming.stream_booking_bursts: streaming_sql.BOOKING_BURSTS,
+    streaming.stream_unfunded_subawards: subawards_sql.FUNDING_FLAGS,
     sources.scan_named_table: sources_sql.PARTNER_TYPES_WITH_UNITS,
     sinks.sink_overwrite: sinks_sql.REPLACED_PARTNER_TYPES,
     sinks.sink_append: sinks_sql.SUBAWARD_LOG,
