@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.llm.expressions import let
+from grantloom.llm.expressions import let, prefix_sums
 from grantloom.llm.joins import spread_join
 from grantloom.operators.ordering import number_rows
 from grantloom.workspace import materialize
@@ -23,8 +23,6 @@ MESSAGE_END = "<|im_end|>\n"
 TURN_SEPARATOR = "<|im_sep|>"
 LINE_BREAK_IN_ROLE = "<|newline|>"
 
-MAX_TURNS = 1024
-
 
 def escape(text: Column) -> Column:
     """Put one more backslash between each ``<`` and ``|`` that have only backslashes between them."""
@@ -37,21 +35,24 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), max_turns: int = MAX_TURNS
+    turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), max_turns: int | None = None
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one formatted row per conversation.
 
     The result has ``conv_id``, ``part``, ``text`` and ``loss_spans``. The spans count code points from
-    0, exclude their ``end``, and cover the text of each turn of the ``loss_roles`` and no marker. A
-    conversation of more than ``max_turns`` rows continues in further parts, so that no row is unbounded.
+    0, exclude their ``end``, and cover the text of each turn of the ``loss_roles`` and no marker.
+
+    A conversation of any length is formatted whole, as part 0, in time that grows almost in proportion.
+    With ``max_turns``, a longer one continues in further parts instead, which different tasks format.
 
     A null role or text is empty, and rows without a ``conv_id`` are one conversation. Rows are ordered
-    by turn with nulls last, then by role and text; repeated rows all stay. Other columns are ignored.
+    by turn with nulls last, then by role and text; repeated rows all stay. Other columns are ignored,
+    and an empty table gives no rows.
     """
-    if max_turns < 1:
+    if max_turns is not None and max_turns < 1:
         raise ValueError("a part must hold at least one turn")
     rows = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    messages = _collect_parts(rows, max_turns).select("conv_id", "part", _merge(F.col("turns")).alias("messages"))
+    messages = _collect_parts(rows, max_turns).select("conv_id", "part", let(F.col("turns"), _merge).alias("messages"))
     return messages.select(
         "conv_id",
         "part",
@@ -77,19 +78,43 @@ def parse_turns(text: Column) -> Column:
 def loss_texts(text: Column, loss_spans: Column) -> Column:
     """Return the unescaped texts that lie under the loss mask, in order."""
 
-    def cut(whole: Column) -> Column:
-        return F.transform(loss_spans, lambda span: unescape(F.substr(whole, span.start + 1, span.end - span.start)))
+    # In UTF-32 a span is found without counting the characters before it. The character before the span is
+    # decoded too, so that a text which starts with a byte-order mark keeps it.
+    def cut(code_points: Column, span: Column) -> Column:
+        piece = F.substr(code_points, 4 * span.start - 3, 4 * (span.end - span.start + 1))
+        return unescape(F.substr(F.decode(piece, "UTF-32"), F.lit(2)))
+
+    return let(F.encode(text, "UTF-32"), lambda whole: F.transform(loss_spans, lambda span: cut(whole, span)))
 
-    return let(text, cut)
+
+def read_back_digests(formatted: DataFrame) -> DataFrame:
+    """Digest what can be read back from each row of :func:`format_conversations`, to show that nothing was lost.
+
+    ``turns_sha256`` covers the role and the text of each turn, each followed by a line break.
+    ``loss_sha256`` and ``loss_chars`` cover the texts under the loss mask, with nothing between them.
+    """
+    text = F.col("text")
+    turns = F.transform(parse_turns(text), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    read = formatted.withColumns({"turns": turns, "trained": F.array_join(loss_texts(text, F.col("loss_spans")), "")})
+    return read.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        "sha2(array_join(turns, ''), 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "bigint(length(text)) AS formatted_chars",
+    )
 
 
-def _collect_parts(rows: DataFrame, max_turns: int) -> DataFrame:
+def _collect_parts(rows: DataFrame, max_turns: int | None) -> DataFrame:
     """Collect the sorted ``turns`` of each part. Only the rows of long conversations need numbering."""
     in_order = F.expr("sort_array(collect_list(struct(turn IS NULL AS is_last, turn, role, text))) AS turns")
 
     def whole(short_rows: DataFrame) -> DataFrame:
         return short_rows.groupBy("conv_id").agg(F.lit(0).cast("long").alias("part"), in_order)
 
+    if max_turns is None:
+        return whole(rows)
     long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
     if long.isEmpty():
         return whole(rows)
@@ -105,16 +130,19 @@ def _header(role: Column) -> Column:
 
 
 def _merge(turns: Column) -> Column:
-    """Fold turns into messages, each with the escaped ``texts`` of a run of turns of one ``role``."""
+    """Gather turns into messages, each with the escaped ``texts`` of a run of turns of one ``role``."""
 
-    def add(messages: Column, turn: Column) -> Column:
-        last, text = F.try_element_at(messages, F.lit(-1)), F.array(escape(turn.text))
-        continues = last.role == turn.role
-        earlier = F.when(continues, F.slice(messages, 1, F.size(messages) - 1)).otherwise(messages)
-        texts = F.when(continues, F.concat(last.texts, text)).otherwise(text)
-        return F.concat(earlier, F.array(F.struct(turn.role.alias("role"), texts.alias("texts"))))
+    def message(start: Column, end: Column) -> Column:
+        texts = F.transform(F.sequence(start, end - 1), lambda index: escape(turns[index].text))
+        return F.struct(turns[start].role.alias("role"), texts.alias("texts"))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    def is_border(index: Column) -> Column:
+        return ~F.get(turns, index - 1).role.eqNullSafe(F.get(turns, index).role)
+
+    def between(borders: Column) -> Column:
+        return F.transform(F.slice(borders, 2, F.size(borders)), lambda end, index: message(borders[index], end))
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(turns)), is_border), between)
 
 
 def _render(message: Column) -> Column:
@@ -135,16 +163,16 @@ def _loss_spans(messages: Column, loss_roles: Sequence[str]) -> Column:
             ),
         )
 
-    def advance(state: Column, text: Column) -> Column:
-        start = state.end + text.gap
-        span = F.struct(start.alias("start"), (start + text.chars).alias("end"))
-        spans = F.when(text.is_trained, F.concat(state.spans, F.array(span))).otherwise(state.spans)
-        return F.struct(span.end.alias("end"), spans.alias("spans"))
+    def span(text: Column, total: Column) -> Column:
+        # No message ends before the first one.
+        end = total - len(MESSAGE_END)
+        return F.when(text.is_trained, F.struct((end - text.chars).alias("start"), end.alias("end")))
+
+    def spans(texts: Column) -> Column:
+        totals = let(F.transform(texts, lambda text: text.gap + text.chars), prefix_sums)
+        return F.filter(F.zip_with(texts, totals, span), F.isnotnull)
 
-    # No message ends before the first one.
-    origin = F.struct(F.lit(-len(MESSAGE_END)), F.array())
-    origin = origin.cast("struct<end: int, spans: array<struct<start: int, end: int>>>")
-    return F.aggregate(F.flatten(F.transform(messages, measure)), origin, advance).spans
+    return let(F.flatten(F.transform(messages, measure)), spans)
 
 
 def _split(text: Column, marker: str) -> Column:

@@ -15,3 +15,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     it again for every element.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def prefix_sums(numbers: Column) -> Column:
+    """Return the running totals of an array, by adding the array to itself at distances of 1, 2, 4 and so on.
+
+    A fold that appended each total would copy the totals so far at every step.
+    """
+
+    def add_shifted(totals: Column, power: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(totals, lambda total, index: total + F.coalesce(F.get(totals, index - distance), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int")), numbers, add_shifted)

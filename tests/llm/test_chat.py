@@ -1,10 +1,13 @@
 # All chat turns in this file are made up for the tests.
 
 import random
+import time
+from hashlib import sha256
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from grantloom.llm.chat import format_conversations, loss_texts, parse_turns
+from grantloom.llm.chat import format_conversations, loss_texts, parse_turns, read_back_digests
 from tests.llm.corpus import plan_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -31,7 +34,7 @@ def test_turns_are_sorted_merged_and_masked(spark):
 
 def test_hostile_turns_survive_the_round_trip(spark):
     chance = random.Random(0)
-    pieces = [*"<|>\\\né", "$1", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|newline|>", "<\\|"]
+    pieces = [*"<|>\\\né\ufeff😀", "$1", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|newline|>", "<\\|"]
 
     def noise():
         return "".join(chance.choices(pieces, k=chance.randrange(6)))
@@ -73,3 +76,20 @@ def test_an_empty_table_stays_empty(spark):
 def test_texts_are_shuffled_once_and_never_reach_python(spark, sample):
     plan = plan_of(format_conversations(spark.read.parquet(f"{sample}/conversations.parquet")))
     assert plan.count("Exchange") == 1 and "Python" not in plan
+
+
+def test_sixty_thousand_turns_are_merged_and_read_back_whole(spark):
+    said = [("user" if number % 3 == 0 else "assistant", f"{number} é😀 " * 20) for number in range(60_000)]
+    turns = spark.range(len(said)).selectExpr(
+        "7L AS conv_id", "id AS turn", "IF(id % 3 = 0, 'user', 'assistant') AS role", "repeat(id || ' é😀 ', 20) AS text"
+    )
+    start = time.monotonic()
+    (row,) = read_back_digests(format_conversations(turns)).collect()
+    assert time.monotonic() - start < 60
+
+    runs = [(role, "<|im_sep|>".join(text for _, text in run)) for role, run in groupby(said, key=lambda turn: turn[0])]
+    formatted = "".join(f"<|im_start|>{role}\n{texts}<|im_end|>\n" for role, texts in runs)
+    whole = "".join(f"{role}\n{text}\n" for role, text in said)
+    trained = "".join(text for role, text in said if role == "assistant")
+    digests = [sha256(text.encode()).hexdigest() for text in (whole, trained)]
+    assert row == (7, len(said), digests[0], len(trained), digests[1], len(formatted))
