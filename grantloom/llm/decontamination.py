@@ -8,7 +8,7 @@ be the benchmark's leave that scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +35,21 @@ def benchmark_matches(
     """List each document and item of which the document's tiles cover ``min_coverage`` or more.
 
     ``benchmark`` has ``item_id`` and ``text``. The result has the document's key, ``item_id``,
-    ``coverage`` (the share of the item's tokens under tiles) and ``tiles``, whose starts count
-    tokens from 0.
+    ``coverage`` (the share of the item's tokens under tiles), ``tiles``, whose starts count tokens from
+    0, and ``n_items``. Items with the same tokens are listed once, under the least of their ids:
+    ``n_items`` counts those ids, and :func:`equal_items` lists them.
 
-    Null and empty texts, and those of fewer than ``min_match`` tokens, match nothing. Items with the
-    same tokens are one item with the least of their ids, and repeated document rows are listed once.
-    A null id is an id like any other.
+    An item of fewer than ``min_match`` tokens matches where all of it occurs, and a text without tokens
+    matches nothing. Texts of any length are searched whole. Repeated rows are listed once, a null id is an
+    id like any other, and an empty table gives no rows.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     items = materialize(_distinct_items(benchmark, min_match))
-    hits = materialize(_sieved_seeds(docs, _sieve(items), min_match))
-    index = materialize(_seed_index(items, min_match, min_coverage))
+    # There are at most ``min_match`` different lengths.
+    lengths = [row.seed_length for row in items.select("seed_length").distinct().collect()]
+    hits = materialize(_sieved_seeds(docs, _sieve(items), lengths))
+    index = materialize(_seed_index(items, min_coverage))
     candidates = materialize(_candidates(hits, index, min_coverage))
 
     pairs = spread_join(candidates, items, ["item"])
@@ -57,13 +60,20 @@ def benchmark_matches(
     @F.arrow_udf("array<struct<item_start: int, doc_start: int, length: int>>")
     def tile(tokens: pa.Array, seeds: pa.Array, hit_seeds: pa.Array, hit_positions: pa.Array) -> pa.Array:
         rows = zip(tokens, seeds, hit_seeds, hit_positions)
-        tiles = [_tile_pair(*(cell.values.to_numpy() for cell in row), min_match) for row in rows]
+        tiles = [_tile_pair(*(cell.values.to_numpy() for cell in row)) for row in rows]
         return pa.array(tiles, pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields])))
 
     tiles = tile("tokens", "seeds", "hits.seed", "hits.position").alias("tiles")
-    tiled = materialize(pairs.select(*KEY, "item_id", F.size("tokens").alias("size"), tiles))
+    tiled = materialize(pairs.select(*KEY, "item_id", "n_items", F.size("tokens").alias("size"), tiles))
     coverage = F.expr("aggregate(tiles, 0, (total, tile) -> total + tile.length) / size")
-    return tiled.where(coverage >= min_coverage).select(*KEY, "item_id", coverage.alias("coverage"), "tiles")
+    return tiled.where(coverage >= min_coverage).select(*KEY, "item_id", coverage.alias("coverage"), "tiles", "n_items")
+
+
+def equal_items(benchmark: DataFrame) -> DataFrame:
+    """Map each ``item_id`` that has tokens to the id under which its matches are ``listed_as``."""
+    items = materialize(_hashed_items(benchmark, MIN_MATCH).select("item_id", "item").distinct())
+    least = materialize(items.groupBy("item").agg(F.min("item_id").alias("listed_as")))
+    return spread_join(items, least, ["item"]).drop("item")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
@@ -74,7 +84,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float
     ``thresholds`` and odd rows are treated as in :func:`benchmark_matches`.
     """
     leaks = benchmark_matches(docs, benchmark, **thresholds).groupBy(*KEY)
-    leaks = leaks.agg(F.count("*").alias("n_items"), F.expr("max(struct(coverage, item_id, tiles)) AS worst"))
+    leaks = leaks.agg(F.sum("n_items").alias("n_items"), F.expr("max(struct(coverage, item_id, tiles)) AS worst"))
     return unpack(
         with_findings(docs, materialize(leaks)),
         contaminated=F.isnotnull("n_items"),
@@ -92,19 +102,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float
 
 
 def _distinct_items(benchmark: DataFrame, min_match: int) -> DataFrame:
-    """Return each distinct token sequence, named ``item``, with the seed at each of its positions."""
+    """Return each distinct token sequence once, with the least of its ids and their number."""
+    items = _hashed_items(benchmark, min_match).distinct().groupBy("item", "tokens", "seeds")
+    items = items.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
+    return items.withColumn("seed_length", F.least(F.size("tokens"), F.lit(min_match)))
+
+
+def _hashed_items(benchmark: DataFrame, min_match: int) -> DataFrame:
+    """Give each item its ``tokens``, their hash ``item``, and the seed at each position; a short item is one seed."""
+
+    def seeds_of(tokens: np.ndarray) -> np.ndarray:
+        length = min(min_match, len(tokens)) or 1
+        return RollingHash(tokens).windows(np.arange(len(tokens) - length + 1), length)
 
     @F.arrow_udf("tokens array<long>, seeds array<long>")
     def hashed(texts: pa.Array) -> pa.Array:
         parts = (TokenBlock.of_terms(texts[rows]) for rows in blocks(texts))
         tokens = [row for part in parts for row in np.split(part.hashes, np.cumsum(part.sizes)[:-1])]
-        seeds = [RollingHash(row).windows(np.arange(len(row) - min_match + 1), min_match) for row in tokens]
+        seeds = list(map(seeds_of, tokens))
         lists = [pa.array([row.view(np.int64) for row in rows], pa.list_(pa.int64())) for rows in (tokens, seeds)]
         return pa.StructArray.from_arrays(lists, ["tokens", "seeds"])
 
-    items = benchmark.select("item_id", hashed("text").alias("hashed"))
-    items = items.groupBy("hashed").agg(F.min("item_id").alias("item_id"))
-    return items.select(F.xxhash64("hashed.tokens").alias("item"), "item_id", "hashed.*")
+    items = benchmark.select("item_id", hashed("text").alias("hashed")).select("item_id", "hashed.*")
+    return items.where("size(tokens) > 0").withColumn("item", F.xxhash64("tokens"))
 
 
 def _sieve(items: DataFrame) -> np.ndarray:
@@ -129,40 +149,42 @@ def _passing(sieve: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _sieved_seeds(docs: DataFrame, sieve: np.ndarray, min_match: int) -> DataFrame:
-    """List the documents' seeds that pass the sieve, with their positions."""
+def _sieved_seeds(docs: DataFrame, sieve: np.ndarray, lengths: Sequence[int]) -> DataFrame:
+    """List the documents' seeds of the given lengths that pass the sieve, with their positions."""
     shared_sieve = docs.sparkSession.sparkContext.broadcast(sieve)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             tokens = TokenBlock.of_terms(batch["text"])
-            starts = np.flatnonzero(tokens.remaining >= min_match)
-            seeds = RollingHash(tokens.hashes).windows(starts, min_match)
-            passing = _passing(shared_sieve.value, seeds)
-            hits = batch.select(KEY).take(tokens.row[starts[passing]])
-            hits = hits.append_column("seed", pa.array(seeds[passing].view(np.int64)))
-            yield hits.append_column("position", pa.array(tokens.position[starts[passing]]))
+            rolling = RollingHash(tokens.hashes)
+            for length in lengths:
+                starts = np.flatnonzero(tokens.remaining >= length)
+                seeds = rolling.windows(starts, length)
+                passing = _passing(shared_sieve.value, seeds)
+                hits = batch.select(KEY).take(tokens.row[starts[passing]])
+                hits = hits.append_column("seed", pa.array(seeds[passing].view(np.int64)))
+                yield hits.append_column("position", pa.array(tokens.position[starts[passing]]))
 
     return keyed(docs, "text").mapInArrow(scan, "doc_id long, variant long, seed long, position int")
 
 
-def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def _seed_index(items: DataFrame, min_coverage: float) -> DataFrame:
     """Map each seed to the items that have it, and to the ``positions`` of the tokens it covers there.
 
     A phrase that many items share would pair them all with every document that uses it. So an item
     leaves such seeds out for as long as the tokens under them, which count as ``granted``, are too
     few to reach the threshold. Every match then still has a seed in the index.
     """
-    seeds = items.select("item", F.size("tokens").alias("size"), F.posexplode("seeds").alias("start", "seed"))
+    seeds = items.selectExpr("item", "seed_length", "size(tokens) AS size", "posexplode(seeds) AS (start, seed)")
     common = seeds.groupBy("seed").agg(F.expr("min(item) <> max(item) AS common")).where("common")
     seeds = spread_join(seeds, materialize(common), ["seed"], "left")
 
     in_order = Window.partitionBy("item", "common").orderBy("start")
-    seeds = seeds.withColumn("gain", F.least(F.col("start") - F.lag("start").over(in_order), F.lit(min_match)))
+    seeds = seeds.withColumn("gain", F.least(F.col("start") - F.lag("start").over(in_order), "seed_length"))
     seeds = seeds.withColumn("reach", F.when(F.col("common"), F.sum("gain").over(in_order)))
     left_out = F.coalesce(F.col("reach") / F.col("size") < min_coverage, F.lit(False))
     granted = F.max(F.when(left_out, F.col("reach")).otherwise(0)).over(Window.partitionBy("item"))
-    positions = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("start") + (min_match - 1)))))
+    positions = F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(start, start + seed_length - 1)"))))
     indexed = seeds.withColumn("granted", granted).where(~left_out)
     return indexed.groupBy("item", "size", "granted", "seed").agg(positions.alias("positions"))
 
@@ -174,13 +196,12 @@ def _candidates(hits: DataFrame, index: DataFrame, min_coverage: float) -> DataF
     return pairs.where(F.expr("(seeded + granted) / size") >= min_coverage).select(*KEY, "item")
 
 
-def _tile_pair(
-    tokens: np.ndarray, seeds: np.ndarray, hit_seeds: np.ndarray, hit_positions: np.ndarray, min_match: int
-) -> list[Tile]:
+def _tile_pair(tokens: np.ndarray, seeds: np.ndarray, hit_seeds: np.ndarray, hit_positions: np.ndarray) -> list[Tile]:
     """Tile an item with the stretches of a document that lie under the seeds they share.
 
     No tile reaches beyond those stretches, and their tokens are known from the item.
     """
+    min_match = len(tokens) - len(seeds) + 1
     tokens, offsets, by_seed = tokens.view(np.uint64), np.arange(min_match), np.argsort(seeds)
     item_starts = by_seed[np.searchsorted(seeds, hit_seeds, sorter=by_seed)]
     known = (hit_positions[:, None] + offsets).ravel()

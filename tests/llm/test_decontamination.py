@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grantloom.llm import decontamination, queries
-from grantloom.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated
+from grantloom.llm.decontamination import benchmark_matches, drop_contaminated, equal_items, flag_contaminated
 from grantloom.llm.tiling import greedy_tiles
 from grantloom.llm.tokens import TokenBlock, hash_tokens
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, read_rows, with_clashing_columns, words
@@ -85,7 +85,7 @@ def test_leaks_are_flagged_among_odd_rows(spark):
         None: (" ".join(ITEM[10:]), 0.75),
     }
     rows = [(doc_id, text) for doc_id, (text, _) in texts.items()] + [(3, texts[3][0]), (3, "same id, clean text")]
-    benchmark = benchmark_of(spark, [(9, " ".join(ITEM)), (8, "  ".join(ITEM)), (7, None), (None, ""), (6, ITEM[0])])
+    benchmark = benchmark_of(spark, [(9, " ".join(ITEM)), (8, "  ".join(ITEM)), (7, None), (None, ""), (6, "?!")])
     docs = with_clashing_columns(documents(spark, rows))
 
     flagged = flag_contaminated(docs.selectExpr("*", "'stale' AS Coverage"), benchmark).collect()
@@ -93,7 +93,7 @@ def test_leaks_are_flagged_among_odd_rows(spark):
     assert len(flagged) == len(rows)
     for row in flagged:
         coverage = coverages.get(row.text, 0.0)
-        expected = (True, 1, 8, coverage) if coverage else (False, 0, None, 0.0)
+        expected = (True, 2, 8, coverage) if coverage else (False, 0, None, 0.0)
         assert (row.contaminated, row.n_items, row.item_id, row.coverage) == expected
     assert_clashing_columns_kept(flagged)
 
@@ -114,3 +114,17 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, sample):
     found = queries.benchmark_leaks(spark, sample).collect()
     assert len(found) == len(texts)
     assert whole_leaks and {row.doc_id for row in found if row.contaminated} == whole_leaks
+
+
+def test_a_short_item_matches_where_all_of_it_occurs_and_all_its_ids_are_known(spark):
+    items = [(5, "Who wrote Moby Dick?"), (3, "who wrote moby-dick"), (3, "WHO wrote Moby Dick"), (7, "Ishmael")]
+    texts = ["Who wrote Moby Dick?", "So who wrote Moby Dick, Ishmael?", "Who wrote Moby", "Moby Dick, who wrote"]
+    benchmark = benchmark_of(spark, [*items, (9, " ".join(ITEM))])
+    found = benchmark_matches(documents(spark, [*enumerate(texts), (4, " ".join(ITEM))]), benchmark)
+    assert sorted((row.doc_id, row.item_id, row.n_items, *row.tiles[0]) for row in found.collect()) == [
+        (0, 3, 2, 0, 0, 4),
+        (1, 3, 2, 0, 1, 4),
+        (1, 7, 1, 0, 5, 1),
+        (4, 9, 1, 0, 0, 40),
+    ]
+    assert sorted(equal_items(benchmark).collect()) == [(3, 3), (5, 3), (7, 7), (9, 9)]
