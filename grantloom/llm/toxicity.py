@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,21 +22,22 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantloom.llm.documents import unpack
+from grantloom.llm.documents import keyed, unpack
 from grantloom.llm.joins import is_small
-from grantloom.llm.tokens import RollingHash, blocks, hash_tokens, text_blocks, utf8
+from grantloom.llm.tokens import BASES, RollingHash, blocks, hash_tokens, text_blocks, utf8
 from grantloom.llm.toxicity_features import FEATURES, Lexicon, Terms, Words, dense_features
 from grantloom.workspace import materialize
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 20_000
 
 _FOLDS = 5
 _CALIBRATION_FOLD = _FOLDS - 1
 _ALL_FOLDS = _FOLDS
 _MIN_TERM_WEIGHT = 0.2
-_FAMILY_SHINGLE_WORDS = 5
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 40
+_NEAR_COPY_SHARE = 0.8
 _EXAMPLES_PER_TASK = 25_000
 _BOOSTING = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.3, "maxBins": 128, "minInstancesPerNode": 8, "seed": 0}
 
@@ -56,7 +58,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add to every row the probability ``score`` that its whole text is toxic.
 
-        A null text is scored as an empty one, and a column named ``score`` is replaced.
+        A null text is scored as an empty one, and a column named ``score`` is replaced. Rows are scored one
+        by one, whatever their ids and lengths, and an empty table gives no rows.
         """
         return unpack(self._scored(docs), score=F.col("score"))
 
@@ -90,37 +93,47 @@ class ToxicityModel:
         return self.calibration.transform(rows)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Fit a model to the documents whose ``doc_id`` has a label ``toxic`` (0 or 1) in ``labels``.
 
-    At most ``max_examples`` labelled ids are used, drawn by a hash of the id, and the lexicon keeps
-    the ``max_terms`` most telling terms. Null ids and labels are ignored, and an id with conflicting
-    labels is toxic. Copies of a text, and most near copies, count as one example of their label.
+    At most ``max_examples`` labelled ids are used, drawn by a hash of the id; the lexicon has every
+    telling term of their whole texts. Null ids and labels are ignored, and an id with conflicting labels
+    is toxic. Copies of a text are one example, and near copies share the weight of one. Empty tables
+    give a model that scores 0.
     """
-    examples = materialize(_examples(docs, _sampled_labels(labels, max_examples)))
-    tally = examples.groupBy("fold", "label").count().collect()
-    size = sum(row["count"] for row in tally)
-    toxic_share = sum(row["count"] * row.label for row in tally) / max(size, 1)
+    examples = _examples(docs, _sampled_labels(labels, max_examples))
+    tally = examples.groupBy("fold", "label").agg(F.sum("weight").alias("weight")).collect()
+    size = sum(row.weight for row in tally)
+    toxic_share = sum(row.weight * row.label for row in tally) / (size or 1)
     if len({row.label for row in tally if row.fold != _CALIBRATION_FOLD}) < 2:
         return ToxicityModel(toxic_share)
 
-    lexicon = _learn_lexicon(examples, toxic_share, max_terms)
+    lexicon = _learn_lexicon(examples, toxic_share)
     features = _features(lexicon, F.col("text"), F.col("fold"))
-    described = materialize(examples.select("family", "fold", "label", features.alias("features")))
+    described = materialize(examples.select("variant", "fold", "label", "weight", features.alias("features")))
     described = described.withColumn("features", array_to_vector(F.col("features")))
 
     # In a fixed order, the same examples give the same trees however they were partitioned.
-    training = described.where(F.col("fold") != _CALIBRATION_FOLD).orderBy("family", "label")
-    trees = GBTClassifier(**_BOOSTING).fit(training.coalesce(math.ceil(size / _EXAMPLES_PER_TASK)))
+    training = described.where(F.col("fold") != _CALIBRATION_FOLD).orderBy("variant", "label")
+    least_share = min(_BOOSTING["minInstancesPerNode"] / size, 0.25)
+    boosting = GBTClassifier(**_BOOSTING, weightCol="weight", minWeightFractionPerNode=least_share)
+    trees = boosting.fit(training.coalesce(math.ceil(size / _EXAMPLES_PER_TASK)))
     if len({row.label for row in tally if row.fold == _CALIBRATION_FOLD}) < 2:
         return ToxicityModel(toxic_share, lexicon, trees)
     unseen = _with_margin(trees, described.where(F.col("fold") == _CALIBRATION_FOLD))
-    calibration = IsotonicRegression(featuresCol="margin", predictionCol="score").fit(unseen)
+    evidence = unseen.select("margin", "label", "weight").union(_calibration_prior(docs.sparkSession))
+    calibration = IsotonicRegression(featuresCol="margin", predictionCol="score", weightCol="weight").fit(evidence)
     return ToxicityModel(toxic_share, lexicon, trees, calibration)
 
 
+def _calibration_prior(spark: SparkSession) -> DataFrame:
+    """Return a few examples along the trees' own probability.
+
+    Real examples are rare between the two classes, where one wrong label would otherwise set a wide range of scores.
+    """
+    return spark.range(-8, 9, 1, 1).selectExpr("id / 4 AS margin", "1 / (1 + exp(-2 * margin)) AS label", "1d")
+
+
 def _sampled_labels(labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
@@ -130,31 +143,49 @@ def _sampled_labels(labels: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep one text per label and ``family``, and deal whole families into folds.
+    """Keep each distinct text once per label, with its ``weight`` and ``fold``.
 
-    A family is named by the least hash of a text's shingles, which near copies mostly share. Otherwise
-    every rare word of a much copied toxic text would look toxic, and other folds would confirm it.
+    A text is sketched by a consistent sample of its shingles. Its near copies are as many as the texts
+    that have nearly all of those, and it weighs one over their number. They also mostly share the first
+    shingle, which picks the fold. Otherwise every rare word of a much copied toxic text would look toxic,
+    and other folds would confirm it. Texts that share only a footer keep their weight.
     """
 
-    @F.arrow_udf("long")
-    def family(texts: pa.Array) -> pa.Array:
-        return pa.array([_least_shingle(text) for rows in blocks(texts) for text in utf8(texts[rows])], pa.int64())
+    @F.arrow_udf("array<long>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        return pa.array([_sketch(text) for rows in blocks(texts) for text in utf8(texts[rows])], pa.list_(pa.int64()))
+
+    def joinable(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if is_small(table) else table
+
+    labelled = keyed(docs, "text").join(joinable(labels), "doc_id")
+    rank = F.row_number().over(Window.partitionBy("variant", "label").orderBy("doc_id"))
+    texts = labelled.withColumn("rank", rank).where("rank = 1")
+    texts = materialize(texts.select("variant", "label", "text", sketch("text").alias("sketch")))
 
-    labelled = docs.select("doc_id", "text").join(F.broadcast(labels) if is_small(labels) else labels, "doc_id")
-    rank = F.row_number().over(Window.partitionBy("family", "label").orderBy(F.xxhash64("text")))
-    examples = labelled.select("text", "label", family("text").alias("family")).withColumn("rank", rank)
-    return examples.where("rank = 1").selectExpr("text", "label", "family", f"int(pmod(family, {_FOLDS})) AS fold")
+    shingles = texts.selectExpr("variant", "label", "posexplode(sketch) AS (draw, shingle)")
+    shingles = shingles.withColumn("holders", F.count("*").over(Window.partitionBy("label", "draw", "shingle")))
+    copies = F.sort_array(F.collect_list("holders"), asc=False)[round(_NEAR_COPY_SHARE * _SKETCH_SIZE) - 1]
+    # Sums of such fractions are exact, so no partitioning can change the model.
+    weight = F.ceil(2**20 / copies) / 2**20
+    weights = materialize(shingles.groupBy("variant", "label").agg(weight.alias("weight")))
+    examples = texts.join(joinable(weights), ["variant", "label"])
+    return examples.withColumn("fold", F.pmod(F.col("sketch")[0], F.lit(_FOLDS)).cast("int")).drop("sketch")
 
 
-def _least_shingle(text: bytes) -> int:
+def _sketch(text: bytes) -> np.ndarray:
+    """Return the least of a text's shingles under each of several orders."""
     words = hash_tokens(text.lower().split() or [b""])
-    width = min(_FAMILY_SHINGLE_WORDS, len(words))
-    return int(RollingHash(words).windows(np.arange(len(words) - width + 1), width).view(np.int64).min())
+    width = min(_SHINGLE_WORDS, len(words))
+    shingles = RollingHash(words).windows(np.arange(len(words) - width + 1), width)
+    orders = np.cumprod(np.full((_SKETCH_SIZE, 1), BASES[1], np.uint64), axis=0)
+    parts = np.array_split(shingles, len(shingles) // 10_000 + 1)
+    return np.min([(orders * part).min(axis=1) for part in parts], axis=0).view(np.int64)
 
 
-def _learn_lexicon(examples: DataFrame, toxic_share: float, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, toxic_share: float) -> Lexicon:
     """Weigh each term once without each fold, and last with all of them."""
-    uses = examples.mapInArrow(_term_uses, "is_stem boolean, term string, fold int, texts long, toxic double")
+    uses = examples.mapInArrow(_term_uses, "is_stem boolean, term string, fold int, texts double, toxic double")
     counts = uses.groupBy("is_stem", "term").agg(
         *(
             F.expr(f"sum(IF(fold = {version}, 0, {name})) AS {name}_{version}")
@@ -164,8 +195,7 @@ def _learn_lexicon(examples: DataFrame, toxic_share: float, max_terms: int) -> L
     )
     weights = [_weight(F.col(f"toxic_{n}"), F.col(f"texts_{n}"), toxic_share) for n in range(_ALL_FOLDS + 1)]
     weighed = counts.where(f"toxic_{_ALL_FOLDS} > 1").select("is_stem", "term", F.array(*weights).alias("weights"))
-    strength = F.array_max("weights")
-    found = weighed.where(strength > 0).orderBy(strength.desc(), "is_stem", "term").limit(max_terms).collect()
+    found = sorted(weighed.where(F.array_max("weights") > 0).collect())
 
     def terms(is_stem: bool) -> Terms:
         rows = [row for row in found if row.is_stem == is_stem]
@@ -179,15 +209,16 @@ def _terms(terms: list[str], weights: list[list[float]]) -> Terms:
 
 
 def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, for each block, term and fold, the texts and the toxic texts that use the term."""
+    """Weigh, for each block, term and fold, the texts and the toxic texts that use the term."""
     for batch in text_blocks(batches):
         words = Words(batch["text"])
+        toxic = pc.multiply(batch["weight"], batch["label"])
+        weights = pa.table({"fold": batch["fold"], "texts": batch["weight"], "toxic": toxic})
         for is_stem, tokens in ((False, words.plain), (True, words.stems)):
             uses = pa.table({"term": tokens, "row": words.row}).group_by(["term", "row"], False).aggregate([])
-            about = pa.Table.from_batches([batch.select(["fold", "label"])]).take(uses["row"])
-            counts = about.append_column("term", uses["term"]).group_by(["term", "fold"], False)
-            counts = counts.aggregate([("label", "count"), ("label", "sum")])
-            counts = counts.rename_columns({"label_count": "texts", "label_sum": "toxic"})
+            counts = weights.take(uses["row"]).append_column("term", uses["term"]).group_by(["term", "fold"], False)
+            counts = counts.aggregate([("texts", "sum"), ("toxic", "sum")])
+            counts = counts.rename_columns({"texts_sum": "texts", "toxic_sum": "toxic"})
             yield from counts.add_column(0, "is_stem", pa.repeat(is_stem, len(counts))).to_batches()
 
 

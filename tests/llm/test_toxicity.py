@@ -1,6 +1,7 @@
 # The insults and the invented slurs in this file are made up for the tests.
 
 import random
+import string
 import zlib
 
 import numpy as np
@@ -8,9 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from grantloom.llm import queries
+from grantloom.llm import queries, toxicity
 from grantloom.llm.toxicity import ToxicityModel, fit_toxicity
-from grantloom.llm.toxicity_features import FEATURES, Lexicon, Terms, dense_features
+from grantloom.llm.toxicity_features import FEATURES, INSULTS, SECOND_PERSON, Lexicon, Terms, dense_features
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, read_rows, with_clashing_columns, words
 from tests.support.compare import assert_same_rows
 
@@ -105,12 +106,11 @@ def test_without_both_classes_the_score_is_constant(spark, labels, score):
     assert [row.score for row in fit_toxicity(docs, labels_of(spark, labels)).score(docs).collect()] == [score] * 4
 
 
-def test_the_sample_and_the_lexicon_are_bounded(spark):
+def test_the_sample_is_bounded(spark):
     docs = documents(spark, map(example, range(300)))
     labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(300)])
-    lexicon = fit_toxicity(docs, labels, max_examples=60, max_terms=3).lexicon
-    assert sum(len(part.terms) for part in lexicon) == 3
-    assert max(part.weights.max(initial=0) for part in lexicon) < 0.8
+    lexicon = fit_toxicity(docs, labels, max_examples=60).lexicon
+    assert 0 < max(part.weights.max(initial=0) for part in lexicon) < 0.8
 
 
 def test_the_query_is_accurate_on_held_out_labels_that_it_cannot_learn_from(spark, data_root, tmp_path):
@@ -129,3 +129,80 @@ def test_the_query_is_accurate_on_held_out_labels_that_it_cannot_learn_from(spar
     # Some junk texts are labelled toxic although no offensive word is left in them.
     assert len((toxic - junk) & predicted) >= 0.95 * len(toxic - junk) and len(toxic & predicted) >= 0.9 * len(toxic)
     assert np.mean([(row.score - labels[row.doc_id]) ** 2 for row in judged]) < 0.01
+
+
+def test_a_shared_footer_costs_no_example_and_near_copies_share_a_weight(spark):
+    footer, original = prose("footer", 300), prose("original", 1000)
+    rows = [(n, f"{prose(n, 300)} {footer}") for n in range(200)]
+    rows += [(n, f"{original} {prose(n // 2, 2)}") for n in range(200, 300)]
+    labels = spark.range(300).selectExpr("id AS doc_id", "double(id >= 200) AS label")
+    examples = toxicity._examples(documents(spark, rows), labels).select("label", "weight").collect()
+    assert [row.weight for row in examples if not row.label] == [1.0] * 200
+    assert [row.weight for row in examples if row.label] == pytest.approx([1 / 50] * 50, rel=0.05)
+
+
+def test_no_telling_term_is_cut_from_the_lexicon(spark):
+    vocabulary = set(words(1, 40_000))
+    texts = documents(spark, [(n, " ".join(vocabulary)) for n in range(5)])
+    examples = texts.selectExpr("text", "1d AS label", "1d AS weight", "int(doc_id) AS fold")
+    assert len(vocabulary) > 30_000
+    assert set(toxicity._learn_lexicon(examples, 0.1).words.terms.to_pylist()) == vocabulary
+
+
+def test_features_equal_those_counted_word_by_word():
+    meanings = {"z0rvat": "zorvat", "1d10t": "idiot", "m.o.r.o.n": "moron"}
+    pool = [*meanings, "ZORVAT!", "zorvat,", "quexing", "Idiot?", "you", "YOU", "tú", "É", "plain", "words", "--", "OK"]
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices(pool, k=chance.randrange(30))) for _ in range(300)]
+    for text, features in zip(texts, described(*texts)):
+        written = [word for word in (token.strip("!,?-") for token in text.split()) if word]
+        plain = [meanings.get(word, word.lower()) for word in written]
+        weights = [0.8 if word == "zorvat" else 0.4 * word.startswith("quex") for word in plain]
+        harms = [max(weight, word in INSULTS) for weight, word in zip(weights, plain)]
+        readers = [place for place, word in enumerate(plain) if word in SECOND_PERSON]
+        aimed = [harm / abs(place - reader) for place, harm in enumerate(harms) for reader in readers if harm]
+        n_words, n_chars, insults = len(plain) or 1, len(text) or 1, sum(word in INSULTS for word in plain)
+        assert features == pytest.approx(
+            {
+                "strongest_term": max(weights, default=0),
+                "strongest_word": 0.8 * ("zorvat" in plain),
+                "strong_terms": plain.count("zorvat"),
+                "lexicon_density": sum(weights) / n_words,
+                "strong_term_density": plain.count("zorvat") / n_words,
+                "insults": insults,
+                "insult_density": insults / n_words,
+                "second_person_rate": len(readers) / n_words,
+                "second_person_proximity": max(aimed, default=0),
+                "capital_rate": sum(map(str.isupper, text)) / n_chars,
+                "shouted_word_rate": sum(word.isupper() and len(word) > 2 for word in written) / n_words,
+                "exclamation_rate": sum(sign in "!?" for sign in text) / n_words,
+                "punctuation_rate": sum(sign in string.punctuation for sign in text) / n_chars,
+                "obfuscation_rate": sum(word in meanings for word in written) / n_words,
+                "obfuscated_term_density": sum(h for h, word in zip(harms, written) if word in meanings) / n_words,
+                "words": len(plain),
+            }
+        )
+
+
+def test_the_calibration_equals_pooling_adjacent_violators(spark, monkeypatch):
+    seen, fit = [], toxicity.IsotonicRegression.fit
+
+    def recording_fit(regression, rows):
+        seen.extend(rows.select("margin", "label", "weight").collect())
+        return fit(regression, rows)
+
+    monkeypatch.setattr(toxicity.IsotonicRegression, "fit", recording_fit)
+    monkeypatch.setitem(toxicity._BOOSTING, "maxIter", 3)
+    noisy = labels_of(spark, [(n, int((n % 4 == 0) != (n % 7 == 0))) for n in range(800)])
+    calibration = fit_toxicity(documents(spark, map(example, range(800))), noisy).calibration
+
+    def share(rows):
+        return sum(row.label * row.weight for row in rows) / sum(row.weight for row in rows)
+
+    margins, pools = sorted({row.margin for row in seen}), []
+    for margin in margins:
+        pools.append([row for row in seen if row.margin == margin])
+        while len(pools) > 1 and share(pools[-2]) >= share(pools[-1]):
+            pools[-2:] = [pools[-2] + pools[-1]]
+    assert 1 < len(pools) < len(margins)
+    assert all(calibration.predict(row.margin) == pytest.approx(share(pool)) for pool in pools for row in pool)
