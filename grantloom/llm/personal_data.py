@@ -6,9 +6,11 @@ writes that value in the original layout. It raises ``ValueError`` on a value th
 
 from __future__ import annotations
 
+import ipaddress
 import math
 import re
 import string
+import unicodedata
 from calendar import monthrange
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -17,12 +19,21 @@ from typing import NamedTuple
 
 Shift = Callable[[int, int], int]
 
-_MONTHS = "January February March April May June July August September October November December".split()
+_ENGLISH = "January February March April May June July August September October November December".split()
+_FRENCH = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+_GERMAN = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+_SPANISH = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
+_ENGLISH_SHORT = [name[:3] for name in _ENGLISH]
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _YEARS, _MONTH_NUMBERS, _LATE_DAYS = range(1900, 2100), range(1, 13), range(13, 32)
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _ASSIGNED_PHONE_CODES, _UNASSIGNED_PHONE_CODES = range(200, 1000), range(200)
 
+_SYMBOL = re.compile(r"[^\W_]")
+_SYMBOLS_PER_BLOCK = 256
+_alphabets: dict[str, str] = {}
+
 # The countries whose IBANs have each length.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -66,19 +77,40 @@ def _shift_parts(parts: Sequence, choices: Sequence[Sequence], shift: Shift) ->
 
 
 def _shift_symbols(symbols: str, shift: Shift) -> str:
-    """Shift digits to digits and letters to letters."""
-    choices = [string.digits if symbol.isdigit() else string.ascii_uppercase for symbol in symbols]
-    return "".join(_shift_parts(symbols, choices, shift))
+    """Shift digits to digits and letters to letters of their script. Blocks keep the time linear in the length."""
+    parts = (symbols[start : start + _SYMBOLS_PER_BLOCK] for start in range(0, len(symbols), _SYMBOLS_PER_BLOCK))
+    return "".join("".join(_shift_parts(part, list(map(_alphabet, part)), shift)) for part in parts)
+
+
+def _alphabet(symbol: str) -> str:
+    """Return the symbols that may stand for one: those nearby in Unicode that have its script and its kind."""
+
+    def kind(other: str) -> tuple:
+        return unicodedata.name(other, "").partition(" ")[0], unicodedata.category(other), _has_two_cases(other)
+
+    if symbol not in _alphabets:
+        own = kind(symbol)
+        # The scripts without case, such as Han and Hangul, spread over many more code points.
+        page = 4096 if unicodedata.category(symbol) == "Lo" else 128
+        nearby = (chr(ord(symbol) // page * page + offset) for offset in range(page))
+        alphabet = "".join(other for other in nearby if kind(other) == own)
+        _alphabets.update(dict.fromkeys(alphabet, alphabet))
+    return _alphabets[symbol]
+
+
+def _has_two_cases(symbol: str) -> bool:
+    other = symbol.swapcase()
+    return len(other) == 1 and other != symbol and other.swapcase() == symbol
 
 
 def _symbols(value: str) -> str:
-    return re.sub("[^0-9A-Za-z]", "", value).upper()
+    return "".join(symbol.upper() if _has_two_cases(symbol) else symbol for symbol in _SYMBOL.findall(value))
 
 
 def _in_layout(value: str, symbols: str) -> str:
     """Write symbols over those of ``value``, keeping its separators and its case."""
     fresh = iter(symbols)
-    return re.sub("[0-9A-Za-z]", lambda old: next(fresh).lower() if old[0].islower() else next(fresh), value)
+    return _SYMBOL.sub(lambda old: next(fresh).lower() if old[0].islower() else next(fresh), value)
 
 
 def _with_luhn_digit(digits: str) -> str:
@@ -134,6 +166,14 @@ def _ip_address(value: str, shift: Shift) -> str:
     return ".".join(map(str, shifted))
 
 
+def _ipv6_address(value: str, shift: Shift) -> str:
+    """The first digit, which tells the kind of network, stays."""
+    ipaddress.IPv6Address(value)
+    first, *others = _symbols(value)
+    choices = [string.digits if symbol.isdigit() else "ABCDEF" for symbol in others]
+    return _in_layout(value, first + "".join(_shift_parts(others, choices, shift)))
+
+
 def _shift_day(day: date, shift: Shift) -> date:
     """A day that could be read as a month gets another such day, so a date's order stays as clear as it was."""
     parts = [day.year, day.month, day.day]
@@ -144,21 +184,25 @@ def _shift_day(day: date, shift: Shift) -> date:
             return date(year, month, number)
 
 
-def _date(order: str, value: str, shift: Shift) -> str:
-    """``order`` tells in which order the value has its year, month and day."""
-    fields = dict(zip(order, re.findall(r"\w+", value)))
-    names = _MONTHS if fields["m"] in _MONTHS else [name[:3] for name in _MONTHS]
-    is_named = fields["m"] in names
-    month = names.index(fields["m"]) + 1 if is_named else int(fields["m"])
-    day = _shift_day(date(int(fields["y"]), month, int(fields["d"])), shift)
+def _date(order: str, value: str, shift: Shift, months: Sequence[Sequence[str]] = ()) -> str:
+    """``order`` tells in which order the value has its year, month and day, and ``months`` the names it may use."""
+    field = re.compile(r"\b(?!(?:de|of)\b)\w+")
+    fields = dict(zip(order, field.findall(value)))
+    names = next((names for names in months if fields["m"] in names), None)
+    month = names.index(fields["m"]) + 1 if names else int(fields["m"])
+    day = _shift_day(date(int(fields["y"]), month, int(fields["d"].rstrip(string.ascii_lowercase))), shift)
 
-    is_padded = fields["d"].startswith("0") if is_named else len(fields["m"] + fields["d"]) == 4
+    is_padded = fields["d"].startswith("0") if names else len(fields["m"] + fields["d"]) == 4
     width = 2 if is_padded else 1
     written = {"y": str(day.year), "m": f"{day.month:0{width}}", "d": f"{day.day:0{width}}"}
-    if is_named:
+    if names:
         written["m"] = names[day.month - 1]
+    if names == _FRENCH:
+        written["d"] += "er" if written["d"] == "1" else ""
+    elif not fields["d"].isdigit():
+        written["d"] += _ORDINAL_ENDINGS.get(day.day, "th")
     fresh = (written[name] for name in order)
-    return re.sub(r"\w+", lambda _: next(fresh), value)
+    return field.sub(lambda _: next(fresh), value)
 
 
 def _slashed_date(value: str, shift: Shift) -> str:
@@ -176,33 +220,49 @@ def _email(value: str, shift: Shift) -> str:
     return f"{_opaque(address, shift)}.{top_level}"
 
 
-def _number(pattern: str) -> str:
-    """Match a number only where it is not a piece of a longer word, decimal or code."""
-    return rf"(?<![0-9][.\-/])(?a:{pattern})(?!\w|[.\-/][0-9])"
+def _number(pattern: str, joiners: str = ".-") -> str:
+    """Match a number only where it is not a piece of a word, nor tied to more digits by one of the ``joiners``."""
+    joiner = f"[{re.escape(joiners)}]"
+    return rf"(?<![0-9]{joiner})(?a:{pattern})(?!\w|{joiner}[0-9])"
+
+
+def _spelled_date(order: str, layout: str, *months: Sequence[str]) -> Format:
+    """Make the format of a date whose ``layout`` has one of the names of ``months`` in place of ``MONTH``."""
+    pattern = layout.replace("MONTH", f"(?:{'|'.join(name for names in months for name in names)})")
+    return Format("date", _number(pattern, "."), partial(_date, order, months=months))
 
 
-_MONTH = "(?:" + "|".join([*_MONTHS, *(name[:3] for name in _MONTHS)]) + ")"
 _IBAN = "|".join(
     rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
 )
 _CARD = r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"
-_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
-_CREDENTIAL_LEAD = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
+_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
+_IPV6 = r"[23Ff][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){1,7}(?:::)?"
+_CREDENTIAL_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?"""
+_CREDENTIAL = r"""[^\s"',;]{5,}[^\W_]"""
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
 
-# Where several formats match at the same place, the first one wins.
+# Where several formats match at the same place, the first one under which the value is valid wins.
 FORMATS = (
-    Format("email", r"\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
-    Format("credential", r"""[^\s"',;]{5,511}[0-9A-Za-z]""", _opaque, lead=_CREDENTIAL_LEAD),
+    Format("email", r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,}\b", _email),
+    Format("credential", _CREDENTIAL, _opaque, lead=rf"""{_CREDENTIAL_NAME}(?:= ?["']?|: ?["'])"""),
+    # After a bare colon, a plain word is more likely prose than a secret.
+    Format("credential", _CREDENTIAL, _opaque, lead=rf"""{_CREDENTIAL_NAME}: ?(?=[^\s"',;]*?[\d_@#$%&*+=])"""),
     Format("credential", r"[0-9A-Z]{16}\b", _opaque, lead="AKIA"),
     Format("iban", _number(_IBAN), _iban),
-    Format("card", _number(_CARD), _card),
-    Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
+    Format("card", _number(_CARD, "."), _card),
+    Format("ssn", _number(r"\d{3}-\d\d-\d{4}", "-"), _social_security_number),
     Format("phone", _number(_NORTH_AMERICAN_PHONE), _north_american_phone),
     Format("phone", _number(r"\+[2-9](?:[ .-]?\d){7,14}"), _international_phone),
-    Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    Format("date", _number(r"\d{4}-\d\d-\d\d") + r"|(?a:\d{4}-\d\d-\d\d(?=T\d))", partial(_date, "ymd")),
-    Format("date", _number(r"\d\d?/\d\d?/\d{4}"), _slashed_date),
-    Format("date", _number(rf"{_MONTH} \d\d?, \d{{4}}"), partial(_date, "mdy")),
-    Format("date", _number(rf"\d\d?\.\d\d?\.\d{{4}}|\d\d? {_MONTH} \d{{4}}"), partial(_date, "dmy")),
+    Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}", "."), _ip_address),
+    Format("ip_address", _number(_IPV6, ".:"), _ipv6_address),
+    Format("date", _number(r"\d{4}-\d\d-\d\d", "-") + r"|(?a:\d{4}-\d\d-\d\d(?=T\d))", partial(_date, "ymd")),
+    Format("date", _number(r"\d\d?/\d\d?/\d{4}", "/"), _slashed_date),
+    Format("date", _number(r"\d\d?\.\d\d?\.\d{4}", "."), partial(_date, "dmy")),
+    _spelled_date("mdy", rf"MONTH {_DAY},? \d{{4}}", _ENGLISH, _ENGLISH_SHORT),
+    _spelled_date("dmy", rf"{_DAY} (?:of )?MONTH,? \d{{4}}", _ENGLISH, _ENGLISH_SHORT),
+    _spelled_date("dmy", r"(?:1er|\d\d?) MONTH \d{4}", _FRENCH),
+    _spelled_date("dmy", r"\d\d?\.? MONTH \d{4}", _GERMAN),
+    _spelled_date("dmy", r"\d\d? (?:de )?MONTH (?:de )?\d{4}", _SPANISH),
 )

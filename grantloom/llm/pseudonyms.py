@@ -8,7 +8,7 @@ and no lookup table or shuffle is needed. Whoever has the key can undo the mappi
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,20 +35,24 @@ def pseudonymize(docs: DataFrame, key: bytes, *, kinds: Collection[str] = KINDS)
     Separators and case do not matter to a value, and are kept. What fails its validation stays as it
     is: a wrong check digit, an impossible date or one outside 1900 to 2099, an octet above 255.
 
-    Every row stays. A null text stays null and has no entries, and a column named ``pseudonyms`` is
-    replaced. Small domains such as dates can be guessed by frequency: this is not anonymisation.
+    Every row stays, and texts and values of any length are treated whole. A null text stays null and has no
+    entries, a column named ``pseudonyms`` is replaced, and an empty table gives no rows. Small domains
+    such as dates can be guessed by frequency: this is not anonymisation.
     """
-    rows = docs.select(F.struct("*").alias("doc"), _rewritten(Rewriter(key, kinds, 1)).alias("new"))
+    rows = docs.select(F.struct("*").alias("doc"), _rewritten(Rewriter(key, kinds, 1), F.lit(None)).alias("new"))
     return unpack(rows, text=F.col("new.text"), pseudonyms=F.col("new.spans"))
 
 
 def restore(docs: DataFrame, key: bytes, *, kinds: Collection[str] = KINDS) -> DataFrame:
     """Undo :func:`pseudonymize` in ``text``.
 
-    A date comes back as the same day, but zero-padded or with its month in full if its pseudonym did not
-    show otherwise.
+    Where the column ``pseudonyms`` is still there, only the values that it lists are undone. Without it, a
+    pseudonym and the digits before it can by chance be taken for another valid value. A date comes back
+    as the same day, but zero-padded or with its month in full if its pseudonym did not show otherwise.
     """
-    rows = docs.select(F.struct("*").alias("doc"), _rewritten(Rewriter(key, kinds, -1)).alias("old"))
+    listed = dict(docs.dtypes).get("pseudonyms") == from_arrow_type(pa.list_(_SPAN)).simpleString()
+    starts = F.col("pseudonyms.start") if listed else F.lit(None)
+    rows = docs.select(F.struct("*").alias("doc"), _rewritten(Rewriter(key, kinds, -1), starts).alias("old"))
     return unpack(rows, text=F.col("old.text"))
 
 
@@ -60,23 +64,39 @@ class Rewriter:
             raise ValueError(f"give a key and some of the kinds {KINDS}")
         self._key, self._steps = key, steps
         self._formats = [each for each in FORMATS if each.kind in kinds]
-        choices = "|".join(f"{each.lead}({each.pattern})" for each in self._formats)
-        self._pattern = re.compile(rf"(?<![^\W_])(?:{choices})")
+        choices = [f"{each.lead}({each.pattern})" for each in self._formats]
+        self._patterns = list(map(re.compile, choices))
+        self._any_pattern = re.compile(rf"(?<![^\W_])(?:{'|'.join(choices)})")
 
-    def __call__(self, text: str | None) -> tuple[str | None, list[tuple[str, int, int]]]:
-        """Return the new text, and the kind, start and end of each new value in it."""
+    def __call__(
+        self, text: str | None, starts: Collection[int] | None = None
+    ) -> tuple[str | None, list[tuple[str, int, int]]]:
+        """Return the new text, and the kind, start and end of each new value in it.
+
+        With ``starts``, only the values that begin at one of these places are moved.
+        """
         if text is None or not _TELLTALE.search(text):
             return text, []
         pieces, spans, copied, growth = [], [], 0, 0
-        for match in self._pattern.finditer(text):
-            found, (start, end) = self._formats[match.lastindex - 1], match.span(match.lastindex)
-            value = self._rewrite(found, text[start:end])
-            if value is not None:
-                pieces += text[copied:start], value
-                spans.append((found.kind, start + growth, start + growth + len(value)))
-                copied, growth = end, growth + len(value) - (end - start)
+        for kind, start, end, value in self._new_values(text, None if starts is None else set(starts)):
+            pieces += text[copied:start], value
+            spans.append((kind, start + growth, start + growth + len(value)))
+            copied, growth = end, growth + len(value) - (end - start)
         return "".join(pieces) + text[copied:], spans
 
+    def _new_values(self, text: str, starts: set[int] | None) -> Iterator[tuple[str, int, int, str]]:
+        """What fails its validation hides nothing: the other formats are tried there, and then the next place."""
+        position = 0
+        while first := self._any_pattern.search(text, position):
+            position = first.start() + 1
+            for index in range(first.lastindex - 1, len(self._formats)):
+                found, match = self._formats[index], self._patterns[index].match(text, first.start())
+                if match and (starts is None or match.start(1) in starts):
+                    if (value := self._rewrite(found, match[1])) not in (None, match[1]):
+                        yield found.kind, *match.span(1), value
+                        position = match.end()
+                        break
+
     def _rewrite(self, found: Format, value: str) -> str | None:
         def shift(number: int, size: int) -> int:
             return Permutation(self._key, found.kind, size).shift(number, self._steps)
@@ -87,10 +107,10 @@ class Rewriter:
             return None
 
 
-def _rewritten(rewriter: Rewriter) -> Column:
+def _rewritten(rewriter: Rewriter, starts: Column) -> Column:
     @F.arrow_udf(from_arrow_type(_REWRITTEN))
-    def rewrite(texts: pa.Array) -> pa.Array:
-        parts = (map(rewriter, texts[rows].to_pylist()) for rows in blocks(texts))
+    def rewrite(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        parts = (map(rewriter, texts[rows].to_pylist(), starts[rows].to_pylist()) for rows in blocks(texts))
         return pa.concat_arrays([pa.array(list(part), _REWRITTEN) for part in parts])
 
-    return rewrite("text")
+    return rewrite("text", starts.cast("array<int>"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,8 +88,10 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     The key is the session's :data:`PSEUDONYM_KEY_SETTING`. Without one this is a trial run, whose
     pseudonyms anyone can undo.
     """
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY).encode()
-    docs = pseudonymize(read_documents(spark, data_dir), key)
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+    docs = pseudonymize(read_documents(spark, data_dir), key.encode())
     return docs.select("doc_id", "text", F.size("pseudonyms").alias("n_replaced"), "pseudonyms")
 
 
