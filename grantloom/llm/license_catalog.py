@@ -1,4 +1,4 @@
-"""The built-in catalogue of licences: short full texts, standard headers and one-line notices."""
+"""The built-in catalogue of licences: short full texts, digests of long ones, standard headers and notices."""
 
 from __future__ import annotations
 
@@ -87,6 +87,31 @@ TEXTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The SHA-256 of the canonical form of each long licence as published. A licence with an appendix after the
+# end of its terms is listed with and without it.
+DIGESTS = {
+    "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8": "Apache-2.0",
+    "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a": "Apache-2.0",
+    "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c": "Artistic-1.0-Perl",
+    "6f3cace02a6df9041aef9c2a334279febd77e3401e7cdb9fb15084d084079567": "BSD-3-Clause",
+    "982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a": "CC0-1.0",
+    "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9": "GFDL-1.2-only",
+    "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103": "GFDL-1.3-only",
+    "05459af5f64a384280be72d7b1570d260665b66e110084a4acf61936c781324e": "GPL-1.0-only",
+    "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b": "GPL-1.0-only",
+    "b00706f3ea6a9085d444740db6d39d0eba74a563db26c578c18518349a18e1e8": "GPL-2.0-only",
+    "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017": "GPL-2.0-only",
+    "e702d2d9d2b6909f3a884d2895ecd8ea2c6f4dc1914ef84b5587e3dd7857a9ed": "GPL-3.0-only",
+    "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903": "GPL-3.0-only",
+    "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4": "LGPL-2.0-only",
+    "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674": "LGPL-2.0-only",
+    "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce": "LGPL-2.1-only",
+    "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9": "LGPL-2.1-only",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0-only",
+    "b93b0c0e747a55b6c1ab43b8c5039bcd075e9f574ef6abd2fa9af5b27ad02fa8": "MPL-1.1",
+    "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723": "MPL-2.0",
+}
+
 # The names of licences without versions.
 _PLAIN_NAMES = {
     "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
@@ -113,6 +138,25 @@ _FAMILIES = {
     "CC-BY-SA": ("Creative Commons Attribution-ShareAlike", ("3.0", "4.0")),
 }
 
+# The words with which licence texts and notices go on after a copyright statement.
+FIRST_WORDS = (
+    "distributed under",
+    "everyone is permitted",
+    "licenced under",
+    "licensed under",
+    "permission is",
+    "permission to",
+    "redistribution and",
+    "released under",
+    "spdx-license-identifier",
+    "this is free",
+    "this program is",
+    "this project is",
+    "this software is",
+    "this source code",
+    "this work is",
+)
+
 # A notice is one of these openings, followed by the identifier or a name of a licence.
 OPENINGS = tuple(
     " ".join(parts)

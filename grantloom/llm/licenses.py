@@ -1,7 +1,7 @@
 """Recognising licences by the digest of their canonical form.
 
 A text matches only if all of it equals a known wording, apart from case, punctuation, spacing, list
-numbers, copyright lines and equivalent spellings. The texts looked up are the entire document, and
+numbers, copyright statements and equivalent spellings. The texts looked up are the entire document, and
 each entire paragraph and line of it, so a sentence that merely mentions a licence matches nothing.
 A wording of several paragraphs also matches a *passage* that has all their digests in a row, as the
 header of a source file does. Everything here runs as Spark expressions.
@@ -39,7 +39,11 @@ EQUIVALENT_SPELLINGS = {
 }
 
 _MARGIN = r"[^\p{L}\p{N}\n(©]*+"
-_COPYRIGHT = r"(?:copyright:?\h*(?:\(c\)|©|\d{4}|[<\[{](?:year|yyyy))|\(c\)\h*\d{4}|©)[^\n]*+"
+# A copyright statement ends with its line, or before the words with which a licence or a notice begins.
+_LICENSE_START = "|".join(license_catalog.FIRST_WORDS)
+_HOLDER = rf"[^\n]*?(?=\n|\z|\b(?:{_LICENSE_START})\b)"
+_NAMED_COPYRIGHT = rf"copyright:?\h*(?:\(c\)|©|\d{{4}}|[<\[{{](?:year|yyyy)){_HOLDER}"
+_COPYRIGHT = rf"(?:{_NAMED_COPYRIGHT}|(?:\(c\)\h*\d{{4}}|©){_HOLDER})"
 _RESERVATION = rf"\n{_MARGIN}all rights reserved[^\p{{L}}\p{{N}}\n]*+(?=\n|\z)"
 _LIST_NUMBER = r"\(?(?:\d\d?|[a-z])[.)]\h"
 _LINE_NOISE = rf"\n{_MARGIN}(?:{_COPYRIGHT}(?:{_RESERVATION})?|{_LIST_NUMBER})"
@@ -73,10 +77,14 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
     A null or empty text has no licences. Repeated rows give one row, and a null id is an id like any
     other. A wording that several licences share matches them all; one without an id or without letters
-    and digits is ignored. Other columns play no part.
+    and digits is ignored. Other columns play no part, texts of any length are read whole, and an empty
+    table gives no rows. The built-in catalogue also knows the long licences, by their digests alone.
     """
-    catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    found = spread_join(_digested_texts(docs), materialize(_digested_wordings(catalog)), ["digest"], "left")
+    spark = docs.sparkSession
+    wordings = _digested_wordings(known_licenses(spark) if catalog is None else catalog)
+    if catalog is None:
+        wordings = wordings.unionByName(_long_licenses(spark))
+    found = spread_join(_digested_texts(docs), materialize(wordings), ["digest"], "left")
     is_passage = "n_parts > 1 AND scope = 'paragraph' AND n_parts < n_texts"
     found = found.where(f"scope = 'document' OR n_parts = 1 OR {is_passage}")
 
@@ -93,11 +101,12 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 def canonical_lines(text: Column) -> Column:
     """Reduce each line of a text to its canonical letters and digits, and put a line break before each."""
     text = F.lower(F.concat(F.lit("\n"), F.coalesce(text, F.lit(""))))
-    text = F.replace(F.regexp_replace(text, _LINE_NOISE, "\n"), F.lit("&"), F.lit("and"))
-    text = F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]+", "")
+    text = F.regexp_replace(F.regexp_replace(text, _LINE_NOISE, "\n"), _NAMED_COPYRIGHT, "")
+    text = F.replace(text, F.lit("&"), F.lit("and"))
+    # Words are still apart here, so that no spelling is found across two of them.
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return text
+    return F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]+", "")
 
 
 def _digested_texts(docs: DataFrame) -> DataFrame:
@@ -120,6 +129,12 @@ def _digested_wordings(catalog: DataFrame) -> DataFrame:
     return parts.select("license_id", "wording", "n_parts", "part_no", _digest("part").alias("digest")).distinct()
 
 
+def _long_licenses(spark: SparkSession) -> DataFrame:
+    known = F.from_json(F.lit(json.dumps(license_catalog.DIGESTS)), "map<string, string>")
+    digests = spark.range(1).select(F.explode(known).alias("digest", "license_id"))
+    return digests.selectExpr("*", "digest AS wording", "1 AS n_parts", "0 AS part_no")
+
+
 def _lines() -> Column:
     return F.btrim(canonical_lines(F.col("text")), F.lit("\n")).alias("lines")
 

@@ -1,13 +1,17 @@
 # The copyright holders and the house licence in this file are made up for the tests.
 
 import textwrap
+from collections import defaultdict
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantloom.llm import queries
 from grantloom.llm.license_catalog import TEXTS
 from grantloom.llm.licenses import known_licenses, read_licenses, scan_licenses
 from tests.llm.corpus import documents, plan_of, prose, read_rows, with_clashing_columns
+from tests.llm.plain_licenses import canonical
 from tests.support.compare import assert_same_rows
 
 
@@ -94,3 +98,46 @@ def test_the_query_finds_the_notices_without_python(spark, sample):
     found = queries.document_licenses(spark, sample)
     assert_same_rows([(row.doc_id, *row.licenses) for row in found.collect()], expected)
     assert "Python" not in plan_of(found) and "BroadcastHashJoin" in plan_of(found)
+
+
+def test_a_copyright_statement_ends_where_a_licence_begins(spark):
+    flat = " ".join(TEXTS["MIT"].split())
+    texts = [
+        "Copyright 2020 Foo Inc. Licensed under the MIT License.",
+        "// © 2020 J. Foo. All rights reserved. Released under the MIT License",
+        "Licensed under the MIT License. Copyright (c) 2020 Foo Inc.",
+        f"Copyright (c) 2020 Foo Inc. {flat}",
+        f"MIT License Copyright (c) 2020 Foo {flat}",
+    ]
+    rows = [*enumerate(texts), (9, "Copyright 2020 Foo Inc. Licensed under the MIT License, except on Sundays.")]
+    assert_same_rows(licenses_of(spark, rows), [*((doc_id, "MIT") for doc_id in range(5)), (9,)])
+
+
+def test_the_long_licences_of_the_system_match_as_entire_documents(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")}
+    files |= {name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")}
+    files |= {name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    files |= {"Artistic": "Artistic-1.0-Perl", "BSD": "BSD-3-Clause"}
+    if not all((folder / name).exists() for name in files):
+        pytest.skip("this system has no copies of the common licences")
+    texts = [(folder / name).read_text(encoding="utf-8") for name in files]
+    variants = [*texts, *(textwrap.indent(text.upper(), "# ") for text in texts), *(f"{text} No." for text in texts)]
+    found = scan_licenses(documents(spark, enumerate(variants))).orderBy("doc_id").collect()
+    entire = [[match.license_id for match in row.matches if match.scope == "document"] for row in found]
+    assert entire == [[name] for name in files.values()] * 2 + [[]] * len(files)
+
+
+def test_the_query_equals_looking_up_every_text_in_a_dictionary(spark, sample):
+    known = defaultdict(set)
+    for license_id, text in known_licenses(spark).collect():
+        known[canonical(text)].add(license_id)
+
+    def licenses_in(text):
+        parts = [text, *text.split("\n\n"), *text.split("\n")]
+        return sorted({license_id for part in parts for license_id in known.get(canonical(part), ())})
+
+    assert_same_rows(
+        [(row.doc_id, *row.licenses) for row in queries.document_licenses(spark, sample).collect()],
+        [(doc["doc_id"], *licenses_in(doc["text"] or "")) for doc in read_rows(sample, "documents")],
+    )
