@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from grantloom.functions.names import ColumnOrName, column
 from grantloom.llm.documents import KEY, keyed, unpack, with_findings
 from grantloom.llm.expressions import let
-from grantloom.llm.joins import spread_join
+from grantloom.llm.joins import join_on, spread_join
 from grantloom.workspace import materialize
 
 MIN_SITES = 10
 SKETCH_BITS = 12
 
+# A document is a copy, not content in a frame, if widespread lines hold this share of its characters.
+COPIED_SHARE = 0.5
+
 _WHITE_SPACE = " \t\r\f\v"
 _STANDARD_ERRORS = 6
 
@@ -33,7 +36,7 @@ def remove_boilerplate(
     Every row stays, with an empty text if it had nothing else. A null text stays null, and blank
     lines are never removed. Rows without a site count as one site, and ids play no part. Adds
     ``n_lines`` (before the removal, 0 for a null text) and ``removed_lines`` (line numbers from 0),
-    which replace columns of the same names.
+    which replace columns of the same names. Texts of any length are read whole, and an empty table gives no rows.
     """
     return unpack(
         _without_boilerplate(docs, site, min_sites, sketch_bits),
@@ -44,19 +47,32 @@ def remove_boilerplate(
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: ColumnOrName = "source", *, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    site: ColumnOrName = "source",
+    *,
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
+    spare_copies: bool = False,
 ) -> DataFrame:
-    """Like :func:`remove_boilerplate`, but add no column, and drop the rows that the removal leaves blank."""
-    rows = _without_boilerplate(docs, site, min_sites, sketch_bits)
+    """Like :func:`remove_boilerplate`, but add no column, and drop the rows that the removal leaves blank.
+
+    A text that many sites have copied would vanish with all its copies. With ``spare_copies``, a document
+    that consists mostly of widespread lines adds nothing to their spread. So such a text keeps its body,
+    for deduplication to leave one copy, and loses only the lines that also frame other content on many sites.
+    """
+    rows = _without_boilerplate(docs, site, min_sites, sketch_bits, spare_copies)
     return unpack(rows.where(F.isnull("removed") | F.col("text").rlike(r"\S")), text=F.col("text"))
 
 
 def hashed_lines(docs: DataFrame, site: ColumnOrName = "source") -> DataFrame:
-    """List each line that is not blank by its document's key, ``site``, ``line_no`` and ``line_hash``."""
-    lines = keyed(docs, column(site).alias("site"), "text")
-    lines = lines.select(*KEY, "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    content = F.btrim("line", F.lit(_WHITE_SPACE))
-    return lines.where(content != "").select(*KEY, "site", "line_no", F.xxhash64(content).alias("line_hash"))
+    """List each line that is not blank by its document's key, ``site``, ``line_no`` and ``line_hash``.
+
+    ``share`` is the part of the document's characters that the line holds.
+    """
+    lines = keyed(docs, column(site).alias("site"), "text", F.length("text").alias("n_chars"))
+    lines = lines.select(*KEY, "site", "n_chars", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    content, share = F.btrim("line", F.lit(_WHITE_SPACE)), F.expr("float(length(line) / n_chars) AS share")
+    return lines.where(content != "").select(*KEY, "site", "line_no", F.xxhash64(content).alias("line_hash"), share)
 
 
 def widespread_lines(lines: DataFrame, *, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -80,11 +96,21 @@ def widespread_lines(lines: DataFrame, *, min_sites: int = MIN_SITES, sketch_bit
     return materialize(likely.where(is_sure).withColumn("is_exact", F.lit(False)).unionByName(counted))
 
 
-def _without_boilerplate(docs: DataFrame, site: ColumnOrName, min_sites: int, sketch_bits: int) -> DataFrame:
+def _without_boilerplate(
+    docs: DataFrame, site: ColumnOrName, min_sites: int, sketch_bits: int, spare_copies: bool = False
+) -> DataFrame:
     """Put beside each ``doc`` its ``lines``, the numbers of those ``removed``, and the ``text`` that is left."""
+
+    def widespread(lines: DataFrame, among: DataFrame) -> DataFrame:
+        hashes = widespread_lines(among, min_sites=min_sites, sketch_bits=sketch_bits).select("line_hash")
+        return spread_join(lines, hashes, ["line_hash"], "left_semi")
+
     lines = materialize(hashed_lines(docs, site))
-    boilerplate = widespread_lines(lines, min_sites=min_sites, sketch_bits=sketch_bits)
-    found = spread_join(lines.drop("site"), boilerplate.select("line_hash"), ["line_hash"], "left_semi")
+    found = widespread(lines, among=lines)
+    if spare_copies:
+        found = materialize(found.distinct())
+        copies = found.groupBy(*KEY, "site").agg(F.sum("share").alias("all")).where(F.col("all") >= COPIED_SHARE)
+        found = widespread(found, among=materialize(join_on(found, copies, [*KEY, "site"], "left_anti")))
     found = materialize(found.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
 
     def rejoin(own_lines: Column) -> Column:

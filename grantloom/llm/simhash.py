@@ -17,10 +17,10 @@ from itertools import combinations, count, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantloom.llm.documents import KEY, chosen, keyed, unpack
+from grantloom.llm.documents import KEY, chosen, keyed, unpack, with_findings
 from grantloom.llm.joins import spread_join
 from grantloom.llm.tokens import blocks, utf8
 from grantloom.operators.graph import connected_components
@@ -65,7 +65,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in ``radius`` bits or fewer, and a group's id is
     the least ``doc_id`` that its links reach. Texts without words form a group like any other. Rows
-    without an id link nothing, and their ``component_id`` is null. Repeated rows stay repeated.
+    without an id link nothing, and their ``component_id`` is null. Repeated rows stay repeated,
+    texts of any length are read whole, and an empty table gives no rows.
     ``tile_size`` and ``shard_size`` bound the work of a task and do not affect the result.
     """
     if not 0 <= radius < 32:
@@ -84,12 +85,16 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """Keep, unchanged, one row of each of the :func:`near_duplicate_groups`: one with the least id.
 
     Rows without an id are in no group; one of them stays for each of their texts.
+    Only the rows that go, usually a minority, are looked up, so most texts stay where they are.
     """
-    heads = near_duplicate_groups(docs, **settings).where("doc_id <=> component_id")
-    heads = heads.groupBy(*KEY).agg(F.count("*").alias("n_rows"))
-    heads = heads.groupBy("doc_id", F.when(F.isnull("doc_id"), F.col("variant")).alias("own_text"))
-    heads = heads.agg(F.min("variant").alias("variant"), F.min_by("n_rows", "variant").alias("n_rows"))
-    return unpack(chosen(docs, materialize(heads.drop("own_text"))))
+    keys = near_duplicate_groups(docs, **settings).groupBy(*KEY, "component_id").agg(F.count("*").alias("n_rows"))
+    rivals = Window.partitionBy("doc_id", F.when(F.isnull("doc_id"), F.col("variant")))
+    least_variant = F.min(F.expr("IF(doc_id <=> component_id, variant, NULL)")).over(rivals)
+    keys = keys.select(*KEY, "n_rows", F.col("variant").eqNullSafe(least_variant).alias("is_head"))
+    exceptions = materialize(keys.where("NOT is_head OR n_rows > 1"))
+    kept = unpack(with_findings(docs, exceptions.select(*KEY), "left_anti"))
+    repeated_heads = exceptions.where("is_head")
+    return kept if repeated_heads.isEmpty() else kept.unionByName(unpack(chosen(docs, repeated_heads)))
 
 
 def hamming_links(

@@ -1,8 +1,10 @@
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from grantloom.llm import queries, sql
 from grantloom.llm.boilerplate import drop_boilerplate, remove_boilerplate, widespread_lines
-from tests.llm.corpus import assert_clashing_columns_kept, documents, with_clashing_columns, words
+from tests.llm.corpus import assert_clashing_columns_kept, documents, read_rows, with_clashing_columns, words
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
@@ -53,3 +55,15 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_matches_its_sql(spark, sample):
     assert_matches_sql(queries.documents_without_boilerplate(spark, sample), sql.DOCUMENTS_WITHOUT_BOILERPLATE, sample)
+
+
+def test_the_query_equals_collecting_the_sites_of_every_line(spark, sample):
+    docs, sites, expected = read_rows(sample, "documents"), defaultdict(set), []
+    for doc in docs:
+        for line in filter(None, (line.encode().strip() for line in (doc["text"] or "").split("\n"))):
+            sites[line].add(doc["source"])
+    for doc in docs:
+        lines = [] if doc["text"] is None else doc["text"].split("\n")
+        kept = [line for line in lines if len(sites[line.encode().strip()]) < 10]
+        expected.append((doc["doc_id"], "\n".join(kept) if lines else None, len(lines), len(lines) - len(kept)))
+    assert_same_rows(queries.documents_without_boilerplate(spark, sample), expected)
