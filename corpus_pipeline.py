@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of ``documents``.
+Every stage reads texts whole, however long, passes other columns on whatever their names, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -22,30 +23,46 @@ from grantloom.workspace import materialize
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the toxicity model to the labelled documents, and drop all that it rejects."""
+    """Fit the toxicity model to the labelled documents, and drop all that it rejects.
+
+    A null text is scored as an empty one. Ids only find the labels, so equal texts stay or go together.
+    """
     use_small_batches(spark)
     return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that many sources share, and the documents that had nothing else; recount ``n_chars``."""
-    return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Drop the lines that many sources share, and the documents that had nothing else; recount ``n_chars``.
+
+    A text that many sources have copied keeps its body, so that the next stage leaves one copy of it. Null
+    and empty texts stay, a null source is a source, and repeated rows are treated alike.
+    """
+    return drop_boilerplate(docs, spare_copies=True).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group; texts without words are one group."""
+    """Keep the document with the least id of each SimHash group.
+
+    Null and empty texts are one group. Of repeated rows, and of those that tie in their id, exactly one stays.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item."""
+    """Drop the documents that hold half or more of a benchmark item.
+
+    Null and empty texts stay. Each row is judged by its own text, even if its id is null or repeated.
+    """
     use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents until the sources weigh 5, 2 and 1 in turn; adds ``copy_no``."""
+    """Sample and repeat documents until the sources weigh 5, 2 and 1 in turn; adds or replaces ``copy_no``.
+
+    A null text has no words, and a null source is the last source. Repeated rows each count as a document.
+    """
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
