@@ -46,7 +46,8 @@ def plan_mix(
 
     A null text has size 0, and a null source is a source. A source without words or without a
     positive weight gets nothing; several weights of one source add up. Repeated rows, and rows with
-    a repeated or null id, each count as a document.
+    a repeated or null id, each count as a document. Texts of any length are counted whole, and an
+    empty table gives no rows.
     """
     if budget < 0 or not 1 <= max_repeats < 10_000:
         raise ValueError("the budget must not be negative, and max_repeats must be between 1 and 9999")

@@ -70,7 +70,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW, period: i
     """Cut the :func:`repeated_spans` out of ``text``, each with the white space that follows it.
 
     Every row stays, and a null text stays null. Adds ``n_words`` (before the cut), ``n_removed`` and
-    ``removed_spans``, which replace columns of the same names.
+    ``removed_spans``, which replace columns of the same names. Texts of any length are searched whole, and
+    an empty table gives no rows.
     """
 
     @F.arrow_udf("text string, n_words long")

@@ -1,9 +1,11 @@
 """Small corpora of made-up words."""
 
 import random
+import struct
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 
 _COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}
 
@@ -41,6 +43,14 @@ def read_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def spark_hash(layout, *values):
+    """Hash values like Spark's xxhash64; the layout has i for an int, q for a long and s for a text."""
+    state = 42
+    for code, value in zip(layout, values):
+        state = xxhash.xxh64_intdigest(value if code == "s" else struct.pack(f"<{code}", value), state)
+    return state - (state >> 63 << 64)
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

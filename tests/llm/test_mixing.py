@@ -2,13 +2,20 @@ import math
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import cycle
+from itertools import cycle, groupby
 
 import pytest
 
 from grantloom.llm import queries
 from grantloom.llm.mixing import boundaries_crossed, cycling_weights, mix_sources, plan_mix
-from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, read_rows, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    documents,
+    prose,
+    read_rows,
+    spark_hash,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_same_rows
 
 
@@ -100,3 +107,18 @@ def test_a_sum_just_short_of_an_integer_crosses_it_only_once(spark):
     rows = spark.range(4).selectExpr("id", "1D / 3 AS rate", "0 AS offset")
     copies = rows.select(boundaries_crossed(rows["id"], rows["rate"], rows["offset"])).collect()
     assert [row[0] for row in copies] == [0, 0, 0, 1]
+
+
+def test_copies_equal_walking_along_each_source(spark, data_root):
+    lined_up, sizes = [], Counter()
+    for doc in read_rows(data_root / "sf0.01", "documents"):
+        size, variant = len(doc["text"].encode().split()), spark_hash("iss", 0, doc["source"], doc["text"])
+        lined_up.append((doc["source"], size, spark_hash("iqq", 0, doc["doc_id"], variant), doc["doc_id"]))
+        sizes[doc["source"]] += size
+    targets, expected = brute_force_targets(sizes, dict(zip(sorted(sizes), cycle((5, 2, 1))))), []
+    for source, own in groupby(sorted(lined_up), key=lambda doc: doc[0]):
+        total = Fraction(spark_hash("is", 0, source) % 2**30, 2**30)
+        for *_, doc_id in own:
+            before, total = total, total + Fraction(targets[source], sizes[source])
+            expected.append((doc_id, math.floor(total) - math.floor(before)))
+    assert_same_rows(queries.source_mix(spark, str(data_root / "sf0.01")).select("doc_id", "copies"), expected)

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from grantloom.workspace import materialize
-from tests.llm.corpus import prose
+from tests.llm.corpus import assert_clashing_columns_kept, prose, with_clashing_columns
 
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 FOOTER, LEAK = "Follow us everywhere", prose("leak", 30)
@@ -48,3 +48,19 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted):
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_tables(tmp_path, {}, {}, []))
     assert mixed.columns == [*DOCUMENTS.names, "copy_no"] and mixed.collect() == []
+
+
+def test_one_copy_of_a_widely_copied_text_survives_among_odd_rows(spark, tmp_path, without_broadcasts):
+    body, long = "\n".join(prose(f"body {n}", 40) for n in range(5)), prose("long", 200_000)
+    texts = {n: f"{prose(n, 60)}\n{FOOTER}" for n in range(24)} | {n: f"{body}\n{FOOTER}" for n in range(24, 36)}
+    folder = write_tables(tmp_path, texts | {36: long, 37: None}, {1: 0}, [LEAK])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    tie = docs.where("doc_id = 26").selectExpr("24L", "text", "lang", "source", "n_chars")
+    nameless = docs.where("doc_id = 5").selectExpr("NULL", "reverse(text)", "lang", "source", "n_chars")
+    docs = materialize(with_clashing_columns(docs.union(docs.where("doc_id IN (3, 24)")).union(tie).union(nameless)))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+    rows = docs.collect()
+    assert sorted(map(str, (row.doc_id for row in rows))) == sorted(map(str, [*range(25), 36, 37, None]))
+    assert {body, long, prose(3, 60)} <= {row.text for row in rows}
+    assert_clashing_columns_kept(corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect())

@@ -1,31 +1,30 @@
 import re
-import struct
 import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import pytest
-import xxhash
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from grantloom.llm import sharding
 from grantloom.llm.queries import document_shards
 from grantloom.llm.sharding import Ring, assign_shards, write_shards
-from tests.llm.corpus import assert_clashing_columns_kept, documents, plan_of, prose, read_rows, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    documents,
+    plan_of,
+    prose,
+    read_rows,
+    spark_hash,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.settings import spark_settings
 
 SECTOR = 1 << 40
 
 
-def spark_hash(layout, *values):
-    state = 42
-    for code, value in zip(layout, values):
-        state = xxhash.xxh64_intdigest(value if code == "s" else struct.pack(f"<{code}", value), state)
-    return state - (state >> 63 << 64)
-
-
 def walk_the_ring(keys, ring, places):
     """Insert the keys one at a time, each walking from node to node; return every key with its shard and slot."""
     nodes = sorted(
@@ -75,7 +74,7 @@ def test_the_query_equals_inserting_each_document_into_the_ring(spark, sample):
         [(*row[:4], row.grown_shard) for row in rows],
         [(doc_id, len(content) + 16, zlib.crc32(content), "rows", None) for doc_id, content in contents.items()],
     )
-    keys = {doc_id: spark_hash("s", content) for doc_id, content in contents.items()}
+    keys = {doc_id: spark_hash("s", content.decode()) for doc_id, content in contents.items()}
     expected = walk_the_ring(list(keys.values()), Ring(40), len(keys))
     assert_same_rows([(keys[row.doc_id], row.shard, row.slot) for row in rows], expected)
 

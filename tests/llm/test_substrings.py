@@ -1,10 +1,11 @@
 import random
+from hashlib import sha256
 
 import pytest
 
 from grantloom.llm import queries, sql
 from grantloom.llm.substrings import difference_cover, remove_repeated_passages
-from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns, words
+from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, read_rows, with_clashing_columns, words
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
@@ -85,3 +86,9 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_matches_its_sql(spark, sample):
     assert_matches_sql(queries.repeated_passage_counts(spark, sample), sql.REPEATED_PASSAGE_COUNTS, sample)
+
+
+def test_the_query_equals_the_brute_force(spark, data_root):
+    rows = [(doc["doc_id"], doc["text"] or "") for doc in read_rows(data_root / "sf0.01", "documents")]
+    expected = [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in brute_force(rows, 50)]
+    assert_same_rows(queries.repeated_passage_counts(spark, str(data_root / "sf0.01")), expected)
