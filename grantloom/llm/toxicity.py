@@ -122,6 +122,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = MAX_
         return ToxicityModel(toxic_share, lexicon, trees)
     unseen = _with_margin(trees, described.where(F.col("fold") == _CALIBRATION_FOLD))
     evidence = unseen.select("margin", "label", "weight").union(_calibration_prior(docs.sparkSession))
+    # Most clean texts get the very same margin, so equal margins are pooled before the fit sorts them.
+    evidence = evidence.groupBy("margin").agg(F.sum("weight").alias("weight"), F.expr("sum(weight * label) AS toxic"))
+    evidence = evidence.withColumn("label", F.col("toxic") / F.col("weight"))
     calibration = IsotonicRegression(featuresCol="margin", predictionCol="score", weightCol="weight").fit(evidence)
     return ToxicityModel(toxic_share, lexicon, trees, calibration)
 
