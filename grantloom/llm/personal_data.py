@@ -248,7 +248,7 @@ FORMATS = (
     Format("email", r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,}\b", _email),
     Format("credential", _CREDENTIAL, _opaque, lead=rf"""{_CREDENTIAL_NAME}(?:= ?["']?|: ?["'])"""),
     # After a bare colon, a plain word is more likely prose than a secret.
-    Format("credential", _CREDENTIAL, _opaque, lead=rf"""{_CREDENTIAL_NAME}: ?(?=[^\s"',;]*?[\d_@#$%&*+=])"""),
+    Format("credential", _CREDENTIAL, _opaque, lead=rf"""{_CREDENTIAL_NAME}: ?(?=[^\s"',;]*?[\d_@#$%&*+=:])"""),
     Format("credential", r"[0-9A-Z]{16}\b", _opaque, lead="AKIA"),
     Format("iban", _number(_IBAN), _iban),
     Format("card", _number(_CARD, "."), _card),
