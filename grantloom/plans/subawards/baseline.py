@@ -27,6 +27,7 @@ _IN_FEED = {
     "aor_person_name": "cor_aor_name",
     **{name: name for name in _COLUMNS if name in SCHEMAS["subawards"]},
 }
+REPORTED = tuple(_IN_FEED)
 
 
 def read_baseline(inputs: Inputs, store: TableStore, run_date: date | None = None) -> DataFrame:
@@ -64,10 +65,19 @@ def replace_reviewed(store: TableStore, reviewed: DataFrame) -> None:
 
 def fold_in(store: TableStore, feed: DataFrame, queued_on: date | None = None) -> None:
     """Append the feed rows that the stored baseline lacks. No stored row changes, so no office is lost."""
-    document, identity = store.document(LOOKUPS), fingerprint(list(_IN_FEED))
-    rows = feed.selectExpr(*(f"CAST({_IN_FEED.get(n, 'NULL')} AS {kind}) AS {n}" for n, kind in _COLUMNS.items()))
-    new = unmatched(rows.select("*", identity), document.read(BASELINE).select(identity), ["fingerprint"])
-    document.append(BASELINE, _marked(new, from_feed=True, queued_on=queued_on).distinct())
+    identity = fingerprint(REPORTED)
+    stored = store.document(LOOKUPS).read(BASELINE).select(identity)
+    append_folded(store, unmatched(as_baseline_rows(feed).select("*", identity), stored, ["fingerprint"]), queued_on)
+
+
+def as_baseline_rows(feed: DataFrame) -> DataFrame:
+    """Give feed rows the columns of the baseline; all but the :data:`REPORTED` ones are null."""
+    return feed.selectExpr(*(f"CAST({_IN_FEED.get(n, 'NULL')} AS {kind}) AS {n}" for n, kind in _COLUMNS.items()))
+
+
+def append_folded(store: TableStore, rows: DataFrame, queued_on: date | None) -> None:
+    """Append one copy of each of the :func:`as_baseline_rows` that the stored baseline was found to lack."""
+    store.document(LOOKUPS).append(BASELINE, _marked(rows, from_feed=True, queued_on=queued_on).distinct())
 
 
 def _stored_or_input(inputs: Inputs, store: TableStore) -> DataFrame:

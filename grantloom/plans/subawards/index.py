@@ -1,6 +1,6 @@
 """An index of the stored baseline, with which a review run shuffles its feed but never the baseline.
 
-The index is a bucketed table of the fingerprints of all reviewed subawards and known awards. Buckets
+The index is a bucketed table of the fingerprints of its rows, subawards and awards. Buckets
 cannot serve a join in which a blank matches a blank, but a fingerprint is never null.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.identity import fingerprint
 from grantloom.operators.reshape import stack
 from grantloom.plans.lookups import LOOKUPS
-from grantloom.plans.subawards.baseline import BASELINE, start_baseline
+from grantloom.plans.subawards.baseline import BASELINE, REPORTED, append_folded, as_baseline_rows, start_baseline
 from grantloom.plans.subawards.queues import KNOWN_BY, REVIEWED_BY, bureau_rows
 from grantloom.plans.subawards.versions import keyed_like_baseline
 from grantloom.sinks.store import TableStore
@@ -24,6 +24,7 @@ from grantloom.workspace import materialize
 
 INDEX = "subaward_baseline_index"
 
+_KEYS = (REPORTED, REVIEWED_BY, KNOWN_BY)
 _MAX_PARTS = 16
 
 
@@ -61,8 +62,15 @@ def known_keys(store: TableStore, feed: DataFrame, key: Sequence[str], run_date:
     return materialize(keys).join(index, "fingerprint", "left_semi").select(*key)
 
 
+def fold_in(store: TableStore, feed: DataFrame, queued_on: date | None = None) -> None:
+    """Append to the baseline the feed rows that its index lacks."""
+    update_index(store)
+    rows = materialize(_with_fingerprint(as_baseline_rows(feed).distinct(), REPORTED))
+    append_folded(store, rows.join(store.document(LOOKUPS).read(INDEX), "fingerprint", "left_anti"), queued_on)
+
+
 def _entries(baseline: DataFrame) -> DataFrame:
-    keys = (_with_fingerprint(baseline, key).select("fingerprint", "queued_on") for key in (REVIEWED_BY, KNOWN_BY))
+    keys = (_with_fingerprint(baseline, key).select("fingerprint", "queued_on") for key in _KEYS)
     return stack(*keys).distinct()
 
 

@@ -70,7 +70,12 @@ def run_review_cycle(inputs: Inputs, store: TableStore, run_date: date, *, until
         feed = feed.where(F.col("subaward_action_date") <= until)
     start_baseline(inputs, store)
     _publish_both_queues(store, feed, read_baseline(inputs, store, run_date), run_date, only_once=False)
-    fold_in(store, feed, run_date)
+    _fold_in(store, feed, run_date)
+
+
+def _fold_in(store: TableStore, feed: DataFrame, queued_on: date | None = None) -> None:
+    fold = index.fold_in if index.has_index(store) else fold_in
+    fold(store, feed, queued_on)
 
 
 def _publish_both_queues(
@@ -159,7 +164,7 @@ def merge_into_baseline(inputs: Inputs, store: TableStore) -> None:
 
     def fold() -> None:
         start_baseline(inputs, store)
-        fold_in(store, feed)
+        _fold_in(store, feed)
 
     concurrently(store.spark, merge, fold, lambda: store.replace(KEYLESS, keyless))
 
