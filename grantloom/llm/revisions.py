@@ -69,6 +69,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     visits = F.posexplode(F.array_compact(F.array("range", "host"))).alias("is_guest", "place")
     placed = join_on(ranged, F.broadcast(heads), ["doc_id"], "left").select("doc_id", "text", visits)
     in_order = Window.partitionBy("place").orderBy("is_guest", F.asc_nulls_last("doc_id"), "text")
-    followed = placed.withColumn("next", F.lead(F.struct("is_guest", "doc_id", "text")).over(in_order))
-    last_copies = followed.where("is_guest = 0 AND next <> struct(is_guest, doc_id, text)")
-    return last_copies.selectExpr("doc_id", "text", "next.text AS next_text")
+    # One lead per column: a struct of them would be built before the shuffle, and take each text along twice.
+    following = {f"next_{name}": F.lead(name).over(in_order) for name in ("is_guest", "doc_id", "text")}
+    is_repeated = "next_is_guest = 0 AND next_doc_id <=> doc_id AND next_text = text"
+    last_copies = placed.withColumns(following).where(f"is_guest = 0 AND NOT ({is_repeated})")
+    return last_copies.select("doc_id", "text", "next_text")
