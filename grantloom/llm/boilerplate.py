@@ -23,6 +23,8 @@ SKETCH_BITS = 12
 
 # A document is a copy, not content in a frame, if widespread lines hold this share of its characters.
 COPIED_SHARE = 0.5
+# A line belongs to the body of a copied text if copies are more than this share of the distinct texts that have it.
+BODY_SHARE = 0.2
 
 _WHITE_SPACE = " \t\r\f\v"
 _STANDARD_ERRORS = 6
@@ -57,8 +59,8 @@ def drop_boilerplate(
     """Like :func:`remove_boilerplate`, but add no column, and drop the rows that the removal leaves blank.
 
     A text that many sites have copied would vanish with all its copies. With ``spare_copies``, a document
-    that consists mostly of widespread lines adds nothing to their spread. So such a text keeps its body,
-    for deduplication to leave one copy, and loses only the lines that also frame other content on many sites.
+    that consists mostly of widespread lines adds nothing to their spread, and loses only the lines that
+    nearly always frame other content. So such a text keeps its body, for deduplication to leave one copy.
     """
     rows = _without_boilerplate(docs, site, min_sites, sketch_bits, spare_copies)
     return unpack(rows.where(F.isnull("removed") | F.col("text").rlike(r"\S")), text=F.col("text"))
@@ -109,8 +111,12 @@ def _without_boilerplate(
     found = widespread(lines, among=lines)
     if spare_copies:
         found = materialize(found.distinct())
-        copies = found.groupBy(*KEY, "site").agg(F.sum("share").alias("all")).where(F.col("all") >= COPIED_SHARE)
-        found = widespread(found, among=materialize(join_on(found, copies, [*KEY, "site"], "left_anti")))
+        copies = found.groupBy(*KEY, "site").agg((F.sum("share") >= COPIED_SHARE).alias("in_copy"))
+        found = materialize(join_on(found, copies, [*KEY, "site"]))
+        texts = found.select("line_hash", "variant", "in_copy").distinct()
+        bodies = texts.groupBy("line_hash").agg((F.avg(F.col("in_copy").cast("int")) > BODY_SHARE).alias("in_copy"))
+        exposed = spread_join(found, materialize(bodies.where("in_copy")), ["line_hash", "in_copy"], "left_anti")
+        found = widespread(materialize(exposed), among=found.where("NOT in_copy"))
     found = materialize(found.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
 
     def rejoin(own_lines: Column) -> Column:

@@ -67,3 +67,13 @@ def test_the_query_equals_collecting_the_sites_of_every_line(spark, sample):
         kept = [line for line in lines if len(sites[line.encode().strip()]) < 10]
         expected.append((doc["doc_id"], "\n".join(kept) if lines else None, len(lines), len(lines) - len(kept)))
     assert_same_rows(queries.documents_without_boilerplate(spark, sample), expected)
+
+
+def test_a_copied_text_keeps_its_body_even_where_many_sites_quote_each_line(spark):
+    body = [" ".join(words(f"body {number}", 30)) for number in range(4)]
+    rows = [(site, "\n".join([*body, "Footer"]), str(site)) for site in range(3)]
+    quotes = [(line, site) for line in body for site in range(3)]
+    rows += [(9 + n, f"{' '.join(words(n, 90))}\n{line}\nFooter", str(site)) for n, (line, site) in enumerate(quotes)]
+    kept = dict(drop_boilerplate(documents(spark, rows), min_sites=3, spare_copies=True).drop("source").collect())
+    assert [kept.pop(site) for site in range(3)] == ["\n".join(body)] * 3
+    assert kept == {9 + n: " ".join(words(n, 90)) for n in range(12)}
