@@ -22,12 +22,13 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). A chain takes a logarithmic number of steps, the number of edges
     never grows, and a node's neighbours are only ever reduced to their minimum, never gathered.
+    The edges of a hub are salted over tasks wherever they are joined.
     """
     ends = column(left), column(right)
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where("high <> low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges), skewed_like=edges))
     return edges.toDF("node", "component")
 
 
@@ -37,13 +38,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge down to that end's own least neighbour."""
-    moved = lookup(edges, _least_neighbours(edges), {"low": "high"})
+    moved = lookup(edges, _least_neighbours(edges), {"low": "high"}, skewed_like=edges)
     return moved.selectExpr("high", "coalesce(least, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, skewed_like: DataFrame) -> DataFrame:
     """Tie every node, and all its lower neighbours, to the least of them."""
-    tied = lookup(edges, _least_neighbours(edges), ["high"])
+    tied = lookup(edges, _least_neighbours(edges), ["high"], skewed_like=skewed_like)
     return tied.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 

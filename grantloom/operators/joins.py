@@ -2,7 +2,8 @@
 
 No lookup table carries a broadcast hint. Spark broadcasts it while its measured size allows and
 shuffles beyond that, where adaptive execution splits the partition of a hot key. It can only split
-the left side, so a key that is hot in the lookup table is salted here.
+the left side, and only if both sides come straight from a shuffle. So a lookup can also salt the
+keys that are hot on either side itself.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ def lookup(
     only_where: Column | None = None,
     unique: bool = False,
     fans_out: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the other columns of ``table`` to the rows with the same keys.
 
@@ -47,7 +49,12 @@ def lookup(
         unique: Fail the query when it meets a key that ``table`` holds more than once.
         fans_out: One key may hold much of ``table``, so split its matches over tasks. This scans a
             large ``table`` once more, right away. The keys must have the same types on both sides.
+        skewed_like: One key may instead hold much of ``rows``, so split those over tasks. Give ``rows``
+            itself, or a table with the same keys that is cheaper to scan. If that is large, its keys are
+            scanned right away. Here too the keys must have the same types on both sides.
     """
+    if fans_out and skewed_like is not None:
+        raise ValueError("a lookup splits the hot keys of one side only")
     keys = key_pairs(rows, table, on)
     if unique:
         table = _with_unique_keys(table, list(keys.values()))
@@ -58,6 +65,12 @@ def lookup(
         hot_keys = _hot_keys(table, list(keys.values()))
         if not hot_keys.isEmpty():
             return _salted_lookup(rows, table, keys, hot_keys, only_where)
+    if skewed_like is not None and estimated_bytes(skewed_like) > BYTES_PER_TASK:
+        mirrored = {key: own for own, key in keys.items()}
+        hot_keys = _hot_keys(skewed_like, list(mirrored.values()))
+        if not hot_keys.isEmpty():
+            shares, copies = _dealt_out(rows, hot_keys), _copied_to_shares(table, hot_keys, mirrored).drop("_ways")
+            return _join(shares, copies, {**keys, "_share": "_share"}, "left", only_where).drop("_share")
     return _join(rows, table, keys, "left", only_where)
 
 
@@ -146,18 +159,31 @@ def _salted_lookup(
     """Deal the matches of each hot key into shares, and send a copy of the rows with that key to each share.
 
     A hot key always has a match, so a copy that meets an empty share is dropped rather than filled with nulls.
-    The hot keys are broadcast: a shuffle to meet them would gather each in one task before it is dealt out.
     """
-    hot_keys = F.broadcast(hot_keys)
-    ways = F.coalesce("_ways", F.lit(1))
-    scatter = F.xxhash64(*quote_all(table.columns), F.spark_partition_id())
-    shares = _join(table, hot_keys, {name: name for name in keys.values()}, "left")
-    shares = shares.withColumns({"_share": F.pmod(scatter, ways), "_is_match": F.lit(True)}).drop("_ways")
-    copies = _join(rows, hot_keys, keys, "left", gate).withColumn("_share", F.explode(F.sequence(F.lit(0), ways - 1)))
-    joined = _join(copies, shares, {**keys, "_share": "_share"}, "left", gate)
+    shares = _dealt_out(table, hot_keys).withColumn("_is_match", F.lit(True))
+    joined = _join(_copied_to_shares(rows, hot_keys, keys, gate), shares, {**keys, "_share": "_share"}, "left", gate)
     return joined.where("_is_match OR _ways IS NULL").drop("_ways", "_share", "_is_match")
 
 
+def _dealt_out(side: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    """Put each row into one ``_share`` of its key; a key that is not hot has only one.
+
+    The hot keys are broadcast: a shuffle to meet them would gather each in one task before it is dealt out.
+    """
+    keys = {name: name for name in columns.columns_except(hot_keys, ["_ways"])}
+    hashable = [name for name, kind in side.dtypes if "map<" not in kind and "variant" not in kind]
+    share = F.pmod(F.xxhash64(*quote_all(hashable), F.spark_partition_id()), F.coalesce("_ways", F.lit(1)))
+    return _join(side, F.broadcast(hot_keys), keys, "left").withColumn("_share", share).drop("_ways")
+
+
+def _copied_to_shares(
+    side: DataFrame, hot_keys: DataFrame, keys: Mapping[str, str], gate: Column | None = None
+) -> DataFrame:
+    """Repeat each row for every ``_share`` of its key; ``_ways`` is null unless that key is hot."""
+    every_share = F.explode(F.sequence(F.lit(0), F.coalesce("_ways", F.lit(1)) - 1))
+    return _join(side, F.broadcast(hot_keys), keys, "left", gate).withColumn("_share", every_share)
+
+
 def _with_unique_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Check the keys inside a filter, where the optimizer cannot prune the check away."""
     message = F.concat(F.lit("repeated lookup key "), F.to_json(F.struct(*quote_all(keys))))

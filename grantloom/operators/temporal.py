@@ -120,10 +120,11 @@ def interval_join(
         .selectExpr("*", "explode(array(IF(_low % 2 <> 0, _low, NULL), IF(_high % 2 = 0, _high, NULL))) AS _bin")
         .where("_bin IS NOT NULL")
     )
-    totals = lookup(tiles, bins, [*keys, "_level", "_bin"]).groupBy(*quote_all(interval)).agg(*merged)
+    totals = lookup(tiles, bins, [*keys, "_level", "_bin"], skewed_like=tiles)
+    totals = totals.groupBy(*quote_all(interval)).agg(*merged)
     types = ticks.schema.toNullable()
     results = {name: fold.combine(column(name), F.lit(None)).cast(types[name].dataType) for name, fold in folds.items()}
-    return lookup(rows, totals, interval).withColumns(results).drop("_start", "_end")
+    return lookup(rows, totals, interval, skewed_like=rows).withColumns(results).drop("_start", "_end")
 
 
 def _ticks(rows: DataFrame, time: ColumnOrName) -> tuple[Column, str]:

@@ -88,10 +88,14 @@ def value_profile(budget: DataFrame, units: DataFrame, partner_types: DataFrame)
 
 
 def build_matrix(budget: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
-    """Enrich budget lines like the partner view, and replace their area amounts by area tags."""
+    """Enrich budget lines like the partner view, and replace their area amounts by area tags.
+
+    The lines of a very large mechanism are split over tasks, both for their partner type and for their tags.
+    """
     lines = report_lines(budget)
     tags = positive_tags(lines, ["mechanism_id"], AREA_LABELS, position="line_id", name="mechanism_areas")
-    tagged = lookup(_with_lookups(lines, units, partner_types), tags, ["mechanism_id"]).withColumn("tbd_flag", is_tbd())
+    enriched = _with_lookups(lines, units, partner_types, skewed_like=lines)
+    tagged = lookup(enriched, tags, ["mechanism_id"], skewed_like=lines).withColumn("tbd_flag", is_tbd())
     order = [*_UNIT, *_MECHANISM, *_PARTNER, "record_type", *_LINE, "tbd_flag", "partner_type"]
     return keep(tagged, ["line_id", *order])
 
@@ -137,12 +141,16 @@ def count_tbd_mechanisms(
     return count_by(matched(funded, of_agency.select(*_TOTAL_KEY).distinct()), ["planning_cycle"])
 
 
-def _with_lookups(rows: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
-    return _with_partner_types(lookup(rows, units.select(*_UNIT_LOOKUP), ["operating_unit"]), partner_types)
+def _with_lookups(
+    rows: DataFrame, units: DataFrame, partner_types: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    located = lookup(rows, units.select(*_UNIT_LOOKUP), ["operating_unit"])
+    return _with_partner_types(located, partner_types, skewed_like)
 
 
-def _with_partner_types(rows: DataFrame, partner_types: DataFrame) -> DataFrame:
-    return lookup(rows, partner_types.select(*PARTNER_TYPE_KEY, "partner_type").distinct(), PARTNER_TYPE_KEY)
+def _with_partner_types(rows: DataFrame, partner_types: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    types = partner_types.select(*PARTNER_TYPE_KEY, "partner_type").distinct()
+    return lookup(rows, types, PARTNER_TYPE_KEY, skewed_like=skewed_like)
 
 
 def _mechanism_variants(lines: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
