@@ -3,12 +3,15 @@
 Tokens are ranked from rare to common. Two sets that share enough of them must share one near the
 front of both, so only those front tokens are indexed. How near depends on both sizes, and the sizes
 are part of the index key: a common token brings two sets together only if it could be the rarest
-one of a match. Every candidate is then checked exactly, and no pair is lost.
+one of a match. Where many sets have no rare token, their key grows by the next token that a match
+must share. Every candidate is then checked exactly, and no pair is lost.
 """
 
 from __future__ import annotations
 
+import itertools
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +19,16 @@ from pyspark.sql import functions as F
 from grantloom.functions.identity import fingerprint
 from grantloom.functions.names import ColumnOrName, column, quote_all
 from grantloom.operators import columns
+from grantloom.operators.joins import lookup
 from grantloom.workspace import materialize
 
 # Sizes up to this one are classes of their own; beyond it, there are four classes to each doubling.
 _EXACT_SIZES = 8
 
+# A bucket is crowded beyond this many pairs for each entry that a longer key needs. No result depends on it.
+PAIRS_PER_ENTRY = 8
+_PAIRS = "double(count_if(is_left)) * count_if(NOT is_left) AS pairs"
+
 
 def words(text: ColumnOrName) -> Column:
     """Return the longest runs of letters and numbers in a text's lower case."""
@@ -73,28 +81,88 @@ def _with_set(rows: DataFrame, tokens: ColumnOrName) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair the sets that meet in the index, once for each token at which they do."""
+    """Pair the sets that meet in the index, once for each bucket in which they do.
+
+    A crowded bucket gives way to the buckets of its keys with one more token, if those hold at most
+    half as many pairs. So the steps are few, and a group of true matches is not split again and again.
+    """
+    ranked = _ranked_tokens(sets)
+    index, settled = _first_entries(ranked, threshold), []
+    for key_length in itertools.count(1):
+        crowded = materialize(_crowded_buckets(index, key_length, threshold))
+        if crowded.isEmpty():
+            break
+        longer = materialize(_next_entries(index.join(crowded, "bucket", "left_semi"), ranked))
+        parts = longer.groupBy("parent", "bucket").agg(F.expr(_PAIRS))
+        remaining = parts.groupBy(F.col("parent").alias("bucket")).agg(F.sum("pairs").alias("remaining"))
+        split = crowded.join(remaining, "bucket", "left").where("2 * coalesce(remaining, 0) <= pairs")
+        split = materialize(split.select("bucket"))
+        settled.append(index.join(split, "bucket", "left_anti"))
+        index = longer.join(split.toDF("parent"), "parent", "left_semi").drop("parent")
+
+    index = reduce(DataFrame.unionByName, settled, index)
+    left = index.where("is_left").selectExpr("bucket", "_set AS _left")
+    return left.join(index.where("NOT is_left").selectExpr("bucket", "_set AS _right"), "bucket").drop("bucket")
+
+
+def _ranked_tokens(sets: DataFrame) -> DataFrame:
+    """Store each token that both sides use with its ``place`` in each set: the number of rarer tokens there."""
     postings = sets.selectExpr("_set", "in_left", "in_right", "size(_tokens) AS size", "explode(_tokens) AS token")
     # A token is as rare as the pairs that it would bring together are few.
     rarity = postings.groupBy("token").agg(F.expr("double(count_if(in_left)) * count_if(in_right) AS pairs"))
-    rarer = F.row_number().over(Window.partitionBy("_set").orderBy("pairs", "token")) - 1
+    place = F.row_number().over(Window.partitionBy("_set").orderBy("pairs", "token")) - 1
+    ranked = lookup(postings, rarity, ["token"], skewed_like=postings).withColumn("place", place)
+    return materialize(ranked.where("pairs > 0").drop("pairs"))
+
 
-    # If the rarest shared token has this many before it, the partner's size must lie within these bounds.
+def _first_entries(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enter each set under the tokens that could be the rarest of a match, once per class of the partner's size.
+
+    ``spare`` counts the later tokens that such a partner may still lack.
+    """
+    # If the rarest shared token is at this place, the partner's size must lie within these bounds.
     part, whole = threshold.numerator, threshold.denominator
     smallest = F.expr(f"({part}L * size + {whole - 1}) DIV {whole}")
-    largest = F.expr(f"({whole}L * size - {part + whole}L * rarer) DIV {part}")
-    index = materialize(
-        postings.join(rarity, "token")
-        .withColumn("rarer", rarer)
-        .where((F.col("pairs") > 0) & (smallest <= largest))
-        .withColumn("own_class", _size_class(F.col("size")))
+    largest = F.expr(f"({whole}L * size - {part + whole}L * place) DIV {part}")
+    own, other = _size_class(F.col("size")), F.col("other_class")
+    bucket = F.when(F.col("is_left"), F.xxhash64("token", own, other)).otherwise(F.xxhash64("token", other, own))
+    return (
+        ranked.where(smallest <= largest)
+        .selectExpr("*", "stack(2, true, in_left, false, in_right) AS (is_left, is_present)")
+        .where("is_present")
         .withColumn("other_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
+        .withColumns({"bucket": bucket, "other_size": F.greatest(smallest, _class_floor(other))})
+        .withColumn("spare", F.expr(f"int(({whole}L * size - {part}L * other_size) DIV {part + whole}) - place"))
+        .select("bucket", "_set", "is_left", "size", "place", "spare")
     )
-    left = index.where("in_left").selectExpr("token", "own_class", "other_class", "_set AS _left")
-    right = index.where("in_right").select("token", "other_class", "own_class", "_set")
-    right = right.toDF("token", "own_class", "other_class", "_right")
-    return left.join(right, ["token", "own_class", "other_class"]).select("_left", "_right")
+
+
+def _crowded_buckets(index: DataFrame, key_length: int, threshold: Fraction) -> DataFrame:
+    """Find the buckets whose ``pairs`` cost more than a longer key, and whose matches all share a further token."""
+    part, whole = threshold.numerator, threshold.denominator
+    least_sizes = F.expr("min(size) FILTER (WHERE is_left) + min(size) FILTER (WHERE NOT is_left) AS least_sizes")
+    return (
+        index.groupBy("bucket")
+        .agg(F.expr(_PAIRS), F.expr("sum(spare + 1) AS next_entries"), least_sizes)
+        .where(f"pairs > {PAIRS_PER_ENTRY} * next_entries AND {part}L * least_sizes > {(part + whole) * key_length}L")
+        .select("bucket", "pairs")
+    )
+
+
+def _next_entries(index: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Lengthen each entry's key by every token that could be the next shared one; ``parent`` is its old bucket."""
+    steps = index.withColumn("skipped", F.expr("explode(sequence(0, spare))")).selectExpr(
+        "bucket AS parent", "_set", "is_left", "size", "place + skipped + 1 AS place", "spare - skipped AS spare"
+    )
+    found = steps.join(ranked.select("_set", "place", "token"), ["_set", "place"])
+    return found.withColumn("bucket", F.xxhash64("parent", "token")).drop("token")
 
 
 def _size_class(size: Column) -> Column:
     return F.when(size <= _EXACT_SIZES, size).otherwise(_EXACT_SIZES + F.ceil(4 * F.log2(size / _EXACT_SIZES)))
+
+
+def _class_floor(size_class: Column) -> Column:
+    """Return a size that no set of the class falls below."""
+    border = F.floor(_EXACT_SIZES * F.pow(F.lit(2), (size_class - _EXACT_SIZES - 1) / 4))
+    return F.when(size_class <= _EXACT_SIZES, size_class).otherwise(border)

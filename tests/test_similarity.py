@@ -18,6 +18,28 @@ def join_texts(spark, left, right, threshold):
     return similarity_join(*sides, words("own"), words("other"), threshold)
 
 
+def compare_everything(left, right, threshold):
+    least = Fraction(str(threshold))
+    for own, other in ((own, other) for own in left for other in right):
+        shared, either = len(set(own.split()) & set(other.split())), len({*own.split(), *other.split()})
+        if shared and Fraction(shared, either) >= least:
+            yield own, other, shared, shared / either
+
+
+@pytest.fixture
+def candidate_counts(monkeypatch):
+    """Record how many candidates each join has."""
+    counts, candidates = [], similarity._candidates
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "_candidates", counted)
+    return counts
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), 0.7, 0.8, 1])
 def test_the_pairs_are_those_of_comparing_everything(spark, threshold):
     chance = random.Random(4)
@@ -30,27 +52,45 @@ def test_the_pairs_are_those_of_comparing_everything(spark, threshold):
         )
         return [" ".join(map(str, tokens)) for tokens in edited]
 
-    left, right, expected = variants(), variants(), []
-    for own, other in ((own, other) for own in left for other in right):
-        shared, either = len(set(own.split()) & set(other.split())), len({*own.split(), *other.split()})
-        if shared and Fraction(shared, either) >= Fraction(str(threshold)):
-            expected.append((own, other, shared, shared / either))
+    left, right = variants(), variants()
+    expected = list(compare_everything(left, right, threshold))
     assert any(pair[3] == float(threshold) for pair in expected)
     assert_same_rows(join_texts(spark, [*left, None], [*right, None], threshold), expected)
 
 
-def test_words_that_all_names_share_bring_no_candidates(spark, monkeypatch):
-    counts, candidates = [], similarity._candidates
-
-    def counted(*arguments):
-        pairs = candidates(*arguments)
-        counts.append(pairs.count())
-        return pairs
-
-    monkeypatch.setattr(similarity, "_candidates", counted)
+def test_words_that_all_names_share_bring_no_candidates(spark, candidate_counts):
     names = spark.range(20_000).select(F.concat(F.col("id").cast("string"), F.lit(" Community Health Trust")))
     left, right = names.toDF("own"), names.toDF("name").selectExpr("name || ', Ltd.' AS other")
-    assert similarity_join(left, right, words("own"), words("other"), 0.7).count() == counts[0] == 20_000
+    assert similarity_join(left, right, words("own"), words("other"), 0.7).count() == candidate_counts[0] == 20_000
+
+
+@pytest.mark.parametrize(("threshold", "sizes"), [(0.5, range(1, 6)), (0.7, range(2, 9)), (0.8, range(7, 16))])
+def test_longer_keys_lose_no_pair(spark, monkeypatch, candidate_counts, threshold, sizes):
+    chance, vocabulary = random.Random(9), [f"w{number}" for number in range(40)]
+    sets = [chance.sample(vocabulary, chance.choice(sizes)) for _ in range(500)]
+    left = [" ".join(tokens) for tokens in sets]
+    right = [" ".join(own[chance.randrange(2) :] + chance.sample(vocabulary, chance.randrange(3))) for own in sets]
+    expected = list(compare_everything(left, right, threshold))
+    for pairs_per_entry in (10**6, 1):
+        monkeypatch.setattr(similarity, "PAIRS_PER_ENTRY", pairs_per_entry)
+        assert_same_rows(join_texts(spark, left, right, threshold), expected)
+    assert candidate_counts[1] < candidate_counts[0]
+
+
+def test_names_of_common_words_only_are_not_all_paired(spark, candidate_counts):
+    """Each word is in 1,600 names, so that the rarest word alone would bring 100 million pairs together."""
+    names = spark.range(40**3).selectExpr("concat('a', id % 40, ' b', id DIV 40 % 40, ' c', id DIV 1600)")
+    pairs = similarity_join(names.toDF("own"), names.toDF("other"), words("own"), words("other"), 0.7)
+    assert pairs.selectExpr("count(*)", "count_if(own = other)").first() == (40**3, 40**3)
+    assert candidate_counts == [40**3]
+
+
+def test_a_group_of_true_matches_is_not_split_into_more_candidates(spark, monkeypatch, candidate_counts):
+    names = [" ".join(f"w{number}" for number in range(30) if number != missing) for missing in range(30)]
+    for pairs_per_entry in (10**6, 0):
+        monkeypatch.setattr(similarity, "PAIRS_PER_ENTRY", pairs_per_entry)
+        assert join_texts(spark, names, names, 0.7).count() == 900
+    assert candidate_counts[1] <= candidate_counts[0]
 
 
 def test_very_long_names_are_compared_whole(spark):
