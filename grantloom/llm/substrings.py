@@ -7,6 +7,10 @@ The search hashes short *anchors*, and only at the positions of a difference cov
 ``period``. Any two positions reach the cover together after fewer than ``period`` steps, so two
 copies of a window share an aligned anchor. Each shared anchor is then extended to the full windows
 that contain it. Those meet by their 128-bit hashes, so the copies of a passage are never paired.
+
+The copies of a very common passage do not even meet. A sample of the documents names an early holder
+of it, and every later holder is a repeat by that alone. The sample only spreads the work: all
+documents are searched, and any sample gives the same result.
 """
 
 from __future__ import annotations
@@ -21,12 +25,16 @@ from pyspark.sql import functions as F
 
 from grantloom.llm.documents import KEY, keyed, unpack, with_findings
 from grantloom.llm.expressions import let
+from grantloom.llm.joins import MAX_BROADCAST_ROWS
 from grantloom.llm.tokens import BASES, RollingHash, TokenBlock, blocks, text_blocks, utf8
 from grantloom.workspace import materialize
 
 WINDOW = 50
 PERIOD = 31
 
+# About 1 / WITNESS_FRACTION holders of a common passage come before its first sampled one, and still meet.
+WITNESS_FRACTION = 0.001
+
 # Perfect difference sets by their period: the smallest covers that there are.
 _PERFECT_COVERS = {
     7: (0, 1, 3),
@@ -56,13 +64,14 @@ def repeated_spans(docs: DataFrame, *, window: int = WINDOW, period: int = PERIO
     if not 1 <= period <= window:
         raise ValueError("the period must be between 1 and the window's length")
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    common_anchors, common_windows = _common_sequences(docs, window, period)
 
-    anchors = _meet(_anchors(docs, window, period), ["hash_0"]).where("is_shared")
+    anchors = _meet(_anchors(docs, window, period), common_anchors, ["hash_0"]).where("is_shared")
     window_starts = materialize(_spans_around(anchors, before=period - 1, after=1))
 
     suspects = with_findings(docs, window_starts, "inner", variant=_variant())
     windows = _extend(suspects.select(*KEY, "doc.text", "spans"), window)
-    repeats = _meet(windows, ["hash_0", "hash_1"]).where("is_repeat")
+    repeats = _meet(windows, common_windows, ["hash_0", "hash_1"]).where("is_repeat")
     return materialize(_spans_around(repeats, before=0, after=window))
 
 
@@ -155,12 +164,37 @@ def _sightings(
     )
 
 
-def _meet(sightings: DataFrame, hashes: list[str]) -> DataFrame:
+def _common_sequences(docs: DataFrame, window: int, period: int) -> tuple[DataFrame, DataFrame]:
+    """Return the commonest anchors and windows of a sample, each with the least and greatest id that has it there.
+
+    Each must start at more than one in ``MAX_BROADCAST_ROWS`` of the sampled words, so there are fewer than that many.
+    """
+    sample = materialize(docs.sample(fraction=WITNESS_FRACTION, seed=0))
+    most_words = sample.selectExpr("coalesce(sum((octet_length(text) + 1L) DIV 2), 0)").first()[0]
+
+    def commonest(sightings: DataFrame, *hashes: str) -> DataFrame:
+        holders = sightings.groupBy(*hashes).agg(
+            F.min("doc_id").alias("early_id"), F.max("doc_id").alias("late_id"), F.count("*").alias("n")
+        )
+        return materialize(holders.where(f"early_id < late_id AND n > {most_words // MAX_BROADCAST_ROWS}").drop("n"))
+
+    whole_text = F.expr("array(named_struct('start', 0, 'end', octet_length(text))) AS spans")
+    windows = _extend(keyed(sample, "text", whole_text, variant=_variant()), window)
+    return commonest(_anchors(sample, window, period), "hash_0"), commonest(windows, "hash_0", "hash_1")
+
+
+def _meet(sightings: DataFrame, common: DataFrame, hashes: list[str]) -> DataFrame:
     """Tell of each sighting whether a smaller id (``is_repeat``) or any other id (``is_shared``) has it.
 
-    Sightings that follow another in their block are decided already, and scatter by their id. So
-    however common a sequence is, only one document per block brings it to the same task.
+    Sightings that follow another in their block, or the early holder of a ``common`` sequence, are decided
+    already and scatter by their id. So the holders that bring a common sequence to the same task do not
+    grow with the corpus.
     """
+    witnessed = {
+        "follows": F.expr("follows OR coalesce(doc_id > early_id, false)"),
+        "is_followed": F.expr("is_followed OR coalesce(doc_id < late_id, false)"),
+    }
+    sightings = sightings.join(F.broadcast(common), hashes, "left").withColumns(witnessed).drop("early_id", "late_id")
     rivals = Window.partitionBy(*hashes, F.when(F.col("follows"), F.col("doc_id")))
     is_repeat = F.col("follows") | (F.col("doc_id") > F.min("doc_id").over(rivals))
     is_source = F.max("is_followed").over(rivals) | (F.col("doc_id") < F.max("doc_id").over(rivals))

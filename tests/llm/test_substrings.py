@@ -3,7 +3,7 @@ from hashlib import sha256
 
 import pytest
 
-from grantloom.llm import queries, sql
+from grantloom.llm import queries, sql, substrings
 from grantloom.llm.substrings import difference_cover, remove_repeated_passages
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, read_rows, with_clashing_columns, words
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -53,6 +53,29 @@ def test_dense_repeats_equal_the_brute_force(spark, without_broadcasts, window,
     assert_same_rows(outcome(spark, rows, window=window, period=period), brute_force(rows, window))
 
 
+@pytest.mark.parametrize("fraction", [0.3, 1.0])
+def test_the_sample_of_witnesses_changes_no_result(spark, monkeypatch, fraction):
+    monkeypatch.setattr(substrings, "WITNESS_FRACTION", fraction)
+    chance = random.Random(3)
+    rows = [(chance.randrange(-40, 40), prose(n, chance.randrange(40), vocabulary=2)) for n in range(120)]
+    result = remove_repeated_passages(documents(spark, [*rows, (50, None)], partitions=7), window=9, period=7)
+    found = [(row.doc_id, row.n_words, row.n_removed, " ".join((row.text or "").split())) for row in result.collect()]
+    assert_same_rows(found, brute_force([*rows, (50, "")], 9))
+
+
+def test_a_passage_in_every_block_is_not_gathered_from_every_block(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "WITNESS_FRACTION", 0.1)
+    monkeypatch.setattr(substrings, "_SEARCH_BLOCK_BYTES", 1_000)
+    docs = documents(spark, [(doc_id, prose(1, 50)) for doc_id in range(2_000)]).select("doc_id", "text")
+    common, _ = substrings._common_sequences(docs, 50, 31)
+
+    def most_gathered(known):
+        met = substrings._meet(substrings._anchors(docs, 50, 31), known, ["hash_0"])
+        return max(row["count"] for row in met.where("NOT follows").groupBy("hash_0").count().collect())
+
+    assert most_gathered(common) < 60 < 400 < most_gathered(common.limit(0))
+
+
 def test_later_documents_can_share_more_with_each_other_than_with_the_first(spark):
     core, left, right = words(1, 45), words(2, 3), words(3, 3)
     rows = [(1, " ".join(words(4, 30) + core)), (2, " ".join(left + core + right)), (3, " ".join(left + core + right))]
