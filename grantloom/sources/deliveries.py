@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.filesystem import Folder
 from grantloom.operators.ordering import number_rows
-from grantloom.workspace import materialize, scratch_folder
+from grantloom.workspace import materialize, scratch_folder, task_count
 
 FILE_NAME = ("folder", "file_name")
 
@@ -24,11 +26,11 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     files = files.selectExpr("path", "unix_millis(modificationTime) AS changed", "content")
+    # Spark itself keeps such a listing of names in this process too.
     listed = spark.createDataFrame(pa.table({"path": pa.array(Folder(spark, path).leaves(), pa.string())}))
-    # These are a few of the names in the listing, which Spark itself keeps in this process too.
-    overlooked = [Folder(spark, row.path) for row in listed.join(files, "path", "left_anti").collect()]
-    if overlooked := [entry for entry in overlooked if not entry.is_folder()]:
-        files = files.unionByName(_read_overlooked(spark, overlooked))
+    overlooked = listed.join(files, "path", "left_anti")
+    if not overlooked.isEmpty():
+        files = files.unionByName(_read_overlooked(overlooked))
 
     steps = F.split("path", "/")
     since_1970 = "make_dt_interval(0, 0, 0, CAST(changed AS decimal(15)) / 1000)"
@@ -41,11 +43,36 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_overlooked(spark: SparkSession, files: Sequence[Folder]) -> DataFrame:
+def _read_overlooked(paths: DataFrame) -> DataFrame:
     """Read the files that Spark skips: empty ones, and those with a dot or an underscore before a name.
 
-    Spark cannot be made to open the latter, so it reads copies of them from the shared folder.
+    Spark cannot be made to open the latter, so tasks fetch them with PyArrow, one file at a time.
     """
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"path": pa.string(), "changed": pa.int64(), "content": pa.binary()})
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            try:
+                system, inner_path = fs.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a:", "s3:", 1))
+                with system.open_input_file(inner_path) as file:
+                    found = {"content": file.read(), "changed": system.get_file_info(inner_path).mtime_ns // 10**6}
+            except (OSError, pa.ArrowException):
+                # This is an empty folder, or a file that only Spark can reach.
+                found = {}
+            yield pa.RecordBatch.from_pylist([{"path": path, **found}], schema)
+
+    spark = paths.sparkSession
+    spread = paths.repartition(task_count(spark), "path")
+    fetched = materialize(spread.mapInArrow(fetch, "path string, changed long, content binary"))
+    files = fetched.where("changed IS NOT NULL")
+    missed = (Folder(spark, row.path) for row in fetched.where("changed IS NULL").select("path").toLocalIterator())
+    if unreachable := [entry for entry in missed if not entry.is_folder()]:
+        return files.unionByName(_read_copies(spark, unreachable))
+    return files
+
+
+def _read_copies(spark: SparkSession, files: Sequence[Folder]) -> DataFrame:
+    """Let Spark read files under plain names, by copying them to the shared folder."""
     folder = scratch_folder(spark, "deliveries")
     records = [{"copy": str(no), "path": file.path, "changed": file.modified_at()} for no, file in enumerate(files)]
     for record, file in zip(records, files):
