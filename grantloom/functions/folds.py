@@ -7,20 +7,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from grantloom.functions.names import ColumnOrName, column
 
+_MAX_DIGITS = 38
+
 
 @dataclass(frozen=True)
 class Fold:
     """A ``value`` of each row, the ``aggregate`` of values or of partial results, and how two results ``combine``.
 
-    Missing values are skipped. Without any value, a count or sum is 0 and an extreme is null.
+    ``combine`` is also told the type of the aggregate. Missing values are skipped. Without any value, a count
+    or sum is 0 and an extreme is null.
     """
 
     value: Column
     aggregate: Callable[[ColumnOrName], Column]
-    combine: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column, DataType], Column]
 
     @classmethod
     def count(cls) -> Fold:
@@ -30,14 +34,23 @@ class Fold:
     @classmethod
     def sum(cls, value: ColumnOrName) -> Fold:
         """Add the values up, exactly if they are integers or decimals."""
-        return cls(column(value), F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+        return cls(column(value), F.sum, _add)
 
     @classmethod
     def max(cls, value: ColumnOrName) -> Fold:
         """Take the greatest value."""
-        return cls(column(value), F.max, F.greatest)
+        return cls(column(value), F.max, lambda one, other, _: F.greatest(one, other))
 
     @classmethod
     def min(cls, value: ColumnOrName) -> Fold:
         """Take the least value."""
-        return cls(column(value), F.min, F.least)
+        return cls(column(value), F.min, lambda one, other, _: F.least(one, other))
+
+
+def _add(one: Column, other: Column, kind: DataType) -> Column:
+    """Spark rounds the sum of two of its widest decimals to make room for a carry, so they leave a digit free."""
+    zero, operand = F.lit(0).cast(kind), kind
+    if isinstance(kind, DecimalType) and kind.scale < kind.precision == _MAX_DIGITS:
+        operand = DecimalType(_MAX_DIGITS - 1, kind.scale)
+    first, second = (F.coalesce(value.cast(kind), zero).cast(operand) for value in (one, other))
+    return (first + second).cast(kind)

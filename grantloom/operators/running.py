@@ -72,7 +72,7 @@ def with_running(
     within = sliced(rows, "left").drop("_hot_key")
     within = within.withColumns({name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()})
     results = (
-        fold.combine(F.col(carry), column(name)).cast(within.schema.toNullable()[name].dataType).alias(name)
+        fold.combine(F.col(carry), column(name), within.schema[name].dataType).alias(name)
         for name, (carry, fold) in zip(folds, carries.items(), strict=True)
     )
     same_slice = (key == F.col("_hot_key")) & (F.col("_slice") == F.col("_into"))

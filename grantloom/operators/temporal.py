@@ -11,7 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, TimestampType
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 from grantloom.errors import SchemaError
 from grantloom.functions.folds import Fold
@@ -89,7 +89,7 @@ def interval_join(
 
     Args:
         on: Key names, or a mapping from names in ``rows`` to names in ``events``.
-        at: The time of an event: a date, a timestamp or an integer.
+        at: The time of an event: a date, a timestamp with or without a zone, or an integer.
         first: The first time within a row's interval, of the same kind.
         last: The last time within it. The interval is empty if this is before ``first``, or either is null.
     """
@@ -122,8 +122,8 @@ def interval_join(
     )
     totals = lookup(tiles, bins, [*keys, "_level", "_bin"], skewed_like=tiles)
     totals = totals.groupBy(*quote_all(interval)).agg(*merged)
-    types = ticks.schema.toNullable()
-    results = {name: fold.combine(column(name), F.lit(None)).cast(types[name].dataType) for name, fold in folds.items()}
+    types = {field.name: field.dataType for field in ticks.schema}
+    results = {name: fold.combine(column(name), F.lit(None), types[name]) for name, fold in folds.items()}
     return lookup(rows, totals, interval, skewed_like=rows).withColumns(results).drop("_start", "_end")
 
 
@@ -135,6 +135,9 @@ def _ticks(rows: DataFrame, time: ColumnOrName) -> tuple[Column, str]:
         return F.unix_date(time).cast("long"), "days"
     if isinstance(kind, TimestampType):
         return F.unix_micros(time), "microseconds"
+    if isinstance(kind, TimestampNTZType):
+        seconds = (time - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(20,6)")
+        return (seconds * 1_000_000).cast("long"), "microseconds without a zone"
     if isinstance(kind, IntegralType):
         return time.cast("long"), "integers"
     raise SchemaError(f"a time must be a date, a timestamp or an integer, not {kind.simpleString()}")

@@ -157,6 +157,25 @@ def test_an_interval_join_of_one_key_never_forms_its_pairs(spark):
     assert result.agg(F.sum("n")).first()[0] == 60_000 * 60_001 // 2
 
 
+@pytest.mark.parametrize(("precision", "scale"), [(18, 8), (38, 18), (38, 30)])
+def test_sums_of_fine_decimals_keep_their_last_digit(spark, precision, scale):
+    rows = spark.range(1, 200).selectExpr("1 AS k", "id", f"CAST('1E-{scale}' AS decimal({precision},{scale})) AS v")
+    folds = {"total": Fold.sum("v")}
+    expected = [(count, Decimal(count).scaleb(-scale)) for count in range(1, 200)]
+    assert_same_rows(with_running(rows, ["k"], ["id"], folds).select("id", "total"), expected)
+    so_far = interval_join(rows, rows, ["k"], folds, at="id", first=F.lit(0), last="id")
+    assert_same_rows(so_far.select("id", "total"), expected)
+
+
+def test_times_without_a_zone_are_compared_as_written_while_the_clocks_change(spark):
+    half_hours = "TIMESTAMP_NTZ '2023-03-26 00:00:00.000001' + make_dt_interval(0, 0, int(30 * id))"
+    events = spark.range(10).selectExpr("1 AS k", "id", f"{half_hours} AS t")
+    times = {"at": "t", "first": "t", "last": F.expr("t + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND")}
+    with spark_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        result = interval_join(events, events, ["k"], {"n": Fold.count()}, **times)
+        assert_same_rows(result.select("id", "n"), [(9, 1), *((number, 2) for number in range(9))])
+
+
 def test_unlike_times_and_clashing_names_are_refused(spark):
     rows = spark.range(1).select("id", F.lit(date(2023, 1, 1)).alias("day"), F.lit("x").alias("text"))
     other = spark.range(1).select("id", F.lit(datetime(2023, 1, 1, tzinfo=UTC)).alias("moment"))
