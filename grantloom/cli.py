@@ -64,6 +64,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "count-tbd": budget.publish_tbd_counts,
     "budget-by-cycle": budget.publish_funding_by_cycle,
     "ledger": awards.publish_ledger,
+    "trace-funding": awards.trace_funding,
     "audit-sample": awards.draw_audit_sample,
     "merge-obligations": awards.publish_merged_obligations,
     "merge-fiscal-years": awards.merge_fiscal_years,

@@ -31,6 +31,7 @@ SUMMARY_ROWS = "award_summary_rows"
 AMBIGUOUS_VENDORS = "ambiguous_vendors"
 RUNNING_AWARDS = "running_awards"
 LEDGER = "obligation_ledger"
+FUNDING_SOURCES = "subaward_funding_sources"
 AUDIT_SAMPLES = "obligation_audit_samples"
 
 _LAST_KNOWN = ("vendor_name", "managing_organization", "cor_aor_name")
@@ -73,6 +74,11 @@ def publish_ledger(inputs: Inputs, store: TableStore) -> None:
     store.replace(LEDGER, ledger.running_balances(inputs.table("obligations")))
 
 
+def trace_funding(inputs: Inputs, store: TableStore) -> None:
+    """Publish which obligation lines pay for each subaward, and what none of them covers."""
+    store.replace(FUNDING_SOURCES, ledger.funding_sources(inputs.table("obligations"), inputs.table("subawards")))
+
+
 def draw_audit_sample(inputs: Inputs, store: TableStore, run_date: date) -> None:
     """Publish the audit sample of a date beside those of other dates."""
     sample = ledger.audit_sample(inputs.table("obligations"), run_date)

@@ -1,4 +1,4 @@
-"""The merged obligation lines as a ledger: running balances, what follows a de-obligation, and audit samples."""
+"""The merged obligation lines as a ledger: balances, what they pay for, what follows a de-obligation, and audits."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.aggregates import total
 from grantloom.functions.folds import Fold
+from grantloom.functions.logic import first_match
+from grantloom.operators.allocation import Queue, allocate_in_order
 from grantloom.operators.joins import lookup
+from grantloom.operators.reshape import stack
 from grantloom.operators.running import with_running
 from grantloom.operators.sampling import PrioritySampler
 from grantloom.operators.temporal import interval_join
@@ -52,6 +55,49 @@ def subawards_after_deobligations(obligations: DataFrame, feed: DataFrame, days:
     )
 
 
+def funding_sources(obligations: DataFrame, feed: DataFrame) -> DataFrame:
+    """Split each subaward over the obligation lines that pay for it, using an award's oldest money first.
+
+    Subawards, in their current version, and de-obligations draw in the order of their dates. Within a day
+    the de-obligations go first, and all that is undated goes last. Only subawards above zero are listed.
+
+    A row tells what was ``drawn`` from one line. Its ``funding`` is ``in advance`` if that line was booked
+    after the subaward was made, ``uncovered`` for the rest that no line pays, and otherwise ``covered``.
+    """
+    lines = materialize(merged_lines(obligations.where("obligated_amount <> 0"), *_ENTRY, "original_fy"))
+    taken_back = lines.where("obligated_amount < 0").selectExpr(
+        "document_number", "obligation_date AS day", "line_id AS deobligation", "-obligated_amount AS amount"
+    )
+    passed_on = current_versions(keyed_like_baseline(feed), "current").selectExpr(
+        "contract_piid AS document_number",
+        "current.subaward_action_date AS day",
+        "subaward_number",
+        "current.subaward_amount AS amount",
+    )
+    outflows = stack(taken_back, materialize(passed_on)).withColumn("draws_last", F.isnull("day"))
+    inflows = lines.withColumn("pays_last", F.isnull("obligation_date"))
+    shares = allocate_in_order(
+        Queue(outflows, "amount", ["draws_last", "day", "subaward_number", "deobligation"]),
+        Queue(inflows, "obligated_amount", ["pays_last", "obligation_date", "line_id"]),
+        ["document_number"],
+        "drawn",
+    )
+    funding = first_match(
+        (F.isnull("line_id"), "uncovered"), (F.col("obligation_date") > F.col("day"), "in advance"), default="covered"
+    )
+    return shares.where("subaward_number IS NOT NULL").select(
+        "document_number",
+        "subaward_number",
+        F.col("day").alias("subaward_action_date"),
+        F.col("amount").alias("subaward_amount"),
+        "line_id",
+        "obligation_date",
+        "original_fy",
+        "drawn",
+        funding.alias("funding"),
+    )
+
+
 def audit_sample(obligations: DataFrame, run_date: date, size: int = AUDITED_LINES) -> DataFrame:
     """Draw ``size`` lines per managing organisation, favouring large amounts; the same date draws the same lines.
 

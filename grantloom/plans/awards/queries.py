@@ -116,6 +116,12 @@ def deobligation_later_subawards(spark: SparkSession, data_dir: str) -> DataFram
     return ledger.subawards_after_deobligations(inputs.table("obligations"), inputs.table("subawards"))
 
 
+def subaward_funding_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each subaward to the obligation lines that pay for it, oldest money first, and show what is uncovered."""
+    inputs = Inputs(spark, data_dir)
+    return ledger.funding_sources(inputs.table("obligations"), inputs.table("subawards"))
+
+
 def obligation_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of 100 obligation lines per managing organisation, favouring large amounts."""
     return ledger.audit_sample(Inputs(spark, data_dir).table("obligations"), TRIAL_DATE)

@@ -195,12 +195,46 @@ SELECT line_id, document_number, obligation_date, obligated_amount, row_number()
 FROM ({MERGED_OBLIGATIONS}) WINDOW w AS (PARTITION BY document_number ORDER BY line_id)
 """
 
-SUBAWARDS_AFTER_DEOBLIGATIONS = f"""
-WITH current AS (
-    FROM subawards WHERE document_number IS NOT NULL AND subaward_number IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY document_number, subaward_number
-        ORDER BY subaward_action_date DESC NULLS LAST, subaward_amount DESC NULLS LAST) = 1
+_CURRENT_SUBAWARDS = """
+FROM subawards WHERE document_number IS NOT NULL AND subaward_number IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY document_number, subaward_number
+    ORDER BY subaward_action_date DESC NULLS LAST, subaward_amount DESC NULLS LAST) = 1
+"""
+
+FUNDING_SOURCES = f"""
+WITH outflows AS (
+    SELECT *, sum(amount) OVER (PARTITION BY document_number
+        ORDER BY acted_on NULLS LAST, subaward_number NULLS FIRST, deobligation) AS spent
+    FROM (
+        SELECT document_number, obligation_date AS acted_on, line_id AS deobligation, -obligated_amount AS amount
+        FROM ({MERGED_OBLIGATIONS})
+        UNION ALL BY NAME
+        SELECT document_number, subaward_action_date AS acted_on, subaward_number, subaward_amount AS amount
+        FROM ({_CURRENT_SUBAWARDS})
+    ) WHERE amount > 0
+),
+inflows AS (
+    SELECT *, sum(obligated_amount) OVER (PARTITION BY document_number
+        ORDER BY obligation_date NULLS LAST, line_id) AS received
+    FROM ({MERGED_OBLIGATIONS}) WHERE obligated_amount > 0
+),
+shares AS (
+    SELECT o.*, line_id, obligation_date, original_fy,
+        least(spent, received) - greatest(spent - amount, received - obligated_amount) AS taken,
+        if(obligation_date > acted_on, 'in advance', 'covered') AS funding
+    FROM outflows o JOIN inflows USING (document_number)
+    UNION ALL BY NAME
+    SELECT o.*, least(amount, spent - coalesce(funds, 0)) AS taken, 'uncovered' AS funding
+    FROM outflows o
+    LEFT JOIN (SELECT document_number, max(received) AS funds FROM inflows GROUP BY ALL) USING (document_number)
 )
+SELECT document_number, subaward_number, acted_on AS subaward_action_date, amount AS subaward_amount, line_id,
+    obligation_date, original_fy, taken::DECIMAL(18,2) AS drawn, funding
+FROM shares WHERE taken > 0 AND subaward_number IS NOT NULL
+"""
+
+SUBAWARDS_AFTER_DEOBLIGATIONS = f"""
+WITH current AS ({_CURRENT_SUBAWARDS})
 SELECT line_id, o.document_number, obligation_date, obligated_amount, count(subaward_number) AS subaward_count,
     coalesce(sum(subaward_amount), 0)::DECIMAL(28,2) AS subawarded
 FROM ({MERGED_OBLIGATIONS}) o

@@ -1,6 +1,7 @@
 """Reports along time and across names, worked out with loops that share no code with the Spark operators."""
 
 from collections import defaultdict
+from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 from hashlib import sha256
@@ -67,13 +68,48 @@ def running_balances(folder):
             yield *pick(line, ENTRY), number, balance, balance < 0
 
 
-def subawards_after_deobligations(folder):
+def current_subawards(folder):
     def version(row):
         return [(value is not None, value or 0) for value in pick(row, ("subaward_action_date", "subaward_amount"))]
 
     key = ("document_number", "subaward_number")
-    current = [max(rows, key=version) for rows in grouped(having(read(folder, "subawards"), *key), *key).values()]
-    by_award = grouped(having(current, "subaward_action_date"), "document_number")
+    return [max(rows, key=version) for rows in grouped(having(read(folder, "subawards"), *key), *key).values()]
+
+
+def paid_in_turn(demands, supplies):
+    """Pay ``(row, amount)`` demands one by one from a purse of such supplies; yield both rows and the share."""
+    purse = [[row, amount] for row, amount in reversed(supplies) if (amount or 0) > 0]
+    for demand, owed in demands:
+        while (owed or 0) > 0 and purse:
+            share = min(owed, purse[-1][1])
+            yield demand, purse[-1][0], share
+            owed, purse[-1][1] = owed - share, purse[-1][1] - share
+            if not purse[-1][1]:
+                purse.pop()
+        if (owed or 0) > 0:
+            yield demand, None, owed
+
+
+def funding_sources(folder):
+    def by_day(entries):
+        return sorted(entries, key=lambda entry: entry[0].get("obligation_date", entry[0].get(ACTION[2])) or date.max)
+
+    lines = grouped(having(merged_lines(folder), "obligated_amount"), "document_number")
+    subawards = sorted(current_subawards(folder), key=lambda row: row["subaward_number"])
+    for award, own in grouped(subawards, "document_number").items():
+        inflows = [(line, line["obligated_amount"]) for line in lines[award]]
+        outflows = [(line, -amount) for line, amount in inflows] + [(row, row["subaward_amount"]) for row in own]
+        for row, line, share in paid_in_turn(by_day(outflows), by_day(inflows)):
+            if "subaward_number" in row and line is None:
+                yield *pick(row, ACTION[:4]), None, None, None, share, "uncovered"
+            elif "subaward_number" in row:
+                is_early = (line["obligation_date"] or date.min) > (row["subaward_action_date"] or date.max)
+                source = pick(line, ("line_id", "obligation_date", "original_fy"))
+                yield *pick(row, ACTION[:4]), *source, share, "in advance" if is_early else "covered"
+
+
+def subawards_after_deobligations(folder):
+    by_award = grouped(having(current_subawards(folder), "subaward_action_date"), "document_number")
     for line in merged_lines(folder):
         if (line["obligated_amount"] or 0) < 0:
             own = by_award[line["document_number"]] if line["obligation_date"] else []

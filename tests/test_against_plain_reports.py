@@ -11,6 +11,7 @@ from tests.support.compare import assert_same_rows
 REPORTS = {
     awards.obligation_running_balance: plain.running_balances,
     awards.deobligation_later_subawards: plain.subawards_after_deobligations,
+    awards.subaward_funding_sources: plain.funding_sources,
     awards.obligation_audit_sample: plain.audit_sample,
     budget.budget_cycle_pivot: plain.funding_by_cycle,
     budget.partner_vendor_matches: plain.matching_vendors,

@@ -49,6 +49,7 @@ STATEMENTS = {
     awards.approx_heavy_keys: awards_sql.DOMINANT_KEYS,
     awards.obligation_running_balance: awards_sql.RUNNING_BALANCES,
     awards.deobligation_later_subawards: awards_sql.SUBAWARDS_AFTER_DEOBLIGATIONS,
+    awards.subaward_funding_sources: awards_sql.FUNDING_SOURCES,
     awards.obligation_audit_sample: awards_sql.AUDIT_SAMPLE,
     budget.budget_line_validation: budget_sql.LINE_VERDICTS,
     budget.budget_partner_view: budget_sql.PARTNER_VIEW,
