@@ -8,6 +8,9 @@ Two texts are one edit apart exactly when deleting one character makes them meet
 The known texts are summarised per such variant, and each new text looks up its own variants. The
 work is linear in the number of texts, however many of them resemble each other, and in their length:
 a variant is a 127-bit polynomial hash, which follows from the one before it in a single step.
+
+Spark takes the variants to be no larger than the texts that they come from, and would broadcast tens of
+millions of them. So every join here asks to be merged from sorted partitions, which can spill.
 """
 
 from __future__ import annotations
@@ -48,7 +51,7 @@ def within_one_edit(new: DataFrame, known: DataFrame) -> DataFrame:
     probes = _variants(new.select("form").distinct(), own_slot=[_WHOLE, _SHORTENED], shortened_slot=_WHOLE)
     is_same = f"slot = {_WHOLE} AND deleted = 0"
     matches = (
-        probes.join(index, ["variant", "slot"])
+        probes.join(index.hint("merge"), ["variant", "slot"])
         .groupBy("form_key")
         .agg(
             F.expr("sum(names) AS hits"),
@@ -56,11 +59,11 @@ def within_one_edit(new: DataFrame, known: DataFrame) -> DataFrame:
             F.expr(f"min(struct(IF({is_same}, 0, 1) AS edits, least AS rank)) AS best"),
         )
         .select("form_key", "hits", "same", "best.*")
-        .join(ranked.selectExpr("rank", "name AS closest"), "rank")
+        .join(ranked.selectExpr("rank", "name AS closest").hint("merge"), "rank")
     )
     # A name with the very same form was also hit once for each position that could be replaced.
     keyed = new.selectExpr("*", f"{_compact('form')} AS form_key")
-    return lookup(keyed, matches, ["form_key"]).selectExpr(
+    return lookup(keyed, matches.hint("merge"), ["form_key"]).selectExpr(
         "name", "closest", "edits", "coalesce(hits - same * length(form), 0) AS candidates"
     )
 
@@ -74,10 +77,11 @@ def _variants(forms: DataFrame, own_slot: list[int], shortened_slot: int) -> Dat
     slots = f"""CASE WHEN deleted = 0 THEN array({', '.join(map(str, own_slot))})
         WHEN starts_run THEN array(deleted, {shortened_slot}) ELSE array(deleted) END"""
     # Each form becomes dozens of rows, so partitions sized by the forms' bytes would be too few.
+    # A plain ``inline`` implies a filter, which Spark would push down to hash every input row once more.
     return (
         forms.repartition(task_count(forms.sparkSession))
         .select("*", F.expr(f"{_compact('form')} AS form_key"), _deletions(F.col("form")).alias("deletions"))
-        .selectExpr("* EXCEPT (form, deletions)", "inline(deletions)")
+        .selectExpr("* EXCEPT (form, deletions)", "inline_outer(deletions)")
         .selectExpr("*", f"explode({slots}) AS slot")
     )
 

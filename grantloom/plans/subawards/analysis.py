@@ -111,7 +111,7 @@ def respellings(feed: DataFrame, baseline: DataFrame) -> DataFrame:
         for rows in (feed, baseline)
     )
     form = plain_form(F.col("name"))
-    new = reported.join(known, "name", "left_anti")
+    new = reported.join(known.hint("merge"), "name", "left_anti")
     matches = within_one_edit(new.withColumn("form", form), known.withColumn("form", form))
     return matches.toDF("subawardee_name", "baseline_name", "edits", "candidates")
 
