@@ -15,6 +15,9 @@ from grantloom.functions.names import column
 from grantloom.operators.joins import lookup, matched
 from grantloom.workspace import materialize, scratch_folder
 
+# A tier of a search with more nodes than this is shuffled instead of broadcast. No result depends on it.
+MAX_BROADCAST_NODES = 10_000
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each ``node`` to the least node of its ``component``; the least ones are left out.
@@ -61,6 +64,9 @@ def breadth_first(links: DataFrame, source: str, target: str, roots: DataFrame)
     ``tier`` is the fewest links needed, and ``parent`` the least node one tier nearer that links to
     it. Only the newest tier is expanded, and only along links to nodes not yet visited, so cycles
     end and no path is enumerated. ``links`` is scanned once per tier: pass a stored table.
+
+    Only a narrow tier is broadcast, and the visited nodes never are: they would pass through the driver
+    again for every tier.
     """
     edges = links.select(column(source).alias("parent"), column(target).alias("node"))
     found = roots.toDF("node").selectExpr("node", "0 AS tier", "IF(false, node, NULL) AS parent")
@@ -69,7 +75,10 @@ def breadth_first(links: DataFrame, source: str, target: str, roots: DataFrame)
         found.write.parquet(folder, mode="append")
         visited = links.sparkSession.read.schema(found.schema).parquet(folder)
         frontier = visited.where(f"tier = {tier}").select("node")
-        if frontier.isEmpty():
+        width = frontier.count()
+        if not width:
             return visited
+        frontier = frontier.hint("broadcast" if width <= MAX_BROADCAST_NODES else "merge")
         reached = matched(edges, frontier, {"parent": "node"}).groupBy("node").agg(F.min("parent").alias("parent"))
-        found = reached.join(visited, "node", "left_anti").selectExpr("node", f"{tier + 1} AS tier", "parent")
+        unvisited = reached.join(visited.hint("merge"), "node", "left_anti")
+        found = unvisited.selectExpr("node", f"{tier + 1} AS tier", "parent")
