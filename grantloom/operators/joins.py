@@ -4,11 +4,14 @@ No lookup table carries a broadcast hint. Spark broadcasts it while its measured
 shuffles beyond that, where adaptive execution splits the partition of a hot key. It can only split
 the left side, and only if both sides come straight from a shuffle. So a lookup can also salt the
 keys that are hot on either side itself.
+
+Rows that go through several lookups can be dealt to :class:`Homes` once, and have each table brought to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from grantloom.errors import SchemaError
 from grantloom.functions.names import column, quote, quote_all
 from grantloom.operators import columns
-from grantloom.workspace import estimated_bytes, materialize
+from grantloom.workspace import estimated_bytes, materialize, task_count
 
 JoinKeys = Sequence[str] | Mapping[str, str] | None
 
@@ -26,6 +29,56 @@ BYTES_PER_TASK = 32 << 20
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
 
+# Stored bytes: those that are worth another home, and those of a table that one home may unpack in memory.
+BYTES_PER_HOME = 1 << 20
+HASHED_BYTES_PER_HOME = 8 << 20
+
+HOME = "_home"
+
+
+@dataclass(frozen=True)
+class Homes:
+    """A fixed number of tasks, in which rows stay for a chain of lookups on different keys.
+
+    Each row carries the number of its task in the column ``HOME``.
+    """
+
+    count: int
+
+    @classmethod
+    def for_rows(cls, rows: DataFrame, group: Column) -> Homes | None:
+        """Size the homes for ``rows``; there are none if a ``group`` of them would overfill a task.
+
+        If the rows are large, their groups are scanned right away.
+        """
+        size = estimated_bytes(rows)
+        if size > BYTES_PER_TASK and not _hot_keys(rows.select(group.alias("group")), ["group"]).isEmpty():
+            return None
+        return cls(min(size // BYTES_PER_HOME + 2, task_count(rows.sparkSession)))
+
+    def of(self, group: Column) -> Column:
+        """Return the home that all rows of a group share."""
+        return F.coalesce(F.pmod(F.hash(group), F.lit(self.count)), F.lit(0))
+
+    def deal(self, rows: DataFrame, group: Column) -> DataFrame:
+        """Send each row to the home of its group."""
+        return rows.withColumn(HOME, self.of(group)).repartitionById(self.count, HOME)
+
+    def bring(self, table: DataFrame, group: Column) -> DataFrame:
+        """Deal a lookup table whose keys tell the ``group`` of the rows that they match."""
+        return self._hashed(self.deal(table, group), estimated_bytes(table))
+
+    def bring_wanted(self, table: DataFrame, rows: DataFrame, group: Column, keys: Sequence[str]) -> DataFrame:
+        """Copy each row of any other lookup table to the homes in which one of ``rows`` has its keys."""
+        wanted = rows.select(*quote_all(keys), self.of(group).alias(HOME)).distinct()
+        copies = _join(table, wanted.hint("merge"), {key: key for key in keys}, "inner")
+        size = estimated_bytes(table) + estimated_bytes(wanted)
+        return self._hashed(copies.repartitionById(self.count, HOME), size)
+
+    def _hashed(self, table: DataFrame, size: int) -> DataFrame:
+        """Rows stream past a hashed table, whereas a merge would sort them, and all their repeats, for each lookup."""
+        return table.hint("shuffle_hash") if size <= self.count * HASHED_BYTES_PER_HOME else table
+
 
 def lookup(
     rows: DataFrame,
@@ -36,6 +89,7 @@ def lookup(
     unique: bool = False,
     fans_out: bool = False,
     skewed_like: DataFrame | None = None,
+    bring: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Attach the other columns of ``table`` to the rows with the same keys.
 
@@ -52,6 +106,8 @@ def lookup(
         skewed_like: One key may instead hold much of ``rows``, so split those over tasks. Give ``rows``
             itself, or a table with the same keys that is cheaper to scan. If that is large, its keys are
             scanned right away. Here too the keys must have the same types on both sides.
+        bring: Takes ``table`` to the :class:`Homes` that ``rows`` were dealt to. The rows then stay
+            where they are, unless a hot key has to be split.
     """
     if fans_out and skewed_like is not None:
         raise ValueError("a lookup splits the hot keys of one side only")
@@ -71,6 +127,8 @@ def lookup(
         if not hot_keys.isEmpty():
             shares, copies = _dealt_out(rows, hot_keys), _copied_to_shares(table, hot_keys, mirrored).drop("_ways")
             return _join(shares, copies, {**keys, "_share": "_share"}, "left", only_where).drop("_share")
+    if bring is not None:
+        return _join(rows, bring(table), {**keys, HOME: HOME}, "left", only_where)
     return _join(rows, table, keys, "left", only_where)
 
 
@@ -139,7 +197,9 @@ def _join(
 ) -> DataFrame:
     """Join null-safely. The right keys get private names, so a table can join its own offspring."""
     private = {name: f"_key_{index}" for index, name in enumerate(keys.values())}
-    same_keys = F.expr(" AND ".join(f"{quote(own)} <=> {private[key]}" for own, key in keys.items()))
+    # Only plain equality shows Spark that both sides are in their homes already.
+    tests = (f"{quote(own)} {'=' if own == HOME else '<=>'} {private[key]}" for own, key in keys.items())
+    same_keys = F.expr(" AND ".join(tests))
     if gate is not None:
         # As one more key, the gate turns a row away at once instead of once for each of its matches.
         same_keys &= F.when(gate, F.isnull(quote(next(iter(keys))))) == F.isnull("_key_0")

@@ -2,6 +2,9 @@
 
 Every lookup repeats a line for each match, as the published tracker does.
 :mod:`grantloom.plans.operating_plan.audits` measures the effect.
+
+Lines are wide, and those without a mechanism number match every status of their place that has none either.
+So they are shuffled once, before any lookup repeats them, and the lookups are brought to them.
 """
 
 from __future__ import annotations
@@ -10,14 +13,14 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.convert import to_integer
 from grantloom.functions.logic import nullify
 from grantloom.operators.columns import derive, keep
 from grantloom.operators.filters import drop_footer, drop_missing
-from grantloom.operators.joins import lookup, lookup_with_fallback
+from grantloom.operators.joins import Homes, lookup, lookup_with_fallback
 from grantloom.plans.operating_plan import status
 from grantloom.sources.tables import Inputs
 
@@ -110,6 +113,34 @@ class Lookups:
         )
 
 
+@dataclass(frozen=True)
+class _Routes:
+    """What takes the current lines and each growing lookup to their homes. By default, Spark shuffles them."""
+
+    current: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    approved: Callable[[DataFrame], DataFrame] | None = None
+    statuses: Callable[[DataFrame], DataFrame] | None = None
+    answers: Callable[[DataFrame], DataFrame] | None = None
+    vendors: Callable[[DataFrame], DataFrame] | None = None
+
+    @classmethod
+    def by_mechanism(cls, plan: DataFrame) -> _Routes:
+        """Group rows by mechanism, and those without one by their place; cleaned answers always have one."""
+        number, place = F.col("im_number").try_cast("long"), F.xxhash64("operating_unit", "account", "spsd_area")
+        raw, cleaned = F.coalesce(to_integer("im_number"), place), F.coalesce(number, place)
+        current = version_lines(plan, "current")
+        homes = Homes.for_rows(current, raw)
+        if homes is None:
+            return cls()
+        return cls(
+            current=partial(homes.deal, group=raw),
+            approved=partial(homes.bring, group=raw),
+            statuses=partial(homes.bring, group=cleaned),
+            answers=partial(homes.bring, group=number),
+            vendors=partial(homes.bring_wanted, rows=clean_numbers(current), group=cleaned, keys=["award_number"]),
+        )
+
+
 def funded_statuses(history: DataFrame) -> DataFrame:
     """Keep the earlier statuses that were entered for a line with an amount."""
     return drop_missing(history, "fy2022_op_current").drop("fy2022_op_current")
@@ -135,16 +166,22 @@ def clean_numbers(lines: DataFrame) -> DataFrame:
 
 def consolidate(plan: DataFrame, watch: Watcher = _unwatched) -> DataFrame:
     """Put the approved amount beside each current line; lines that are only approved drop out."""
+    place = ("operating_unit", "spsd_area", "account", "bureau")
+    return keep(_with_approved(plan, watch, _Routes()), ["line_id", "approved_line_id", *place, *_MECHANISM, *_AMOUNTS])
+
+
+def _with_approved(plan: DataFrame, watch: Watcher, routes: _Routes) -> DataFrame:
     current = watch("current", version_lines(plan, "current").withColumnRenamed("amount", "op_current"))
     approved = version_lines(plan, "approved").selectExpr(
         *LINE_KEY, "line_id AS approved_line_id", "amount AS op_approved"
     )
-    place = ("operating_unit", "spsd_area", "account", "bureau")
-    lines = clean_numbers(lookup(current, approved, LINE_KEY, fans_out=True))
-    return watch("approved", keep(lines, ["line_id", "approved_line_id", *place, *_MECHANISM, *_AMOUNTS]))
+    lines = lookup(routes.current(current), approved, LINE_KEY, fans_out=True, bring=routes.approved)
+    return watch("approved", clean_numbers(lines))
 
 
-def apply_lookups(lines: DataFrame, lookups: Lookups, watch: Watcher = _unwatched) -> DataFrame:
+def apply_lookups(
+    lines: DataFrame, lookups: Lookups, watch: Watcher = _unwatched, routes: _Routes = _Routes()
+) -> DataFrame:
     """Attach the values of all lookups, and the TBD flag, to lines with cleaned numbers.
 
     Only a line that is marked as TBD despite its award number gets a vendor, as evidence that the
@@ -159,18 +196,20 @@ def apply_lookups(lines: DataFrame, lookups: Lookups, watch: Watcher = _unwatche
         between=partial(watch, "cross_bureau"),
     )
     lines = watch("areas", lines)
-    lines = watch("statuses", lookup(lines, lookups.statuses, STATUS_KEY, fans_out=True))
-    lines = watch("survey", lookup(lines, lookups.answers, ANSWER_KEY, fans_out=True))
+    lines = watch("statuses", lookup(lines, lookups.statuses, STATUS_KEY, fans_out=True, bring=routes.statuses))
+    lines = watch("survey", lookup(lines, lookups.answers, ANSWER_KEY, fans_out=True, bring=routes.answers))
     flagged = lines.withColumn("tbd_flag", status.tbd_flag())
     is_marked = F.col("tbd_flag") == status.MARKED_TBD
-    return watch("vendors", lookup(flagged, lookups.vendors, ["award_number"], only_where=is_marked, fans_out=True))
+    options = {"only_where": is_marked, "fans_out": True, "bring": routes.vendors}
+    return watch("vendors", lookup(flagged, lookups.vendors, ["award_number"], **options))
 
 
 def enrich(plan: DataFrame, lookups: Lookups, watch: Watcher = _unwatched) -> DataFrame:
     """Give each current line its owner, statuses, field answers, TBD flag and vendor."""
     owner = ("bureau", "operating_unit", "spsd_area", "managing_gh_entity", "cross_bureau_im")
     details = ("account", *_MECHANISM, *_EARLIER_STATUS, *_ANSWER, *_AMOUNTS)
-    lines = apply_lookups(consolidate(plan, watch), lookups, watch)
+    routes = _Routes.by_mechanism(plan)
+    lines = apply_lookups(_with_approved(plan, watch, routes), lookups, watch, routes)
     return keep(lines, ["line_id", *owner, *details, "tbd_flag", "vendor_name"])
 
 
