@@ -1,15 +1,19 @@
 """Flagging subawards whose award had no recent money, by joining the stream of each with the other.
 
-Both streams are reduced to distinct days per award before they meet, so the join holds little more than
-a year of days for even the largest award. It stores a match at once, and an unfunded day when the
-watermark has passed it. A row is *late* if both streams had gone the delay beyond its date before it
-came. Late rows are recorded, and the days that they can affect are looked up again in the stored history.
+The join reads all that it holds of an award for each row that arrives. So each batch of either stream is
+first packed into one row per award and period, which lists its distinct days. A flag is stored as soon as
+its pack meets one of obligations, and otherwise when the watermark is a period beyond the pack.
+
+A row is *late* if both streams had gone the delay beyond its date before it came. Late rows are recorded,
+and the days that they can affect are looked up again in the stored history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -37,6 +41,10 @@ LATE_FUNDING = "live_funding_late_obligations"
 CLOCK = "live_funding_clock"
 UNPLACED = "live_funding_quarantine"
 
+# The days of a period, and the rows that a task packs at a time. No result depends on these sizes.
+PERIOD_DAYS = 32
+PACKED_ROWS = 1_000_000
+
 _WATERMARK_POLICY_SETTING = "spark.sql.streaming.multipleWatermarkPolicy"
 
 
@@ -84,15 +92,52 @@ def read_flags(store: TableStore) -> DataFrame:
 
 
 def _matches(actions: DataFrame, funding: DataFrame, delay_days: int) -> DataFrame:
-    acted = with_event_time(actions.select(*ACTION_DAY), "subaward_action_date", "acted_at", delay_days)
-    funded = funding.selectExpr("document_number AS award", "obligation_date AS last_funded_on")
+    acted = _packed(actions, "subaward_action_date").toDF(*ACTION_DAY, "action_days")
+    acted = with_event_time(acted, "subaward_action_date", "acted_at", delay_days)
+    funded = _packed(funding, "obligation_date").toDF("award", "last_funded_on", "funded_days")
     funded = with_event_time(funded, "last_funded_on", "funded_at", delay_days)
     # The timestamps tell Spark when to drop state, with a day to spare for clock changes; the dates decide.
-    funds = F.expr(
-        f"""document_number = award AND datediff(subaward_action_date, last_funded_on) <= {FUNDING_DAYS}
-        AND funded_at <= acted_at AND funded_at >= acted_at - INTERVAL {FUNDING_DAYS + 1} DAYS"""
+    may_fund = F.expr(
+        f"""document_number = award AND funded_at <= acted_at + INTERVAL {PERIOD_DAYS} DAYS
+        AND funded_at >= acted_at - INTERVAL {FUNDING_DAYS + PERIOD_DAYS} DAYS
+        AND datediff(subaward_action_date, last_funded_on) < {FUNDING_DAYS + PERIOD_DAYS}"""
     )
-    return acted.dropDuplicates().join(funded.dropDuplicates(), funds, "left").select(*ACTION_DAY, "last_funded_on")
+    funds = f"day -> datediff(subaward_action_date, day) BETWEEN 0 AND {FUNDING_DAYS}"
+    return (
+        acted.join(funded, may_fund, "left")
+        .selectExpr("document_number", "explode(action_days) AS subaward_action_date", "funded_days")
+        .selectExpr(*ACTION_DAY, f"array_max(filter(funded_days, {funds})) AS last_funded_on")
+    )
+
+
+def _packed(rows: DataFrame, day: str) -> DataFrame:
+    """Reduce each batch to the award, the ``latest`` day and all distinct ``days`` of each award and period.
+
+    A streaming aggregation would hold a period back until it is closed, so the tasks group their own rows.
+    A pack is timed by its latest day, and so falls behind the watermark only if all its days are late. A day
+    that comes again in a later batch is packed again, which changes no flag.
+    """
+
+    def grouped(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(batches).group_by(["award", "period"], use_threads=False)
+        packs = groups.aggregate([("day", "distinct")])
+        return pa.table({"award": packs["award"], "days": packs["day_distinct"]}).to_batches()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= PACKED_ROWS:
+                yield from grouped(held)
+                held, size = [], 0
+        if held:
+            yield from grouped(held)
+
+    period = f"floor(unix_date({day}) / {PERIOD_DAYS}) AS period"
+    days = rows.selectExpr("document_number AS award", period, f"{day} AS day").repartition("award", "period")
+    packs = days.mapInArrow(pack, "award string, days array<date>")
+    return packs.selectExpr("award", "array_max(days) AS latest", "days")
 
 
 def _last_closed_day(store: TableStore, delay_days: int) -> int:
