@@ -45,7 +45,9 @@ class ControlTotals:
         lines: list[tuple] = []
         before = None
         for number, (stage, (rows, observation)) in enumerate(self._stages.items(), 1):
-            count, amount, _ = figures = self._figures(rows, observation.get)
+            # A stage that was dropped at run time reports a row without fields, which ``get`` cannot convert.
+            observed = observation.get if observation._jo.getRow().length() else {}
+            count, amount, _ = figures = self._figures(rows, observed)
             before = before or figures
             lines.append((number, stage, *figures, count - before[0], amount - before[1]))
             before = figures
