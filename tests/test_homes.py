@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from grantloom.operators import joins
+from grantloom.plans.operating_plan import queries as plan
 from grantloom.plans.operating_plan import tracker
-from tests.support.build import table
+from grantloom.sources.tables import Inputs
+from tests.support.build import table, write_inputs
 from tests.support.compare import assert_same_rows
 from tests.support.settings import spark_settings
 
@@ -52,3 +55,29 @@ def test_the_tracker_shuffles_its_lines_once_and_their_repeats_never(spark):
         physical = spark._jvm.PythonSQLUtils.explainString(built._jdf.queryExecution(), "formatted")
         assert_same_rows(built, [(7, None)] * 4 + [(None, None)] * 6)
     assert len(re.findall(r"\) Exchange\nInput .*im_narrative", physical)) == 1
+
+
+@pytest.fixture
+def line_shuffles(spark, tmp_path, monkeypatch):
+    """Run a query as if only the lookup tabs were small, and count each written tracker's shuffles of its lines."""
+    counts, write, tab = [], DataFrameWriter.parquet, Inputs.tab
+
+    def record(writer, *arguments, **options):
+        physical = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        counts.append(len(re.findall(r"\) Exchange\nInput .*im_narrative", physical)))
+        write(writer, *arguments, **options)
+
+    def run(query):
+        lines = [{"plan_version": "current", "operating_unit": "North", "im_number": "7"}]
+        write_inputs(tmp_path, plan_lines=lines, plan_lines_later=lines)
+        with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            query(spark, str(tmp_path))
+        return [count for count in counts if count]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr(Inputs, "tab", lambda inputs, name: F.broadcast(tab(inputs, name)))
+    return run
+
+
+def test_both_compared_trackers_shuffle_their_lines_once(line_shuffles):
+    assert line_shuffles(plan.plan_tracker_changes) == [1, 1]
