@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from grantloom.operators import joins
 from grantloom.plans.operating_plan import queries as plan
 from grantloom.plans.operating_plan import tracker
+from grantloom.plans.portfolio import queries as portfolio
 from grantloom.sources.tables import Inputs
 from tests.support.build import table, write_inputs
 from tests.support.compare import assert_same_rows
@@ -81,3 +82,7 @@ def line_shuffles(spark, tmp_path, monkeypatch):
 
 def test_both_compared_trackers_shuffle_their_lines_once(line_shuffles):
     assert line_shuffles(plan.plan_tracker_changes) == [1, 1]
+
+
+def test_an_export_shuffles_the_plan_lines_once(line_shuffles):
+    assert line_shuffles(portfolio.published_tables_export) == [1]
