@@ -86,3 +86,7 @@ def test_both_compared_trackers_shuffle_their_lines_once(line_shuffles):
 
 def test_an_export_shuffles_the_plan_lines_once(line_shuffles):
     assert line_shuffles(portfolio.published_tables_export) == [1]
+
+
+def test_a_restarted_refresh_shuffles_the_plan_lines_once(line_shuffles):
+    assert line_shuffles(portfolio.full_refresh_run) == [1]
