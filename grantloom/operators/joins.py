@@ -80,6 +80,19 @@ class Homes:
         return table.hint("shuffle_hash") if size <= self.count * HASHED_BYTES_PER_HOME else table
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows by ``keys`` once, for a chain of aggregations that all group by at least these.
+
+    Large rows are stored and their keys scanned right away. If one key would overfill a task, the rows
+    stay where they are, and each aggregation combines them before a shuffle of its own.
+    """
+    if estimated_bytes(rows) > BYTES_PER_TASK:
+        rows = materialize(rows)
+        if not _hot_keys(rows, keys).isEmpty():
+            return rows
+    return rows.repartition(*quote_all(keys))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

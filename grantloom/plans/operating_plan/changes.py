@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.aggregates import MONEY_TOTAL
 from grantloom.functions.logic import first_match
 from grantloom.functions.text import list_text
+from grantloom.operators.joins import gather
 from grantloom.plans.operating_plan.status import TBD
 
 # Line ids are given anew with every pull, so these columns tell which lines are the same.
@@ -21,9 +22,12 @@ def tracker_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     repeat a plan line, its amount counts once; a changed amount alone is no change.
     """
     rows = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
-    plan_lines = rows.groupBy(*LINE, "side", "line_id", "op_current").agg(
-        F.collect_set(F.when(~F.col("tbd_flag").eqNullSafe(TBD), F.col("award_number"))).alias("awards"),
-        F.collect_set("status_final").alias("statuses"),
+    plan_line = (*LINE, "side", "line_id", "op_current")
+    award = F.when(~F.col("tbd_flag").eqNullSafe(TBD), F.col("award_number")).alias("award")
+    # Spark sorts, and so spills, the rows that it collects into sets. The repeats are dropped before that, by hashing.
+    variants = gather(rows.select(*plan_line, award, "status_final").distinct(), LINE)
+    plan_lines = variants.groupBy(*plan_line).agg(
+        F.collect_set("award").alias("awards"), F.collect_set("status_final").alias("statuses")
     )
     lists = {
         f"{side}_{name}": list_text(

@@ -32,7 +32,7 @@ from grantloom.filesystem import Folder, OwnFolder
 from grantloom.functions.names import quote, quote_all
 from grantloom.operators import columns
 from grantloom.operators.joins import lookup, matched, unmatched
-from grantloom.workspace import materialize, scratch_folder, task_count
+from grantloom.workspace import PARQUET_CODEC, materialize, scratch_folder, task_count
 
 _PART = "store_part"
 _NAME = re.compile(r"[A-Za-z0-9][\w -]*")
@@ -227,9 +227,10 @@ class TableStore:
     def _write(self, rows: DataFrame, folder: str, version: Version) -> None:
         if version.buckets:
             writer = rows.repartition(version.buckets, *quote_all(version.bucket_by)).write.option("path", folder)
-            writer.bucketBy(version.buckets, version.bucket_by).saveAsTable(_catalog_name(folder), "parquet")
+            writer = writer.bucketBy(version.buckets, version.bucket_by)
+            writer.saveAsTable(_catalog_name(folder), "parquet", compression=PARQUET_CODEC)
         else:
-            rows.write.parquet(folder, partitionBy=version.partition_by or None)
+            rows.write.parquet(folder, partitionBy=version.partition_by or None, compression=PARQUET_CODEC)
 
     def _register(self, folder: str, version: Version) -> str:
         """Spark knows of buckets only through its catalogue, which a new session may have to be told again."""

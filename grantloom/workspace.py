@@ -16,6 +16,9 @@ from grantloom.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Lookups repeat long texts row after row. Snappy stores a twentieth of each repeat, and Zstandard next to nothing.
+PARQUET_CODEC = "zstd"
+
 # The scratch folders handed out within each open :func:`temporary_scratch`, the innermost last.
 _scratch_scopes: list[list[OwnFolder]] = []
 
@@ -66,7 +69,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     broadcast it exactly when it is small enough.
     """
     path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
