@@ -6,7 +6,8 @@ tables have always added up. :mod:`grantloom.plans.budget.reports` counts every
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from grantloom.functions.logic import first_match
 from grantloom.operators.columns import columns_except, keep
 from grantloom.operators.filters import drop_footer
 from grantloom.operators.grouping import count_by
-from grantloom.operators.joins import lookup, matched
+from grantloom.operators.joins import Homes, lookup, matched
 from grantloom.operators.ordering import sort_rows
 from grantloom.operators.reshape import first_positive, positive_tags, tags_in_order
 from grantloom.workspace import materialize
@@ -53,6 +54,8 @@ _PARTNER = ("prime_partner_duns", "partner_name", "partner_org_type", "is_indige
 _MECHANISM = ("mechanism_id", "mechanism_areas", "mechanism_name", "award_number")
 _LINE = ("initiative", "funding_category", "applied_carryover_amount", FUNDING)
 
+_Lookup = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def report_lines(budget: DataFrame) -> DataFrame:
     """Keep the real lines of a budget export."""
@@ -90,12 +93,14 @@ def value_profile(budget: DataFrame, units: DataFrame, partner_types: DataFrame)
 def build_matrix(budget: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
     """Enrich budget lines like the partner view, and replace their area amounts by area tags.
 
-    The lines of a very large mechanism are split over tasks, both for their partner type and for their tags.
+    The lines are shuffled once, by mechanism, both for their partner type and for their tags. If a mechanism
+    is too large for that, its lines are split over tasks for each of the two.
     """
     lines = report_lines(budget)
     tags = positive_tags(lines, ["mechanism_id"], AREA_LABELS, position="line_id", name="mechanism_areas")
-    enriched = _with_lookups(lines, units, partner_types, skewed_like=lines)
-    tagged = lookup(enriched, tags, ["mechanism_id"], skewed_like=lines).withColumn("tbd_flag", is_tbd())
+    dealt, attach = _by_mechanism(lines)
+    enriched = _with_lookups(dealt, units, partner_types, attach)
+    tagged = attach(enriched, tags, ["mechanism_id"]).withColumn("tbd_flag", is_tbd())
     order = [*_UNIT, *_MECHANISM, *_PARTNER, "record_type", *_LINE, "tbd_flag", "partner_type"]
     return keep(tagged, ["line_id", *order])
 
@@ -118,7 +123,8 @@ def build_mechanisms(budget: DataFrame, units: DataFrame, partner_types: DataFra
     totals = variants.groupBy(*_TOTAL_KEY).agg(strict_sum("subtotal").cast(MONEY_TOTAL).alias(FUNDING))
     areas = tags_in_order({label: F.min(area) for area, label in AREA_LABELS.items()})
     tags = variants.groupBy("mechanism_id").agg(areas.alias("mechanism_areas"))
-    tagged = lookup(lookup(variants, totals, _TOTAL_KEY), tags, ["mechanism_id"]).withColumn("tbd_flag", is_tbd())
+    dealt, attach = _by_mechanism(variants)
+    tagged = attach(attach(dealt, totals, _TOTAL_KEY), tags, ["mechanism_id"]).withColumn("tbd_flag", is_tbd())
     order = [*_UNIT, *_MECHANISM, *_PARTNER, "record_type", "tbd_flag", FUNDING, "partner_type"]
     return sort_rows(keep(tagged, order).withColumn("partner_type_final", final_type), _READING_ORDER)
 
@@ -141,16 +147,26 @@ def count_tbd_mechanisms(
     return count_by(matched(funded, of_agency.select(*_TOTAL_KEY).distinct()), ["planning_cycle"])
 
 
-def _with_lookups(
-    rows: DataFrame, units: DataFrame, partner_types: DataFrame, skewed_like: DataFrame | None = None
-) -> DataFrame:
+def _by_mechanism(rows: DataFrame) -> tuple[DataFrame, _Lookup]:
+    """Deal rows to homes by mechanism, and return them with the lookup that brings a table of mechanisms there.
+
+    If one mechanism would overfill a home, the rows stay where they are and the lookup splits it instead.
+    """
+    group = F.col("mechanism_id").try_cast("long")
+    homes = Homes.for_rows(rows, group)
+    if homes is None:
+        return rows, partial(lookup, skewed_like=rows)
+    return homes.deal(rows, group), partial(lookup, bring=partial(homes.bring, group=group))
+
+
+def _with_lookups(rows: DataFrame, units: DataFrame, partner_types: DataFrame, attach: _Lookup = lookup) -> DataFrame:
     located = lookup(rows, units.select(*_UNIT_LOOKUP), ["operating_unit"])
-    return _with_partner_types(located, partner_types, skewed_like)
+    return _with_partner_types(located, partner_types, attach)
 
 
-def _with_partner_types(rows: DataFrame, partner_types: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+def _with_partner_types(rows: DataFrame, partner_types: DataFrame, attach: _Lookup = lookup) -> DataFrame:
     types = partner_types.select(*PARTNER_TYPE_KEY, "partner_type").distinct()
-    return lookup(rows, types, PARTNER_TYPE_KEY, skewed_like=skewed_like)
+    return attach(rows, types, PARTNER_TYPE_KEY)
 
 
 def _mechanism_variants(lines: DataFrame, units: DataFrame, partner_types: DataFrame) -> DataFrame:
