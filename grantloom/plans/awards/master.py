@@ -17,7 +17,7 @@ from grantloom.functions.text import (
     remove_all,
 )
 from grantloom.operators.grouping import first_per_key, flag_duplicates, values_in_order
-from grantloom.operators.joins import attach_row, lookup
+from grantloom.operators.joins import attach_row, gather, lookup
 from grantloom.plans.awards.obligations import area_key, award_lines, is_trailing
 
 # What an award takes from its first line.
@@ -52,7 +52,7 @@ def build_master(obligations: DataFrame, areas: DataFrame, as_of: DataFrame) ->
     )
     # The attributes ride behind the unique position, so the first row yields them without a join.
     descriptions = values_in_order(
-        lookup(variants, _entities(areas), ["spsd_area"]),
+        lookup(gather(variants, ["document_number"]), _entities(areas), ["spsd_area"]),
         by=["document_number", "header_description"],
         value="entity",
         order_by=["trailing", "line_id", "area_line", *ATTRIBUTES],
