Read and fingerprint each line once in stream_booking_bursts

Symptom: Each batch read its lines over and over, and at 10 times sf0.1 the run went past 3,000 MB on an executor in the second of three batches.
Evidence: The stream's three branches each scanned and hashed the source (2,250,000 rows for a batch of 750,000), and two of them were then read back and joined whole to find the late lines.
Fix: The branches share one scan through one shuffle, and late lines are picked by a filter on dates before the batch's first counted one. The quarantine keeps its own scan, and saved progress still resumes.
Effect: at 1 GB of input CPU 1986 -> 1876 s, shuffle 4.22 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.77 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 22203 -> 10979 s, shuffle 32.80 -> 30.75 GB, spill 0.00 -> 0.00 GB, read 21.33 -> 10.95 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 2226 -> 1945 s, shuffle 4.62 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.88 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -7,7 +7,7 @@ and merged into the stored bursts, where it may extend one or join two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,6 +29,7 @@ UNPLACED = "live_booking_bursts_quarantine"
 GAP_DAYS = 7
 
 _AWARD = "document_number"
+_LINE = ("line_id", _AWARD, "obligation_date", "obligated_amount")
 _BURST = ("first_date", "last_date", "line_count", "net_amount")
 _SESSION_OPERATOR = "sessionWindowStateStoreSaveExec"
 
@@ -60,21 +61,26 @@ def _finished_bursts(obligations: DataFrame, store: TableStore, delay_days: int)
     """Keep one row per award, with the bursts that are ``settled`` in the store, and those plus the open ones."""
 
     def settle(label: str, arrived: DataFrame, counted: DataFrame, finished: DataFrame) -> None:
-        store.append(COUNTED, counted, label=label)
-        turned_away = materialize(unmatched(arrived, counted, ["fingerprint"], is_distinct=True))
-        store.append(LATE, _never_counted(store, turned_away), label=label)
+        first_day = _record_counted(store, counted, label)
+        # The watermark lies before every date that it let through, so only a line of an earlier date can be late.
+        turned_away = arrived if first_day is None else arrived.where(F.col("obligation_date") < first_day)
+        store.append(LATE, _never_counted(store, materialize(turned_away)), label=label)
         late_days = store.read(LATE, label).groupBy(_AWARD, "obligation_date").agg(*_totals())
         pieces = finished.unionByName(late_days.drop("obligation_date"))
         if store.exists(BURSTS):
             pieces = pieces.unionByName(store.read_keys(BURSTS, pieces).selectExpr(_AWARD, "inline(settled)"))
         store.upsert(BURSTS, _merged(pieces).withColumn("settled", F.col("bursts")), [_AWARD], label=label)
 
-    lines = thin_out_copies(obligations, LINE_CONTENT, ["line_id", _AWARD, "obligation_date", "obligated_amount"])
+    # The branches read one shuffle instead of the source. For that they must need the same columns, hence the struct.
+    lines = thin_out_copies(obligations, LINE_CONTENT, _LINE).select("fingerprint", F.struct(*_LINE).alias("line"))
+    lines = lines.repartition("fingerprint")
+    # The watermark must come after it: Spark passes none on through a shuffle that it reuses.
+    timed = with_event_time(lines, "line.obligation_date", "time", delay_days).select("fingerprint", "time", "line.*")
     # Copies share their date, so a fingerprint is forgotten just when the watermark starts to turn them away.
-    on_time = with_event_time(lines, "obligation_date", "time", delay_days).dropDuplicates(["fingerprint", "time"])
+    on_time = timed.dropDuplicates(["fingerprint", "time"])
     session = F.session_window("time", f"{24 * GAP_DAYS + 12} hours")
     branches = {
-        "arrived": lines,
+        "arrived": lines.select("fingerprint", "line.*"),
         "counted": on_time.select("fingerprint", "obligation_date"),
         "finished": on_time.groupBy(_AWARD, session).agg(*_totals()).select(_AWARD, *_BURST),
     }
@@ -95,6 +101,19 @@ def _totals() -> list[Column]:
     return [value.alias(name) for name, value in zip(_BURST, totals, strict=True)]
 
 
+def _record_counted(store: TableStore, counted: DataFrame, label: str) -> Column | None:
+    """Store the fingerprints that a batch has counted, and return the first of their dates if there are any."""
+    first = F.min(F.unix_date("obligation_date")).alias("day")
+    if label in store.labels(COUNTED):
+        # They were stored just before a stop, so there is no write to observe.
+        day = counted.agg(first).first().day
+    else:
+        written = Observation()
+        store.append(COUNTED, counted.observe(written, first), label=label)
+        day = written.get["day"]
+    return None if day is None else F.date_from_unix_date(F.lit(day))
+
+
 def _never_counted(store: TableStore, lines: DataFrame) -> DataFrame:
     """Keep one copy of each line that is new. Only the stored fingerprints of the lines' own dates are read."""
     first, last = lines.agg(F.min("obligation_date"), F.max("obligation_date")).first()
