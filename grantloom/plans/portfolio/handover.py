Parse the exported CSV once in published_tables_export

Symptom: Every exported CSV file was read and parsed twice, though these files are by far the largest thing that the query reads.
Evidence: At 10 times sf0.1, one pass over 1,464,328 records (357 MB) compared the files with the stored rows, and a second pass over the same files only counted their records and values.
Fix: The comparing pass now counts as well, and CsvStore.export returns those counts for the receipt. Headings and counts still come from the files, and an export that loses a value is still refused.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1684 -> 1697 s, shuffle 4.09 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 9.89 -> 6.32 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 214 -> 214 MB; at 6 GB of input CPU 5790 -> 5373 s, shuffle 24.87 -> 24.87 GB, spill 0.00 -> 0.00 GB, read 59.93 -> 38.43 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 327 -> 327 MB; with hot keys, at 1 GB of input CPU 1987 -> 1751 s, shuffle 6.35 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 7.06 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 390 -> 390 MB.

@@ -6,10 +6,9 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from grantloom.functions.names import column
 from grantloom.operators.reshape import stack
 from grantloom.plans.awards.jobs import AWARDS
 from grantloom.plans.budget.jobs import MATRIX, MECHANISMS
@@ -18,7 +17,7 @@ from grantloom.plans.operating_plan.jobs import TRACKER
 from grantloom.plans.subawards.jobs import AWARD_LOG, QUEUE
 from grantloom.plans.subawards.queues import QUEUE_COLUMNS
 from grantloom.plans.travel.jobs import TRAVEL
-from grantloom.sinks.csv_store import CsvStore
+from grantloom.sinks.csv_store import Contents, CsvStore
 from grantloom.sinks.history import read_snapshot
 from grantloom.sinks.store import TableStore
 from grantloom.sources import layouts
@@ -80,8 +79,13 @@ def hand_over(store: TableStore, exports: CsvStore, run_date: date) -> DataFrame
     those that have a value there (``filled``). The stored tables stay as they are.
     """
     tables = {job: read(store, run_date).drop(*_BOOKKEEPING) for job, read in _PUBLISHED.items()}
-    concurrently(store.spark, *(partial(exports.export, job, with_headings(rows, job)) for job, rows in tables.items()))
-    return stack(*(_receipt(job, rows.columns, exports.read_text(job)) for job, rows in tables.items()))
+    contents: dict[str, Contents] = {}
+
+    def export(job: str) -> None:
+        contents[job] = exports.export(job, with_headings(tables[job], job))
+
+    concurrently(store.spark, *(partial(export, job) for job in tables))
+    return stack(*(_receipt(job, rows.columns, exports.read_text(job), contents[job]) for job, rows in tables.items()))
 
 
 def with_headings(rows: DataFrame, job: str | None = None) -> DataFrame:
@@ -90,14 +94,10 @@ def with_headings(rows: DataFrame, job: str | None = None) -> DataFrame:
     return rows.toDF(*(headings.get(name, name) for name in rows.columns))
 
 
-def _receipt(job: str, names: list[str], exported: DataFrame) -> DataFrame:
-    described = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(heading).alias("heading"),
-            F.count("*").alias("row_count"),
-            F.count(column(heading)).alias("filled"),
-        )
+def _receipt(job: str, names: list[str], exported: DataFrame, contents: Contents) -> DataFrame:
+    """Only the headings of the ``exported`` files are read here; they were counted when they were checked."""
+    lines = [
+        dict(job=job, column_name=name, heading=heading, row_count=contents.records, filled=contents.filled[heading])
         for name, heading in zip(names, exported.columns, strict=True)
-    )
-    return exported.agg(F.array(*described).alias("described")).select(F.lit(job).alias("job"), F.inline("described"))
+    ]
+    return exported.sparkSession.createDataFrame(pa.Table.from_pylist(lines)).coalesce(1)

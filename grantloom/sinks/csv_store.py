@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.errors import DataQualityError
@@ -25,20 +26,37 @@ _DIALECT = {
 }
 
 
+@dataclass(frozen=True)
+class Contents:
+    """What the files of an export hold: their records, and under each heading those that have a value there."""
+
+    records: int
+    filled: dict[str, int]
+
+
 class CsvStore(TableStore):
     """A store whose parts are folders of UTF-8 CSV files, each with the column names in its first line.
 
     A null is an empty field, and an empty text a pair of quotes. An empty table still gets a file.
     """
 
-    def export(self, name: str, rows: DataFrame) -> None:
-        """Replace a table, but only if its new files read back as exactly the same rows."""
+    def export(self, name: str, rows: DataFrame) -> Contents:
+        """Replace a table, but only if its new files read back as exactly the same rows; tell what they hold.
+
+        Parsing CSV is costly, so one pass over the files both checks and counts them.
+        """
+        contents = None
 
         def compare(written: DataFrame) -> None:
-            if _checksum(written) != _checksum(rows):
+            nonlocal contents
+            counts = (F.count(column(heading)) for heading in written.columns)
+            records, digest, *filled = written.agg(*_checksum(written), *counts).first()
+            if (records, digest) != tuple(rows.agg(*_checksum(rows)).first()):
                 raise DataQualityError(f"the CSV files of {name} do not read back as the rows that were exported")
+            contents = Contents(records, dict(zip(written.columns, filled, strict=True)))
 
         self.replace(name, rows, audit=compare)
+        return contents
 
     def read_text(self, name: str) -> DataFrame:
         """Read a table as its files have it: every value as text, under the heading in the first line."""
@@ -56,5 +74,6 @@ class CsvStore(TableStore):
         return self.spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(folders)
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(fingerprint(rows.columns)).cast("decimal(28)"))).first())
+def _checksum(rows: DataFrame) -> tuple[Column, Column]:
+    digest = F.sum(F.xxhash64(fingerprint(rows.columns)).cast("decimal(28)"))
+    return F.count("*").alias("records"), digest.alias("digest")

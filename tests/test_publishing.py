@@ -120,6 +120,22 @@ def test_an_export_that_would_lose_a_value_is_not_published(spark, tmp_path, mon
     assert not exports.exists("names")
 
 
+@pytest.mark.parametrize(
+    ("rows", "filled"),
+    [([], (0, 0)), ([(None, None)] * 2, (0, 0)), ([("a\nb", 1), ("a\nb", 1), ("", None), (None, None)], (3, 2))],
+)
+def test_a_receipt_counts_odd_rows_without_reading_the_files_again(spark, store, tmp_path, monkeypatch, rows, filled):
+    store.replace("awards", frame(spark, {"gh_office": "string", "latest_fy": "int"}, rows))
+    monkeypatch.setattr(handover, "_PUBLISHED", {"awards": lambda store, _: store.read("awards")})
+    receipts = handover.hand_over(store, CsvStore(spark, str(tmp_path / "exports")), DAY)
+    assert receipts.collect() == [
+        ("awards", "gh_office", "GH office/division", len(rows), filled[0]),
+        ("awards", "latest_fy", "Latest Obligation FY", len(rows), filled[1]),
+    ]
+    assert receipts.dtypes[-2:] == [("row_count", "bigint"), ("filled", "bigint")]
+    assert not receipts.inputFiles()
+
+
 def test_every_refreshed_table_is_handed_over_whole(spark, store, data_root, tmp_path):
     refresh.run_refresh(Inputs(spark, str(data_root / "sf0.001")), store, DAY)
     exports = CsvStore(spark, str(tmp_path / "exports"))
