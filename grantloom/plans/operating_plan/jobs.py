@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -22,7 +22,7 @@ from grantloom.sinks.store import TableStore
 from grantloom.sources import exports
 from grantloom.sources.deliveries import day_received, newest
 from grantloom.sources.tables import Inputs
-from grantloom.workspace import concurrently
+from grantloom.workspace import cached, concurrently
 
 ARCHIVE = "plan_archive"
 LOADED = "plan_rows"
@@ -61,9 +61,14 @@ def run_plan_job(
     _publish(store, lambda **options: build(**options).drop("line_id"), lookups, control_totals)
 
 
-def run_plan_history(inputs: Inputs, store: TableStore, run_date: date, *, words: RuleWords = RuleWords()) -> None:
-    """Keep the tracker of the workbooks received by a date, and publish what changed since the last date before it."""
-    lookups = _lookups(inputs, store, words, raw=False)
+def run_plan_history(
+    inputs: Inputs, store: TableStore, run_date: date, *, words: RuleWords = RuleWords(), lookups: Lookups | None = None
+) -> None:
+    """Keep the tracker of the workbooks received by a date, and publish what changed since the last date before it.
+
+    The ``lookups`` are read and cleaned here, unless they are given.
+    """
+    lookups = lookups or _lookups(inputs, store, words, raw=False)
     received = inputs.deliveries(*exports.PLAN_FOLDERS).where(day_received() <= run_date)
     plan = _load_plan(inputs, store, received, run_date)
     history, rejected = store.document(WORKBOOK_HISTORY), store.read(f"{LOADED}_rejected")
@@ -71,6 +76,19 @@ def run_plan_history(inputs: Inputs, store: TableStore, run_date: date, *, words
     _keep_with_changes(history, build_tracker(plan, lookups, words=words), run_date)
 
 
+def backfill_plan_history(
+    inputs: Inputs, store: TableStore, run_dates: Iterable[date], *, words: RuleWords = RuleWords()
+) -> None:
+    """Call :func:`run_plan_history` for each date, with lookups that are read and cleaned once for all of them.
+
+    Only their keys and values are cached, on disk where memory is short, and only until the last date is done.
+    """
+    lookups = _lookups(inputs, store, words, raw=False)
+    with cached(lookups.statuses, lookups.answers, lookups.vendors):
+        for run_date in run_dates:
+            run_plan_history(inputs, store, run_date, words=words, lookups=lookups)
+
+
 def publish_tracker(
     inputs: Inputs,
     store: TableStore,

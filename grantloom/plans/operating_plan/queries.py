@@ -43,8 +43,7 @@ def plan_tracker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the trackers of the workbooks received by three dates, and show what changed from each to the next."""
     inputs, store = trial_run(spark, data_dir)
-    for run_date in (*_EARLIER_RUNS, TRIAL_DATE):
-        jobs.run_plan_history(inputs, store, run_date)
+    jobs.backfill_plan_history(inputs, store, (*_EARLIER_RUNS, TRIAL_DATE))
     return store.document(jobs.WORKBOOK_HISTORY).read(jobs.TRACKER_CHANGES)
 
 
