@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.filesystem import Folder
 from grantloom.functions.text import file_stem
 from grantloom.operators.joins import lookup
 from grantloom.sinks.store import TableStore
@@ -44,20 +45,29 @@ def archive_by_day(
     day = F.lit(run_date) if run_date else day_received()
     dated_name = F.concat_ws(" ", file_stem("file_name"), day.cast("string"))
     copies = files.withColumns({"run_date": day, "archive_name": dated_name})
-    newer = _newer_copies(store, name, copies, DATED_NAME, are_newest)
+    newer = _newer_copies(store, name, copies, DATED_NAME, are_newest, run_date)
     if not run_date:
         # Otherwise every task would write a small file for every day.
         newer = newer.hint("rebalance", "run_date")
     store.upsert(name, newer.sortWithinPartitions(*DATED_NAME), DATED_NAME, partition_by=["run_date"])
 
 
-def _newer_copies(store: TableStore, name: str, files: DataFrame, key: Sequence[str], are_newest: bool) -> DataFrame:
-    """Keep the copies that are newer than the archive's, so a rerun writes no bytes again."""
+def _newer_copies(
+    store: TableStore, name: str, files: DataFrame, key: Sequence[str], are_newest: bool, day: date | None = None
+) -> DataFrame:
+    """Keep the copies that are newer than the archive's, so a rerun writes no bytes again.
+
+    If they are all filed under one ``day`` that the archive lacks, it has none to compare, and is not read.
+    """
     copies = files.where("content IS NOT NULL")
     if not are_newest:
         copies = newest(copies, key)
-    if not store.exists(name):
+    if not store.exists(name) or (day and not _holds_day(store, name, day)):
         return copies
     held = store.read(name).select(*key, arrival().alias("held"))
     wanted = lookup(copies.drop("content"), held, key).where(F.isnull("held") | (arrival() > F.col("held")))
     return copies.join(materialize(wanted.select("file_id")), "file_id", "left_semi")
+
+
+def _holds_day(store: TableStore, name: str, day: date) -> bool:
+    return any(Folder(store.spark, f"{part}/run_date={day}").exists() for part in store.folders(name))
